@@ -1,0 +1,72 @@
+"""Running a decoder over raw packages on the executors.
+
+Disassembling bytecode is the work of an external tool. It is called as a filter that reads one package on its
+standard input and writes the decoded tree as a ZIP to its standard output.
+"""
+
+import subprocess
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from apklake.functions.manifest import MANIFEST_PATH
+from apklake.functions.paths import climbs_out
+from apklake.ingest.packages import hashed_packages
+from apklake.operators.archives import is_header, unpack
+from apklake.operators.joins import broadcast_if_small
+from apklake.operators.row_expansion import expand_rows
+from apklake.schemas import DECODED_FILES
+from apklake.session import materialize
+
+
+def decode_packages(
+    packages: DataFrame, trees_path: str, decoder: Sequence[str] | None = None, timeout_seconds: float = 900
+) -> DataFrame:
+    """Write each distinct package's tree to a ``decoded_files`` table, and report on every package.
+
+    ``status`` is ``decoded``, or ``failed`` with an ``error``. Without a ``decoder`` command, packages are only
+    ``unpacked``: their manifests stay binary and their bytecode stays in ``.dex`` files, so such trees serve
+    for studying assets but cannot be ingested.
+    """
+    hashed = materialize(hashed_packages(packages).select("file_path", "apk_sha256"))
+    first_copies = hashed.groupBy("apk_sha256").agg(F.min("file_path").alias("file_path"))
+    distinct = packages.join(broadcast_if_small(first_copies), "file_path").select("apk_sha256", "content")
+    if decoder:
+        run = partial(_run_decoder, list(decoder), timeout_seconds)
+        zipped = expand_rows(distinct, "content", run, "content binary, failure string")
+    else:
+        zipped = distinct.withColumn("failure", F.lit(None).cast("string"))
+    name = F.col("member_name")
+    members = materialize(unpack(zipped).where(is_header() | F.col("is_last_of_name") & ~climbs_out(name)))
+
+    no_manifest = F.when(F.count_if(name == MANIFEST_PATH.lstrip("/")) == 0, "the tree has no manifest")
+    outcomes = broadcast_if_small(
+        members.groupBy("apk_sha256").agg(
+            F.coalesce(F.max("failure"), F.max("error"), no_manifest).alias("error"),
+            F.count(name).alias("files"),
+            F.count_if(name.endswith(".smali")).alias("smali_files"),
+            F.count_if(name.endswith(".dex")).alias("dex_files"),
+        )
+    )
+    sound = members.where(~is_header()).join(outcomes.where(F.col("error").isNull()), "apk_sha256", "left_semi")
+    files = sound.withColumn("tree_root", F.concat(F.lit("/"), "apk_sha256"))
+    files.withColumn("file_path", F.concat_ws("/", "tree_root", name)).select(*DECODED_FILES.names).write.parquet(trees_path)
+
+    status = F.when(F.col("error").isNotNull(), "failed").otherwise("decoded" if decoder else "unpacked")
+    return hashed.join(outcomes, "apk_sha256").select(
+        "file_path", "apk_sha256", status.alias("status"), "error", "files", "smali_files", "dex_files"
+    )
+
+
+def _run_decoder(command: list[str], timeout_seconds: float, package: bytes) -> Iterator[tuple]:
+    """A package that the decoder refuses is reported. A decoder that cannot be started fails the job."""
+    try:
+        done = subprocess.run(command, input=package, capture_output=True, timeout=timeout_seconds, check=True)
+    except subprocess.TimeoutExpired:
+        yield b"", f"the decoder took more than {timeout_seconds} seconds"
+    except subprocess.CalledProcessError as refusal:
+        yield b"", f"the decoder exited with {refusal.returncode}: {refusal.stderr.decode(errors='replace').strip()}"
+    else:
+        yield done.stdout, None
