@@ -4,14 +4,14 @@ A list entry names a tracker and gives domain rules and class rules for it. In a
 literal, even where the rest is a regular expression.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apklake.functions.text import any_of
-from apklake.operators.rule_matching import Rule, RuleMatcher
+from apklake.operators.rule_matching import PLAIN_CHARACTER, Rule, RuleMatcher
 
 CLASS = "class"
 DOMAIN = "domain"
@@ -29,29 +29,24 @@ def flatten_rules(trackers: DataFrame) -> DataFrame:
     The first entry to name a rule owns it (``tracker``) and fixes its ``priority``. A rule whose
     ``pattern`` does not compile is not ``usable``, and scans ignore it.
     """
-    kinds = F.create_map(F.lit(DOMAIN), "domain_names", F.lit(CLASS), "class_signatures")
-    claims = (
-        trackers.dropna(subset=["name", "source"])
-        .select("source", "list_pos", "name", F.explode(kinds).alias("kind", "rules"))
-        .select("source", "kind", "list_pos", "name", F.posexplode("rules").alias("rule_pos", "rule"))
-        .where(F.col("rule") != "")
-    )
+    kinds = f"map('{DOMAIN}', domain_names, '{CLASS}', class_signatures)"
     first_claims = (
-        claims.repartition("source", "kind")
+        trackers.selectExpr("source", "list_pos", "name", f"explode({kinds}) AS (kind, rules)")
+        .selectExpr("*", "posexplode(rules) AS (rule_pos, rule)")
+        .where("name IS NOT NULL AND source IS NOT NULL AND rule != ''")
+        .repartition("source", "kind")
         .groupBy("source", "kind", "rule")
-        .agg(F.min(F.struct("list_pos", "rule_pos", "name")).alias("claim"))
+        .agg(F.expr("min(struct(list_pos, rule_pos, name)) AS claim"))
     )
-    priority = F.row_number().over(Window.partitionBy("source", "kind").orderBy("claim"))
-    pattern = F.replace("rule", F.lit("."), F.lit(r"\."))
-    return first_claims.select(
+    return first_claims.selectExpr(
         "source",
         "kind",
         "rule",
-        F.col("claim.name").alias("tracker"),
-        priority.cast("long").alias("priority"),
-        pattern.alias("pattern"),
-        any_of(F.col("rule").contains(mark) for mark in REGEX_MARKS).alias("is_regex"),
-    ).withColumn("usable", _if_well_formed(F.col("pattern")).isNotNull())
+        "claim.name AS tracker",
+        "bigint(row_number() OVER (PARTITION BY source, kind ORDER BY claim)) AS priority",
+        r"replace(rule, '.', r'\.') AS pattern",
+        f"rule RLIKE r'{'|'.join(map(re.escape, REGEX_MARKS))}' AS is_regex",
+    ).selectExpr("*", f"{_if_well_formed('pattern')} IS NOT NULL AS usable")
 
 
 @dataclass(frozen=True)
@@ -65,24 +60,21 @@ class TrackerRules:
     def compile(cls, trackers: DataFrame, sources: Sequence[str] | None = None) -> "TrackerRules":
         """Compile the named lists, or all of them. A name that no entry has contributes no rules.
 
-        A class rule admits the names that it matches from their start, in its own case. A domain rule
-        admits the lines in whose lower-cased text it matches anywhere, but only if it has a dot.
+        A domain rule without a dot admits no line, but it can still win a line that another rule admits.
         """
         if sources is not None:
             trackers = trackers.where(F.col("source").isin(list(sources)))
-        gate = F.when(F.col("kind") == CLASS, F.format_string("^(?:%s)", "pattern")).when(
-            F.col("rule").contains("."), F.col("pattern")
-        )
-        compiled = F.struct(
-            "priority",
-            "rule",
-            "tracker",
-            "source",
-            F.when(gate.isNotNull(), _if_well_formed(gate)).alias("gate"),
-            F.when(~F.col("is_regex"), F.lower("rule")).alias("search_text"),
-            F.when(F.col("is_regex"), _if_well_formed(F.lower("pattern"))).alias("search_pattern"),
+        anchored = _if_well_formed("'^(?:' || pattern || ')'")
+        compiled = flatten_rules(trackers).where("usable").selectExpr(
+            "kind",
+            f"""struct(
+                priority, rule, tracker, source,
+                rule RLIKE r'^{PLAIN_CHARACTER}+\\z' AS is_plain,
+                CASE WHEN kind = '{CLASS}' THEN {anchored} WHEN contains(rule, '.') THEN pattern END AS gate,
+                CASE WHEN NOT is_regex THEN lower(rule) END AS search_text,
+                CASE WHEN is_regex THEN {_if_well_formed("lower(pattern)")} END AS search_pattern)""",
         )
-        rows = flatten_rules(trackers).where("usable").select("kind", compiled).take(MAX_RULES + 1)
+        rows = compiled.take(MAX_RULES + 1)
         if len(rows) > MAX_RULES:
             raise ValueError(f"the chosen tracker lists have more than {MAX_RULES} rules")
 
@@ -90,11 +82,11 @@ class TrackerRules:
             return [Rule(**rule.asDict()) for kind, rule in rows if kind == wanted]
 
         return cls(
-            classes=RuleMatcher(rules_of(CLASS), gate_ignores_case=False),
-            domains=RuleMatcher(rules_of(DOMAIN), gate_ignores_case=True),
+            classes=RuleMatcher(rules_of(CLASS), for_domains=False),
+            domains=RuleMatcher(rules_of(DOMAIN), for_domains=True),
         )
 
 
-def _if_well_formed(pattern: Column) -> Column:
-    """The pattern if the regex engine that will run it accepts it, else null."""
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+def _if_well_formed(pattern: str) -> str:
+    """SQL that gives the pattern if the regex engine that will run it accepts it, else null."""
+    return f"try_reflect('java.util.regex.Pattern', 'compile', {pattern})"

@@ -21,18 +21,17 @@ UNATTRIBUTED = "(not detected for None)"
 
 def class_hits(corpus: DataFrame, rules: TrackerRules) -> DataFrame:
     """One row per tracker class and list that admits it. File contents are not read."""
-    return _hits(with_class_name(corpus.where(is_smali())), rules.classes, F.col("class_name"))
+    return _attributed(rules.classes.match(with_class_name(corpus.where(is_smali())), "class_name"))
 
 
 def domain_hits(corpus: DataFrame, rules: TrackerRules) -> DataFrame:
     """One row per code line with a tracker domain and list that admits it."""
-    return _hits(web_constants(corpus), rules.domains, F.col("line"))
+    return _attributed(rules.domains.match(web_constants(corpus), "line"))
 
 
 def with_tracker(rows: DataFrame, matcher: RuleMatcher, text: str) -> DataFrame:
     """Add the columns of a hit to every row; they are null where the column ``text`` is no hit."""
-    verdicts = F.when(matcher.may_admit(F.col(text)), matcher.verdicts(F.col(text)))
-    return _attributed(rows, F.inline_outer(verdicts))
+    return _attributed(matcher.match(rows, text, keep_misses=True))
 
 
 def named_trackers(corpus: DataFrame, rules: TrackerRules) -> DataFrame:
@@ -93,16 +92,12 @@ def rule_coverage(corpus: DataFrame, trackers: DataFrame, source: str) -> DataFr
     )
 
 
-def _hits(rows: DataFrame, matcher: RuleMatcher, text: Column) -> DataFrame:
-    return _attributed(rows.where(matcher.may_admit(text)), F.inline(matcher.verdicts(text)))
-
-
-def _attributed(rows: DataFrame, verdicts: Column) -> DataFrame:
-    """Add ``tracker_list``, the rules ``found``, and the winning ``rule`` with its ``tracker``."""
-    winner = F.get("found", 0)
-    tracker = F.when(F.col("found").isNotNull(), F.coalesce(winner.tracker, F.lit(UNATTRIBUTED)))
-    return rows.select("*", verdicts.alias("tracker_list", "found")).withColumns(
-        {"rule": winner.rule, "tracker": tracker}
+def _attributed(matched: DataFrame) -> DataFrame:
+    """Add the winning ``rule`` and its ``tracker``."""
+    return matched.selectExpr(
+        "*",
+        "get(found, 0).rule AS rule",
+        f"CASE WHEN found IS NOT NULL THEN coalesce(get(found, 0).tracker, '{UNATTRIBUTED}') END AS tracker",
     )
 
 

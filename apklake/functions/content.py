@@ -34,7 +34,7 @@ def is_text() -> Column:
 
 def is_smali() -> Column:
     """Whether a corpus row is one class of bytecode in text form."""
-    return is_text() & F.col("extension").isin(spellings("smali"))
+    return F.expr(f"content_mode = '{TEXT}' AND extension IN {spellings('smali')}")
 
 
 def stored_bytes() -> Column:

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Iterable
-from dataclasses import asdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,7 +75,7 @@ def to_json_object(*columns: Column | str) -> Column:
 
 def constant(value: object, sql_type: str) -> Column:
     """Nested dicts, lists and dataclasses as one literal. Spark parses it once, while it plans the query."""
-    return F.from_json(F.lit(json.dumps(value, default=asdict)), sql_type)
+    return F.from_json(F.lit(json.dumps(value, default=vars)), sql_type)
 
 
 def _if_type(value: Column, sql_type: str) -> Column:

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 STRING_OPCODE = "const-string"
 
-# Packages that the device provides. An obfuscator cannot rename their classes or methods.
+# Packages that the device provides, so that an obfuscator cannot rename their classes or methods. The support
+# library lies under one of them but is bundled like any other.
 PLATFORM_PACKAGES = ("android", "dalvik", "java", "javax")
-_PLATFORM = rf"(?:{'|'.join(PLATFORM_PACKAGES)})/"
+_PLATFORM = rf"(?:{'|'.join(PLATFORM_PACKAGES)})/(?!support/)"
+
+_INSTRUCTION = r"\n    "
+_QUOTED = r'[^"\n]*+"(.*)"'
 
 
 def parent_class(text: Column) -> Column:
@@ -23,8 +27,13 @@ def used_classes(text: Column) -> Column:
 
 
 def string_constants(text: Column) -> Column:
-    """For each line that loads a string, the text between its first and last double quote."""
-    return F.regexp_extract_all(text, F.lit(rf'(?dm)^(?=.*?{STRING_OPCODE})[^"\n]*+"(.*)"'))
+    """For each line that mentions the string opcode, the text between its first and last double quote."""
+    # A pattern that begins with a literal skips through text several times faster. It gives the same answer
+    # unless the opcode's name also turns up somewhere other than at the head of an instruction.
+    elsewhere = rf"{STRING_OPCODE}(?<!{_INSTRUCTION}{STRING_OPCODE})"
+    from_line_start = F.regexp_extract_all(text, F.lit(rf'(?dm)^(?=.*?{STRING_OPCODE}){_QUOTED}'))
+    from_opcode = F.regexp_extract_all(text, F.lit(rf"(?d){STRING_OPCODE}{_QUOTED}"))
+    return F.when(text.rlike(elsewhere), from_line_start).otherwise(from_opcode)
 
 
 def platform_calls(text: Column) -> Column:
@@ -33,10 +42,9 @@ def platform_calls(text: Column) -> Column:
 
 
 def class_outline(text: Column) -> Column:
-    """What renaming leaves of a class, in order: opcodes, string constants and platform types.
+    """A hash of what renaming leaves of a class: its opcodes, string constants and platform calls, in order.
 
     Names of classes, methods, fields and registers, debug lines and comments are all left out.
     """
-    opcode, constant = r"(?<=\n    )[a-z][a-z0-9/-]*+", r'(?<=, )".*"'
-    platform_member = rf"L{_PLATFORM}[\w$/]++;(?:->[\w$<>]++)?"
-    return F.regexp_extract_all(text, F.lit(rf"(?d)\.end method|{opcode}|{constant}|{platform_member}"), 0)
+    opcodes = F.regexp_extract_all(text, F.lit(rf"{_INSTRUCTION}([a-z]\S*+)"))
+    return F.xxhash64(opcodes, string_constants(text), platform_calls(text))

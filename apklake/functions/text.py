@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def contains_all(text: Column, terms: Iterable[str], case_sensitive: bool = True) -> Column:
@@ -29,14 +29,10 @@ def split_lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def spellings(*words: str) -> list[str]:
-    """Every mix of upper and lower case of some short ASCII words.
+def spellings(word: str) -> tuple[str, ...]:
+    """Every mix of upper and lower case of a short ASCII word.
 
-    Parquet can answer ``isin(spellings(...))`` from its dictionaries, which it cannot do for a test on
-    a lower-cased column.
+    Parquet can test a column against such a list by its dictionaries, which it cannot do once the column is
+    lower-cased.
     """
-    return [
-        "".join(letters)
-        for word in words
-        for letters in itertools.product(*zip(word.lower(), word.upper()))
-    ]
+    return tuple(map("".join, itertools.product(*zip(word.lower(), word.upper()))))

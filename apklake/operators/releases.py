@@ -22,6 +22,14 @@ def per_release(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return rows.groupBy(*RELEASE_KEY).agg(*aggregates)
 
 
+def distinct_within_releases(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows, and leave each release in one partition so that grouping by it needs no shuffle.
+
+    A release is one package file, so unlike an app it cannot outgrow a task.
+    """
+    return rows.repartition("apk_sha256").distinct()
+
+
 def first_releases(results: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` rows of a per-release result; all of them if the limit is zero or less."""
     return results.orderBy(*RELEASE_KEY).limit(limit) if limit > 0 else results

@@ -7,7 +7,7 @@ by priority owns the hit, and it need not be the rule that opened the gate.
 Trying every rule on every string would cost strings x rules. Instead each rule is filed under a
 *needle*, a piece of plain text that all its matches contain. One regular expression, shaped as a prefix
 tree of all needles, rejects most strings in a single pass and names the few rules worth trying on the
-others. Nothing is joined or shuffled, so the same expressions also work on a stream.
+others. Nothing is joined or shuffled, so the same steps also work on a stream.
 """
 
 import itertools
@@ -17,86 +17,101 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apklake.functions.json_values import constant
 from apklake.functions.text import any_of
 
-_PLAIN = "[A-Za-z0-9_./:-]"
+PLAIN_CHARACTER = "[A-Za-z0-9_./:-]"
+
 _RULES_TYPE = (
     "array<struct<priority: bigint, rule: string, tracker: string, source: string,"
-    " gate: string, search_text: string, search_pattern: string>>"
+    " is_plain: boolean, gate: string, search_text: string, search_pattern: string>>"
 )
+_VERDICTS = """
+    transform(
+        array_distinct(filter(_candidates, r -> r.gate IS NOT NULL AND {admits}).source),
+        source -> struct(
+            source,
+            sort_array(array_distinct(filter(
+                _candidates,
+                r -> r.source = source
+                     AND coalesce(contains(_lowered, r.search_text), _lowered RLIKE r.search_pattern))))))
+"""
 
 
 @dataclass(frozen=True)
 class Rule:
     """One rule, ready to be tried.
 
-    ``gate`` is the regular expression that admits a string, or None if the rule admits nothing.
-    Attribution looks in the lower-cased string for ``search_text`` or, if that is None, for
-    ``search_pattern``.
+    ``gate`` is the regular expression that admits a string, or None if the rule admits nothing; for a rule
+    that ``is_plain``, a string comparison stands in for it. Attribution looks in the lower-cased string for
+    ``search_text`` or, if that is None, for ``search_pattern``.
     """
 
     priority: int
     rule: str
     tracker: str
     source: str
+    is_plain: bool
     gate: str | None
     search_text: str | None
     search_pattern: str | None
 
 
 class RuleMatcher:
-    """Rules of one kind. They may come from several sources, which never affect each other."""
+    """Rules of one kind. They may come from several sources, which never affect each other.
 
-    def __init__(self, rules: Sequence[Rule], gate_ignores_case: bool):
-        self._gate_ignores_case = gate_ignores_case
+    Class rules admit a string from its start and in its own case. Rules ``for_domains`` admit it anywhere in
+    its lower-cased text. As domains share their endings, not their beginnings, the tree of their needles is
+    built and searched backwards.
+    """
+
+    def __init__(self, rules: Sequence[Rule], for_domains: bool):
+        self._for_domains = for_domains
         self._without_needle = [rule for rule in rules if not needles(rule.rule)]
         self._by_needle: dict[str, list[Rule]] = defaultdict(list)
         for rule in rules:
             for needle in needles(rule.rule):
-                self._by_needle[needle].append(rule)
+                self._by_needle[needle[::-1] if for_domains else needle].append(rule)
         self._any_needle = prefix_tree_pattern(self._by_needle)
 
-    def may_admit(self, text: Column) -> Column:
-        """A cheap test that every hit passes."""
-        gates = [rule.gate for rule in self._without_needle if rule.gate is not None]
-        has_needle = F.lower(text).rlike(self._any_needle)
-        return has_needle | any_of(self._gated(text).rlike(gate) for gate in gates)
+    def match(self, rows: DataFrame, text: str, keep_misses: bool = False) -> DataFrame:
+        """One row per input row and source that admits its column ``text``.
 
-    def verdicts(self, text: Column) -> Column:
-        """One ``(source, found)`` per source that admits ``text``; ``found`` lists rules by priority."""
+        The source is added as ``tracker_list``, and the rules that occur, by priority, as ``found``. With
+        ``keep_misses``, the other rows stay too and have nulls there.
+        """
         lowered = F.lower(text)
-
-        def occurs(rule: Column) -> Column:
-            return F.coalesce(lowered.contains(rule.search_text), F.regexp_like(lowered, rule.search_pattern))
-
-        def verdict(rules: Column, source: Column) -> Column:
-            found = F.filter(rules, lambda rule: (rule.source == source) & occurs(rule))
-            return F.struct(source.alias("source"), F.sort_array(found).alias("found"))
-
-        def judge(rules: Column) -> Column:
-            admitting = F.filter(rules, lambda rule: F.regexp_like(self._gated(text), rule.gate))
-            return F.transform(F.array_distinct(admitting.source), lambda source: verdict(rules, source))
-
-        # The one-element array binds the candidates to a name, so that they are looked up once.
-        return F.flatten(F.transform(F.array(self._candidates(lowered)), judge))
-
-    def _gated(self, text: Column) -> Column:
-        return F.lower(text) if self._gate_ignores_case else text
-
-    def _candidates(self, lowered: Column) -> Column:
+        haystack, gated = (F.reverse(lowered), lowered) if self._for_domains else (lowered, rows[text])
+        other_gates = [gated.rlike(rule.gate) for rule in self._without_needle if rule.gate is not None]
+        may_be_hit = any_of([haystack.rlike(self._any_needle), *other_gates])
+        candidates = self._candidates(haystack)
+        if keep_misses:
+            candidates, generator = F.when(may_be_hit, candidates), "inline_outer"
+        else:
+            rows, generator = rows.where(may_be_hit), "inline"
+        if self._for_domains:
+            admits = "if(r.is_plain, contains(_lowered, r.rule), _lowered RLIKE r.gate)"
+        else:
+            admits = f"if(r.is_plain, startswith({text}, r.rule), {text} RLIKE r.gate)"
+        return (
+            rows.withColumns({"_lowered": lowered, "_candidates": candidates})
+            .selectExpr("*", f"{generator}({_VERDICTS.format(admits=admits)}) AS (tracker_list, found)")
+            .drop("_lowered", "_candidates")
+        )
+
+    def _candidates(self, haystack: Column) -> Column:
         # Only the longest needle at each position is reported, so it also stands for its prefixes.
         index = {
-            needle: [rule for end in range(len(needle)) for rule in self._by_needle.get(needle[: end + 1], ())]
+            needle: [rule for prefix in itertools.accumulate(needle) for rule in self._by_needle.get(prefix, ())]
             for needle in self._by_needle
         }
         rules_of = constant(index, f"map<string, {_RULES_TYPE}>")
-        present = F.array_distinct(F.regexp_extract_all(lowered, F.lit(f"(?=({self._any_needle}))")))
-        indexed = F.flatten(F.transform(present, lambda needle: rules_of[needle]))
-        return F.array_union(indexed, constant(self._without_needle, _RULES_TYPE))
+        present = F.array_distinct(F.regexp_extract_all(haystack, F.lit(f"(?=({self._any_needle}))")))
+        filed = F.flatten(F.transform(present, lambda needle: rules_of[needle]))
+        return F.concat(filed, constant(self._without_needle, _RULES_TYPE))
 
 
 def needles(rule: str) -> list[str]:
@@ -108,7 +123,7 @@ def needles(rule: str) -> list[str]:
         return []
     found = []
     for alternative in rule.split("|"):
-        ends = re.findall(rf"\A{_PLAIN}+(?![*?{{])|{_PLAIN}+\Z", alternative)
+        ends = re.findall(rf"\A{PLAIN_CHARACTER}+(?![*?{{])|{PLAIN_CHARACTER}+\Z", alternative)
         if not ends:
             return []
         found.append(max(ends, key=len).lower())

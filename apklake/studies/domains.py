@@ -9,22 +9,27 @@ from apklake.analyses.urls import url_hits
 from apklake.functions.aggregates import commonest, sorted_set
 from apklake.functions.paths import class_name, first_two_segments
 from apklake.functions.urls import is_cleartext
-from apklake.operators.releases import CurrentCorpus
-from apklake.schemas import FILE_ID
+from apklake.operators.releases import CurrentCorpus, distinct_within_releases
+from apklake.schemas import FILE_ID, RELEASE_ID
 from apklake.session import materialize
 
 
 def top_domains(corpus: DataFrame, count: int = 100) -> DataFrame:
     """The domains found in most apps, each with its most frequent URL."""
-    hits = url_hits(corpus).select(*FILE_ID, "line_no", "url", "domain").distinct()
-    reach = hits.groupBy("domain").agg(
+    hits = url_hits(corpus).select(*FILE_ID, "line_no", "url", "domain")
+    uses = materialize(distinct_within_releases(hits).groupBy(*RELEASE_ID, "domain", "url").count())
+    reach = uses.groupBy("domain").agg(
         F.count_distinct("app_id").alias("apps"), F.count_distinct("apk_sha256").alias("releases")
     )
     urls = (
-        hits.groupBy("domain", "url")
-        .count()
+        uses.groupBy("domain", "url")
+        .agg(F.sum("count").alias("lines"))
         .groupBy("domain")
-        .agg(F.count("*").alias("urls"), F.sum("count").alias("line_count"), commonest("url", "count").alias("top_url"))
+        .agg(
+            F.count("*").alias("urls"),
+            F.sum("lines").alias("line_count"),
+            commonest("url", "lines").alias("top_url"),
+        )
     )
     order = [F.desc("apps"), F.desc("releases"), "domain"]
     place = F.row_number().over(Window.orderBy(*order)).cast("long")

@@ -18,7 +18,7 @@ from apklake.schemas import RELEASE_ID
 from apklake.session import materialize
 
 # Shrinkers rename packages to segments of one or two letters, such as ``a.b``.
-OBFUSCATED_PACKAGE = r"^[A-Za-z]{1,2}(?:\.[A-Za-z]{1,2})*+\z"
+OBFUSCATED_PACKAGE = r"^[a-z]{1,2}(?:\.[a-z]{1,2})*+\z"
 
 
 def developer_reach(corpus: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def match_renamed_libraries(
     that library, which is a finding that the class scan misses. Without a match the columns are null.
     """
     classes = with_tracker(_packaged_classes(corpus), rules.classes, "class_name")
-    outlines = sorted_set(F.xxhash64(smali.class_outline(F.col("content_text")))).alias("tokens")
+    outlines = sorted_set(smali.class_outline(F.col("content_text"))).alias("tokens")
     packages = materialize(
         _builds(classes.where(F.col("content_text").isNotNull()), outlines, F.min("tracker").alias("tracker"))
     ).withColumn("set_id", set_id("tokens"))

@@ -9,7 +9,7 @@ from apklake.functions.content import BLOB, is_text, sha256_hex, stored_bytes
 from apklake.functions.dates import utc_date
 from apklake.functions.manifest import is_manifest
 from apklake.operators.joins import measure
-from apklake.operators.releases import distinct_releases
+from apklake.operators.releases import distinct_releases, distinct_within_releases
 from apklake.schemas import FILE_ID, RELEASE_ID
 from apklake.studies.listings import first_sightings
 
@@ -47,41 +47,46 @@ def integrity_audit(corpus: DataFrame) -> DataFrame:
 
 def footprint(corpus: DataFrame) -> DataFrame:
     """Files, bytes and exact distinct counts per content mode and extension, per mode, and in all."""
-    counted = {"releases": "apk_sha256", "apps": "app_id", "distinct_contents": "file_sha256"}
     group = ["content_mode", "extension"]
-    # Three distinct counts under a rollup would copy every file twelve times. Stacking the three columns and
-    # merging equal values first leaves the rollup a far smaller table, in which each file counts three times.
-    values = (
-        _sized_files(corpus, "content_mode", "extension", "file_sha256")
-        .select(*group, "size", F.posexplode(F.array(*counted.values())).alias("column_no", "value"))
-        .groupBy(*group, "column_no", "value")
-        .agg(F.count("*").alias("files"), F.sum("size").alias("total_bytes"), F.max("size").alias("max_bytes"))
+    by_release = (
+        _sized_files(corpus, *group)
+        .groupBy(*group, *RELEASE_ID)
+        .agg(F.count("*").alias("files"), F.sum("size").alias("total"), F.max("size").alias("largest"))
+    )
+    totals = by_release.rollup(*group).agg(
+        F.sum("files").alias("files"),
+        F.count_distinct("apk_sha256").alias("releases"),
+        F.count_distinct("app_id").alias("apps"),
+        F.sum("total").alias("total_bytes"),
+        F.max("largest").alias("max_bytes"),
+    )
+    # Contents cut across releases, so they are counted apart; a rollup copies each row that it is given.
+    contents = (
+        corpus.select("content_mode", F.lower("extension").alias("extension"), "file_sha256")
+        .distinct()
+        .rollup(*group)
+        .agg(F.count_distinct("file_sha256").alias("distinct_contents"))
+        .select(F.struct(*group).alias("group"), "distinct_contents")
     )
-    totals = [F.sum("files").alias("files"), F.sum("total_bytes").alias("total_bytes"), F.max("max_bytes").alias("max_bytes")]
-    grains = [[*group[:depth], "column_no", "value"] for depth in (2, 1, 0)]
-    per_grain = values.groupingSets(grains, *grains[0]).agg(*totals)
-    once = F.col("column_no") == 0
     grain = F.when(F.isnull("content_mode"), "all").when(F.isnull("extension"), "mode").otherwise("extension")
-    return per_grain.groupBy(grain.alias("grain"), *group).agg(
-        F.sum(F.when(once, F.col("files"))).alias("files"),
-        *(F.count_if(F.col("column_no") == number).alias(name) for number, name in enumerate(counted)),
-        F.sum(F.when(once, F.col("total_bytes"))).alias("total_bytes"),
-        F.max("max_bytes").alias("max_bytes"),
+    return totals.join(contents, F.struct(*group) == F.col("group")).select(
+        grain.alias("grain"), *group, "files", "releases", "apps", "distinct_contents", "total_bytes", "max_bytes"
     )
 
 
 def shared_files(corpus: DataFrame) -> DataFrame:
     """The contents that several apps ship, with their usual path and the room that the extra copies take."""
-    files = _sized_files(corpus, "file_sha256")
     spread = (
-        files.groupBy("file_sha256", "app_id")
-        .agg(F.count_distinct("apk_sha256").alias("releases"))
+        distinct_within_releases(corpus.select(*RELEASE_ID, "file_sha256"))
+        .groupBy("file_sha256", "app_id")
+        .agg(F.count("*").alias("releases"))
         .groupBy("file_sha256")
         .agg(F.count("*").alias("apps"), F.sum("releases").alias("releases"))
         .where(F.col("apps") > 1)
     )
     copies = (
-        files.groupBy("file_sha256", "relative_path")
+        _sized_files(corpus, "file_sha256")
+        .groupBy("file_sha256", "relative_path")
         .agg(F.count("*").alias("copies"), F.sum("size").alias("total"), F.max("size").alias("largest"))
         .groupBy("file_sha256")
         .agg(
@@ -150,4 +155,4 @@ def file_size_quantiles(corpus: DataFrame) -> DataFrame:
 def _sized_files(corpus: DataFrame, *columns: str) -> DataFrame:
     """Each file once, with its ``size`` and the given columns. The extension is lower-cased."""
     sized = corpus.withColumns({"size": stored_bytes(), "extension": F.lower("extension")})
-    return sized.select(*FILE_ID, "size", *columns).distinct()
+    return distinct_within_releases(sized.select(*FILE_ID, "size", *columns))
