@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apklake.analyses.tracker_rules import TrackerRules
@@ -29,10 +29,10 @@ def cluster_app_profiles(
 
 
 def _assign(kinds: DataFrame, clusters: int, seed: int) -> DataFrame:
+    if kinds.count() <= clusters:
+        return kinds.withColumn("cluster_no", F.row_number().over(Window.orderBy("tokens")) - 1)
     # Tokens come from the two lookup tables alone, so there are no more of them than those have entries.
     vocabulary = sorted(token for (token,) in kinds.select(F.explode("tokens")).distinct().collect())
-    if not vocabulary:
-        return kinds.withColumn("cluster_no", F.lit(0))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(kinds)
     k_means = KMeans(k=clusters, seed=seed, weightCol="apps", predictionCol="cluster_no", maxIter=60, tol=5e-3)
     return k_means.fit(vectors).transform(vectors).drop("features")

@@ -24,7 +24,7 @@ ALL_MEMBERS = r"(?s).*"
 # Spark cannot hold a larger value, so such a member counts as one that fails to expand.
 _MAX_VALUE_BYTES = 2**31 - 2**25
 # An archive that expands to more than this is read twice instead of being held in memory.
-_BUFFER_BYTES = 128 * 2**20
+BUFFER_BYTES = 128 * 2**20
 _CHUNK_BYTES = 2**20
 # All the ways in which the standard library reports a cut, corrupt, encrypted or exotic archive.
 _DAMAGE = (
@@ -108,7 +108,7 @@ def _checked_members(content: bytes, wanted: re.Pattern, digests: Sequence[str])
     sizes = [entry.file_size for entry in archive.infolist() if wanted.fullmatch(entry.orig_filename)]
     if max(sizes, default=0) > _MAX_VALUE_BYTES:
         raise ValueError("a member expands to more than 2 GiB")
-    if sum(sizes) <= _BUFFER_BYTES:
+    if sum(sizes) <= BUFFER_BYTES:
         return iter(list(_members(archive, wanted, digests)))
     for entry in archive.infolist():
         _expand(archive, entry, keep=False, digests=())

@@ -1,12 +1,13 @@
 """Algorithms on one graph that spans the corpus. Edges are rows of ``src`` and ``dst``."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apklake.operators.joins import broadcast_if_small
 from apklake.session import materialize_as_table
 
+_STEPS_PER_WRITE = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest connected node, for each node that is not that one itself.
@@ -27,30 +28,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """``node``, ``in_degree``, ``out_degree`` and ``score``, within a relative ``tolerance`` of its limit.
 
-    Jumps and dead ends both spread evenly, so the scores are proportional to what each node collects when
-    every node starts with 1 and passes a damped share on. Only the latest wave of shares is joined at each
-    step, and all later waves together change no node by more than the fraction of that wave's peak.
+    Jumps and dead ends both spread evenly, so the scores are proportional to the weights that result when every
+    node has 1 plus a damped share of its sources' weights. Those weights only grow, and if a step adds at most g
+    to any of them, all further steps together add at most the fraction g. An edge to itself is ignored.
     """
-    edges = materialize_as_table(edges.select("src", "dst").distinct())
+    edges = materialize_as_table(edges.select("src", "dst").where("src != dst").distinct())
     is_outgoing = F.col("pos") == 0
     nodes = materialize_as_table(
-        edges.select(F.posexplode(F.array("src", "dst")).alias("pos", "node"))
+        _edge_ends(edges)
         .groupBy("node")
         .agg(F.count_if(~is_outgoing).alias("in_degree"), F.count_if(is_outgoing).alias("out_degree"))
     )
-    shares = materialize_as_table(
-        edges.join(nodes, edges.src == nodes.node).select("node", "dst", (damping / F.col("out_degree")).alias("share"))
+    passed_on = edges.join(nodes, edges.src == nodes.node).selectExpr("node", "dst", f"{damping}D / out_degree AS share")
+    # A link without a share from each node to itself keeps the node, and its last weight, in the next step.
+    links = broadcast_if_small(passed_on.union(nodes.selectExpr("node", "node", "NULL")))
+
+    weights, gain = nodes.selectExpr("node", "1D AS weight"), 1.0
+    while gain > tolerance:
+        for _ in range(_STEPS_PER_WRITE):
+            weights = _spread(weights, links)
+        weights = materialize_as_table(weights)
+        gain, total = weights.selectExpr("coalesce(max(weight - last_weight), 0)", "sum(weight)").first()
+    return nodes.join(weights, "node").select(*nodes.columns, (F.col("weight") / total).alias("score"))
+
+
+def _spread(weights: DataFrame, links: DataFrame) -> DataFrame:
+    return (
+        weights.join(links, "node")
+        .groupBy(F.expr("dst AS node"))
+        .agg(
+            F.expr("1 + coalesce(sum(weight * share), 0) AS weight"),
+            F.expr("max(weight) FILTER (WHERE share IS NULL) AS last_weight"),
+        )
     )
-    waves = [nodes.select("node", F.lit(1.0).alias("amount"))]
-    peak = 1.0
-    while peak > tolerance:
-        passed_on = shares.join(waves[-1], "node").groupBy(F.col("dst").alias("node"))
-        waves.append(materialize_as_table(passed_on.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))))
-        peak = waves[-1].agg(F.max("amount")).first()[0] or 0.0
-    received = reduce(DataFrame.unionByName, waves)
-    total = received.agg(F.sum("amount")).scalar()
-    collected = received.groupBy("node").agg(F.sum("amount").alias("collected"))
-    return nodes.join(collected, "node").select(*nodes.columns, (F.col("collected") / total).alias("score"))
+
+
+def _edge_ends(edges: DataFrame) -> DataFrame:
+    """Both ends of each edge as ``node``, with ``pos`` 0 for the source."""
+    return edges.select(F.posexplode(F.array("src", "dst")).alias("pos", "node"))
 
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -71,6 +86,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that points somewhere has no other edge."""
-    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("pos", "node"))
-    degrees = ends.groupBy("node").agg(F.min("pos").alias("pos"), F.count("*").alias("degree"))
+    degrees = _edge_ends(edges).groupBy("node").agg(F.min("pos").alias("pos"), F.count("*").alias("degree"))
     return degrees.where((F.col("pos") == 0) & (F.col("degree") > 1)).isEmpty()

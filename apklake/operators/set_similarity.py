@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from apklake.session import materialize
 
 # A group is cut into blocks of about this many rows before its rows are paired.
-_BLOCK_ROWS = 1000
+BLOCK_ROWS = 1000
 
 
 def set_id(tokens: Column | str) -> Column:
@@ -106,7 +106,7 @@ def _suffices(shared: Column, summed_sizes: Column, threshold: Fraction) -> Colu
 
 
 def _blocks(group_size: str) -> Column:
-    return F.ceil(F.col(group_size) / _BLOCK_ROWS)
+    return F.ceil(F.col(group_size) / BLOCK_ROWS)
 
 
 def _in_one_block(rows: DataFrame, row_id: str) -> DataFrame:

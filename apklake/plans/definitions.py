@@ -14,6 +14,10 @@ def defined_plans() -> list[str]:
 
 
 def sql_definition(plan: str) -> str:
+    return with_shared_relations((_FOLDER / f"{plan}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_relations(body: str) -> str:
     """One self-contained statement, which has the shared relations that it needs as common table expressions."""
     shared = {path.stem: path.read_text(encoding="utf-8") for path in (_FOLDER / "shared").glob("*.sql")}
 
@@ -21,6 +25,5 @@ def sql_definition(plan: str) -> str:
         names = [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql) if name in shared]
         return [needed for name in names for needed in (*needed_by(shared[name]), name)]
 
-    body = (_FOLDER / f"{plan}.sql").read_text(encoding="utf-8")
     relations = [f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(needed_by(body))]
     return "WITH " + ",\n".join([*relations, f"result AS (\n{body})"]) + "\nSELECT * FROM result"

@@ -8,8 +8,7 @@ that renames folders atomically.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,19 +50,19 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self.batch_path, numbers)).select(*schema.names)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add ``rows`` as the next batch, or as batch ``number`` unless that is already there."""
-        if number is None or not Folder(self.spark, self.batch_path(number)).exists():
-            with self.new_batch(number) as folder:
-                rows.select(*self.schema.names).write.parquet(folder)
-
-    @contextmanager
-    def new_batch(self, number: int | None = None) -> Iterator[str]:
-        """Yield a folder to write to. It becomes part of the table only if the block completes."""
-        target = Folder(self.spark, self.batch_path(self.next_batch() if number is None else number))
-        folder = f"{self.path}/_unpublished/{uuid.uuid4().hex}"
-        yield folder
-        Folder(self.spark, folder).publish_as(target)
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Add ``rows`` as batch ``number``, unless that batch is already there."""
+        if not Folder(self.spark, self.batch_path(number)).exists():
+            folder = self.draft_folder()
+            rows.select(*self.schema.names).write.parquet(folder)
+            self.publish(folder, number)
+
+    def draft_folder(self) -> str:
+        """A new path to write a batch to. Readers do not see it."""
+        return f"{self.path}/_drafts/{uuid.uuid4().hex}"
+
+    def publish(self, draft_folder: str, number: int) -> None:
+        Folder(self.spark, draft_folder).publish_as(Folder(self.spark, self.batch_path(number)))
 
 
 class KeyedTable:

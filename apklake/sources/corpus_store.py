@@ -117,19 +117,21 @@ class CorpusStore:
 
     def _write(self, rows: DataFrame, replacing: Sequence[str] | None) -> None:
         self.check()
-        number = self._table.next_batch()
+        number, draft = self._table.next_batch(), self._table.draft_folder()
         partitions = ["content_mode", SHARD]
-        with self._table.new_batch(number) as folder:
-            # A rebalance merges small shards into one task and cuts the shard of a huge app into many.
-            sharded = rows.select(*CORPUS.names, _shard(F.col("app_id"), self._shard_digits).alias(SHARD))
-            arranged = sharded.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *FILE_ID)
-            arranged.write.parquet(folder, partitionBy=partitions, compression="zstd")
-
-            written = self.spark.read.schema(self._table.schema).parquet(folder).select(*RELEASE_ID).distinct()
-            written.withColumn(BATCH, F.lit(number).cast("long")).write.parquet(f"{folder}/{_RELEASES}")
-            if replacing:
-                retired = self._live_entries().join(self._entries([folder], _RELEASES), replacing, "left_semi")
-                retired.write.parquet(f"{folder}/{_RETIRED}")
+        sharded = rows.select(*CORPUS.names, _shard(F.col("app_id"), self._shard_digits).alias(SHARD))
+        # A rebalance merges small shards into one task and cuts the shard of a huge app into many.
+        arranged = sharded.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *FILE_ID)
+        arranged.write.parquet(draft, partitionBy=partitions, compression="zstd")
+        if not Folder(self.spark, draft).visible_children():
+            return
+
+        written = self.spark.read.schema(self._table.schema).parquet(draft).select(*RELEASE_ID).distinct()
+        written.withColumn(BATCH, F.lit(number).cast("long")).write.parquet(f"{draft}/{_RELEASES}")
+        if replacing:
+            retired = self._live_entries().join(self._entries([draft], _RELEASES), replacing, "left_semi")
+            retired.write.parquet(f"{draft}/{_RETIRED}")
+        self._table.publish(draft, number)
 
     def _live_rows(self) -> DataFrame:
         numbers = self._table.batches()
