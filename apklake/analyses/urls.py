@@ -58,7 +58,7 @@ def url_extraction(corpus: DataFrame, apps: Sequence[str] = ALL_APPS) -> DataFra
 
 
 def rejected_urls(corpus: DataFrame) -> DataFrame:
-    """The URLs that ``url_extraction`` drops, each with the ``reason``, to judge its blind spots."""
+    """The URLs that ``url_extraction`` drops, each with the ``reason``, which show its blind spots."""
     url, domain = F.col("url"), F.col("domain")
     reason = (
         F.when(url.isin(*SCHEMES), "bare_scheme")

@@ -73,6 +73,11 @@ def to_json_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
+def merge_objects(first: Column, second: Column) -> Column:
+    """One JSON object with the fields of two non-empty ones."""
+    return F.concat(F.left(first, F.length(first) - 1), F.lit(","), F.substr(second, F.lit(2)))
+
+
 def constant(value: object, sql_type: str) -> Column:
     """Nested dicts, lists and dataclasses as one literal. Spark parses it once, while it plans the query."""
     return F.from_json(F.lit(json.dumps(value, default=vars)), sql_type)

@@ -22,7 +22,9 @@ def parent_class(text: Column) -> Column:
 
 def used_classes(text: Column) -> Column:
     """The distinct dotted names of all the types that a class mentions."""
-    names = F.array_distinct(F.regexp_extract_all(text, F.lit(r"L([A-Za-z0-9_$/]++);")))
+    # The second branch skips a run that does not end in a semicolon, which would else be tried from each L in it.
+    found = F.regexp_extract_all(text, F.lit(r"L(?:([\w$/]++);|[\w$/]++)"))
+    names = F.array_remove(F.array_distinct(found), "")
     return F.transform(names, lambda name: F.replace(name, F.lit("/"), F.lit(".")))
 
 

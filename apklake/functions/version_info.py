@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 VERSION_FILE_PATH = "/apktool.yml"
 
-# The lines under the key: indented, empty, comments or the decoder's "!!" type tags.
-_BLOCK = r"(?dm)^\x{FEFF}?versionInfo:[ \t]*(?:#.*)?((?:\n(?:[ \t#].*|!!.*|$))*+)"
+# The rest of the key's own line and the lines under it: indented, empty, comments or the decoder's "!!" type tags.
+_BLOCK = r"(?dm)^\x{FEFF}?versionInfo:(.*(?:\n(?:[ \t#].*|!!.*|$))*+)"
 _COMMENT = r"(?:[ \t]+#.*)?[ \t]*\z"
 _SINGLE_QUOTED = rf"(?s)^'((?:[^']|'')*+)'{_COMMENT}"
 _DOUBLE_QUOTED = rf'(?s)^("(?:[^"\\]|\\.)*+"){_COMMENT}'
@@ -19,8 +19,10 @@ _NULLS = ("", "~", "null", "Null", "NULL")
 
 
 def version_block(yaml_text: Column) -> Column:
-    """The lines under ``versionInfo``, or the empty string. Line ends must be LF."""
-    return F.regexp_extract(yaml_text, _BLOCK, 1)
+    """The entries of ``versionInfo``, each on an indented line, or the empty string. Line ends must be LF."""
+    block = F.regexp_extract(yaml_text, _BLOCK, 1)
+    unbraced = F.regexp_replace(block, r"[{,]\s*(?=\w+: )|\}\s*\z", "\n  ")
+    return F.when(block.rlike(r"^\s*\{"), unbraced).otherwise(block)
 
 
 def version_name(block: Column) -> Column:
@@ -33,7 +35,9 @@ def version_code(block: Column) -> Column:
 
 
 def _scalar(block: Column, key: str) -> Column:
-    written = F.regexp_extract(block, rf"(?d)\n +{key}:[ \t]+(.*)", 1)
+    # A long value goes on in lines that are indented further than its key.
+    lines = F.regexp_extract(block, rf"(?d)\n( +){key}:(.*(?:\n\1 .*)*+)", 2)
+    written = F.regexp_extract(F.regexp_replace(lines, r" *\n *", " "), r"(?s)^[ \t]+(.*)", 1)
     single_quoted = F.replace(F.regexp_extract(written, _SINGLE_QUOTED, 1), F.lit("''"), F.lit("'"))
     bare = F.regexp_extract(written, _BARE, 1)
     return (

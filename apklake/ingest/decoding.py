@@ -51,8 +51,9 @@ def decode_packages(
         )
     )
     sound = members.where(~is_header()).join(outcomes.where(F.col("error").isNull()), "apk_sha256", "left_semi")
-    files = sound.withColumn("tree_root", F.concat(F.lit("/"), "apk_sha256"))
-    files.withColumn("file_path", F.concat_ws("/", "tree_root", name)).select(*DECODED_FILES.names).write.parquet(trees_path)
+    root = F.concat(F.lit("/"), "apk_sha256")
+    files = sound.withColumns({"tree_root": root, "file_path": F.concat_ws("/", root, name)})
+    files.select(*DECODED_FILES.names).write.parquet(trees_path)
 
     status = F.when(F.col("error").isNotNull(), "failed").otherwise("decoded" if decoder else "unpacked")
     return hashed.join(outcomes, "apk_sha256").select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from apklake.functions.content import sha256_hex
 from apklake.functions.paths import last_segment
 from apklake.ingest.trees import DUPLICATE, INVALID, Trees, admit
-from apklake.operators.joins import measure
+from apklake.operators.joins import look_up, measure, with_group_summary
 from apklake.operators.ordering import mark_first
 from apklake.operators.row_expansion import expand_rows
 from apklake.session import materialize
@@ -33,8 +33,7 @@ def hashed_packages(packages: DataFrame) -> DataFrame:
 def package_catalog(packages: DataFrame) -> DataFrame:
     """Each file's name, hash and size, and the number of ``copies`` of its bytes, itself included."""
     hashed = materialize(hashed_packages(packages))
-    copies = hashed.groupBy("apk_sha256").agg(F.count("*").alias("copies"))
-    return hashed.join(copies, "apk_sha256").select(
+    return with_group_summary(hashed, ["apk_sha256"], F.count("*").alias("copies")).select(
         F.col("file_path").alias("full_filename"),
         last_segment(F.col("file_path")).alias("base_filename"),
         F.col("apk_sha256").alias("file_sha256"),
@@ -79,7 +78,7 @@ def _decide(packages: DataFrame, trees: Trees, store: CorpusStore) -> DataFrame:
         .when((F.col("tree.status") == DUPLICATE) | ~F.col("is_first"), DUPLICATE)
         .otherwise(STORED)
     )
-    decisions = deliveries.join(tree_by_hash, "apk_sha256", "left").select(
+    decisions = look_up(deliveries, tree_by_hash, ["apk_sha256"]).select(
         "file_path",
         "apk_sha256",
         status.alias("status"),

@@ -33,13 +33,13 @@ def classify_genres(
 ) -> Classified:
     """Predict every app's store genre, including those of apps without a listing."""
     examples = _app_examples(current, rules, store_records, "genre")
-    best = F.array_max(F.arrays_zip(F.map_values("probabilities").alias("p"), F.map_keys("probabilities").alias("genre")))
+    best = F.array_max(F.transform(F.map_entries("probabilities"), lambda entry: F.struct(entry.value, entry.key)))
     predictions = train_and_score(examples, "genre", model_path).select(
         "app_id",
         "fold",
         F.col("genre").alias("actual_genre"),
-        best["genre"].alias("predicted_genre"),
-        best["p"].alias("confidence"),
+        best["key"].alias("predicted_genre"),
+        best["value"].alias("confidence"),
     )
     return Classified(predictions, token_classifier.held_out_accuracy(predictions, "actual_genre", "predicted_genre"))
 

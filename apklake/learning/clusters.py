@@ -53,4 +53,5 @@ def _with_distance(kinds: DataFrame) -> DataFrame:
     product = F.aggregate("tokens", F.lit(0.0), lambda total, token: total + F.col("mean")[token])
     distance = F.greatest(F.size("tokens") - 2 * product + F.col("norm"), F.lit(0.0))
     # There is one mean per cluster.
-    return kinds.join(F.broadcast(means), "cluster_no", "left").select("tokens", "cluster_no", distance.alias("sq_distance"))
+    with_mean = kinds.join(F.broadcast(means), "cluster_no", "left")
+    return with_mean.select("tokens", "cluster_no", distance.alias("sq_distance"))

@@ -139,18 +139,18 @@ def _parents_by_joins(rows: DataFrame) -> DataFrame:
     rest never end.
     """
     nodes = rows.groupBy(*_NODE_ID).agg(F.min_by("parent", "precedence").alias("parent"))
-    chains = nodes.withColumns({"base": F.col("parent"), "depth": F.lit(0).cast("long"), "is_done": F.lit(False)})
+    chains = nodes.selectExpr("*", "parent AS base", "0L AS depth", "false AS is_done")
     finished, finished_before = 0, None
     while finished != finished_before:
-        ahead = chains.select(*RELEASE_ID, F.col("node").alias("base"), F.struct("base", "depth", "is_done").alias("ahead"))
-        has_left = F.col("ahead").isNull()
-        extended = chains.where(~F.col("is_done")).join(ahead, [*RELEASE_ID, "base"], "left").select(
+        ancestors = chains.selectExpr(*RELEASE_ID, "struct(base, depth, is_done) AS ancestor", "node AS base")
+        unfinished = chains.where("NOT is_done").join(ancestors, [*RELEASE_ID, "base"], "left")
+        extended = unfinished.selectExpr(
             *_NODE_ID,
             "parent",
-            F.when(has_left, F.col("base")).otherwise(F.col("ahead.base")).alias("base"),
-            (F.col("depth") + F.coalesce(F.col("ahead.depth") + 1, F.lit(0))).alias("depth"),
-            (has_left | F.col("ahead.is_done")).alias("is_done"),
+            "if(ancestor IS NULL, base, ancestor.base) AS base",
+            "depth + coalesce(ancestor.depth + 1, 0) AS depth",
+            "coalesce(ancestor.is_done, true) AS is_done",
         )
         chains = materialize_as_table(chains.where("is_done").unionByName(extended))
         finished, finished_before = chains.where("is_done").count(), finished
-    return chains.select(*_NODE_ID, "parent", *(F.when(F.col("is_done"), F.col(name)).alias(name) for name in ("base", "depth")))
+    return chains.selectExpr(*_NODE_ID, "parent", "if(is_done, base, NULL) base", "if(is_done, depth, NULL) depth")

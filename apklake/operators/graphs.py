@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apklake.operators.joins import broadcast_if_small
+from apklake.operators.joins import broadcast_if_small, look_up, with_group_summary
 from apklake.session import materialize_as_table
 
 _STEPS_PER_WRITE = 8
@@ -39,7 +39,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
         .groupBy("node")
         .agg(F.count_if(~is_outgoing).alias("in_degree"), F.count_if(is_outgoing).alias("out_degree"))
     )
-    passed_on = edges.join(nodes, edges.src == nodes.node).selectExpr("node", "dst", f"{damping}D / out_degree AS share")
+    share = (damping / F.col("out_degree")).alias("share")
+    passed_on = edges.join(nodes, edges.src == nodes.node).select("node", "dst", share)
     # A link without a share from each node to itself keeps the node, and its last weight, in the next step.
     links = broadcast_if_small(passed_on.union(nodes.selectExpr("node", "node", "NULL")))
 
@@ -68,20 +69,19 @@ def _edge_ends(edges: DataFrame) -> DataFrame:
     return edges.select(F.posexplode(F.array("src", "dst")).alias("pos", "node"))
 
 
-def _smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src").agg(F.min("dst").alias("smallest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its smallest neighbour."""
-    targets = _smallest_neighbour(edges).withColumnRenamed("src", "dst")
-    return edges.join(targets, "dst", "left").select("src", F.coalesce("smallest", "dst").alias("dst")).distinct()
+    targets = edges.groupBy("src").agg(F.min("dst")).toDF("dst", "smallest")
+    return look_up(edges, targets, ["dst"]).selectExpr("src", "coalesce(smallest, dst) AS dst").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node attaches itself and its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("dst") == F.col("smallest"), F.col("src")).otherwise(F.col("dst"))
-    return edges.join(_smallest_neighbour(edges), "src").select(moved.alias("src"), F.col("smallest").alias("dst")).distinct()
+    return (
+        with_group_summary(edges, ["src"], F.min("dst").alias("smallest"))
+        .selectExpr("if(dst = smallest, src, dst) AS src", "smallest AS dst")
+        .distinct()
+    )
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

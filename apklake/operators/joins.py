@@ -1,13 +1,14 @@
-"""Broadcasting behind a measured size.
+"""Joins that hold up at scale: broadcasting behind a measured size, and lookups by a hot key.
 
 Joining a per-release table to the corpus should not shuffle file contents, yet such a table grows
 with the corpus. Adaptive execution learns its size too late: by then it has started to shuffle both
 sides. So the side is computed and measured first.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apklake.session import materialize
@@ -39,3 +40,22 @@ def measure(rows: DataFrame) -> Measured:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return measure(rows).join_side
+
+
+def look_up(rows: DataFrame, summaries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to an aggregate that has one row per ``key``, where a key may be very common.
+
+    Adaptive execution splits a hot key only if both sides come straight out of a shuffle, and an aggregate by
+    the join key would reuse its own. Joining on the key wrapped in a struct gives it a fresh one.
+    """
+    values = summaries.drop(*key).columns
+    wrapped = summaries.select(F.struct(*key).alias("_key"), *values)
+    return rows.withColumn("_key", F.struct(*key)).join(wrapped, "_key", "left").drop("_key")
+
+
+def with_group_summary(rows: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add its group's aggregates to each row. Unlike a window, this never puts a whole group in one task.
+
+    ``rows`` are read twice, so they should be cheap or materialized.
+    """
+    return look_up(rows, rows.groupBy(*group).agg(*aggregates), group)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from apklake.operators.joins import broadcast_if_small
+from apklake.operators.joins import broadcast_if_small, with_group_summary
 from apklake.session import materialize
 
 
@@ -41,14 +41,9 @@ def rank_by_count(rows: DataFrame, group: Sequence[str], count: str, name: str)
 
 
 def mark_first(rows: DataFrame, group: Sequence[str], order: Column, name: str = "is_first") -> DataFrame:
-    """Flag the row of each group with the smallest ``order``. Rows whose order is null do not compete.
-
-    The minimum is aggregated map-side and joined back, so a huge group is never sorted in one task.
-    """
-    rows = materialize(rows)
-    firsts = rows.groupBy(*group).agg(F.min(order).alias("_first"))
-    is_first = F.coalesce(order == F.col("_first"), F.lit(False))
-    return rows.join(firsts, list(group), "left").select(*rows.columns, is_first.alias(name))
+    """Flag the row of each group with the smallest ``order``. Rows whose order is null do not compete."""
+    with_minimum = with_group_summary(materialize(rows), group, F.min(order).alias("_first"))
+    return with_minimum.withColumn(name, F.coalesce(order == F.col("_first"), F.lit(False))).drop("_first")
 
 
 def _sum_before(value: str, ordered: WindowSpec) -> Column:

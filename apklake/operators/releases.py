@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apklake.functions.aggregates import sorted_set
 from apklake.operators.joins import Measured, measure
+from apklake.operators.ordering import number_rows
 from apklake.operators.projections import stack
 from apklake.schemas import RELEASE_ID, RELEASE_KEY, RELEASE_ORDER
 
@@ -51,19 +52,24 @@ def mark_latest(rows: DataFrame, latest: DataFrame) -> DataFrame:
     return rows.join(marks, RELEASE_ID, "left").fillna({"is_latest": False})
 
 
-def in_sequence(releases: DataFrame) -> DataFrame:
-    """Add each release's ``position`` within its app, from 1, and name its neighbours.
+def with_position(releases: DataFrame) -> DataFrame:
+    """Add each release's ``position`` within its app, from 1. The input has one row per release."""
+    return number_rows(releases, "app_id", RELEASE_ORDER, "position")
 
-    The input has one narrow row per release, never per file, which keeps the window small.
+
+def with_neighbours(releases: DataFrame) -> DataFrame:
+    """Add the whole rows at the ``previous`` and ``next`` position of the same app, or nulls.
+
+    Each row is sent to its own position and the two beside it, so unlike ``lag`` and ``lead`` this does not put
+    all releases of an app in one task.
     """
-    updates = Window.partitionBy("app_id").orderBy(*RELEASE_ORDER)
-    return releases.withColumns(
-        {
-            "position": F.row_number().over(updates),
-            "previous_sha256": F.lag("apk_sha256").over(updates),
-            "next_sha256": F.lead("apk_sha256").over(updates),
-            "next_version_code": F.lead("version_code").over(updates),
-        }
+    steps = {"this": 0, "previous": 1, "next": -1}
+    sent = releases.select(F.struct("*").alias("row"), F.explode(F.lit(list(steps.values()))).alias("step"))
+    return (
+        sent.groupBy("row.app_id", F.expr("row.position + step"))
+        .agg(*(F.expr(f"any_value(row) FILTER (WHERE step = {step}) AS {name}") for name, step in steps.items()))
+        .where("this IS NOT NULL")
+        .select("this.*", "previous", "next")
     )
 
 

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apklake.operators.joins import with_group_summary
 from apklake.session import materialize
 
 # A group is cut into blocks of about this many rows before its rows are paired.
@@ -31,20 +32,13 @@ def similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     """
     items = materialize(items.withColumn("set_id", set_id("tokens")))
     sets = materialize(items.groupBy("set_id", "tokens").agg(F.count("*").alias("items")))
-    prefixes = materialize(_prefixes(sets, threshold))
+    prefixes = materialize(_prefixes(sets, threshold).where(F.col("frequency") > 1))
     # Against a set that is at least as large, a still shorter prefix is enough.
     as_smaller = prefixes.where(_suffices(F.col("remaining"), 2 * F.col("size"), threshold))
     in_size_order = F.struct("a.size", "a.set_id") < F.struct("b.size", "b.set_id")
     different = _verified(_candidates(as_smaller, prefixes, threshold, in_size_order), sets, threshold)
     equal = sets.where(F.col("items") > 1).select("set_id", "set_id", F.size("tokens"), F.lit(1.0))
-
-    members = items.select("item", "set_id").join(sets.select("set_id", _blocks("items").alias("blocks")), "set_id")
-    first = different.union(equal).join(items.select(F.col("set_id").alias("set_a"), F.col("item").alias("other")), "set_a")
-    first = first.withColumnRenamed("set_b", "set_id").join(sets.select("set_id", _blocks("items").alias("blocks")), "set_id")
-    pairs = _in_every_block(first).join(_in_one_block(members, "item").hint("shuffle_hash"), ["set_id", "block"])
-    return pairs.where((F.col("set_a") != F.col("set_id")) | (F.col("other") < F.col("item"))).select(
-        F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b"), "shared", "jaccard"
-    )
+    return _item_pairs(different.union(equal), items.select("set_id", "item"), sets)
 
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
@@ -64,16 +58,21 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction, *carried: str) -> DataFrame:
-    """One row per set and shared token of its prefix. ``remaining`` counts the tokens from that one on."""
+    """One row per set and token of its prefix. ``remaining`` counts the tokens from that one on.
+
+    Tokens that occur in exactly the same sets, as the files of one library do, would all propose the same pairs.
+    So a token is renamed to a hash of the sets that hold it, and only the first of each name is kept.
+    """
     tokens = sets.select("set_id", *carried, F.explode("tokens").alias("token"))
-    frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
+    holders = F.struct(F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("set_id")).alias("token"))
+    first_of_each = "transform(ordered, (entry, place) -> if(entry <=> get(ordered, place - 1), NULL, entry))"
     return (
-        tokens.join(frequencies, "token")
+        with_group_summary(tokens, ["token"], holders.alias("entry"))
         .groupBy("set_id", *carried)
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("ordered"))
-        .select("set_id", *carried, F.size("ordered").cast("long").alias("size"), F.posexplode("ordered"))
-        .select("set_id", *carried, "size", (F.col("size") - F.col("pos")).alias("remaining"), "col.*")
-        .where(F.col("frequency") > (0 if carried else 1))
+        .agg(F.sort_array(F.collect_list("entry")).alias("ordered"))
+        .selectExpr("set_id", *carried, "bigint(size(ordered)) AS size", f"posexplode({first_of_each})")
+        .where(F.col("col").isNotNull())
+        .selectExpr("set_id", *carried, "size", "size - pos AS remaining", "col.*")
         .where(F.col("remaining") * threshold.denominator >= F.col("size") * threshold.numerator)
         .withColumn("blocks", _blocks("frequency"))
     )
@@ -93,7 +92,8 @@ def _candidates(first: DataFrame, second: DataFrame, threshold: Fraction, condit
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     for side in "ab":
-        candidates = candidates.join(sets.select("set_id", "tokens").toDF(f"set_{side}", f"tokens_{side}"), f"set_{side}")
+        tokens = sets.selectExpr(f"set_id AS set_{side}", f"tokens AS tokens_{side}")
+        candidates = candidates.join(tokens, f"set_{side}")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long")
     sizes = F.size("tokens_a").cast("long") + F.size("tokens_b")
     return candidates.where(_suffices(shared, sizes, threshold)).select(
@@ -101,6 +101,19 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     )
 
 
+def _item_pairs(set_pairs: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Replace both sets of each pair with their items. The items of a common set are spread over blocks."""
+    blocks = sets.select(F.col("set_id").alias("set_b"), _blocks("items").alias("blocks"))
+    firsts = set_pairs.join(blocks, "set_b").join(members.toDF("set_a", "first"), "set_a")
+    seconds = members.toDF("set_b", "second").join(blocks, "set_b")
+    return (
+        _in_every_block(firsts)
+        .join(_in_one_block(seconds, "second").hint("shuffle_hash"), ["set_b", "block"])
+        .where("set_a != set_b OR first < second")
+        .selectExpr("least(first, second) AS item_a", "greatest(first, second) AS item_b", "shared", "jaccard")
+    )
+
+
 def _suffices(shared: Column, summed_sizes: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= (summed_sizes - shared) * threshold.numerator
 

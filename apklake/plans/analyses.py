@@ -42,10 +42,12 @@ def tracker_domain_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracker_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the tracker lists as a JSON file, and show the rules that it yields, usable or not."""
-    path = f"{output_folder(spark, out_dir)}/tracker_lists"
-    write_tracker_lists(Tables(spark, data_dir).trackers, path)
-    return flatten_rules(read_tracker_lists(spark, path))
+    """Publish the tracker lists as a JSON file, show the rules that it yields, and report the broken ones."""
+    folder = output_folder(spark, out_dir)
+    write_tracker_lists(Tables(spark, data_dir).trackers, f"{folder}/tracker_lists")
+    rules = flatten_rules(read_tracker_lists(spark, f"{folder}/tracker_lists"))
+    rules.where("NOT usable").write.json(f"{folder}/unusable_rules")
+    return rules
 
 
 def tracker_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,8 +79,10 @@ def package_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the members of all packages and zipped trees to a table, and list them."""
     tables = Tables(spark, data_dir)
-    origins = {"package": tables.package_files, "tree": tables.tree_archives}
-    archives = stack(*(rows.select(F.lit(name).alias("origin"), "file_path", "content") for name, rows in origins.items()))
+    archives = stack(
+        tables.package_files.select(F.lit("package").alias("origin"), "file_path", "content"),
+        tables.tree_archives.select(F.lit("tree").alias("origin"), "file_path", "content"),
+    )
     return write_table(member_table(archives), f"{output_folder(spark, out_dir)}/members").drop("error", "content")
 
 

@@ -14,14 +14,18 @@ from apklake.sources.tables import Tables
 def genre_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each app's genre as told from its package."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    classified = classifiers.classify_genres(current(tables), main_rules(tables), tables.store_records, f"{folder}/model")
+    classified = classifiers.classify_genres(
+        current(tables), main_rules(tables), tables.store_records, f"{folder}/model"
+    )
     return _reported(classified, folder)
 
 
 def ad_support_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How likely each app is to show ads, and the listings that seem to deny it falsely."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    classified = classifiers.classify_ad_support(current(tables), main_rules(tables), tables.store_records, f"{folder}/model")
+    classified = classifiers.classify_ad_support(
+        current(tables), main_rules(tables), tables.store_records, f"{folder}/model"
+    )
     return _reported(classified, folder)
 
 

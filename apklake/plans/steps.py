@@ -194,7 +194,8 @@ def agg_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def array_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of developers whose code reads the device id, per release."""
-    return agg_developers(spark, data_dir).select(*RELEASE_KEY, aggregates.length("inferred_developers").alias("developers"))
+    developers = aggregates.length("inferred_developers").alias("developers")
+    return agg_developers(spark, data_dir).select(*RELEASE_KEY, developers)
 
 
 def limit_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,18 @@ from apklake.ingest.trees import DecodedTrees, admit
 from apklake.operators.joins import measure
 from apklake.plans.inputs import MAIN_LIST, SECOND_LIST, current, main_rules, output_folder
 from apklake.sources.tables import Tables, write_table
-from apklake.studies import code, domains, history, kinship, libraries, listings, permissions, privacy, storage, trackers
+from apklake.studies import (
+    code,
+    domains,
+    history,
+    kinship,
+    libraries,
+    listings,
+    permissions,
+    privacy,
+    storage,
+    trackers,
+)
 
 SENSITIVE_METHODS = ("getDeviceId", "getLastKnownLocation", "getInstalledPackages", "getAccounts")
 

@@ -92,12 +92,15 @@ class CorpusStore:
 
     def check(self) -> None:
         """Raise ``InvalidCorpusError`` unless the path is free or holds a store with all columns."""
-        children = Folder(self.spark, self.path).visible_children()
-        if not children:
+        batches = self._table.batches()
+        is_store = len(batches) == len(Folder(self.spark, self.path).visible_children())
+        if is_store and not batches:
             return
-        if missing := sorted(set(CORPUS.names) - stored_columns(self.spark, self.path)):
+        # Each batch was checked against the one before it, so there is no need to list the files of them all.
+        columns = stored_columns(self.spark, self._table.batch_path(batches[-1]) if is_store else self.path)
+        if missing := sorted(set(CORPUS.names) - columns):
             raise InvalidCorpusError(f"{self.path} lacks the columns {', '.join(missing)}")
-        if not all(name.startswith(f"{BATCH}=") for name in children):
+        if not is_store:
             raise InvalidCorpusError(f"{self.path} is a plain table; append its rows to a new store instead")
 
     def append(self, rows: DataFrame) -> None:

@@ -32,7 +32,9 @@ class DailyDownloads(StreamJob):
             "download_day date, downloads bigint, failed bigint, apps bigint, new_packages bigint",
             key=["download_day"],
         )
-        self._packages = KeyedTable(spark, f"{folder}/packages", "apk_sha256 string, first_day date", key=["apk_sha256"])
+        self._packages = KeyedTable(
+            spark, f"{folder}/packages", "apk_sha256 string, first_day date", key=["apk_sha256"]
+        )
 
     def start(self, download_records: DataFrame) -> list[StreamingQuery]:
         has_time, record = F.col("created_at").isNotNull(), F.col("record_id").cast("string")

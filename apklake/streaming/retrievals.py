@@ -29,7 +29,9 @@ class RetrievalMatches(StreamJob):
         super().__init__(spark, folder, interval)
         self._patience = patience
         self._events = BatchTable(
-            spark, f"{folder}/events", "app_id string, at timestamp, task_id string, record_id bigint, apk_sha256 string"
+            spark,
+            f"{folder}/events",
+            "app_id string, at timestamp, task_id string, record_id bigint, apk_sha256 string",
         )
         self._matches = KeyedTable(
             spark,
@@ -52,9 +54,15 @@ class RetrievalMatches(StreamJob):
 
     def _match(self, events: DataFrame, number: int) -> None:
         self._events.append(events, number)
+        arrived = self._events.read_batches([number])
+        # The bounds let Parquet skip the history that is far from all new events.
+        margin = F.lit(2 * self._patience)
+        bounds = arrived.select(F.unix_micros(F.min("at") - margin), F.unix_micros(F.max("at") + margin)).first()
+        earliest, latest = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
+        history = self._events.read(before=number + 1).where(F.col("at").between(earliest, latest))
         # A download can serve requests of its own period and the one before; their rivals reach one further.
-        requests = self._near(number, periods_after=0).where(F.col("task_id").isNotNull())
-        downloads = self._near(number, periods_after=1).where(F.col("task_id").isNull())
+        requests = self._near(history, arrived, periods_after=0).where(F.col("task_id").isNotNull())
+        downloads = self._near(history, arrived, periods_after=1).where(F.col("task_id").isNull())
         matched = asof_join(
             requests.select("task_id", "app_id", F.col("at").alias("requested_at")).distinct(),
             downloads.select("app_id", "record_id", "apk_sha256", F.col("at").alias("downloaded_at")),
@@ -69,10 +77,9 @@ class RetrievalMatches(StreamJob):
         served = {name: F.when(in_time, F.col(name)) for name in ("record_id", "apk_sha256", "downloaded_at")}
         self._matches.upsert(matched.withColumns(served), number)
 
-    def _near(self, number: int, periods_after: int) -> DataFrame:
-        """All events so far that share an app with one of this micro-batch and lie in a period close to it."""
+    def _near(self, history: DataFrame, arrived: DataFrame, periods_after: int) -> DataFrame:
+        """The events that share an app with one that has just arrived and lie in a period close to it."""
         period = period_no(F.col("at"), self._patience)
         nearby = F.explode(F.sequence(period - 1, period + periods_after)).alias("period")
-        touched = self._events.read_batches([number]).select("app_id", nearby).distinct()
-        history = self._events.read(before=number + 1).withColumn("period", period)
-        return history.join(touched, ["app_id", "period"], "left_semi")
+        touched = arrived.select("app_id", nearby).distinct()
+        return history.withColumn("period", period).join(touched, ["app_id", "period"], "left_semi")

@@ -1,7 +1,8 @@
 """What changes from one release of an app to the next.
 
 Releases are never paired by a join on the app, which would be quadratic for an app with many of them. Each
-release gets its position in the app, and a window over one item of one app then shows gaps and neighbours.
+release gets its position in the app. A window over one item of one app, such as a path or a permission, then shows
+gaps and neighbours, so a large app is split over all its items.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,8 @@ from apklake.functions.aggregates import sorted_set
 from apklake.functions.content import is_smali
 from apklake.functions.manifest import is_manifest
 from apklake.functions.text import split_lines
-from apklake.operators.joins import broadcast_if_small, measure
-from apklake.operators.releases import distinct_releases, in_sequence
+from apklake.operators.joins import broadcast_if_small
+from apklake.operators.releases import distinct_releases, with_neighbours, with_position
 from apklake.schemas import FILE_ID, RELEASE_ID, RELEASE_ORDER
 from apklake.signing.certificates import release_fingerprints
 
@@ -54,20 +55,20 @@ def domain_lifespans(corpus: DataFrame) -> DataFrame:
 
 def signer_changes(corpus: DataFrame) -> DataFrame:
     """The updates whose certificates differ from those of the last signed release before them."""
-    signed = release_fingerprints(corpus).groupBy("app_id", *RELEASE_ORDER)
-    updates = Window.partitionBy("app_id").orderBy(*RELEASE_ORDER)
+    certificates = release_fingerprints(corpus)
+    signed = certificates.groupBy("app_id", *RELEASE_ORDER).agg(sorted_set("fingerprint").alias("fingerprints"))
     return (
-        in_sequence(signed.agg(sorted_set("fingerprint").alias("fingerprints")))
-        .select(*_UPDATE, "fingerprints", F.lag("fingerprints").over(updates).alias("previous_fingerprints"))
+        _in_sequence(signed)
+        .select(*_UPDATE, "fingerprints", F.col("previous.fingerprints").alias("previous_fingerprints"))
         .where(F.col("fingerprints") != F.col("previous_fingerprints"))
     )
 
 
 def release_file_diff(corpus: DataFrame) -> DataFrame:
     """How many files each update ``added``, ``removed``, ``changed`` or left ``unchanged``, by path and hash."""
-    sequence = measure(in_sequence(distinct_releases(corpus)))
+    sequence = _sequence_of(corpus)
     counts = (
-        _file_fates(corpus, sequence.join_side)
+        _file_fates(corpus, sequence)
         .groupBy("app_id", "position")
         .agg(
             F.count("*").alias("files"),
@@ -76,17 +77,12 @@ def release_file_diff(corpus: DataFrame) -> DataFrame:
         )
     )
     in_both = F.col("changed") + F.col("unchanged")
-    files_before = F.lag("files").over(Window.partitionBy("app_id").orderBy("position"))
     return (
-        counts.join(sequence.join_side, ["app_id", "position"])
-        .select(
-            *_UPDATE,
-            (F.col("files") - in_both).alias("added"),
-            (files_before - in_both).alias("removed"),
-            "changed",
-            "unchanged",
-        )
-        .where(F.col("previous_sha256").isNotNull())
+        with_neighbours(counts)
+        .where(F.col("previous").isNotNull())
+        .withColumns({"added": F.col("files") - in_both, "removed": F.col("previous.files") - in_both})
+        .join(sequence, ["app_id", "position"])
+        .select(*_UPDATE, "added", "removed", "changed", "unchanged")
     )
 
 
@@ -97,12 +93,12 @@ def code_line_diff(corpus: DataFrame) -> DataFrame:
     only their texts are shuffled.
     """
     code = corpus.where(is_smali())
-    sequence = broadcast_if_small(in_sequence(distinct_releases(corpus)))
+    sequence = _sequence_of(corpus)
     changed = _file_fates(code, sequence).where("is_changed").join(sequence, ["app_id", "position"])
-    sides = F.explode(F.create_map(F.lit(1), "apk_sha256", F.lit(-1), "previous_sha256"))
-    wanted = changed.select(
-        "app_id", "relative_path", F.struct("apk_sha256", "previous_sha256").alias("update"), sides.alias("sign", "side")
-    ).withColumnRenamed("side", "apk_sha256")
+    sides = F.explode(F.create_map(F.lit(1), "update.apk_sha256", F.lit(-1), "update.previous_sha256"))
+    wanted = changed.withColumn("update", F.struct("apk_sha256", "previous_sha256")).select(
+        "app_id", "relative_path", "update", sides.alias("sign", "apk_sha256")
+    )
     change = ["app_id", "update", "relative_path"]
     texts = code.join(broadcast_if_small(wanted), FILE_ID).select(*change, "sign", "content_text")
 
@@ -122,6 +118,16 @@ def code_line_diff(corpus: DataFrame) -> DataFrame:
     )
 
 
+def _in_sequence(releases: DataFrame) -> DataFrame:
+    return with_neighbours(with_position(releases)).withColumn("previous_sha256", F.col("previous.apk_sha256"))
+
+
+def _sequence_of(files: DataFrame) -> DataFrame:
+    """The place of each release that has one of the files, ready to be joined to files or findings."""
+    following = ["next.apk_sha256 AS next_sha256", "next.version_code AS next_version_code"]
+    return broadcast_if_small(_in_sequence(distinct_releases(files)).selectExpr(*_UPDATE, "position", *following))
+
+
 def _presence(findings: DataFrame, item: str, comparable: DataFrame) -> DataFrame:
     """One row per release and item that it has, marked where a run of consecutive releases starts and ends.
 
@@ -132,7 +138,7 @@ def _presence(findings: DataFrame, item: str, comparable: DataFrame) -> DataFram
     return (
         findings.select(*RELEASE_ID, item)
         .distinct()
-        .join(broadcast_if_small(in_sequence(distinct_releases(comparable))), RELEASE_ID)
+        .join(_sequence_of(comparable), RELEASE_ID)
         .withColumns(
             {
                 "seen_before": F.lag(position).over(of_item).isNotNull(),
@@ -171,6 +177,6 @@ def _file_fates(files: DataFrame, sequence: DataFrame) -> DataFrame:
     is_changed = F.when(gap == 1, F.col("file_sha256") != F.lag("file_sha256").over(of_path))
     return (
         files.join(sequence.select(*RELEASE_ID, position), RELEASE_ID)
-        .select("app_id", position, "relative_path", is_changed.alias("is_changed"), gap.eqNullSafe(0).alias("is_repeat"))
-        .where(~F.col("is_repeat"))
+        .select("app_id", position, "relative_path", is_changed.alias("is_changed"), gap.alias("gap"))
+        .where(~F.col("gap").eqNullSafe(0))
     )

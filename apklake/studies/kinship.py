@@ -9,7 +9,7 @@ from apklake.analyses.tracker_rules import TrackerRules
 from apklake.functions.aggregates import sorted_set
 from apklake.functions.content import is_smali
 from apklake.operators.graphs import connected_components
-from apklake.operators.joins import broadcast_if_small
+from apklake.operators.joins import broadcast_if_small, with_group_summary
 from apklake.operators.neighbours import nearest_neighbours
 from apklake.operators.releases import CurrentCorpus
 from apklake.operators.set_similarity import similar_pairs
@@ -22,19 +22,15 @@ def app_families(corpus: DataFrame, store_records: DataFrame) -> DataFrame:
     """Each app's ``family``: all apps linked to it, in any number of steps, by a certificate or developer name."""
     apps = materialize(corpus.select("app_id").distinct())
     signers = release_fingerprints(corpus).select("app_id", F.concat(F.lit("signer:"), "fingerprint").alias("link"))
-    developers = (
-        store_records.where(F.col("listing.developer") != "")
-        .select("app_id", F.concat(F.lit("developer:"), "listing.developer").alias("link"))
-    )
-    links = materialize(signers.union(developers).distinct().join(apps, "app_id"))
+    named = store_records.where(F.col("listing.developer") != "")
+    developers = named.select("app_id", F.concat(F.lit("developer:"), "listing.developer").alias("link"))
+    links = materialize(signers.union(developers).distinct().join(apps, "app_id").toDF("src", "link"))
     # Tying each app to the smallest one on its link connects the same apps as all pairs would.
-    hubs = links.groupBy("link").agg(F.min("app_id").alias("dst"))
-    components = connected_components(links.join(hubs, "link").select(F.col("app_id").alias("src"), "dst"))
+    components = connected_components(with_group_summary(links, ["link"], F.min("src").alias("dst")))
     members = apps.join(components, apps.app_id == components.node, "left").select(
         "app_id", F.coalesce("component", "app_id").alias("family")
     )
-    sizes = components.groupBy(F.col("component").alias("family")).agg((F.count("*") + 1).alias("family_size"))
-    return members.join(sizes, "family", "left").select("app_id", "family", "family_size").fillna({"family_size": 1})
+    return with_group_summary(members, ["family"], F.count("*").alias("family_size"))
 
 
 def repackaged_apps(current: CurrentCorpus, min_overlap: Fraction = Fraction(7, 10)) -> DataFrame:

@@ -11,6 +11,7 @@ from apklake.functions import paths, smali
 from apklake.functions.aggregates import length, sorted_set
 from apklake.functions.content import is_smali, sha256_hex
 from apklake.operators.graphs import page_rank
+from apklake.operators.joins import look_up
 from apklake.operators.projections import with_class_name, with_computed
 from apklake.operators.releases import latest_releases, mark_latest
 from apklake.operators.set_similarity import set_id, similar_sets
@@ -89,9 +90,8 @@ def match_renamed_libraries(
         .groupBy(F.col("set_a").alias("set_id"))
         .agg(F.max(candidate).alias("best"))
     )
-    return renamed.join(best, "set_id", "left").select(
-        *RELEASE_ID, "package", "files", "best.library", "best.build", "best.tracker", "best.similarity", "best.library_apps"
-    )
+    match = [f"best.{name}" for name in ("library", "build", "tracker", "similarity", "library_apps")]
+    return look_up(renamed, best, ["set_id"]).select(*RELEASE_ID, "package", "files", *match)
 
 
 def _packaged_classes(corpus: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from apklake.operators.asof import asof_join
 from apklake.schemas import RELEASE_ID, RELEASE_KEY, RELEASE_ORDER
+from apklake.session import materialize
 
 UNKNOWN_GENRE = "unknown"
 # What the store shows instead of a version when it depends on the device.
@@ -57,16 +58,19 @@ def listing_at_download(corpus: DataFrame, download_records: DataFrame, store_re
 def outdated_apps(store_records: DataFrame, corpus: DataFrame) -> DataFrame:
     """The listed apps to download next: those ``absent`` from the corpus, or ``outdated`` in it."""
     listings = current_listings(store_records).select("app_id", F.col("version").alias("store_version"), "installs")
-    names_a_version = F.col("store_version") != VARYING_VERSION
-    reason = F.when(F.col("releases") == 0, "absent").when(names_a_version & (F.col("matching") == 0), "outdated")
+    versions = materialize(
+        corpus.select(*RELEASE_KEY)
+        .distinct()
+        .groupBy("app_id", "version_name")
+        .agg(F.max(F.struct(*RELEASE_ORDER, "version_name")).alias("latest"))
+    )
+    apps = versions.groupBy("app_id").agg(F.max("latest").alias("latest"))
+    stored = versions.withColumnRenamed("version_name", "store_version")
+    reason = F.when(F.isnull("latest"), "absent").when(F.col("store_version") != VARYING_VERSION, "outdated")
     return (
-        listings.join(corpus.select(*RELEASE_KEY).distinct(), "app_id", "left")
-        .groupBy(*listings.columns)
-        .agg(
-            F.count("apk_sha256").alias("releases"),
-            F.count_if(F.col("version_name") == F.col("store_version")).alias("matching"),
-            F.max(F.struct(*RELEASE_ORDER, "version_name"))["version_name"].alias("stored_version"),
-        )
-        .select("app_id", reason.alias("reason"), "store_version", "stored_version", "installs")
+        listings.join(apps, "app_id", "left")
+        .join(stored, ["app_id", "store_version"], "left_anti")
+        .withColumns({"reason": reason, "stored_version": F.col("latest.version_name")})
         .where(F.col("reason").isNotNull())
+        .select("app_id", "reason", "store_version", "stored_version", "installs")
     )

@@ -28,7 +28,7 @@ def permission_bundles(current: CurrentCorpus, min_apps: int = 3, min_share: Fra
     """Every set of permissions that at least ``min_apps`` apps, and ``min_share`` of all, have in full."""
     baskets = materialize(gather_sets(current.releases, permissions=current_permissions(current)))
     needed = max(min_apps, math.ceil(min_share * current.app_count))
-    # FP-growth takes a share and rounds the count up, so half an app of slack keeps the boundary exact.
+    # FP-growth turns a share into the next whole count, so half an app of slack keeps the boundary exact.
     miner = FPGrowth(
         itemsCol="permissions",
         minSupport=(needed - 0.5) / max(current.app_count, needed),

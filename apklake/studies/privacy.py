@@ -62,9 +62,11 @@ class FindingsTable:
         Only ``files`` are analysed. A release replaces an app's row only if it is strictly later.
         """
         arrived = CurrentCorpus(files)
-        libraries = arrived.scan(lambda rows: class_hits(rows, self._rules)).where(F.col("tracker") != UNATTRIBUTED)
+        libraries = arrived.scan(lambda rows: class_hits(rows, self._rules)).select(*RELEASE_ID, "tracker")
         findings = gather_sets(
-            arrived.releases, permissions=current_permissions(arrived), trackers=libraries.select(*RELEASE_ID, "tracker")
+            arrived.releases,
+            permissions=current_permissions(arrived),
+            trackers=libraries.where(F.col("tracker") != UNATTRIBUTED),
         )
         release = F.struct(*RELEASE_ORDER)
         outcome = F.when(F.col("known").isNull(), "inserted").when(release > F.col("known"), "updated")

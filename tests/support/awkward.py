@@ -7,7 +7,20 @@ import zipfile
 from pathlib import Path
 
 from tests.support import build
-from tests.support.build import analysis, at, call, constant, landed, manifest, release, request, sha256, smali, tree, zipped
+from tests.support.build import (
+    analysis,
+    at,
+    call,
+    constant,
+    landed,
+    manifest,
+    release,
+    request,
+    sha256,
+    smali,
+    tree,
+    zipped,
+)
 from tests.support.signers import MANIFEST_NAME, Signer, jar_manifest
 
 CAMERA, INTERNET, SMS = (f"android.permission.{name}" for name in ("CAMERA", "INTERNET", "SEND_SMS"))
@@ -56,7 +69,9 @@ def write(folder: Path) -> str:
     return build.write_tables(
         folder,
         corpus_files=_corpus(first.block(b"x"), second.block(b"x"), sha256(packages["known"])),
-        package_files=[landed(f"/srv/buffer/{name}.apk", body, -number) for number, (name, body) in enumerate(packages.items())],
+        package_files=[
+            landed(f"/srv/buffer/{name}.apk", packages[name], minute=-number) for number, name in enumerate(packages)
+        ],
         decoded_files=_decoded({name: sha256(body) for name, body in packages.items()}),
         tree_archives=_archives(),
         download_records=_downloads(),
@@ -96,11 +111,13 @@ def _corpus(first_block: bytes, second_block: bytes, known_sha: str) -> list[dic
         "/lib/x.so": b"\x7fELF",
     }
     changed_main = smali("com.acme.app.Main", constant("http://192.0.2.10/x"), DEVICE_ID, "nop", "nop")
+    stripped = {MANIFEST: manifest("com.acme.app"), BLOCK: first_block[:50], **changed_main}
+    resigned = {**oldest, BLOCK: second_block, "/smali/org/util/Null.smali": "now\n\ntext"}
     rows = [
         *release("com.acme.app", 1, oldest) * 2,
-        *release("com.acme.app", 2, {MANIFEST: manifest("com.acme.app"), BLOCK: first_block[:50], **changed_main}, None),
+        *release("com.acme.app", 2, stripped, name=None),
         *release("com.acme.app", 3, {"/res/only.png": b"png"}, "3-beta"),
-        *release("com.acme.app", 4, {**oldest, BLOCK: second_block, "/smali/org/util/Null.smali": "now\n\ntext"}, "4.0"),
+        *release("com.acme.app", 4, resigned, "4.0"),
         *release("com.acme.app", 4, {**oldest, "/assets/extra.gz": b"gz"}, "4.0", sha="f" * 64),
         *release("org.copy.app", 7, {**oldest, BLOCK: second_block, **smali("org.copy.Added")}),
         *release("de.twin.one", 1, {MANIFEST: manifest("de.twin.one", CAMERA, INTERNET), **AD_LIBRARY, **UTILITIES}),
@@ -124,7 +141,9 @@ def _trackers() -> list[dict]:
             ("Upper", ["Upper.example", r"\.escaped\.example"], ["Org.Util"]),
             (None, ["shared.example"], None),
         ),
-        *build.tracker_list(("Adzuvo", None, ["com.adzuvo"]), ("Util", [], ["org.util"]), source="second", first_position=10),
+        *build.tracker_list(
+            ("Adzuvo", None, ["com.adzuvo"]), ("Util", [], ["org.util"]), source="second", first_position=10
+        ),
         *build.tracker_list(("Nowhere", ["top.example"], ["com"]), source=None, first_position=20),
     ]
 
@@ -166,12 +185,13 @@ def _decoded(hashes: dict[str, str]) -> list[dict]:
         "/a b/100%=é.json": "{}",
         **AD_LIBRARY,
     }
+    quoted_with_crlf = build.version_file(3, "'it''s'").replace("\n", "\r\n")
     trees = {
         f"/w2/{hashes['sound']}": tree("com.acme.app", "'9'", files={"/second.txt": "copy"}),
         f"/w1/{hashes['sound']}": tree("com.acme.app", "'9'", SMS, files=odd_files),
         f"/w0/{hashes['sound']}": {"/apktool.yml": build.version_file(9, "1.10")},
         f"/w1/{hashes['known']}": tree("net.known.app", 1),
-        f"/w1/{hashes['altered']}": tree("new.app", -1) | {"/apktool.yml": build.version_file(3, "'it''s'").replace("\n", "\r\n")},
+        f"/w1/{hashes['altered']}": tree("new.app", 3) | {"/apktool.yml": quoted_with_crlf},
         f"/w1/{hashes['cut']}": tree("../outside", 1),
         f"/w1/{sha256('net.half.app 1')}": tree("net.half.app", 1, files={"/icon.png": b"png"}),
         "/w1/older": tree("org.copy.app", 2, SMS) | {"/apktool.yml": build.version_file(2, "null")},
@@ -184,7 +204,8 @@ def _decoded(hashes: dict[str, str]) -> list[dict]:
 
 def _archives() -> list[dict]:
     code = {**AD_LIBRARY, "/Top.smali": LOCATION, "/res/": "", "/../outside.smali": DEVICE_ID}
-    update = zipped([("/Top.smali", DEVICE_ID), *tree("de.twin.one", 2, CAMERA, SMS, SMS, INTERNET, files=code).items()])
+    files = tree("de.twin.one", 2, CAMERA, SMS, SMS, INTERNET, files=code)
+    update = zipped([("/Top.smali", DEVICE_ID), *files.items()])
     return [
         landed("/landing/0/update.zip", update[:-40]),
         *(landed(f"/landing/{day}/update.zip", update, day) for day in range(1, 6)),
@@ -234,13 +255,14 @@ def _snapshots() -> list[dict]:
 def _requests() -> list[dict]:
     convert, retrieve, analyse = "convert_and_move_apk", "retrieve_apk", "analyse_apks"
     text, code, apps = "task_text_search", "task_code_scan", "app_parquet_basenames"
+    store_query = {"query_method": None, "query_json_string": "", "automatic_apk_retrieval": 1}
     return 2 * [
         request("unknown", "RETRIEVE_APK", {"appid": "x"}),
         request("no action", None, None),
         request("cut", retrieve, '{"appid": "com.acme.app"', created_at=at()),
         request("trailing", retrieve, '{"appid": "com.acme.app"} x', created_at=at()),
         request("list", analyse, '[{"task_name": 1, "task_arguments": {}}]'),
-        request("store", "query_googleplay", {"query_method": None, "query_json_string": "", "automatic_apk_retrieval": 1}),
+        request("store", "query_googleplay", store_query),
         request("store bare", "query_googleplay", {}),
         request("just in time", retrieve, {"appid": "com.acme.app"}, created_at=at()),
         request("too early", retrieve, {"appid": "com.acme.app"}, created_at=at(microseconds=-1)),
@@ -274,7 +296,7 @@ def _requests() -> list[dict]:
         analysis("domains", "task_tracker_domain_scan", tracker_list_name="main", **{apps: ["de.twin.???"]}),
         analysis("unknown list", "task_tracker_domain_scan", tracker_list_name="retired"),
         analysis("text", text, search_terms=["PRIVACY", "consent"], extensions=["xml"], filename="PÓLICY", limit=3),
-        analysis("same text", text, search_terms=["consent", "privacy"], extensions=["XML"], filename="pólicy", limit=0),
+        analysis("alike", text, search_terms=["consent", "privacy"], extensions=["XML"], filename="pólicy", limit=0),
         analysis("exact text", text, search_terms=["privacy"], case_sensitive=True, extensions=None),
         analysis("any text", text, search_terms=[""], **{apps: ["net.damaged_app", "net_half_app", "%"]}),
         analysis("code", code, search_terms=["getdeviceid"], limit=2, with_class_name=False),

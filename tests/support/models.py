@@ -1,4 +1,4 @@
-"""Slow, obvious versions of what SQL cannot state. They hold everything in memory and share no code with the library."""
+"""Slow, obvious versions of what SQL cannot state. They hold everything in memory and do not use Spark."""
 
 import hashlib
 import io
@@ -121,7 +121,7 @@ def jaccard(first: set, second: set) -> float:
 
 
 def neighbour_recall(sets: dict[str, set], found: list[tuple], count: int = 5) -> float:
-    """Check rows of ``(item, place, neighbour, similarity)``; return the share of places filled nearly as well as can be."""
+    """Check rows of ``(item, place, neighbour, similarity)``; return the share of places within 0.05 of the best."""
     by_item = defaultdict(list)
     for item, place, neighbour, similarity in sorted(found):
         assert neighbour != item and place == len(by_item[item]) + 1 <= count

@@ -30,7 +30,8 @@ def run_sql(data_dir: str, sql: str, **replaced: pa.Table) -> pa.Table:
     """Run a statement over a data folder, some of whose tables may be replaced."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
-            connection.register(name, replaced[name] if name in replaced else pq.read_table(f"{data_dir}/{name}.parquet"))
+            rows = replaced[name] if name in replaced else pq.read_table(f"{data_dir}/{name}.parquet")
+            connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()
 
 

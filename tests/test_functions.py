@@ -135,6 +135,7 @@ def test_version_names(spark):
         "~": None,
         "": None,
         "'cut": None,
+        "a long\n    name\n  other: 1": "a long name",
     }
 
     def name(written):
@@ -150,6 +151,7 @@ def test_version_codes(spark):
         '\ufeffversionInfo:\n    versionCode: "-3"': -3,
         "versionInfo:\n  versionCode: 9223372036854775807": 2**63 - 1,
         "versionInfo:\n  versionCode: 9223372036854775808": None,
+        "versionInfo: {versionName: 'a, b', versionCode: 7}\n": 7,
         "versionInfo:\n  versionCode: 1.0": None,
         "versionInfo:\n  versionCode: 0x10": None,
         "versionInfo:\n  versionName: 1\nother:\n  versionCode: 1": None,
@@ -174,7 +176,8 @@ def test_manifests_must_be_well_formed(spark):
 
 def test_only_one_well_formed_json_object_has_keys(spark):
     sound = ["{}", ' {"b": null, "a": {"c": [1]}, "b": 2}\n', '{"\\u00e9": ""}']
-    broken = ["", "null", "[{}]", "{} x", "{},{}", "{}]", "{},{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\n"}', None]
+    broken = [None, "", "null", "[{}]", "{} x", "{},{}", "{}]", "{},{}]"]
+    broken += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\n"}']
     expected = {text: sorted(json.loads(text)) for text in sound} | dict.fromkeys(broken)
     assert_maps(spark, json_values.object_keys, expected)
 

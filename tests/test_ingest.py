@@ -17,7 +17,7 @@ from apklake.sources.filesystem import Folder
 from apklake.sources.tables import Tables
 from tests.support import models
 from tests.support.build import decoded, frame, landed, release, sha256, smali, tree, zipped
-from tests.support.results import assert_same_rows, json_lines, query, records, table
+from tests.support.results import assert_same_rows, json_lines, query, table
 
 TREE = tree("com.one", 1, files={"/icon.png": b"png"})
 TREE_ROWS = release("com.one", 1, TREE, sha="hash")
@@ -52,7 +52,8 @@ def test_a_strict_append_writes_nothing_if_a_tree_is_refused(trees, store):
 
 
 def test_a_zipped_tree_gives_the_same_rows_even_if_it_comes_twice(spark, store):
-    archive = landed("/landing/hash.zip", zipped([("icon.png", b"hidden"), ("a/../b", b"x"), ("dir/", b""), *TREE.items()]))
+    skipped = [("icon.png", b"hidden"), ("a/../b", b"x"), ("dir/", b"")]
+    archive = landed("/landing/hash.zip", zipped([*skipped, *TREE.items()]))
     loading.append_trees(ZippedTrees(frame(spark, "tree_archives", [archive] * 2)), store)
     assert_same_rows(store.read(), TREE_ROWS)
 
@@ -128,7 +129,8 @@ def test_conversion_receipts_archive_and_corpus(spark, data_dir, tmp_path):
     hashes = [receipt.apk_sha256 for receipt in stored]
     again = convert_packages(tables.package_files, DecodedTrees(tables.decoded_files), store, str(tmp_path / "archive"))
     assert "stored" not in statuses(again)
-    assert_same_rows(store.read(), query(data_dir, f"FROM corpus_files UNION ALL FROM ingested WHERE apk_sha256 IN {hashes}"))
+    afterwards = f"FROM corpus_files UNION ALL FROM ingested WHERE apk_sha256 IN {hashes}"
+    assert_same_rows(store.read(), query(data_dir, afterwards))
 
 
 def test_archive_members(spark, data_dir, tmp_path):
@@ -149,27 +151,33 @@ def test_an_archive_too_large_to_buffer_is_still_checked_before_any_member_is_gi
     # The last member's checksum is zeroed on purpose.
     damaged = sound[: sound.rindex(b"PK\1\2") + 16] + bytes(4) + sound[sound.rindex(b"PK\1\2") + 20 :]
     members = archives.member_table(frame(spark, "package_files", [landed("sound", sound), landed("damaged", damaged)]))
-    assert_same_rows(members.select("file_path", "size_bytes"), [("sound", 40_000_000), ("sound", 3), ("damaged", None)])
+    expected = [("sound", 40_000_000), ("sound", 3), ("damaged", None)]
+    assert_same_rows(members.select("file_path", "size_bytes"), expected)
 
 
 def test_decoded_packages_can_be_ingested(spark, store, tmp_path):
     files = tree("com.one", 1, files=smali("com.one.Main"))
     # A stand-in decoder, whose made-up package format is a zipped tree written backwards.
-    decoder = "import sys; data = sys.stdin.buffer.read(); data or sys.exit('empty'); sys.stdout.buffer.write(data[::-1])"
+    decoder = "import sys; sys.stdout.buffer.write(sys.stdin.buffer.read()[::-1] or sys.exit('empty'))"
     package = zipped(files)[::-1]
     packages = frame(spark, "package_files", [landed("a", package), landed("copy", package), landed("b", b"")])
     report = decode_packages(packages, str(tmp_path / "trees"), [sys.executable, "-c", decoder])
     assert_same_rows(
         report.select("file_path", "status", "error", "smali_files"),
-        [("a", "decoded", None, 1), ("copy", "decoded", None, 1), ("b", "failed", "the decoder exited with 1: empty", 0)],
+        [
+            ("a", "decoded", None, 1),
+            ("copy", "decoded", None, 1),
+            ("b", "failed", "the decoder exited with 1: empty", 0),
+        ],
     )
     loading.append_trees(DecodedTrees(spark.read.parquet(str(tmp_path / "trees"))), store)
     assert_same_rows(store.read(), release("com.one", 1, files, sha=sha256(package)))
 
 
 def test_without_a_decoder_packages_are_only_unpacked(spark, data_dir):
-    expected = [
-        (row["file_path"], "unpacked" if "AndroidManifest.xml" in [m[1] for m in models.members(row["content"]) or []] else "failed")
-        for row in table(data_dir, "package_files")
-    ]
+    def status(content: bytes) -> str:
+        names = [name for _, name, _ in models.members(content) or []]
+        return "unpacked" if "AndroidManifest.xml" in names else "failed"
+
+    expected = [(row["file_path"], status(row["content"])) for row in table(data_dir, "package_files")]
     assert_same_rows(plans.decode_packages(spark, data_dir).select("file_path", "status"), expected)

@@ -24,7 +24,8 @@ def roc_area(labels: list[bool], scores: list[float]) -> float:
 def expected_folds(data_dir: str, label: str) -> list[tuple]:
     labels = query(data_dir, f"SELECT app_id, {label} FROM latest LEFT JOIN current_listings USING (app_id)")
     return [
-        (app, "unlabelled" if value is None else "test" if sha256(app) < "4" else "train", value) for app, value in labels
+        (app, "unlabelled" if value is None else "test" if sha256(app) < "4" else "train", value)
+        for app, value in labels
     ]
 
 
@@ -71,7 +72,8 @@ def test_a_renamed_class_scores_as_its_original_does(spark, tmp_path):
     data_dir = write_tables(tmp_path, corpus_files=release("com.app", 1, files), trackers=trackers)
     scores = {row.file_sha256: row.score for row in plans.tracker_code_classifier(spark, data_dir).collect()}
     assert scores[sha256(*renamed.values())] == scores[sha256(*original.values())]
-    trained_alike = ["/ads/" in path for path, text in files.items() if text and "device" in text and sha256(text) >= "4"]
+    trained = {path: text for path, text in files.items() if text and sha256(text) >= "4"}
+    trained_alike = ["/ads/" in path for path, text in trained.items() if "device" in text]
     assert scores[sha256(*renamed.values())] == pytest.approx(np.mean(trained_alike), abs=0.01)
     assert 0 <= scores[sha256("")] <= 1
 

@@ -2,17 +2,18 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from apklake.operators import set_similarity
 from apklake.operators.asof import asof_join
 from apklake.operators.class_graphs import count_hops, follow_parents
 from apklake.operators.graphs import connected_components, page_rank
-from apklake.operators.joins import BROADCAST_LIMIT_SETTING, measure
+from apklake.operators.joins import BROADCAST_LIMIT_SETTING, measure, with_group_summary
 from apklake.operators.neighbours import nearest_neighbours
 from apklake.operators.ordering import number_rows, rank_by_count
 from apklake.session import setting
@@ -36,6 +37,19 @@ def test_rows_are_numbered_across_partitions(spark):
     assert_same_rows(number_rows(spark.createDataFrame(rows, "g string, v int"), "g", ["v"], "no"), expected)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hot_group_is_split_when_its_summary_is_joined_back(spark, capsys):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, NULL) AS g")
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k"),
+    ):
+        summarized = with_group_summary(rows, ["g"], F.count("*").alias("size"))
+        assert Counter(row.size for row in summarized.collect()) == {180_000: 180_000, 1: 20_000}
+    summarized.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_ties_share_a_rank(spark):
     rows = spark.createDataFrame([("a", 5), ("a", 5), ("a", 2), ("b", 2)], "g string, n int")
     assert_same_rows(rank_by_count(rows, ["g"], "n", "rank"), [("a", 5, 1), ("a", 5, 1), ("a", 2, 3), ("b", 2, 1)])
@@ -47,7 +61,8 @@ def test_asof_join(spark, forward):
 
     def rows(count: int) -> list[tuple]:
         keys = chance.choices(["hot", "cold", None, f"only in {count}"], [12, 2, 1, 1], k=count)
-        return [(key, number, at(hours=chance.randrange(80)) if number % 9 else None) for number, key in enumerate(keys)]
+        times = [at(hours=chance.randrange(80)) if number % 9 else None for number in range(count)]
+        return list(zip(keys, range(count), times))
 
     def nearest(key, moment) -> tuple:
         usable = [(time, number) for other, number, time in stored if key and other == key and time and moment]

@@ -66,7 +66,8 @@ def test_the_store_returns_rows_as_they_were_given(store):
 
 def test_other_apps_and_modes_are_not_opened(spark, store):
     wanted = spark.range(1).select(store.location_of(F.lit("org.two"))).first()[0].rpartition("/")[2]
-    others = [path for path in Path(store.path).glob("*/content_mode=*/*/*.parquet") if f"=text/{wanted}/" not in str(path)]
+    files = Path(store.path).glob("*/content_mode=*/*/*.parquet")
+    others = [path for path in files if f"=text/{wanted}/" not in str(path)]
     assert len(others) == 3
     for path in others:
         # Damaged on purpose: opening this file would fail the read.
@@ -76,7 +77,8 @@ def test_other_apps_and_modes_are_not_opened(spark, store):
 
 def test_batches_may_differ_in_their_number_of_shards(spark, store):
     for digits in (0, 3):
-        CorpusStore(spark, store.path, digits).append(frame(spark, "corpus_files", release("org.two", 5 + digits, FILES)))
+        rows = frame(spark, "corpus_files", release("org.two", 5 + digits, FILES))
+        CorpusStore(spark, store.path, digits).append(rows)
     assert store.read(["org.two"]).count() == store.read(["o*"]).count() == 8
     assert store.read_releases(store.releases().where("app_id = 'org.two'")).count() == 8
 
@@ -153,7 +155,9 @@ def test_a_broken_lookup_file_is_not_read_as_empty(spark, tmp_path):
         lookups.read_tracker_lists(spark, str(tmp_path / "cut.json")).collect()
 
 
-@pytest.mark.parametrize(("releases", "limit", "pages"), [(7, 2, 1), (7, 5, 2), (7, 0, 3), (7, -1, 3), (0, 2, 1), (0, 0, 1)])
+@pytest.mark.parametrize(
+    ("releases", "limit", "pages"), [(7, 2, 1), (7, 5, 2), (7, 0, 3), (7, -1, 3), (0, 2, 1), (0, 0, 1)]
+)
 def test_envelopes(spark, tmp_path, releases, limit, pages):
     rows = [release("é\u2028\n", code, FILES, name="" if code else None)[0] for code in range(releases)]
     results = frame(spark, "corpus_files", rows[::-1]).select(*RELEASE_KEY)

@@ -78,7 +78,8 @@ def test_library_rank(spark, data_dir):
 def test_content_growth_is_within_five_percent(spark, data_dir):
     months = query(
         data_dir,
-        """SELECT date_trunc('month', first_seen AT TIME ZONE 'UTC')::DATE, count(DISTINCT apk_sha256), list(file_sha256)
+        """SELECT date_trunc('month', first_seen AT TIME ZONE 'UTC')::DATE,
+                  count(DISTINCT apk_sha256), list(file_sha256)
            FROM corpus_files JOIN sightings USING (apk_sha256) GROUP BY 1 ORDER BY 1""",
     )
     estimates, so_far = sorted(plans.approx_distinct_files(spark, data_dir).collect()), set()
