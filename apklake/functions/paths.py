@@ -41,6 +41,12 @@ def package_of(dotted_class: Column) -> Column:
     return F.when(dotted_class.contains("."), F.left(dotted_class, package_length))
 
 
-def first_two_segments(dotted_name: Column) -> Column:
-    """``com.acme`` for ``com.acme.app``: the part of an app id or package that names its maker."""
-    return F.substring_index(dotted_name, ".", 2)
+def package_root(dotted_class: Column) -> Column:
+    """A class's package cut to its first two segments, such as ``com.acme``; null if it has no package."""
+    one, two = (F.substring_index(dotted_class, ".", segments) for segments in (1, 2))
+    return F.coalesce(F.nullif(two, dotted_class), F.nullif(one, dotted_class))
+
+
+def maker(app_id: Column) -> Column:
+    """An app id up to its second dot."""
+    return F.substring_index(app_id, ".", 2)

@@ -5,27 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from apklake.operators.joins import broadcast_if_small, with_group_summary
+from apklake.operators.joins import with_group_summary
 from apklake.session import materialize
 
 
 def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, like ``row_number``, without gathering a group in one task.
 
-    A range partitioning cuts large groups into slices. Each row knows its place within its slice, and a
-    running total over the slices' sizes supplies the rest.
+    A range partitioning cuts large groups into slices. Rows are numbered within their slice, and a running total
+    over the slices' sizes supplies the rest. The ranges come from a sample, so they are fixed by a checkpoint.
     """
-    placed = materialize(
-        rows.repartitionByRange(group, *order)
-        .sortWithinPartitions(group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    slices = placed.groupBy(group, "_slice").agg(F.count("*").alias("size"), F.min("_place").alias("start"))
-    rows_before = _sum_before("size", Window.partitionBy(group).orderBy("_slice"))
-    shifts = slices.select(group, "_slice", (rows_before - F.col("start") + 1).alias("_shift"))
-    return placed.join(broadcast_if_small(shifts), [group, "_slice"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
-    )
+    sliced = materialize(rows.repartitionByRange(group, *order).withColumn("_slice", F.spark_partition_id()))
+    rows_before = _sum_before("count", Window.partitionBy(group).orderBy("_slice")).alias("_before")
+    offsets = sliced.groupBy(group, "_slice").count().select(group, "_slice", rows_before)
+    within_slice = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
+    return sliced.join(offsets, [group, "_slice"]).select(*rows.columns, (F.col("_before") + within_slice).alias(name))
 
 
 def rank_by_count(rows: DataFrame, group: Sequence[str], count: str, name: str) -> DataFrame:

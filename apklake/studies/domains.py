@@ -7,7 +7,7 @@ from apklake.analyses.tracker_rules import TrackerRules
 from apklake.analyses.trackers import with_tracker
 from apklake.analyses.urls import url_hits
 from apklake.functions.aggregates import commonest, sorted_set
-from apklake.functions.paths import class_name, first_two_segments
+from apklake.functions.paths import class_name, maker
 from apklake.functions.urls import is_cleartext
 from apklake.operators.releases import CurrentCorpus, distinct_within_releases
 from apklake.schemas import FILE_ID, RELEASE_ID
@@ -45,7 +45,7 @@ def unlisted_domains(corpus: DataFrame, rules: TrackerRules, min_makers: int = 3
         .agg(F.bool_or(F.col("tracker").isNotNull()).alias("listed"))
     )
     reach = uses.groupBy("domain").agg(
-        F.count_distinct(first_two_segments(F.col("app_id"))).alias("makers"),
+        F.count_distinct(maker(F.col("app_id"))).alias("makers"),
         F.count_distinct("app_id").alias("apps"),
         F.bool_or("listed").alias("listed"),
     )

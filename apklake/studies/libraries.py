@@ -109,11 +109,12 @@ def _builds(classes: DataFrame, *aggregates: Column) -> DataFrame:
 
 def _root_dependencies(corpus: DataFrame) -> DataFrame:
     """An edge for each use of a class that is in the same release but under another root."""
-    classes = _packaged_classes(corpus)
+    classes = with_class_name(corpus.where(is_smali()))
+    root = paths.package_root(F.col("class_name"))
     uses = (
-        classes.withColumn("src", paths.first_two_segments(F.col("package")))
+        classes.withColumn("src", root)
         .select("apk_sha256", "src", F.explode(smali.used_classes(F.col("content_text"))).alias("class_name"))
-        .withColumn("dst", paths.first_two_segments(paths.package_of(F.col("class_name"))))
+        .withColumn("dst", root)
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
