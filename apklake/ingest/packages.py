@@ -1,7 +1,5 @@
 """Raw packages in the download buffer: their catalogue, and their way into the corpus and the archive."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +8,10 @@ from apklake.functions.paths import last_segment
 from apklake.ingest.trees import DUPLICATE, INVALID, Trees, admit
 from apklake.operators.joins import look_up, measure, with_group_summary
 from apklake.operators.ordering import mark_first
-from apklake.operators.row_expansion import expand_rows
 from apklake.session import materialize
 from apklake.signing.verification import signing_summary
 from apklake.sources.corpus_store import CorpusStore
-from apklake.sources.filesystem import Folder, open_location, write_whole
+from apklake.sources.folders import write_files
 
 STORED = "stored"
 NOT_DECODED = "not_decoded"
@@ -57,7 +54,7 @@ def convert_packages(packages: DataFrame, trees: Trees, store: CorpusStore, arch
     decisions = measure(_decide(packages, trees, store))
     stored = decisions.join_side.where(F.col("status") == STORED)
     signing = materialize(signing_summary(packages))
-    _archive(packages.join(stored.select("file_path", "archive_name"), "file_path"), archive_folder)
+    write_files(packages.join(stored, "file_path").select("archive_name", "content"), archive_folder)
     store.append(trees.corpus_rows(stored))
     return decisions.rows.drop("tree_root").join(signing, "file_path")
 
@@ -94,15 +91,3 @@ def _decide(packages: DataFrame, trees: Trees, store: CorpusStore) -> DataFrame:
             "dataset_path": F.when(is_stored, store.location_of(F.col("app_id"))),
         }
     )
-
-
-def _archive(packages: DataFrame, archive_folder: str) -> None:
-    location = Folder(packages.sparkSession, archive_folder).uri
-
-    def write_package(package: dict) -> Iterator[tuple]:
-        filesystem, folder = open_location(location)
-        write_whole(filesystem, f"{folder}/{package['archive_name']}", package["content"])
-        yield (package["archive_name"],)
-
-    named = packages.select(F.struct("archive_name", "content").alias("package"))
-    expand_rows(named, "package", write_package, "written string").write.format("noop").mode("append").save()

@@ -35,6 +35,16 @@ def expand_rows(rows: DataFrame, consumed: str, expand: Callable[..., Iterable[t
     return rows.mapInArrow(expand_batches, schema)
 
 
+def for_each_partition(rows: DataFrame, act: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Run ``act`` on the Arrow batches of every partition. It must be safe to repeat, as tasks may be retried."""
+
+    def act_and_return_nothing(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        act(batches)
+        return []
+
+    rows.mapInArrow(act_and_return_nothing, "nothing int").write.format("noop").mode("append").save()
+
+
 def _chunks_by_size(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     chunk, size = [], 0
     for row in rows:

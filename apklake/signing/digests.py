@@ -30,17 +30,17 @@ def is_jar_manifest() -> Column:
     return (F.col("member_name") == JAR_MANIFEST) & F.col("is_last_of_name")
 
 
-def sections(content: Column) -> Column:
-    """The sections of a manifest or signature file, with folded lines joined.
+def unfolded(content: Column) -> Column:
+    """A manifest or signature file as text, with folded lines joined and LF for line ends.
 
     A fold may fall inside a character. ``replace`` works on bytes, so the halves meet before decoding.
     """
     text = F.replace(content.cast("string"), F.lit("\r\n"), F.lit("\n"))
-    return F.split(F.replace(text, F.lit("\n "), F.lit("")), "\n\n")
+    return F.replace(text, F.lit("\n "), F.lit(""))
 
 
-def header_values(section: Column, header: str) -> Column:
-    return F.regexp_extract_all(section, F.lit(rf"(?dm)^{header}: (.*)"))
+def header_values(text: Column, header: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(rf"(?dm)^{header}: (.*)"))
 
 
 def digest_audit(packages: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def _declarations(members: DataFrame) -> DataFrame:
     section = F.col("section")
     declared = (
         members.where(is_jar_manifest())
-        .select("file_path", F.explode(sections(F.col("content"))).alias("section"))
+        .select("file_path", F.explode(F.split(unfolded(F.col("content")), "\n\n")).alias("section"))
         .select(
             "file_path",
             F.get(header_values(section, "Name"), 0).alias("member_name"),

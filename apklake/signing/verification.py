@@ -18,7 +18,7 @@ from apklake.signing.digests import (
     header_values,
     is_jar_manifest,
     is_named,
-    sections,
+    unfolded,
 )
 
 
@@ -61,7 +61,7 @@ def _check_blocks(members: DataFrame) -> DataFrame:
     )
     signature_files = members.where(F.col("member_name").endswith(".SF") & F.col("is_last_of_name"))
     manifests = members.where(is_jar_manifest()).select("file_path", *DIGEST_HEADERS)
-    headers = F.get(sections(F.col("content")), 0)
+    headers = unfolded(F.col("content"))
     fits_manifest = any_of(
         F.array_contains(header_values(headers, f"{header}-Manifest"), F.col(name))
         for name, header in DIGEST_HEADERS.items()

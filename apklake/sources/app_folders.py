@@ -1,61 +1,90 @@
-"""The earlier corpus layout, ``BASE/APP_ID/content_mode=MODE/*.parquet``, with one bare folder per app."""
+"""The earlier corpus layout, ``BASE/APP_ID/content_mode=MODE/*.parquet``, with one bare folder per app.
 
+Spark's own reader cannot be used on it. The bare folders defeat partition discovery, and each file's types were
+inferred from its own rows, so that a version name may be stored as a number and an empty column as no type at all.
+Instead Spark spreads the folders over tasks, which read them with Arrow and cast them to the declared schema.
+"""
+
+import itertools
 import re
-from collections.abc import Sequence
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
+from functools import partial
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import fs as arrow_fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from apklake.functions.content import CONTENT_MODES
 from apklake.functions.globs import ALL_APPS
 from apklake.operators.filters import of_apps
-from apklake.schemas import CORPUS
-from apklake.session import setting
+from apklake.operators.row_expansion import expand_rows, for_each_partition
+from apklake.schemas import CORPUS, FILE_ID
 from apklake.sources.filesystem import Folder, open_location, write_whole
+from apklake.sources.folders import list_files, spread_paths
 
-_IN_FILES = StructType([field for field in CORPUS if field.name != "content_mode"])
+_SCHEMA = to_arrow_schema(CORPUS)
+_DATA_FILE = r"/content_mode=([^/]+)/[^/._][^/]*\.parquet\z"
+_READ_ROWS = 1024
 
 
 def read_app_folders(
     spark: SparkSession, base: str, apps: Sequence[str] = ALL_APPS, modes: Sequence[str] = CONTENT_MODES
 ) -> DataFrame:
-    """Read the layout as corpus rows.
-
-    The bare folders defeat Spark's partition discovery, so ``content_mode`` is taken from each file's path.
-    """
-    # Spark would otherwise start one listing task per app.
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
-        files = spark.read.schema(_IN_FILES).parquet(base, recursiveFileLookup=True)
-    mode = F.regexp_extract("_metadata.file_path", r"/content_mode=([^/]*)/[^/]*\z", 1)
-    rows = of_apps(files.withColumn("content_mode", mode), apps).select(*CORPUS.names)
-    return rows if set(modes) == set(CONTENT_MODES) else rows.where(F.col("content_mode").isin(list(modes)))
+    """The corpus rows of some apps and content modes. The mode is taken from the name of each file's folder."""
+    top = spark.range(1, numPartitions=1).select(F.lit(Folder(spark, base).uri).alias("base"))
+    folders = of_apps(expand_rows(top, "base", _app_folders, "app_id string, folder string"), apps)
+    mode = F.regexp_extract("file_path", _DATA_FILE, 1)
+    is_wanted = mode != "" if set(modes) == set(CONTENT_MODES) else mode.isin(list(modes))
+    files = list_files(spark, folders.select("folder")).where(is_wanted).select("file_path", mode.alias("mode"))
+    return spread_paths(files, "file_path").mapInArrow(_read_files, CORPUS)
 
 
 def write_app_folders(corpus: DataFrame, base: str) -> None:
-    """Export a corpus for tools that still expect this layout, with one file per release and mode."""
+    """Export a corpus for tools that still expect this layout. A large app is written by many tasks."""
     folder = Folder(corpus.sparkSession, base)
     if folder.visible_children():
         raise FileExistsError(f"{base} is not empty")
     folder.create()
-    location = folder.uri
+    by_app = corpus.select(*CORPUS.names).hint("rebalance", "app_id").sortWithinPartitions("content_mode", *FILE_ID)
+    for_each_partition(by_app, partial(_write_files, folder.uri))
+
+
+def _app_folders(base: str) -> Iterator[tuple]:
+    filesystem, path = open_location(base)
+    for entry in filesystem.get_file_info(arrow_fs.FileSelector(path)):
+        if not entry.is_file:
+            yield unquote(entry.base_name), f"{base}/{entry.base_name}"
+
+
+def _read_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for listing in listings:
+        for location, mode in zip(listing["file_path"].to_pylist(), listing["mode"].to_pylist()):
+            filesystem, path = open_location(location)
+            with pq.ParquetFile(path, filesystem=filesystem) as file:
+                for rows in file.iter_batches(_READ_ROWS, use_threads=False):
+                    with_mode = rows.append_column("content_mode", pa.repeat(unquote(mode), rows.num_rows))
+                    yield with_mode.select(_SCHEMA.names).cast(_SCHEMA)
 
-    def write_release(key: tuple, rows: pa.Table) -> pa.Table:
-        app, mode, release = (_folder_name(part.as_py()) for part in key)
-        encoded = pa.BufferOutputStream()
-        pq.write_table(rows.drop_columns("content_mode"), encoded)
-        filesystem, path = open_location(location)
-        write_whole(filesystem, f"{path}/{app}/content_mode={mode}/{release}.parquet", encoded.getvalue())
-        return pa.table({"rows": [rows.num_rows]})
 
-    releases = corpus.select(*CORPUS.names).groupBy("app_id", "content_mode", "apk_sha256")
-    releases.applyInArrow(write_release, "rows bigint").write.format("noop").mode("append").save()
+def _write_files(base: str, batches: Iterator[pa.RecordBatch]) -> None:
+    """Names follow from the rows' place in the sorted partition, so a retried task writes the same files."""
+    filesystem, base_path = open_location(base)
+    for batch_no, batch in enumerate(batches):
+        name, start = f"part-{TaskContext.get().partitionId()}-{batch_no}.parquet", 0
+        for (app, mode), run in itertools.groupby(zip(batch["app_id"].to_pylist(), batch["content_mode"].to_pylist())):
+            rows = batch.slice(start, len(list(run))).drop_columns("content_mode")
+            start += rows.num_rows
+            encoded = pa.BufferOutputStream()
+            pq.write_table(pa.table(rows), encoded)
+            path = f"{base_path}/{_folder_name(app)}/content_mode={_folder_name(mode)}/{name}"
+            write_whole(filesystem, path, encoded.getvalue())
 
 
 def _folder_name(value: str) -> str:
-    """Escape what would lead out of the base folder or hide a folder from Spark."""
-    return re.sub(r"\A[._]|\A\Z", lambda lead: f"%{ord(lead[0] or ' '):02X}", quote(value, safe=""))
+    """Escape what would lead out of the base folder or name no folder at all."""
+    return re.sub(r"\A\.", "%2E", quote(value or " ", safe=""))

@@ -72,9 +72,11 @@ class CorpusStore:
         shards = F.array(*(_shard(F.col("app_id"), width) for width in range(MAX_SHARD_DIGITS + 1)))
         places = wanted.rows.select(BATCH, F.explode(shards).alias(SHARD))
         batches, shard_names = places.agg(F.collect_set(BATCH), F.collect_set(SHARD)).first()
+        if not batches:
+            return no_rows(self.spark, CORPUS)
         return (
             self._table.read_batches(batches)
-            .where(F.array_contains(F.split(F.lit(",".join(shard_names)), ","), F.col(SHARD)))
+            .where(f"{SHARD} IN ({', '.join(map(repr, shard_names))})")
             .join(wanted.join_side, _RELEASE_ENTRY.names, "left_semi")
             .select(*CORPUS.names)
         )

@@ -1,4 +1,4 @@
-"""Reading folders of plain files into tables.
+"""Between folders of plain files and tables with one row per file.
 
 Spark's ``binaryFile`` source silently skips empty files and names that start with ``.`` or ``_``, all
 of which packages contain. So folders are listed, and files read, by the executors themselves.
@@ -6,13 +6,14 @@ of which packages contain. So folders are listed, and files read, by the executo
 
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from apklake import schemas
-from apklake.operators.row_expansion import expand_rows
+from apklake.operators.row_expansion import expand_rows, for_each_partition
 from apklake.session import materialize
-from apklake.sources.filesystem import open_location
+from apklake.sources.filesystem import Folder, open_location, write_whole
 
 
 def read_decoded_trees(spark: SparkSession, roots: DataFrame | Sequence[str]) -> DataFrame:
@@ -21,36 +22,52 @@ def read_decoded_trees(spark: SparkSession, roots: DataFrame | Sequence[str]) ->
     ``roots`` is a list of absolute paths or, for many trees, a DataFrame with one column of them.
     Ingest passes over the result twice, so it is materialized and each small file is opened only once.
     """
-    files = _read_files(_list_files(spark, roots)).withColumnRenamed("root", "tree_root")
+    files = _read_files(list_files(spark, roots)).withColumnRenamed("root", "tree_root")
     return materialize(files.select(*schemas.DECODED_FILES.names))
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``, as ``package_files`` or ``tree_archives`` rows."""
-    return _read_files(_list_files(spark, [folder])).select(*schemas.LANDED_FILES.names)
+    return _read_files(list_files(spark, [folder])).select(*schemas.LANDED_FILES.names)
 
 
-def _list_files(spark: SparkSession, roots: DataFrame | Sequence[str]) -> DataFrame:
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write rows of a relative path and its bytes as files. A path that leads out of ``folder`` fails the job."""
+    location = Folder(files.sparkSession, folder).uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
+        filesystem, base = open_location(location)
+        for batch in batches:
+            for name, content in zip(batch[0].to_pylist(), batch[1]):
+                if ".." in name.split("/"):
+                    raise ValueError(f"{name} leads out of {location}")
+                write_whole(filesystem, f"{base}/{name.lstrip('/')}", content.as_py())
+
+    for_each_partition(files, write)
+
+
+def list_files(spark: SparkSession, roots: DataFrame | Sequence[str]) -> DataFrame:
+    """``root``, ``file_path`` and ``landed_at`` of every file below the roots, each of which must be a folder."""
     if not isinstance(roots, DataFrame):
         roots = spark.createDataFrame([(root,) for root in roots], "root string")
     roots = roots.toDF("root").selectExpr("regexp_replace(root, '(?<=.)/+$', '') AS root").distinct()
-    to_list = _spread(roots, "root").selectExpr("root", "root AS location")
+    to_list = spread_paths(roots, "root").selectExpr("root", "root AS location")
     listing = materialize(expand_rows(to_list, "location", _files_below, "file_path string, landed_at timestamp"))
     if refused := listing.where("file_path IS NULL").first():
         raise NotADirectoryError(f"{refused.root} is not a folder")
     return listing
 
 
-def _read_files(listing: DataFrame) -> DataFrame:
-    to_read = _spread(listing, "file_path").selectExpr("*", "file_path AS location")
-    return expand_rows(to_read, "location", _content_of, "content binary")
-
-
-def _spread(paths: DataFrame, column: str) -> DataFrame:
+def spread_paths(paths: DataFrame, column: str) -> DataFrame:
     """Paths are tiny beside the work they stand for, so Spark must not size these tasks by their bytes."""
     return paths.repartition(2 * paths.sparkSession.sparkContext.defaultParallelism, column)
 
 
+def _read_files(listing: DataFrame) -> DataFrame:
+    to_read = spread_paths(listing, "file_path").selectExpr("*", "file_path AS location")
+    return expand_rows(to_read, "location", _content_of, "content binary")
+
+
 def _files_below(root: str) -> Iterator[tuple]:
     filesystem, path = open_location(root)
     if filesystem.get_file_info(path).type != arrow_fs.FileType.Directory:

@@ -121,7 +121,7 @@ def version_conflicts(corpus: DataFrame) -> DataFrame:
 def content_growth(corpus: DataFrame, download_records: DataFrame) -> DataFrame:
     """Estimated distinct file contents among the releases first seen in each month, and up to it.
 
-    Each month is one mergeable sketch, so the running total costs no second pass.
+    Each month is one mergeable sketch of fixed size, so the running total is a window over one row per month.
     """
     month = F.trunc(utc_date(F.col("first_seen")), "month").alias("month_start")
     months = measure(first_sightings(download_records).select("apk_sha256", month)).join_side

@@ -3,7 +3,10 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from apklake.schemas import CORPUS, RELEASE_KEY
@@ -11,7 +14,7 @@ from apklake.sources import envelopes, lookups
 from apklake.sources.app_folders import read_app_folders, write_app_folders
 from apklake.sources.batch_tables import BatchTable, KeyedTable
 from apklake.sources.corpus_store import CorpusStore, InvalidCorpusError, validate_tables
-from apklake.sources.folders import read_decoded_trees, read_landed_files
+from apklake.sources.folders import read_decoded_trees, read_landed_files, write_files
 from tests.support.build import decoded, frame, release
 from tests.support.results import assert_same_rows, json_lines, records
 
@@ -124,6 +127,19 @@ def test_app_folders_give_back_what_was_written(spark, tmp_path):
     assert_same_rows(read_app_folders(spark, str(tmp_path / "base"), ["org.*"], ["blob"]), [ROWS[5]] * 2)
 
 
+def test_app_folders_with_inferred_types_are_read_as_declared(spark, tmp_path):
+    rows = release("com.one", 1, {"/a.txt": "a"}, name="1.5") + release("com.one", 2, {"/b.png": b"b"}, name=None)
+    for row in (rows[0] | {"version_name": 1.5}, rows[1]):
+        pq.write_to_dataset(pa.Table.from_pylist([row]), tmp_path / "com.one", partition_cols=["content_mode"])
+    assert_same_rows(read_app_folders(spark, str(tmp_path)), rows)
+
+
+def test_no_file_is_written_outside_its_folder(spark, tmp_path):
+    with pytest.raises(PythonException, match="leads out of"):
+        write_files(spark.createDataFrame([("../outside", b"")]), str(tmp_path / "inside"))
+    assert not listing(tmp_path)
+
+
 def test_folders_are_read_with_hidden_empty_and_oddly_named_files(spark, tmp_path):
     files = {"/.keep": b"x", "/_dir/empty.txt": b"", "/a b/100%20é.gz": b"not gzip", "/deep/er/x=1": b"\xff"}
     for name, content in files.items():
