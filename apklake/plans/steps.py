@@ -105,7 +105,7 @@ def permission_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_permission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The permission that each of those lines names."""
+    """The permission that each manifest line names."""
     return permissions.permission_hits(_corpus(spark, data_dir)).select(*_LINE_ID, "permission")
 
 
@@ -122,7 +122,7 @@ def url_literal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first URL in each of those constants."""
+    """The first URL in each string constant that holds a web scheme."""
     return urls.url_candidates(_corpus(spark, data_dir)).select(*_LINE_ID, "url")
 
 
