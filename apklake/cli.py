@@ -68,6 +68,11 @@ def _parser() -> argparse.ArgumentParser:
     migrate = command("migrate", _migrate)
     migrate.add_argument("store")
     migrate.add_argument("app_folders")
+
+    compact = command("compact", _compact)
+    compact.add_argument("store")
+    compact.add_argument("new_store")
+    compact.add_argument("--shard-digits", type=int, default=1, help="the new store gets 16 to this power of shards")
     return parser
 
 
@@ -108,6 +113,13 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(loading.migrate_app_folders(options.app_folders, CorpusStore(spark, options.store)), options.out)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a store's live rows to a new store of one batch, and list its releases."""
+    target = CorpusStore(spark, options.new_store, options.shard_digits)
+    CorpusStore(spark, options.store).compact_into(target)
+    _deliver(target.releases(), options.out)
+
+
 def _trees(spark: SparkSession, options: argparse.Namespace) -> DecodedTrees:
     return DecodedTrees(read_decoded_trees(spark, [Folder(spark, root).uri for root in options.trees]))
 

@@ -27,7 +27,5 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def stored_copy(tables: Tables, folder: str) -> CorpusStore:
     """A new store that holds ``corpus_files``, so that a plan can change it and leave its input alone."""
     store = CorpusStore(tables.spark, f"{folder}/corpus")
-    if store.exists():
-        raise FileExistsError(f"{store.path} holds a corpus already")
-    store.append(tables.corpus_files)
+    store.create(tables.corpus_files)
     return store

@@ -19,13 +19,12 @@ from apklake.sources.filesystem import Folder
 BATCH = "batch"
 
 
-class BatchTable:
-    """An append-only table. Streams number their batches by micro-batch, which makes a replay harmless."""
+class BatchFolder:
+    """A folder of numbered batches. Streams number them by micro-batch, which makes a replay harmless."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def batches(self, before: int | None = None) -> list[int]:
         names = Folder(self.spark, self.path).visible_children()
@@ -38,6 +37,24 @@ class BatchTable:
     def batch_path(self, number: int) -> str:
         return f"{self.path}/{BATCH}={number}"
 
+    def has_batch(self, number: int) -> bool:
+        return Folder(self.spark, self.batch_path(number)).exists()
+
+    def draft_folder(self) -> str:
+        """A new path to write a batch to. Readers do not see it."""
+        return f"{self.path}/_drafts/{uuid.uuid4().hex}"
+
+    def publish(self, draft_folder: str, number: int) -> None:
+        Folder(self.spark, draft_folder).publish_as(Folder(self.spark, self.batch_path(number)))
+
+
+class BatchTable(BatchFolder):
+    """An append-only Parquet table."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before the given batch."""
         return self.read_batches(self.batches(before)).drop(BATCH)
@@ -52,18 +69,11 @@ class BatchTable:
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add ``rows`` as batch ``number``, unless that batch is already there."""
-        if not Folder(self.spark, self.batch_path(number)).exists():
+        if not self.has_batch(number):
             folder = self.draft_folder()
             rows.select(*self.schema.names).write.parquet(folder)
             self.publish(folder, number)
 
-    def draft_folder(self) -> str:
-        """A new path to write a batch to. Readers do not see it."""
-        return f"{self.path}/_drafts/{uuid.uuid4().hex}"
-
-    def publish(self, draft_folder: str, number: int) -> None:
-        Folder(self.spark, draft_folder).publish_as(Folder(self.spark, self.batch_path(number)))
-
 
 class KeyedTable:
     """A table with one current row per key, kept as batches of changed rows.

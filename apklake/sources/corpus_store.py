@@ -2,12 +2,13 @@
 
 ::
 
-    STORE/batch=N/content_mode=MODE/app_shard=S/part-*.parquet    the files, sorted by app
+    STORE/batch=N/content_mode=MODE/app_shard=S/part-*.parquet    the files
     STORE/batch=N/_releases/                                      the releases that the batch holds
     STORE/batch=N/_retired/                                       earlier releases that it replaces
 
 A folder per app would mean millions of small files, so apps are hashed into shards. A read of named
-apps opens their shards only, and within a file Parquet skips row groups by ``app_id``.
+apps opens their shards only. Within a file, rows are sorted by their top folder and then by app, so Parquet can
+skip to the manifests, the code or one app without decoding the rest.
 
 Replacing a release writes the new rows and retires the old ones in the same batch. That costs as much
 as the new rows do, not a rewrite of their neighbours, and it cannot be left half done. ``compact_into``
@@ -105,6 +106,12 @@ class CorpusStore:
         if not is_store:
             raise InvalidCorpusError(f"{self.path} is a plain table; append its rows to a new store instead")
 
+    def create(self, rows: DataFrame) -> None:
+        """Begin a store with rows as they are. The path must not hold one yet."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} holds a corpus already")
+        self.append(rows)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. ``ingest.loading`` has the duplicate check."""
         self._write(rows, replacing=None)
@@ -118,7 +125,8 @@ class CorpusStore:
         self._write(rows, replacing=["app_id"])
 
     def compact_into(self, target: "CorpusStore") -> None:
-        target.append(self.read())
+        """Copy the live rows to a new store, in one batch. This store is left as it is."""
+        target.create(self.read())
 
     def _write(self, rows: DataFrame, replacing: Sequence[str] | None) -> None:
         self.check()
@@ -126,7 +134,9 @@ class CorpusStore:
         partitions = ["content_mode", SHARD]
         sharded = rows.select(*CORPUS.names, _shard(F.col("app_id"), self._shard_digits).alias(SHARD))
         # A rebalance merges small shards into one task and cuts the shard of a huge app into many.
-        arranged = sharded.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *FILE_ID)
+        balanced = sharded.hint("rebalance", *partitions)
+        top_folder = F.substring_index("relative_path", "/", 2)
+        arranged = balanced.sortWithinPartitions(*partitions, top_folder, *FILE_ID)
         arranged.write.parquet(draft, partitionBy=partitions, compression="zstd")
         if not Folder(self.spark, draft).visible_children():
             return

@@ -32,8 +32,12 @@ def test_ingest_convert_and_analyse(tmp_path, capsys):
     main(["convert", store, str(tmp_path / "buffer"), str(tmp_path / "archive"), second])
     assert (tmp_path / f"archive/com.two-2-{sha256(package)[:12]}.apk").read_bytes() == package
 
+    main(["compact", store, str(tmp_path / "compact")])
+    with pytest.raises(FileExistsError):
+        main(["compact", store, store])
+
     capsys.readouterr()
-    scan = ["analyse", store, "task_tracker_classname_scan", '{"tracker_list_name": "ours"}']
+    scan = ["analyse", str(tmp_path / "compact"), "task_tracker_classname_scan", '{"tracker_list_name": "ours"}']
     main([*scan, "--trackers", str(tmp_path / "trackers.json")])
     envelope = json.loads(capsys.readouterr().out)
     assert [(record["app_id"], record["trackers"]) for record in envelope["records"]] == [
