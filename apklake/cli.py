@@ -18,6 +18,7 @@ from apklake.sources.envelopes import write_envelope
 from apklake.sources.filesystem import Folder
 from apklake.sources.folders import read_decoded_trees, read_landed_files
 from apklake.sources.lookups import read_permission_levels, read_tracker_lists
+from apklake.sources.tables import write_json_value
 
 _INGEST_MODES = {"append": loading.append_trees, "overwrite": loading.overwrite_apps, "resume": loading.resume_ingest}
 
@@ -25,8 +26,7 @@ _INGEST_MODES = {"append": loading.append_trees, "overwrite": loading.overwrite_
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     if options.command == "list":
-        for name, plan in all_plans().items():
-            print(f"{name:30} {plan.__doc__}")
+        print("\n".join(f"{name:30} {plan.__doc__}" for name, plan in all_plans().items()))
     else:
         options.run(build_session(options.master), options)
 
@@ -102,10 +102,12 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
         options.trackers and read_tracker_lists(spark, options.trackers),
         options.levels and read_permission_levels(spark, options.levels),
     )
-    if options.out and task.has_input:
+    if not options.out:
+        print(json.dumps(task.envelope(*inputs)))
+    elif task.has_input:
         write_envelope(task.results(*inputs), options.out, task.limit)
     else:
-        print(json.dumps(task.envelope(*inputs)))
+        write_json_value(spark, task.envelope(*inputs), options.out)
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -57,6 +57,7 @@ def _by_release_size(
     sizes = nodes.groupBy(*RELEASE_ID).count()
     total, largest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
     buckets = max(4 * nodes.sparkSession.sparkContext.defaultParallelism, 4 * total // task_nodes)
+    # Keeps the filter from deriving each name a second time.
     nodes = with_computed(nodes, "node", F.col("node")).where(F.col("node").isNotNull())
 
     def in_buckets(rows: DataFrame) -> DataFrame:
@@ -92,15 +93,16 @@ def _positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
 
 
 def _hops_in_task(rows: pa.Table) -> pa.Table:
+    """A breadth-first search of all the bucket's releases together, which drops edges once their target is reached."""
     numbers = _NodeNumbers(rows)
     link_rows = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["links"]).fill_null(0).to_numpy())
     src, dst = numbers.of_row[link_rows], numbers.find(link_rows, pc.list_flatten(rows["links"]))
     hops = np.full(len(numbers.first_row), _NOWHERE)
-    frontier, level, is_open = numbers.of_row[rows["is_start"].to_numpy()], 0, dst != _NOWHERE
+    frontier, level = numbers.of_row[rows["is_start"].to_numpy()], 0
     while frontier.size:
         hops[frontier] = level
-        is_open &= hops[dst] == _NOWHERE
-        src, dst, is_open = src[is_open], dst[is_open], is_open[is_open]
+        is_open = (dst != _NOWHERE) & (hops[dst] == _NOWHERE)
+        src, dst = src[is_open], dst[is_open]
         frontier = dst[hops[src] == level]
         level += 1
     nodes = rows.select(_NODE_ID).take(numbers.first_row)
@@ -119,6 +121,7 @@ def _hops_by_joins(nodes: DataFrame) -> DataFrame:
 
 
 def _parents_in_task(rows: pa.Table) -> pa.Table:
+    """Pointer doubling. The last node of a chain points to itself, so every chain that ends comes to rest there."""
     rows = rows.sort_by("precedence")
     numbers = _NodeNumbers(rows)
     nodes = rows.take(numbers.first_row).select([*_NODE_ID, "parent"])

@@ -1,14 +1,11 @@
 """Plans that train a model. Classifiers leave it in ``model``, and its held-out result in ``quality``."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from apklake.learning import classifiers
 from apklake.learning.clusters import cluster_app_profiles
 from apklake.plans.inputs import current, main_rules, output_folder
-from apklake.sources.tables import Tables
+from apklake.sources.tables import Tables, write_json_value
 
 
 def genre_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,6 +40,5 @@ def app_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(classified: classifiers.Classified, folder: str) -> DataFrame:
-    spark = classified.predictions.sparkSession
-    spark.range(1, numPartitions=1).select(F.lit(json.dumps(classified.quality))).write.text(f"{folder}/quality")
+    write_json_value(classified.predictions.sparkSession, classified.quality, f"{folder}/quality")
     return classified.predictions

@@ -59,6 +59,11 @@ class CorpusStore:
 
     def read(self, apps: Sequence[str] = ALL_APPS, modes: Sequence[str] = CONTENT_MODES) -> DataFrame:
         """The rows of some apps, by name or glob, in one or both content modes."""
+        if not self.exists():
+            # A mistyped path must not pass for a corpus in which nothing is found.
+            if not Folder(self.spark, self.path).exists():
+                raise FileNotFoundError(f"there is no store at {self.path}")
+            self.check()
         rows = of_apps(self._live_rows(), apps)
         if set(modes) != set(CONTENT_MODES):
             rows = rows.where(F.col("content_mode").isin(list(modes)))

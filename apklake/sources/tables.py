@@ -1,8 +1,10 @@
-"""The service's input tables, one Parquet file or folder each."""
+"""The service's input tables, one Parquet file or folder each, and plain outputs."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from apklake import schemas
 
@@ -36,3 +38,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_json_value(spark: SparkSession, value: object, path: str) -> None:
+    """Write one small value as a folder with one line of JSON."""
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(value))).write.text(path)

@@ -31,7 +31,7 @@ class RetrievalMatches(StreamJob):
         self._events = BatchTable(
             spark,
             f"{folder}/events",
-            "app_id string, at timestamp, task_id string, record_id bigint, apk_sha256 string",
+            "app_id string, at timestamp, period bigint, task_id string, record_id bigint, apk_sha256 string",
         )
         self._matches = KeyedTable(
             spark,
@@ -47,7 +47,7 @@ class RetrievalMatches(StreamJob):
         )
         downloads = download_records.where(F.col("apk_sha256").isNotNull()).drop("base_filename")
         events = stack(requests, downloads).withColumnRenamed("created_at", "at").dropna(subset=["app_id", "at"])
-        return [self._each_batch(events, self._match)]
+        return [self._each_batch(events.withColumn("period", period_no(F.col("at"), self._patience)), self._match)]
 
     def result(self) -> DataFrame:
         return self._matches.read()
@@ -56,13 +56,11 @@ class RetrievalMatches(StreamJob):
         self._events.append(events, number)
         arrived = self._events.read_batches([number])
         # The bounds let Parquet skip the history that is far from all new events.
-        margin = F.lit(2 * self._patience)
-        bounds = arrived.select(F.unix_micros(F.min("at") - margin), F.unix_micros(F.max("at") + margin)).first()
-        earliest, latest = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
-        history = self._events.read(before=number + 1).where(F.col("at").between(earliest, latest))
+        first, last = arrived.agg(F.min("period") - 1, F.max("period") + 1).first()
+        history = self._events.read(before=number + 1).where(F.col("period").between(first, last))
         # A download can serve requests of its own period and the one before; their rivals reach one further.
-        requests = self._near(history, arrived, periods_after=0).where(F.col("task_id").isNotNull())
-        downloads = self._near(history, arrived, periods_after=1).where(F.col("task_id").isNull())
+        requests = _near(history, arrived, periods_after=0).where(F.col("task_id").isNotNull())
+        downloads = _near(history, arrived, periods_after=1).where(F.col("task_id").isNull())
         matched = asof_join(
             requests.select("task_id", "app_id", F.col("at").alias("requested_at")).distinct(),
             downloads.select("app_id", "record_id", "apk_sha256", F.col("at").alias("downloaded_at")),
@@ -77,9 +75,8 @@ class RetrievalMatches(StreamJob):
         served = {name: F.when(in_time, F.col(name)) for name in ("record_id", "apk_sha256", "downloaded_at")}
         self._matches.upsert(matched.withColumns(served), number)
 
-    def _near(self, history: DataFrame, arrived: DataFrame, periods_after: int) -> DataFrame:
-        """The events that share an app with one that has just arrived and lie in a period close to it."""
-        period = period_no(F.col("at"), self._patience)
-        nearby = F.explode(F.sequence(period - 1, period + periods_after)).alias("period")
-        touched = arrived.select("app_id", nearby).distinct()
-        return history.withColumn("period", period).join(touched, ["app_id", "period"], "left_semi")
+
+def _near(history: DataFrame, arrived: DataFrame, periods_after: int) -> DataFrame:
+    """The events that share an app with one that has just arrived and lie in a period close to it."""
+    touched = arrived.selectExpr("app_id", f"explode(sequence(period - 1, period + {periods_after})) AS period")
+    return history.join(touched.distinct(), ["app_id", "period"], "left_semi")

@@ -90,7 +90,7 @@ def code_line_diff(corpus: DataFrame) -> DataFrame:
     """The non-empty lines that each update adds to and removes from each class that it changes.
 
     Lines are compared as a multiset, whatever their position. Changed classes are found by hash first, so
-    only their texts are shuffled.
+    only they are split into lines and, while their list can be broadcast, only their texts are shuffled.
     """
     code = corpus.where(is_smali())
     sequence = _sequence_of(corpus)
@@ -170,7 +170,10 @@ def _changes(presence: DataFrame, item: str, gained: str, regained: str, lost: s
 
 
 def _file_fates(files: DataFrame, sequence: DataFrame) -> DataFrame:
-    """Each distinct file with ``is_changed``, which is null if the release before has no such path."""
+    """Each distinct file with ``is_changed``, which is null if the release before has no such path.
+
+    A repeated row follows its copy with a gap of 0, so the same window also drops repeats.
+    """
     position = F.col("position")
     of_path = Window.partitionBy("app_id", "relative_path").orderBy(position)
     gap = position - F.lag(position).over(of_path)

@@ -278,6 +278,7 @@ def _requests() -> list[dict]:
         request("null arguments", analyse, {"task_name": text, "task_arguments": None}),
         request("listed arguments", analyse, {"task_name": "task_url_extraction", "task_arguments": []}),
         request("numeric name", analyse, {"task_name": 5, "task_arguments": {}}),
+        request("doubled", analyse, '{"task_name": "task_code_scan", "task_arguments": {"limit": {"a": 1, "a": 2}}}'),
         analysis("no prefix", "text_search"),
         analysis("unknown task", "task_icon_scan"),
         analysis("foreign argument", "task_permission_scan", search_terms=["x"]),

@@ -50,6 +50,11 @@ def test_ingest_convert_and_analyse(tmp_path, capsys):
         main(scan)
 
 
+def test_a_search_without_terms_still_gets_its_envelope(tmp_path):
+    main(["analyse", str(tmp_path), "task_text_search", "--out", str(tmp_path / "envelope")])
+    assert json_lines(tmp_path / "envelope") == [{"total": 0, "output_limit": 0, "records": None}]
+
+
 def test_list_and_run_a_plan(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert "validate_requests" in capsys.readouterr().out

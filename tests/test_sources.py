@@ -112,6 +112,15 @@ def test_nothing_is_written_to_a_table_that_is_no_valid_store(spark, tmp_path, d
     assert listing(tmp_path) == before
 
 
+def test_a_path_without_a_store_is_not_read_as_an_empty_corpus(spark, tmp_path):
+    elsewhere = CorpusStore(spark, str(tmp_path / "table"))
+    with pytest.raises(FileNotFoundError):
+        elsewhere.read()
+    frame(spark, "corpus_files", ROWS).write.parquet(elsewhere.path)
+    with pytest.raises(InvalidCorpusError):
+        elsewhere.read()
+
+
 def test_column_names_are_validated_in_their_own_case(spark, store, tmp_path):
     store.read().withColumnRenamed("app_id", "App_Id").write.parquet(str(tmp_path / "table"))
     report = validate_tables(spark, {"store": store.path, "table": str(tmp_path / "table")})
