@@ -13,7 +13,7 @@ from apklake.functions.text import any_of
 from apklake.functions.urls import SCHEMES, first_url, is_valid_domain, url_domain
 from apklake.operators.filters import matching_lines, of_apps
 from apklake.operators.projections import with_computed
-from apklake.operators.releases import per_release
+from apklake.operators.releases import count_reach, per_release
 from apklake.schemas import FILE_ID
 
 
@@ -68,13 +68,5 @@ def rejected_urls(corpus: DataFrame) -> DataFrame:
         .otherwise("bad_domain")
     )
     rejected = url_candidates(corpus).where(~has_valid_url())
-    return (
-        rejected.select(*FILE_ID, "line_no", "url", reason.alias("reason"))
-        .distinct()
-        .groupBy("url", "reason")
-        .agg(
-            aggregates.row_count("line_count"),
-            F.count_distinct("apk_sha256").alias("releases"),
-            F.count_distinct("app_id").alias("apps"),
-        )
-    )
+    lines = rejected.select(*FILE_ID, "line_no", "url", reason.alias("reason"))
+    return count_reach(lines, ["url", "reason"], "line_count")

@@ -1,6 +1,6 @@
 """From files to releases: grouping, the latest release of each app, and an app's line of updates."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,14 @@ def distinct_within_releases(rows: DataFrame) -> DataFrame:
     return rows.repartition("apk_sha256").distinct()
 
 
+def count_reach(hits: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Per group, the number of distinct hits under ``name``, and the ``releases`` and ``apps`` that have one."""
+    by_release = distinct_within_releases(hits).groupBy(*group, *RELEASE_ID).count()
+    return by_release.groupBy(*group).agg(
+        F.sum("count").alias(name), F.count("*").alias("releases"), F.count_distinct("app_id").alias("apps")
+    )
+
+
 def first_releases(results: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` rows of a per-release result; all of them if the limit is zero or less."""
     return results.orderBy(*RELEASE_KEY).limit(limit) if limit > 0 else results

@@ -7,10 +7,10 @@ from apklake.analyses.permissions import DANGEROUS, named_permissions, with_prot
 from apklake.analyses.tracker_rules import TrackerRules
 from apklake.analyses.trackers import UNATTRIBUTED, class_hits, with_tracker
 from apklake.analyses.urls import has_scheme, has_valid_url, web_constants, with_url
-from apklake.functions.aggregates import length, sorted_set
+from apklake.functions.aggregates import length, row_count, sorted_set
 from apklake.functions.urls import is_cleartext
 from apklake.operators.projections import stack
-from apklake.operators.releases import CurrentCorpus, gather_sets, per_release
+from apklake.operators.releases import CurrentCorpus, distinct_within_releases, gather_sets, per_release
 from apklake.schemas import RELEASE_ID, RELEASE_KEY, RELEASE_ORDER
 from apklake.session import materialize
 from apklake.sources.batch_tables import KeyedTable
@@ -25,7 +25,7 @@ def release_privacy_report(corpus: DataFrame, rules: TrackerRules, levels: DataF
     url = F.col("url")
     is_url_hit = has_scheme() & has_valid_url()
     findings = stack(
-        per_release(corpus, F.count_distinct("relative_path").alias("files")),
+        per_release(distinct_within_releases(corpus.select(*RELEASE_KEY, "relative_path")), row_count("files")),
         with_protection_level(named_permissions(corpus), levels),
         class_hits(corpus, rules).select(*RELEASE_KEY, "tracker"),
         with_tracker(with_url(web_constants(corpus)), rules.domains, "line").select(

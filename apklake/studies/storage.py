@@ -36,8 +36,10 @@ def integrity_audit(corpus: DataFrame) -> DataFrame:
         **{name: F.count_if(name) for name in faults},
     }
     return (
-        corpus.groupBy(*FILE_ID)
-        .agg(F.count("*").alias("count"), *(F.bool_or(flag).alias(name) for name, flag in flags.items()))
+        corpus.select(*FILE_ID, *(flag.alias(name) for name, flag in flags.items()))
+        .repartition("apk_sha256")
+        .groupBy(*FILE_ID, *flags)
+        .count()
         .groupBy(*RELEASE_ID)
         .agg(*(affected.alias(name) for name, affected in problems.items()))
         .unpivot(RELEASE_ID, list(problems), "problem", "affected")

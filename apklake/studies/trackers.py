@@ -18,7 +18,14 @@ from apklake.functions.dates import utc_date
 from apklake.functions.text import any_of
 from apklake.operators.joins import measure
 from apklake.operators.projections import explode_lines, with_class_name
-from apklake.operators.releases import CurrentCorpus, distinct_releases, gather_sets, mark_latest, scan_releases
+from apklake.operators.releases import (
+    CurrentCorpus,
+    count_reach,
+    distinct_releases,
+    gather_sets,
+    mark_latest,
+    scan_releases,
+)
 from apklake.schemas import FILE_ID, RELEASE_ID, RELEASE_ORDER
 from apklake.session import materialize
 from apklake.studies.listings import first_sightings, with_genre
@@ -179,19 +186,13 @@ def sensitive_api_callers(corpus: DataFrame, rules: TrackerRules, methods: Seque
         .when(F.col("class_name").startswith(F.concat("app_id", F.lit("."))), "own")
         .otherwise("other")
     )
-    return (
+    found = (
         explode_lines(with_tracker(with_class_name(files), rules.classes, "class_name"))
         .where(F.col("line").contains("invoke-"))
         .select(*FILE_ID, "line_no", F.explode(called).alias("api_method"), party.alias("party"), "tracker")
         .where(F.col("api_method").isNotNull())
-        .distinct()
-        .groupBy("api_method", "party", "tracker")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_distinct("apk_sha256").alias("releases"),
-            F.count_distinct("app_id").alias("apps"),
-        )
     )
+    return count_reach(found, ["api_method", "party", "tracker"], "calls")
 
 
 def review_sample(corpus: DataFrame, rules: TrackerRules, size: int = 20) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 
 from apklake.plans import service as plans
 from apklake.service.tasks import Task
+from apklake.sources.envelopes import PAGE_SIZE
 from apklake.sources.tables import Tables
+from tests.support.build import analysis, release, write_tables
 from tests.support.results import assert_same_rows, json_lines, table
 
 
@@ -28,6 +30,24 @@ def test_the_queue_answers_each_request_as_if_it_ran_alone(spark, awkward_dir, t
         assert (envelope["total"], envelope["records"]) == (alone["total"], alone["records"])
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_long_result_of_one_app_is_limited_and_paged_in_order(spark, tmp_path):
+    count = 2 * PAGE_SIZE + 7
+    limits = {"all": 0, "most": PAGE_SIZE + 1, "one": 1}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        corpus_files=[row for code in reversed(range(count)) for row in release("com.hot", code, {"/a.txt": "x"})],
+        service_tasks=[analysis(task, "task_text_search", search_terms=["x"], limit=limits[task]) for task in limits],
+    )
+    plans.run_analysis_requests(spark, data_dir, str(tmp_path))
+    written = sorted(json_lines(tmp_path / "envelopes"), key=lambda page: page["first_record_no"])
+    for task, limit in limits.items():
+        pages = [page for page in written if page["task_id"] == task]
+        assert {page["total"] for page in pages} == {limit or count}
+        assert max(len(page["records"]) for page in pages) <= PAGE_SIZE
+        assert [record["version_code"] for page in pages for record in page["records"]] == [*range(limit or count)]
+
+
 @pytest.mark.parametrize(
     ("name", "arguments", "message"),
     [
