@@ -12,7 +12,6 @@ from apklake.functions.content import is_smali
 from apklake.functions.globs import ALL_APPS
 from apklake.operators.filters import of_apps
 from apklake.operators.projections import with_class_name
-from apklake.operators.releases import distinct_within_releases
 from apklake.operators.rule_matching import RuleMatcher
 from apklake.schemas import FILE_ID, RELEASE_KEY
 
@@ -76,7 +75,7 @@ def rule_coverage(corpus: DataFrame, trackers: DataFrame, source: str) -> DataFr
     """For each usable rule of a list, the hits that it wins and those that it loses to earlier rules."""
     rules = TrackerRules.compile(trackers, [source])
     hits = _both_kinds(corpus, rules, *FILE_ID, "line_no", F.col("found.priority").alias("priorities"))
-    found = distinct_within_releases(hits).select("*", F.posexplode("priorities").alias("place", "priority"))
+    found = hits.distinct().select("*", F.posexplode("priorities").alias("place", "priority"))
     won = F.col("place") == 0
     counts = found.groupBy("kind", "priority").agg(
         F.count_if(won).alias("won_hits"),

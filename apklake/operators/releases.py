@@ -23,17 +23,9 @@ def per_release(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return rows.groupBy(*RELEASE_KEY).agg(*aggregates)
 
 
-def distinct_within_releases(rows: DataFrame) -> DataFrame:
-    """Drop repeated rows, and leave each release in one partition so that grouping by it needs no shuffle.
-
-    A release is one package file, so unlike an app it cannot outgrow a task.
-    """
-    return rows.repartition("apk_sha256").distinct()
-
-
 def count_reach(hits: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     """Per group, the number of distinct hits under ``name``, and the ``releases`` and ``apps`` that have one."""
-    by_release = distinct_within_releases(hits).groupBy(*group, *RELEASE_ID).count()
+    by_release = hits.distinct().groupBy(*group, *RELEASE_ID).count()
     return by_release.groupBy(*group).agg(
         F.sum("count").alias(name), F.count("*").alias("releases"), F.count_distinct("app_id").alias("apps")
     )

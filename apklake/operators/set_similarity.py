@@ -16,7 +16,7 @@ from apklake.operators.joins import with_group_summary
 from apklake.session import materialize
 
 # A group is cut into blocks of about this many rows before its rows are paired.
-BLOCK_ROWS = 1000
+BLOCK_ROWS = 250
 
 
 def set_id(tokens: Column | str) -> Column:
@@ -69,8 +69,8 @@ def _prefixes(sets: DataFrame, threshold: Fraction, *carried: str) -> DataFrame:
     return (
         with_group_summary(tokens, ["token"], holders.alias("entry"))
         .groupBy("set_id", *carried)
-        .agg(F.sort_array(F.collect_list("entry")).alias("ordered"))
-        .selectExpr("set_id", *carried, "bigint(size(ordered)) AS size", f"posexplode({first_of_each})")
+        .agg(F.sort_array(F.collect_list("entry")).alias("ordered"), F.count("*").alias("size"))
+        .selectExpr("set_id", *carried, "size", f"posexplode({first_of_each})")
         .where(F.col("col").isNotNull())
         .selectExpr("set_id", *carried, "size", "size - pos AS remaining", "col.*")
         .where(F.col("remaining") * threshold.denominator >= F.col("size") * threshold.numerator)
@@ -81,9 +81,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction, *carried: str) -> DataFrame:
 def _candidates(first: DataFrame, second: DataFrame, threshold: Fraction, condition: Column) -> DataFrame:
     most_shared = F.least("a.remaining", "b.remaining")
     return (
-        _in_one_block(first, "set_id")
-        .alias("a")
-        .join(_in_every_block(second).alias("b"), ["token", "block"])
+        _join_in_blocks(first, second, key="token", row_id="set_id")
         .where(condition & _suffices(most_shared, F.col("a.size") + F.col("b.size"), threshold))
         .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
         .distinct()
@@ -107,8 +105,7 @@ def _item_pairs(set_pairs: DataFrame, members: DataFrame, sets: DataFrame) -> Da
     firsts = set_pairs.join(blocks, "set_b").join(members.toDF("set_a", "first"), "set_a")
     seconds = members.toDF("set_b", "second").join(blocks, "set_b")
     return (
-        _in_every_block(firsts)
-        .join(_in_one_block(seconds, "second").hint("shuffle_hash"), ["set_b", "block"])
+        _join_in_blocks(seconds, firsts, key="set_b", row_id="second")
         .where("set_a != set_b OR first < second")
         .selectExpr("least(first, second) AS item_a", "greatest(first, second) AS item_b", "shared", "jaccard")
     )
@@ -122,9 +119,14 @@ def _blocks(group_size: str) -> Column:
     return F.ceil(F.col(group_size) / BLOCK_ROWS)
 
 
-def _in_one_block(rows: DataFrame, row_id: str) -> DataFrame:
-    return rows.withColumn("block", F.pmod(F.xxhash64(row_id), "blocks")).drop("blocks")
+def _join_in_blocks(dealt: DataFrame, copied: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A many-to-many join of two sides, known as ``a`` and ``b``, that both know their key's number of ``blocks``.
 
-
-def _in_every_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    One side is dealt to the blocks and the other is copied to each. The work is far larger than the bytes suggest,
+    so the number of partitions is fixed, which keeps adaptive execution from merging them.
+    """
+    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64(row_id), "blocks"))
+    copied = copied.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    a, b = (side.repartition(partitions, key, "block") for side in (dealt, copied))
+    return a.alias("a").hint("shuffle_hash").join(b.alias("b"), [key, "block"])

@@ -9,7 +9,7 @@ from apklake.analyses.urls import url_hits
 from apklake.functions.aggregates import commonest, sorted_set
 from apklake.functions.paths import class_name, maker
 from apklake.functions.urls import is_cleartext
-from apklake.operators.releases import CurrentCorpus, distinct_within_releases
+from apklake.operators.releases import CurrentCorpus
 from apklake.schemas import FILE_ID, RELEASE_ID
 from apklake.session import materialize
 
@@ -17,7 +17,7 @@ from apklake.session import materialize
 def top_domains(corpus: DataFrame, count: int = 100) -> DataFrame:
     """The domains found in most apps, each with its most frequent URL."""
     hits = url_hits(corpus).select(*FILE_ID, "line_no", "url", "domain")
-    uses = materialize(distinct_within_releases(hits).groupBy(*RELEASE_ID, "domain", "url").count())
+    uses = materialize(hits.distinct().groupBy(*RELEASE_ID, "domain", "url").count())
     reach = uses.groupBy("domain").agg(
         F.count_distinct("app_id").alias("apps"), F.count_distinct("apk_sha256").alias("releases")
     )

@@ -9,7 +9,7 @@ from apklake.functions.content import BLOB, is_text, sha256_hex, stored_bytes
 from apklake.functions.dates import utc_date
 from apklake.functions.manifest import is_manifest
 from apklake.operators.joins import measure
-from apklake.operators.releases import distinct_releases, distinct_within_releases
+from apklake.operators.releases import distinct_releases
 from apklake.schemas import FILE_ID, RELEASE_ID
 from apklake.studies.listings import first_sightings
 
@@ -37,7 +37,6 @@ def integrity_audit(corpus: DataFrame) -> DataFrame:
     }
     return (
         corpus.select(*FILE_ID, *(flag.alias(name) for name, flag in flags.items()))
-        .repartition("apk_sha256")
         .groupBy(*FILE_ID, *flags)
         .count()
         .groupBy(*RELEASE_ID)
@@ -79,7 +78,8 @@ def footprint(corpus: DataFrame) -> DataFrame:
 def shared_files(corpus: DataFrame) -> DataFrame:
     """The contents that several apps ship, with their usual path and the room that the extra copies take."""
     spread = (
-        distinct_within_releases(corpus.select(*RELEASE_ID, "file_sha256"))
+        corpus.select(*RELEASE_ID, "file_sha256")
+        .distinct()
         .groupBy("file_sha256", "app_id")
         .agg(F.count("*").alias("releases"))
         .groupBy("file_sha256")
@@ -157,4 +157,4 @@ def file_size_quantiles(corpus: DataFrame) -> DataFrame:
 def _sized_files(corpus: DataFrame, *columns: str) -> DataFrame:
     """Each file once, with its ``size`` and the given columns. The extension is lower-cased."""
     sized = corpus.withColumns({"size": stored_bytes(), "extension": F.lower("extension")})
-    return distinct_within_releases(sized.select(*FILE_ID, "size", *columns))
+    return sized.select(*FILE_ID, "size", *columns).distinct()
