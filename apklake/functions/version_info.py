@@ -15,29 +15,37 @@ _COMMENT = r"(?:[ \t]+#.*)?[ \t]*\z"
 _SINGLE_QUOTED = rf"(?s)^'((?:[^']|'')*+)'{_COMMENT}"
 _DOUBLE_QUOTED = rf'(?s)^("(?:[^"\\]|\\.)*+"){_COMMENT}'
 _BARE = rf"""(?s)^([^'"#].*?){_COMMENT}"""
+_HEX_ESCAPE = r"\\x\p{XDigit}{2}|\\U\p{XDigit}{8}"
 _NULLS = ("", "~", "null", "Null", "NULL")
 
 
-def version_block(yaml_text: Column) -> Column:
-    """The entries of ``versionInfo``, each on an indented line, or the empty string. Line ends must be LF."""
+def version_scalars(yaml_text: Column) -> Column:
+    """The pair of ``versionCode`` and ``versionName``, as text with quoting resolved. Line ends must be LF."""
     block = F.regexp_extract(yaml_text, _BLOCK, 1)
     unbraced = F.regexp_replace(block, r"[{,]\s*(?=\w+: )|\}\s*\z", "\n  ")
-    return F.when(block.rlike(r"^\s*\{"), unbraced).otherwise(block)
+    block = F.when(block.rlike(r"^\s*\{"), unbraced).otherwise(block)
+    # A long value goes on in lines that are indented further than its key.
+    patterns = [rf"(?d)\n( +){key}:(.*(?:\n\1 .*)*+)" for key in ("versionCode", "versionName")]
+    values = F.array(*(F.regexp_extract(block, pattern, 2) for pattern in patterns))
+    return F.transform(F.transform(values, _on_one_line), _scalar)
 
 
-def version_name(block: Column) -> Column:
-    return _scalar(block, "versionName")
+def version_code(scalars: Column) -> Column:
+    """The build number; null unless it is a decimal 64-bit integer."""
+    return F.regexp_extract(scalars[0], r"^[-+]?[0-9]+\z", 0).try_cast("long")
 
 
-def version_code(block: Column) -> Column:
-    """The build number; null unless it is a decimal 64-bit integer."""
-    return F.regexp_extract(_scalar(block, "versionCode"), r"^[-+]?[0-9]+\z", 0).try_cast("long")
+def version_name(scalars: Column) -> Column:
+    return scalars[1]
 
 
-def _scalar(block: Column, key: str) -> Column:
-    # A long value goes on in lines that are indented further than its key.
-    lines = F.regexp_extract(block, rf"(?d)\n( +){key}:(.*(?:\n\1 .*)*+)", 2)
-    written = F.regexp_extract(F.regexp_replace(lines, r" *\n *", " "), r"(?s)^[ \t]+(.*)", 1)
+def _on_one_line(lines: Column) -> Column:
+    # Within double quotes, a backslash at the end of a line joins it to the next without a space.
+    joined = F.when(lines.rlike(r'^\s*"'), F.regexp_replace(lines, r"(\\.)|\\\n *", "$1")).otherwise(lines)
+    return F.regexp_extract(F.regexp_replace(joined, r" *\n *", " "), r"(?s)^[ \t]+(.*)", 1)
+
+
+def _scalar(written: Column) -> Column:
     single_quoted = F.replace(F.regexp_extract(written, _SINGLE_QUOTED, 1), F.lit("''"), F.lit("'"))
     bare = F.regexp_extract(written, _BARE, 1)
     return (
@@ -48,7 +56,18 @@ def _scalar(block: Column, key: str) -> Column:
 
 
 def _unescaped(double_quoted: Column) -> Column:
-    """A double-quoted scalar is a JSON string once its two-digit escapes are widened to four."""
-    as_json = F.regexp_replace(double_quoted, r"(?<!\\)((?:\\\\)*+)\\x", r"$1\\u00")
+    """A double-quoted scalar is a JSON string once its two-digit and eight-digit escapes are rewritten."""
+    pieces = F.regexp_extract_all(double_quoted, F.lit(rf"(?s){_HEX_ESCAPE}|\\.|[^\\]+"), 0)
+    as_json = F.array_join(F.transform(pieces, _as_json_piece), "")
     lenient = {"allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
     return F.get(F.from_json(F.concat(F.lit("["), as_json, F.lit("]")), "array<string>", lenient), 0)
+
+
+def _as_json_piece(piece: Column) -> Column:
+    code_point = F.conv(F.substr(piece, F.lit(3)), 16, 10).cast("long")
+    surrogates = F.shiftright(code_point - 0x10000, 10) + 0xD800, code_point % 0x400 + 0xDC00
+    return (
+        F.when(~piece.rlike(_HEX_ESCAPE), piece)
+        .when(code_point < 0x10000, F.format_string(r"\u%04x", code_point))
+        .otherwise(F.format_string(r"\u%04x\u%04x", *surrogates))
+    )

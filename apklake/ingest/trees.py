@@ -137,7 +137,7 @@ def _identify(trees: DataFrame, files: DataFrame) -> DataFrame:
     descriptors = files.where(path.isin(MANIFEST_PATH, VERSION_FILE_PATH)).select(
         "tree_root",
         F.when(is_manifest, manifest_root(F.when(is_manifest, content))).alias("manifest"),
-        F.when(~is_manifest, version_info.version_block(decoded_text(content))).alias("versions"),
+        F.when(~is_manifest, version_info.version_scalars(decoded_text(content))).alias("versions"),
     )
     found = (
         trees.unionByName(descriptors, allowMissingColumns=True)

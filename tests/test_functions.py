@@ -131,6 +131,8 @@ def test_version_names(spark):
         "''": "",
         "'null'": "null",
         r'"a\"b\\x41\x41\u03b2"': 'a"b\\x41Aβ',
+        r'"\U0001F600"': "😀",
+        '"no\\\n    space\\\n    \\ here"': "nospace here",
         "null": None,
         "~": None,
         "": None,
@@ -139,7 +141,7 @@ def test_version_names(spark):
     }
 
     def name(written):
-        return version_info.version_name(version_info.version_block(F.concat(F.lit(prefix), written)))
+        return version_info.version_name(version_info.version_scalars(F.concat(F.lit(prefix), written)))
 
     prefix = "other:\n  versionName: wrong\nversionInfo:\n!!tag\n  versionCode: 1\n\n  versionName: "
     assert_maps(spark, name, cases)
@@ -157,7 +159,7 @@ def test_version_codes(spark):
         "versionInfo:\n  versionName: 1\nother:\n  versionCode: 1": None,
         "outer:\n  versionInfo:\n    versionCode: 1": None,
     }
-    assert_maps(spark, lambda text: version_info.version_code(version_info.version_block(text)), cases)
+    assert_maps(spark, lambda text: version_info.version_code(version_info.version_scalars(text)), cases)
 
 
 def test_manifests_must_be_well_formed(spark):
