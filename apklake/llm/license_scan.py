@@ -35,26 +35,27 @@ def scan_licenses(
     A null text has no words, texts of any length are scanned whole, rows with null or repeated ids each get the
     result of their own text, and no rows give no rows.
     """
-    summary = F.struct(F.collect_set("label").alias("labels"), F.max("containment").alias("score"))
-    matched = match_templates(docs, templates, threshold).groupBy("key").agg(summary.alias("summary"))
-    joined, quoted = left_join(docs, row_key(), broadcast_if_small(matched))
 
-    def report(words: Column) -> Column:
+    def phrase_facts(words: Column) -> Column:
         def fields(places: Column) -> Column:
-            quoted_labels = F.coalesce(F.col(quoted)["labels"], F.array())
             return F.struct(
                 F.size(words).cast("long").alias("n_words"),
                 F.size(places).cast("long").alias("n_base"),
                 F.array_min(places["start"]).cast("long").alias("first_word"),
                 F.array_max(places["start"]).cast("long").alias("last_word"),
                 F.sort_array(F.array_distinct(places["label"])).alias("base_labels"),
-                F.sort_array(F.array_union(places["label"], quoted_labels)).alias("labels"),
-                F.greatest((F.size(places) > 0).cast("double"), F.col(quoted)["score"]).alias("score"),
             )
 
         return let(_phrase_places(words, phrases), fields)
 
-    return with_fields(joined, let(plain_words(whole_text()), report)).drop(quoted)
+    # The phrases are counted first, so that a text need not cross the join unless the caller wants it.
+    named = with_fields(docs, let(plain_words(whole_text()), phrase_facts))
+    summary = F.struct(F.collect_set("label").alias("labels"), F.max("containment").alias("score"))
+    matched = match_templates(docs, templates, threshold).groupBy("key").agg(summary.alias("summary"))
+    joined, quoted = left_join(named, row_key(), matched)
+    labels = F.sort_array(F.array_union("base_labels", F.coalesce(F.col(quoted)["labels"], F.array())))
+    score = F.greatest((F.col("n_base") > 0).cast("double"), F.col(quoted)["score"])
+    return joined.withColumns({"labels": labels, "score": score}).drop(quoted)
 
 
 def match_templates(docs: DataFrame, templates: Wordings = TEMPLATES, threshold: float = MIN_CONTAINMENT) -> DataFrame:
@@ -80,8 +81,10 @@ def match_templates(docs: DataFrame, templates: Wordings = TEMPLATES, threshold:
     for template, ((label, _), tokens) in enumerate(zip(templates, token_lists)):
         ranks = sorted({rank_of[token] for token in tokens})
         needed = math.ceil(Fraction(str(threshold)) * len(ranks))
-        prefixes += [(ordered[rank - 1], rank, template, label, ranks, needed) for rank in ranks[: len(ranks) - needed + 1]]
-    index = spark.createDataFrame(prefixes, "token string, rank long, template int, label string, wanted array<long>, needed int")
+        prefix = ranks[: len(ranks) - needed + 1]
+        prefixes += [(ordered[rank - 1], rank, template, label, ranks, needed) for rank in prefix]
+    columns = "token string, rank long, template int, label string, wanted array<long>, needed int"
+    index = spark.createDataFrame(prefixes, columns)
 
     needed, size, shared = F.col("needed"), F.size("tokens"), F.col("shared")
     return (
