@@ -25,7 +25,6 @@ MAX_MODEL_GRAMS = 1_000_000
 REJECTION_RATE = 0.01
 
 _CALIBRATION_FOLDS = 10
-_MIN_CALIBRATION_TEXTS = 20
 _LENGTH_BANDS = (32, 128, 512, 2048)
 _SHARPNESS_CHOICES = tuple(2 ** (-step / 2) for step in range(13))
 _COUNT_CLASSES_PER_DOUBLING = 8
@@ -90,7 +89,8 @@ def train_identifier(
     scored = per_chunk(score, "entropies array<double>, size long")("text").alias("scored")
     trials = labelled.where("is_set_aside").select(truth, scored).select("truth", "scored.*")
     trials = materialize(trials.where("size > 0").withColumn("own", F.expr("entropies[truth]")))
-    return LanguageIdentifier(languages, final, order, _sharpness(trials), _limits(trials, len(languages), rejection_rate))
+    limits = _limits(trials, len(languages), rejection_rate)
+    return LanguageIdentifier(languages, final, order, _sharpness(trials), limits)
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
@@ -105,11 +105,13 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
                 texts = batch["text"].take(rows)
                 for grams in (grams for chunk in chunks(texts) for grams in grams_of(texts[chunk].to_pylist(), order)):
                     strings = pa.array(np.ascontiguousarray(grams.distinct).view(f"<U{order}").ravel(), pa.string())
-                    columns = [*(pa.repeat(value, len(strings)) for value in group), strings, np.bincount(grams.sequence)]
+                    counts = np.bincount(grams.sequence)
+                    columns = [*(pa.repeat(value, len(counts)) for value in group), strings, counts]
                     yield pa.record_batch(columns, ["lang", "is_set_aside", "gram", "n"])
 
     counted = labelled.mapInArrow(count, "lang string, is_set_aside boolean, gram string, n long")
-    for_models = counted.withColumn("is_trial", F.explode(F.lit([False, True]))).where("NOT (is_trial AND is_set_aside)")
+    for_models = counted.withColumn("is_trial", F.explode(F.lit([False, True])))
+    for_models = for_models.where("NOT (is_trial AND is_set_aside)")
     return for_models.groupBy("lang", "is_trial", "gram").agg(F.sum("n").alias("n"))
 
 
@@ -166,15 +168,15 @@ def _sharpness(trials: DataFrame) -> float:
 
 
 def _limits(trials: DataFrame, n_languages: int, rejection_rate: float) -> np.ndarray:
-    """A band with too few texts for the quantile takes its language's limit; a language with too few has none."""
+    """A band with too few texts for the quantile takes its language's limit, which is the wider the fewer texts."""
     band = sum((F.col("size") > edge).cast("int") for edge in _LENGTH_BANDS)
     # Rounding leaves few distinct values, which bounds the state of the exact percentile.
     limit = F.percentile(F.ceil(F.col("own") * 100) / 100, 1 - rejection_rate)
     measured = trials.withColumn("band", band).rollup("truth", "band").agg(F.count("*"), limit).dropna(subset="truth")
     limits = np.full((n_languages, len(_LENGTH_BANDS) + 1), np.inf)
     for language, band, n_texts, limit in sorted(measured.collect(), key=lambda row: row.band is not None):
-        if band is None and n_texts >= _MIN_CALIBRATION_TEXTS:
-            limits[language] = limit
-        elif band is not None and n_texts * rejection_rate >= 1:
+        if band is None:
+            limits[language] = limit * (1 + 3 / n_texts)
+        elif n_texts * rejection_rate >= 1:
             limits[language, band] = limit
     return limits
