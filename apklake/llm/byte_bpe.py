@@ -53,7 +53,8 @@ class BytePairCodec:
             token_ids, n_tokens = self._encoded(text)
             return token_ids, n_tokens, self._decoded(token_ids)
 
-        return with_fields(docs, per_row(there_and_back, "token_ids binary, n_tokens long, decoded binary")(whole_text()))
+        coded = per_row(there_and_back, "token_ids binary, n_tokens long, decoded binary")
+        return with_fields(docs, coded(whole_text()))
 
     def _encoded(self, text: str) -> tuple[bytes, int]:
         token_ids = b"".join(np.array(ids, TOKEN_ID).tobytes() for ids in self._id_runs(text))
@@ -70,7 +71,8 @@ class BytePairCodec:
     def _decoded(self, token_ids: bytes | None) -> bytes | None:
         if token_ids is None or len(token_ids) % TOKEN_ID.itemsize:
             return None
-        ids, step, decode = np.frombuffer(token_ids, TOKEN_ID), self._segment_chars, self._encoding(SPLIT_PATTERN).decode_bytes
+        ids, step = np.frombuffer(token_ids, TOKEN_ID), self._segment_chars
+        decode = self._encoding(SPLIT_PATTERN).decode_bytes
         try:
             return b"".join(decode(ids[start : start + step].tolist()) for start in range(0, len(ids), step))
         except KeyError:
@@ -80,7 +82,8 @@ class BytePairCodec:
         if pattern not in self._encodings:
             entries = filter(None, map(bytes.split, self._rank_lines.splitlines()))
             ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-            self._encodings[pattern] = tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            encoding = tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            self._encodings[pattern] = encoding
         return self._encodings[pattern]
 
 

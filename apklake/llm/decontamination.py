@@ -11,6 +11,7 @@ from apklake.llm.batches import per_row
 from apklake.llm.expressions import let, plain_words, word_windows
 from apklake.llm.rows import left_join, row_key, whole_text, with_fields
 from apklake.llm.wu_manber import Words, searchers_by_length
+from apklake.operators.joins import broadcast_if_small
 from apklake.session import materialize
 
 WINDOW_WORDS = 10
@@ -41,13 +42,14 @@ def find_contamination(
     text, no_hits = whole_text().cast("binary"), F.lit(None).cast(f"array<struct<{_HITS}>>")
 
     def hits_of(part: DataFrame) -> DataFrame:
-        found = docs.select(row_key().alias("key"), _search(part)(text, no_hits).alias("found")).where("found.contaminated")
+        searched = docs.select(row_key().alias("key"), _search(part)(text, no_hits).alias("found"))
+        found = searched.where("found.contaminated")
         return materialize(found.select("key", F.struct("found.hit_spans", "found.item_ids").alias("hits")))
 
     if not earlier:
         return with_fields(docs, _search(last)(text, no_hits))
     hits = reduce(DataFrame.union, map(hits_of, earlier)).groupBy("key").agg(F.collect_set("hits"))
-    joined, earlier_hits = left_join(docs, row_key(), materialize(hits))
+    joined, earlier_hits = left_join(docs, row_key(), broadcast_if_small(hits))
     return with_fields(joined, _search(last)(text, earlier_hits)).drop(earlier_hits)
 
 
@@ -55,7 +57,8 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFr
     """The distinct pairs of ``window``, its words joined by spaces, and ``item_id``."""
 
     def windows(words: Column) -> Column:
-        return F.when(F.size(words).between(1, width), F.array(F.array_join(words, " "))).otherwise(word_windows(words, width))
+        is_short = F.size(words).between(1, width)
+        return F.when(is_short, F.array(F.array_join(words, " "))).otherwise(word_windows(words, width))
 
     item_id = F.col("item_id").cast("string").alias("item_id")
     return benchmark.select(F.explode(let(plain_words(whole_text()), windows)).alias("window"), item_id).distinct()

@@ -49,7 +49,7 @@ def running_totals(values: Column) -> Column:
     """For each element, the sum up to and including it. Appending copies an array, so this goes block by block."""
 
     def scan(block: Column, first: Column) -> Column:
-        return F.aggregate(block, F.array(first), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
+        return F.aggregate(block, F.array(first), lambda sums, it: F.array_append(sums, F.element_at(sums, -1) + it))
 
     def scan_blocks(blocks: Column) -> Column:
         before = F.slice(scan(F.transform(blocks, total), F.lit(0).cast("long")), 1, F.size(blocks))

@@ -54,7 +54,7 @@ def drop_near_duplicates(
     the whole row. Rows without words all stay.
     """
     linked = _verdicts(docs, width, threshold, block_shingles).where("n_links > 0")
-    rivals = linked.groupBy("key", (F.col("key") == F.col("first")).alias("wins")).count().where("NOT wins OR count > 1")
+    rivals = linked.groupBy("key", F.expr("key = first AS wins")).count().where("NOT wins OR count > 1")
     judged, wins = left_join(docs, row_key(), broadcast_if_small(rivals.select("key", "wins")))
     row, name = F.struct(*(f"`{column.replace('`', '``')}`" for column in docs.columns)), unused_name(judged, "_row")
     repeats = judged.where(wins).groupBy(row_key()).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias(name))
@@ -68,7 +68,8 @@ def _verdicts(docs: DataFrame, width: int, threshold: float, block_shingles: int
     ratio = Fraction(threshold).limit_denominator(10**6)
     sets = shingle_sets(docs, width, ratio)
     seniority = F.struct(F.col("key.doc_id").isNull().alias("is_nameless"), "key")
-    classes = materialize_as_table(sets.members.groupBy(*SET_ID).agg(F.count("*").alias("copies"), F.min(seniority).alias("senior")))
+    by_set = sets.members.groupBy(*SET_ID)
+    classes = materialize_as_table(by_set.agg(F.count("*").alias("copies"), F.min(seniority).alias("senior")))
 
     found = materialize_as_table(_search(_tiles(sets.shared, classes, ratio, block_shingles), ratio))
     components = connected_components(found.selectExpr("node AS src", "root AS dst"))
@@ -79,9 +80,10 @@ def _verdicts(docs: DataFrame, width: int, threshold: float, block_shingles: int
         .join(classes, SET_ID)
         .select(*SET_ID, "links", "senior", F.coalesce("component", "node").alias("component"))
     )
-    named = with_group_summary(linked, ["component"], F.min("senior").alias("eldest")).select(*SET_ID, "links", "eldest")
-    outcomes = classes.where("size > 0").join(named, SET_ID, "left")
-    outcomes = outcomes.selectExpr(*SET_ID, "coalesce(eldest, senior).key AS first", "copies - 1 + coalesce(links, 0) AS n_links")
+    named = with_group_summary(linked, ["component"], F.min("senior").alias("eldest")).drop("senior")
+    outcomes = classes.where("size > 0").join(named, SET_ID, "left").selectExpr(
+        *SET_ID, "coalesce(eldest, senior).key AS first", "copies - 1 + coalesce(links, 0) AS n_links"
+    )
     judged = look_up(sets.members, outcomes.where("n_links > 0"), SET_ID)
     return judged.selectExpr("key", "size", "coalesce(first, key) AS first", "coalesce(n_links, 0) AS n_links")
 
@@ -91,7 +93,7 @@ def _tiles(shared: DataFrame, classes: DataFrame, threshold: Fraction, block_shi
     p, q = threshold.as_integer_ratio()
     prefix = F.expr(f"slice(shingles, 1, int(size(shingles) - (bigint(size) * {p} + {q - 1}) div {q} + 1))")
     load = F.greatest(F.size("shingles"), F.lit(_MIN_LOAD)).alias("load")
-    entries = shared.select("node", *SET_ID, load, prefix.alias("prefix")).select("*", F.explode("prefix").alias("shingle"))
+    entries = shared.select("node", *SET_ID, load, prefix.alias("prefix")).withColumn("shingle", F.explode("prefix"))
     lists = entries.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("length"))
     memberships = materialize_as_table(
         look_up(entries.drop("prefix"), lists.where("length > 1"), ["shingle"])
@@ -139,6 +141,8 @@ def _search(tiles: DataFrame, threshold: Fraction) -> DataFrame:
                 is_joined = np.zeros(len(tile), bool)
                 is_joined[roots[similar]] = is_joined[roots[query]] = True
                 roots[is_joined[roots]] = is_joined.argmax()
-        return tile.select(["node", *SET_ID]).append_column("root", [nodes[roots]]).append_column("links", [links]).filter(links > 0)
+        found = tile.select(["node", *SET_ID]).append_column("root", [nodes[roots]]).append_column("links", [links])
+        return found.filter(links > 0)
 
-    return tiles.groupBy("leader", "low", "high").applyInArrow(search, "node long, digest long, size int, root long, links long")
+    columns = "node long, digest long, size int, root long, links long"
+    return tiles.groupBy("leader", "low", "high").applyInArrow(search, columns)

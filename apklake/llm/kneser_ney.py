@@ -84,7 +84,7 @@ class CharacterModel:
         return chance
 
 
-def cross_entropies(texts: Sequence[str], models: Sequence[CharacterModel], order: int) -> tuple[np.ndarray, np.ndarray]:
+def cross_entropies(texts: list[str], models: list[CharacterModel], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Bits per character by text and model, and each text's characters; both are 0 for a text without a letter."""
     bits, sizes = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
     for grams in grams_of(texts, order):

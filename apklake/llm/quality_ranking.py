@@ -37,7 +37,8 @@ class Ranker:
 
     def strength(self) -> Column:
         def strength(text: bytes) -> float:
-            return min(max(math.fsum((text_features(text) - self.centre) * self.weights), -_MAX_STRENGTH), _MAX_STRENGTH)
+            unbounded = math.fsum((text_features(text) - self.centre) * self.weights)
+            return min(max(unbounded, -_MAX_STRENGTH), _MAX_STRENGTH)
 
         return per_row(strength, "double")(whole_text().cast("binary"))
 
@@ -101,7 +102,8 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
     described = docs.join(F.broadcast(named), "doc_id", "left_semi").select("doc_id", features.alias("features"))
     found = described.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow()
     features_of = dict(zip(found["doc_id"].to_pylist(), found["features"].to_numpy()))
-    sides = np.array([(features_of[a], features_of[b]) for a, b in pairs.collect() if a in features_of and b in features_of])
+    usable = [pair for pair in pairs.collect() if features_of.keys() >= set(pair)]
+    sides = np.array([(features_of[winner], features_of[loser]) for winner, loser in usable])
     if not len(sides):
         return Ranker(text_features(b""), np.zeros_like(text_features(b"")))
     differences = sides[:, 0] - sides[:, 1]

@@ -35,7 +35,9 @@ class LineLimits:
             raise ValueError("max_share must be above 0 and at most 1")
 
 
-def measure_texts(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> DataFrame:
+def measure_texts(
+    docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT
+) -> DataFrame:
     """Add what each whole text shows by itself. A null text counts as empty, with 0 for every count.
 
     - ``n_words`` and ``word_chars``: the runs between ASCII white space, and the code points in them.
@@ -126,7 +128,8 @@ def frequent_lines(docs: DataFrame, host: str, limits: LineLimits) -> DataFrame:
         .where(F.col("n") > limits.max_documents)
     )
     sizes = counts.where(line.isNull()).select("host", F.col("n").alias("n_documents"))
-    frequent = counts.where(line.isNotNull()).join(sizes, "host").where(F.col("n") > limits.max_share * F.col("n_documents"))
+    is_frequent = line.isNotNull() & (F.col("n") > limits.max_share * F.col("n_documents"))
+    frequent = counts.join(sizes, "host").where(is_frequent)
     return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
@@ -145,7 +148,10 @@ def _repeated_words(words: Column, width: int) -> Column:
             return (window == F.get(ordered, index - 1)["window"]) | (window == F.get(ordered, index + 1)["window"])
 
         starts = F.filter(ordered, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + width - 1)))))
+        positions = F.transform(starts, lambda start: F.sequence(start, start + width - 1))
+        return F.size(F.array_distinct(F.flatten(positions)))
 
-    windows = F.transform(word_windows(words, width), lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    return let(F.sort_array(windows), covered)
+    def placed(window: Column, start: Column) -> Column:
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    return let(F.sort_array(F.transform(word_windows(words, width), placed)), covered)

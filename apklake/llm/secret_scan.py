@@ -18,7 +18,7 @@ from apklake.llm.rows import whole_text
 
 @dataclass(frozen=True)
 class Shape:
-    """A match of ``pattern`` is a secret if its ``value_group``, which ends the match, has ``min_length`` characters."""
+    """A match of ``pattern`` is a secret if its ``value_group``, which ends it, has ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -37,7 +37,12 @@ class CharacterClass:
 
 
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Shape(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        value_group=2,
+        min_length=6,
+    ),
     Shape("access", "AKIA[A-Z0-9]{16,}"),
     Shape("hex", "[0-9a-f]{24,}"),
 )
@@ -103,7 +108,8 @@ def mask_secrets(scanned: DataFrame, mask: str = MASK) -> DataFrame:
 
         return F.array_join(F.zip_with(ends, starts, between), mask)
 
-    return scanned.withColumn("text", F.when(F.size(secrets) > 0, let(F.split("text", ""), masked)).otherwise(F.col("text")))
+    text = F.when(F.size(secrets) > 0, let(F.split(whole_text(), ""), masked)).otherwise(F.col("text"))
+    return scanned.withColumn("text", text)
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
@@ -126,7 +132,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             lost = F.when(position >= window, gain[counts[leaving] - 1]).otherwise(0.0)
             weight = before["weight"] - lost + gain[counts[entering] - (entering == leaving).cast("int")]
             return state(
-                F.transform(counts, lambda n, symbol: n + (symbol == entering).cast("int") - (symbol == leaving).cast("int")),
+                F.transform(counts, lambda n, it: n + (it == entering).cast("int") - (it == leaving).cast("int")),
                 weight,
                 F.when(position >= window - 1, F.least(before["least"], weight)),
             )
@@ -163,7 +169,7 @@ def _finding(match: Column, value: Column, kind: str, rank: int, entropy: Column
 
 def _shaped(text: Column, shape: Shape, rank: int) -> Column:
     def finding(match: Column) -> Column:
-        value = F.regexp_extract(match["string"], shape.pattern, shape.value_group) if shape.value_group else match["string"]
+        value = F.regexp_extract(match["string"], shape.pattern if shape.value_group else "(?s).*", shape.value_group)
         return _finding(match, value, shape.kind, rank, F.lit(None))
 
     findings = F.transform(_matches(text, shape.pattern), finding)

@@ -40,8 +40,8 @@ Postings = dict[str, np.ndarray]
 class ShingleSets:
     """``members`` has ``key``, ``digest`` and ``size`` for each row of the corpus.
 
-    ``shared`` has a unique ``node``, ``digest``, ``size`` and ``shingles`` for each distinct set that could be similar to
-    another. It lists only shingles that some other set has too, in one order for all sets: rarest first.
+    ``shared`` has a unique ``node``, ``digest``, ``size`` and ``shingles`` for each distinct set that could be
+    similar to another. It lists only shingles that some other set has too, in one order for all sets: rarest first.
     """
 
     members: DataFrame
@@ -56,7 +56,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> ShingleSet
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(n_partitions, math.ceil(n_postings / POSTINGS_PER_BUCKET))
     shared = _shared_parts(texts.select("text"), width, threshold, _hot_shingles(members), n_buckets)
-    return ShingleSets(members.drop("frequent"), materialize_as_table(shared.withColumn("node", F.monotonically_increasing_id())))
+    numbered = shared.withColumn("node", F.monotonically_increasing_id())
+    return ShingleSets(members.drop("frequent"), materialize_as_table(numbered))
 
 
 def shingles_of(text: bytes, width: int) -> np.ndarray:
@@ -85,12 +86,14 @@ def _measure(texts: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch(columns, ["key", *SET_ID, "frequent"])
 
     key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(measure, f"key {key_type}, digest long, size int, frequent array<struct<shingle: long, n: long>>")
+    columns = f"key {key_type}, digest long, size int, frequent array<struct<shingle: long, n: long>>"
+    return texts.mapInArrow(measure, columns)
 
 
 def _hot_shingles(members: DataFrame) -> pd.Series:
     """The commonest shingles with a low estimate of their sets. Which ones they are affects the balance only."""
-    counts = members.select(F.inline("frequent")).groupBy("shingle").agg(F.least(F.sum("n"), F.lit(2**31 - 1)).alias("n"))
+    estimate = F.least(F.sum("n"), F.lit(2**31 - 1)).alias("n")
+    counts = members.select(F.inline("frequent")).groupBy("shingle").agg(estimate)
     hot = counts.orderBy(F.desc("n"), "shingle").limit(MAX_HOT_SHINGLES).toArrow()
     return pd.Series(hot["n"].to_numpy(), hot["shingle"].to_numpy())
 
@@ -102,7 +105,8 @@ def _shared_parts(texts: DataFrame, width: int, threshold: Fraction, hot: pd.Ser
             digests, sizes = zip(*sets)
             shingle, digest = np.concatenate(list(sets.values())), np.repeat(digests, sizes)
             route = np.where(hot.index.get_indexer(shingle) >= 0, shingle ^ digest, shingle)
-            yield from _dealt({"shingle": shingle, "digest": digest, "size": np.repeat(sizes, sizes)}, route, n_buckets).to_batches()
+            postings = {"shingle": shingle, "digest": digest, "size": np.repeat(sizes, sizes)}
+            yield from _dealt(postings, route, n_buckets).to_batches()
 
     def count(bucket: pa.Table) -> pa.Table:
         """Back to the bucket of the set, without the shingles that no other set has."""

@@ -35,7 +35,8 @@ class TokenShard:
         place_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         place_of[alphabet] = np.arange(len(alphabet))
         lengths = np.fromiter(map(len, documents), "<i8")
-        return cls(pa.array(doc_ids, pa.int64()), lengths, alphabet.astype(TOKEN_ID), WaveletMatrix.build(place_of[tokens]))
+        matrix = WaveletMatrix.build(place_of[tokens])
+        return cls(pa.array(doc_ids, pa.int64()), lengths, alphabet.astype(TOKEN_ID), matrix)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "TokenShard":

@@ -30,8 +30,8 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. The result has ``role``, the ``call_id`` that
     a result answers, the ``message`` as canonical JSON, its sorted ``problems`` and ``is_valid``. Order it by
-    ``conv_id``, ``turn``, ``tie`` and ``step``: a result takes the turn of its call, wherever it was logged, and ``tie``
-    keeps different rows of one turn apart.
+    ``conv_id``, ``turn``, ``tie`` and ``step``: a result takes the turn of its call, wherever it was logged, and
+    ``tie`` keeps different rows of one turn apart.
 
     Nothing is dropped for a problem. These are ``missing_role``, ``malformed_call`` and ``malformed_result`` (the block
     stays in the content), ``unknown_tool``, ``invalid_arguments`` with path and rule, ``duplicate_call`` and
@@ -44,7 +44,8 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     with_blocks = _events(turns.where(F.col("text").contains("<tool_")), tools)
     outline = materialize_as_table(with_blocks.where("kind != 'message'").drop("role", "problems", "message"))
 
-    messages = _events(turns, tools).where("kind != 'call'").select(_address(), "role", "call_id", "problems", "message")
+    events = _events(turns, tools)
+    messages = events.where("kind != 'call'").select(_address(), "role", "call_id", "problems", "message")
     problems = F.sort_array(F.array_union("problems", F.coalesce("link_problems", F.array())))
     return (
         messages.dropDuplicates(["address"])
@@ -93,7 +94,8 @@ def _link_verdicts(outline: DataFrame) -> DataFrame:
     needs = outline.withColumn("call_id", F.explode("needs")).withColumn("id", F.struct("conv_id", "call_id"))
     unmet = look_up(needs, links, ["id"]).where(call.isNull() | (call > place))
     verdicts = of_ids.union(unmet.select(address, F.lit("unknown_dependency"), F.lit(None)))
-    return verdicts.groupBy("address").agg(F.collect_set("problem").alias("link_problems"), F.max("moved_to").alias("moved_to"))
+    summary = F.collect_set("problem").alias("link_problems"), F.max("moved_to").alias("moved_to")
+    return verdicts.groupBy("address").agg(*summary)
 
 
 def _read_turn(text: str, role: str | None, tools: Mapping[str, Schema]) -> Iterator[dict]:
