@@ -4,6 +4,8 @@ Each takes ``(spark, data_dir)`` and returns a compact report with one row per d
 ids, appear as digests, so that two runs can be compared at a glance.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def sql_definition(plan: str) -> str:
+    """What a plan returns, stated in DuckDB's SQL. Only plans whose every column SQL can state have one."""
+    return (Path(__file__).parent / "sql" / f"{plan}.sql").read_text(encoding="utf-8")
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials: counts and a digest of the known shapes, and all ``spans``."""
 
@@ -87,7 +94,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec(vocabulary_path(RANK_FILE, tokenizer_dir))
-    return codec.round_trip(read_table(spark, data_dir, "documents")).select("doc_id", "n_tokens", *round_trip_digests())
+    coded = codec.round_trip(read_table(spark, data_dir, "documents"))
+    return coded.select("doc_id", "n_tokens", *round_trip_digests())
 
 
 def round_trip_digests() -> list[Column]:
@@ -99,7 +107,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 
-def token_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def token_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the documents as a token store in ``out_dir``, and report each one's place and checksum as read back."""
     store = TokenStore(spark, out_dir or new_work_folder(spark, "tokens"))
     store.write(read_table(spark, data_dir, "documents"), vocabulary_path(TOKENIZER_FILE, tokenizer_dir), END_ID)
