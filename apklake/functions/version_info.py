@@ -1,33 +1,22 @@
-"""The version that the decoder records in ``apktool.yml``.
+"""The version that the decoder records in ``apktool.yml``."""
 
-Only two scalars of one block are needed, so they are cut out with regular expressions instead of
-sending the file to a YAML parser, which would also turn a bare ``1.10`` into the number 1.1.
-"""
+import re
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VERSION_FILE_PATH = "/apktool.yml"
+from apklake.functions.yaml_reader import read_yaml
 
-# The rest of the key's own line and the lines under it: indented, empty, comments or the decoder's "!!" type tags.
-_BLOCK = r"(?dm)^\x{FEFF}?versionInfo:(.*(?:\n(?:[ \t#].*|!!.*|$))*+)"
-_COMMENT = r"(?:[ \t]+#.*)?[ \t]*\z"
-_SINGLE_QUOTED = rf"(?s)^'((?:[^']|'')*+)'{_COMMENT}"
-_DOUBLE_QUOTED = rf'(?s)^("(?:[^"\\]|\\.)*+"){_COMMENT}'
-_BARE = rf"""(?s)^([^'"#].*?){_COMMENT}"""
-_HEX_ESCAPE = r"\\x\p{XDigit}{2}|\\U\p{XDigit}{8}"
-_NULLS = ("", "~", "null", "Null", "NULL")
+VERSION_FILE_PATH = "/apktool.yml"
 
 
 def version_scalars(yaml_text: Column) -> Column:
-    """The pair of ``versionCode`` and ``versionName``, as text with quoting resolved. Line ends must be LF."""
-    block = F.regexp_extract(yaml_text, _BLOCK, 1)
-    unbraced = F.regexp_replace(block, r"[{,]\s*(?=\w+: )|\}\s*\z", "\n  ")
-    block = F.when(block.rlike(r"^\s*\{"), unbraced).otherwise(block)
-    # A long value goes on in lines that are indented further than its key.
-    patterns = [rf"(?d)\n( +){key}:(.*(?:\n\1 .*)*+)" for key in ("versionCode", "versionName")]
-    values = F.array(*(F.regexp_extract(block, pattern, 2) for pattern in patterns))
-    return F.transform(F.transform(values, _on_one_line), _scalar)
+    """The pair of ``versionCode`` and ``versionName``, as text with quoting resolved. Line ends must be LF.
+
+    Both are null if the file is not well-formed. Lines that start with one of the decoder's ``!!`` tags are ignored.
+    """
+    return F.arrow_udf(_read_versions, "array<string>")(yaml_text)
 
 
 def version_code(scalars: Column) -> Column:
@@ -39,35 +28,16 @@ def version_name(scalars: Column) -> Column:
     return scalars[1]
 
 
-def _on_one_line(lines: Column) -> Column:
-    # Within double quotes, a backslash at the end of a line joins it to the next without a space.
-    joined = F.when(lines.rlike(r'^\s*"'), F.regexp_replace(lines, r"(\\.)|\\\n *", "$1")).otherwise(lines)
-    return F.regexp_extract(F.regexp_replace(joined, r" *\n *", " "), r"(?s)^[ \t]+(.*)", 1)
-
-
-def _scalar(written: Column) -> Column:
-    single_quoted = F.replace(F.regexp_extract(written, _SINGLE_QUOTED, 1), F.lit("''"), F.lit("'"))
-    bare = F.regexp_extract(written, _BARE, 1)
-    return (
-        F.when(written.rlike(_SINGLE_QUOTED), single_quoted)
-        .when(written.rlike(_DOUBLE_QUOTED), _unescaped(F.regexp_extract(written, _DOUBLE_QUOTED, 1)))
-        .when(~bare.isin(*_NULLS), bare)
-    )
-
-
-def _unescaped(double_quoted: Column) -> Column:
-    """A double-quoted scalar is a JSON string once its two-digit and eight-digit escapes are rewritten."""
-    pieces = F.regexp_extract_all(double_quoted, F.lit(rf"(?s){_HEX_ESCAPE}|\\.|[^\\]+"), 0)
-    as_json = F.array_join(F.transform(pieces, _as_json_piece), "")
-    lenient = {"allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
-    return F.get(F.from_json(F.concat(F.lit("["), as_json, F.lit("]")), "array<string>", lenient), 0)
+def _read_versions(texts: pa.Array) -> pa.Array:
+    pairs = ([block.get("versionCode"), block.get("versionName")] for block in map(_version_block, texts.to_pylist()))
+    scalars = [[each if isinstance(each, str) else None for each in pair] for pair in pairs]
+    return pa.array(scalars, pa.list_(pa.string()))
 
 
-def _as_json_piece(piece: Column) -> Column:
-    code_point = F.conv(F.substr(piece, F.lit(3)), 16, 10).cast("long")
-    surrogates = F.shiftright(code_point - 0x10000, 10) + 0xD800, code_point % 0x400 + 0xDC00
-    return (
-        F.when(~piece.rlike(_HEX_ESCAPE), piece)
-        .when(code_point < 0x10000, F.format_string(r"\u%04x", code_point))
-        .otherwise(F.format_string(r"\u%04x\u%04x", *surrogates))
-    )
+def _version_block(text: str | None) -> dict:
+    try:
+        document = read_yaml(re.sub(r"(?m)^\ufeff?!!.*\n?", "", text or ""))
+    except ValueError:
+        return {}
+    block = document.get("versionInfo") if isinstance(document, dict) else None
+    return block if isinstance(block, dict) else {}
