@@ -1,34 +1,74 @@
 """App name patterns: ``*`` is any run of characters, ``?`` is one character, all else is literal."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from apklake.functions.text import any_of
+from apklake.functions.text import any_of, is_among
 
 ALL_APPS = ("*",)
 
+_MAX_NAMES = 10_000
+_MAX_PREFIXES = 100
+
 
 def is_literal(pattern: str) -> bool:
     return "*" not in pattern and "?" not in pattern
 
 
-def literal_prefix(pattern: Column) -> Column:
+def literal_prefix(pattern: str) -> str:
     """The text before the first wildcard, with which every match begins."""
-    return F.regexp_extract(pattern, r"^[^*?]*", 0)
+    return re.match(r"[^*?]*", pattern)[0]
+
+
+def glob_regex(patterns: Iterable[str]) -> str:
+    """A Java regular expression for the names that match any of the patterns.
+
+    The pieces between stars are found from left to right and never given back, so no pattern can make it backtrack.
+    """
+
+    def exactly(piece: str) -> str:
+        return "".join("." if each == "?" else each if each.isalnum() else rf"\x{{{ord(each):x}}}" for each in piece)
 
+    def regex(pattern: str) -> str:
+        first, *others = map(exactly, pattern.split("*"))
+        middle = "".join(f"(?>.*?{piece})" for piece in others[:-1] if piece)
+        return f"{first}{middle}.*{others[-1]}" if others else first
 
-def matches_glob(name: Column, pattern: Column) -> Column:
-    escaped = F.regexp_replace(pattern, r"[\\%_]", r"\\$0")
-    return F.like(name, F.translate(escaped, "*?", "%_"))
+    return rf"(?s)\A(?:{'|'.join(map(regex, patterns))})\z"
 
 
 def matches_any_glob(name: Column, patterns: Sequence[str]) -> Column:
     """Plain names and literal prefixes are stated apart, so that Parquet can skip row groups by them."""
     if "*" in patterns:
         return F.lit(True)
-    globs = [F.lit(pattern) for pattern in patterns if not is_literal(pattern)]
-    return name.isin([pattern for pattern in patterns if is_literal(pattern)]) | any_of(
-        name.startswith(literal_prefix(glob)) & matches_glob(name, glob) for glob in globs
-    )
+    globs = [pattern for pattern in patterns if not is_literal(pattern)]
+    is_named = is_among(name, list(filter(is_literal, patterns)))
+    may_match = is_named | any_of(map(name.startswith, shortest_prefixes(map(literal_prefix, globs))))
+    if all(glob == f"{literal_prefix(glob)}*" for glob in globs):
+        return may_match
+    # With a plain "or", the optimizer would fold both halves into one condition that it cannot push down.
+    return may_match & F.greatest(is_named, name.rlike(glob_regex(globs)))
+
+
+def shortest_prefixes(prefixes: Iterable[str]) -> list[str]:
+    """In order, and without those that begin with another one."""
+    kept = []
+    for prefix in sorted(prefixes):
+        if not kept or not prefix.startswith(kept[-1]):
+            kept.append(prefix)
+    return kept
+
+
+def covering_patterns(patterns: Iterable[str]) -> list[str]:
+    """Names and prefix patterns that match at least the same apps, and are few enough to push into a scan."""
+    patterns = set(patterns)
+    names = sorted(filter(is_literal, patterns))
+    names = names if len(names) <= _MAX_NAMES else []
+    prefixes = shortest_prefixes(map(literal_prefix, patterns.difference(names)))
+    while len(prefixes) > _MAX_PREFIXES:
+        length = max(map(len, prefixes)) * 3 // 4
+        prefixes = shortest_prefixes(prefix[:length] for prefix in prefixes)
+    return [*(name for name in names if not name.startswith(tuple(prefixes))), *(f"{prefix}*" for prefix in prefixes)]

@@ -2,19 +2,34 @@
 
 import itertools
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Parquet tests up to ten values one by one against its statistics, but a longer list only by its extremes.
+_VALUES_PER_LIST = 10
+MAX_SKIPPING_VALUES = 1000
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, list(conditions) or [F.lit(False)])
+    """The tree is balanced, so that hundreds of conditions do not overflow the optimizer's stack."""
+    conditions = list(conditions) or [F.lit(False)]
+    while len(conditions) > 1:
+        conditions = [reduce(operator.or_, pair) for pair in itertools.batched(conditions, 2)]
+    return conditions[0]
+
+
+def is_among(value: Column, choices: Sequence[str]) -> Column:
+    """``isin``, in a form that lets Parquet skip the pages between the choices."""
+    if len(choices) > MAX_SKIPPING_VALUES:
+        return value.isin(*choices)
+    return any_of(value.isin(*some) for some in itertools.batched(choices, _VALUES_PER_LIST))
 
 
 def contains_all(text: Column, terms: Iterable[str], case_sensitive: bool = True) -> Column:

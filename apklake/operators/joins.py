@@ -11,11 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apklake.functions.text import MAX_SKIPPING_VALUES, all_of, is_among
 from apklake.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.apklake.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+_BITMAP_BITS = 2**15
+_MAX_BITMAPS = DEFAULT_BROADCAST_LIMIT * 8 // _BITMAP_BITS
+_BITS_PER_KEY = 32
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -42,6 +47,39 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return measure(rows).join_side
 
 
+def probably_among(rows: DataFrame, keys: Measured, columns: Sequence[str]) -> DataFrame:
+    """The rows whose ``columns`` are in ``keys``, and perhaps some others, without shuffling ``rows``."""
+    if keys.is_small:
+        return rows.join(keys.join_side, list(columns), "left_semi")
+    return mark_probable(rows, keys, columns, "_probable").where("_probable").drop("_probable")
+
+
+def mark_probable(rows: DataFrame, keys: Measured, columns: Sequence[str], name: str) -> DataFrame:
+    """Add a flag that is true at least where ``columns`` are in ``keys``, by a broadcast Bloom filter.
+
+    The filter is at most 64 MiB. It lets one other row in 270 pass up to 16 million keys, one in ten at 100 million.
+    """
+    n_bitmaps = min(keys.count * _BITS_PER_KEY // _BITMAP_BITS + 1, _MAX_BITMAPS)
+    code = F.xxhash64(*columns)
+    block = F.pmod(F.shiftright(code, 30), n_bitmaps)
+    bits = [F.pmod(F.shiftright(code, shift), _BITMAP_BITS) for shift in (0, 15)]
+    set_bits = keys.rows.select(block.alias("_block"), F.explode(F.array(*bits)).alias("bit"))
+    bitmaps = set_bits.groupBy("_block").agg(F.bitmap_construct_agg("bit").alias("_bitmap"))
+
+    def is_set(bit: Column) -> Column:
+        byte = F.conv(F.hex(F.substr("_bitmap", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+        return F.getbit(byte, bit % 8).eqNullSafe(1)
+
+    marked = rows.withColumn("_block", block).join(F.broadcast(bitmaps), "_block", "left")
+    return marked.select(*rows.columns, all_of(map(is_set, bits)).alias(name))
+
+
+def skipping_to(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """At least the rows of a sorted Parquet table that share ``column`` with ``keys``; few keys reach its scan."""
+    values = [value for (value,) in keys.select(column).dropna().distinct().take(MAX_SKIPPING_VALUES + 1)]
+    return table if len(values) > MAX_SKIPPING_VALUES else table.where(is_among(F.col(column), values))
+
+
 def look_up(rows: DataFrame, summaries: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to an aggregate that has one row per ``key``, where a key may be very common.
 

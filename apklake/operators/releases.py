@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apklake.functions.aggregates import sorted_set
-from apklake.operators.joins import Measured, measure
+from apklake.operators.joins import Measured, measure, probably_among
 from apklake.operators.ordering import number_rows
 from apklake.operators.projections import stack
 from apklake.schemas import RELEASE_ID, RELEASE_KEY, RELEASE_ORDER
@@ -76,12 +76,11 @@ def with_neighbours(releases: DataFrame) -> DataFrame:
 def scan_releases(corpus: DataFrame, releases: Measured, find: Finder) -> DataFrame:
     """What ``find`` makes of some releases. Its rows must keep ``app_id`` and ``apk_sha256``.
 
-    While the list of releases can be broadcast, the others are dropped before their files are searched.
-    Beyond that their findings are dropped afterwards, so contents are never shuffled.
+    The other releases are dropped before their files are searched, so contents are never shuffled. If the list is too
+    long to broadcast a few of them get through, and their findings are dropped afterwards.
     """
-    if releases.is_small:
-        return find(corpus.join(releases.join_side, RELEASE_ID, "left_semi"))
-    return find(corpus).join(releases.join_side.select(*RELEASE_ID), RELEASE_ID)
+    found = find(probably_among(corpus, releases, RELEASE_ID))
+    return found if releases.is_small else found.join(releases.join_side.select(*RELEASE_ID), RELEASE_ID)
 
 
 class CurrentCorpus:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from apklake.functions import content, json_values, manifest, paths, smali, urls, version_info
 from apklake.functions.dates import utc_date
-from apklake.functions.globs import matches_any_glob
+from apklake.functions.globs import covering_patterns, matches_any_glob
 from apklake.session import setting
 from tests.support.build import at
 
@@ -122,6 +122,22 @@ def test_globs(spark, patterns):
     assert evaluate(spark, lambda name: matches_any_glob(name, patterns), names) == expected
 
 
+def test_no_glob_can_stall_a_job(spark):
+    hostile = ["*?" * 40 + "#", "*a" * 40 + "*b?"]
+    assert evaluate(spark, lambda name: matches_any_glob(name, hostile), ["a" * 200, "a" * 200 + "bc"]) == [False, True]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab*?", max_size=12), max_size=400), st.text("ab", max_size=12))
+def test_covering_patterns_miss_no_app(patterns, name):
+    crowd = [f"b{number:09b}*".replace("0", "a").replace("1", "b") for number in range(0, 512, 2)]
+    for given_patterns in (patterns, patterns + crowd):
+        covering = covering_patterns(given_patterns)
+        assert sum("*" in pattern for pattern in covering) <= 100
+        if any(fnmatch.fnmatchcase(name, pattern) for pattern in given_patterns):
+            assert any(fnmatch.fnmatchcase(name, pattern) for pattern in covering)
+
+
 def test_version_names(spark):
     cases = {
         "1.10": "1.10",
@@ -138,6 +154,15 @@ def test_version_names(spark):
         "": None,
         "'cut": None,
         "a long\n    name\n  other: 1": "a long name",
+        r'"1.0\_b\L\N\e"': "1.0\xa0b\u2028\x85\x1b",
+        r'"\q"': None,
+        "|-\n    1.0\n": "1.0",
+        ">\n    1.0\n    beta\n\n    two\n\nlast: 1": "1.0 beta\ntwo\n",
+        "!!str 1.0": "1.0",
+        "!!str null": "null",
+        "'one\n\n    two'": "one\ntwo",
+        "[1.0]": None,
+        "a: b": None,
     }
 
     def name(written):
@@ -158,10 +183,18 @@ def test_version_codes(spark):
         "versionInfo:\n  versionCode: 0x10": None,
         "versionInfo:\n  versionName: 1\nother:\n  versionCode: 1": None,
         "outer:\n  versionInfo:\n    versionCode: 1": None,
+        "versionInfo:\n  split:\n    versionCode: 1\n  versionCode: 7": 7,
+        "a: [unclosed\nversionInfo:\n  versionCode: 7": None,
+        "---\nlist:\n- a\n- b: &code 7\n  c: {}\n? long key\n: 1\nversionInfo:\n  versionCode: *code\n...\n": 7,
     }
     assert_maps(spark, lambda text: version_info.version_code(version_info.version_scalars(text)), cases)
 
 
+def test_a_name_with_commas_and_colons_within_braces(spark):
+    cases = {"versionInfo: {versionCode: '7', versionName: 'a, b: c'}": ["7", "a, b: c"], None: [None, None]}
+    assert_maps(spark, version_info.version_scalars, cases)
+
+
 def test_manifests_must_be_well_formed(spark):
     cases = {
         b"\xef\xbb\xbf<manifest package='a&#46;b'/>": (True, "a.b"),

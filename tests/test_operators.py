@@ -13,7 +13,7 @@ from apklake.operators import set_similarity
 from apklake.operators.asof import asof_join
 from apklake.operators.class_graphs import count_hops, follow_parents
 from apklake.operators.graphs import connected_components, page_rank
-from apklake.operators.joins import BROADCAST_LIMIT_SETTING, measure, with_group_summary
+from apklake.operators.joins import BROADCAST_LIMIT_SETTING, measure, probably_among, with_group_summary
 from apklake.operators.neighbours import nearest_neighbours
 from apklake.operators.ordering import number_rows, rank_by_count
 from apklake.session import setting
@@ -28,6 +28,14 @@ def test_a_side_is_small_by_its_bytes_not_its_rows(spark):
         assert not measure(spark.sql("SELECT repeat('x', 3000) AS wide")).is_small
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_keys_too_many_to_broadcast_still_filter_without_a_shuffle(spark):
+    passed = probably_among(spark.range(200_000), measure(spark.range(0, 200_000, 10)), ["id"])
+    assert passed.where("id % 10 = 0").count() == 20_000
+    assert passed.count() < 21_000
+    assert "SortMergeJoin" not in passed._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_rows_are_numbered_across_partitions(spark):
     rows = [("hot" if value % 5 else f"cold {value % 7}", value) for value in range(3000)]
