@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from apklake.operators.joins import broadcast_if_small
 from apklake.operators.projections import with_computed
 from apklake.schemas import RELEASE_ID
-from apklake.session import materialize_as_table
+from apklake.session import LoopState, materialize_as_table
 
 TASK_NODES = 200_000
 
@@ -112,11 +112,12 @@ def _hops_in_task(rows: pa.Table) -> pa.Table:
 def _hops_by_joins(nodes: DataFrame) -> DataFrame:
     edges = nodes.select(*_NODE_ID, F.explode("links").alias("link"))
     starts = nodes.where("is_start").select(*_NODE_ID).distinct()
-    reached, level = materialize_as_table(starts.withColumn("hops", F.lit(0).cast("long"))), 0
+    state = LoopState()
+    reached, level = state.advance(starts.withColumn("hops", F.lit(0).cast("long"))), 0
     while not (frontier := reached.where(F.col("hops") == level)).isEmpty():
         level += 1
         onward = edges.join(frontier, _NODE_ID, "left_semi").select(*RELEASE_ID, "link", F.lit(level))
-        reached = materialize_as_table(reached.union(onward).groupBy(*_NODE_ID).agg(F.min("hops").alias("hops")))
+        reached = state.advance(reached.union(onward).groupBy(*_NODE_ID).agg(F.min("hops").alias("hops")))
     return nodes.select(*_NODE_ID).distinct().join(reached, _NODE_ID, "left")
 
 
@@ -144,6 +145,7 @@ def _parents_by_joins(rows: DataFrame) -> DataFrame:
     nodes = rows.groupBy(*_NODE_ID).agg(F.min_by("parent", "precedence").alias("parent"))
     chains = nodes.selectExpr("*", "parent AS base", "0L AS depth", "false AS is_done")
     finished, finished_before = 0, None
+    state = LoopState()
     while finished != finished_before:
         ancestors = chains.selectExpr(*RELEASE_ID, "struct(base, depth, is_done) AS ancestor", "node AS base")
         unfinished = chains.where("NOT is_done").join(ancestors, [*RELEASE_ID, "base"], "left")
@@ -154,6 +156,6 @@ def _parents_by_joins(rows: DataFrame) -> DataFrame:
             "depth + coalesce(ancestor.depth + 1, 0) AS depth",
             "coalesce(ancestor.is_done, true) AS is_done",
         )
-        chains = materialize_as_table(chains.where("is_done").unionByName(extended))
+        chains = state.advance(chains.where("is_done").unionByName(extended))
         finished, finished_before = chains.where("is_done").count(), finished
     return chains.selectExpr(*_NODE_ID, "parent", "if(is_done, base, NULL) base", "if(is_done, depth, NULL) depth")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apklake.operators.joins import broadcast_if_small, look_up, with_group_summary
-from apklake.session import materialize_as_table
+from apklake.session import LoopState, materialize_as_table
 
 _STEPS_PER_WRITE = 8
 
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     src, dst = F.col("src"), F.col("dst")
     # Throughout, an edge points from its larger node to its smaller one.
     downward = edges.where(src != dst).select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst"))
-    edges = materialize_as_table(downward.distinct())
+    state = LoopState()
+    edges = state.advance(downward.distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize_as_table(_small_star(_large_star(edges)))
+        edges = state.advance(_small_star(_large_star(edges)))
     return edges.select(src.alias("node"), dst.alias("component"))
 
 
@@ -44,11 +45,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     # A link without a share from each node to itself keeps the node, and its last weight, in the next step.
     links = broadcast_if_small(passed_on.union(nodes.selectExpr("node", "node", "NULL")))
 
-    weights, gain = nodes.selectExpr("node", "1D AS weight"), 1.0
+    state, weights, gain = LoopState(), nodes.selectExpr("node", "1D AS weight"), 1.0
     while gain > tolerance:
         for _ in range(_STEPS_PER_WRITE):
             weights = _spread(weights, links)
-        weights = materialize_as_table(weights)
+        weights = state.advance(weights)
         gain, total = weights.selectExpr("coalesce(max(weight - last_weight), 0)", "sum(weight)").first()
     return nodes.join(weights, "node").select(*nodes.columns, (F.col("weight") / total).alias("score"))
 

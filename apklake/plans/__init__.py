@@ -2,7 +2,7 @@
 
 Every plan takes ``(spark, data_dir)`` and returns a DataFrame. It binds tables and standing parameters, such as
 search terms, to the library function that does the work. A plan that also writes tables, envelopes or models
-puts them in ``out_dir``, by default a new folder below ``spark.checkpoint.dir``.
+puts them in ``out_dir``, by default a new folder below ``spark.apklake.outputDir`` or else ``spark.checkpoint.dir``.
 
 Where a result can be stated in SQL, ``sql/<plan>.sql`` states it, and the tests hold the plan to it.
 """

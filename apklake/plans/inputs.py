@@ -1,5 +1,7 @@
 """What many plans start from."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from apklake.analyses.tracker_rules import TrackerRules
@@ -21,7 +23,11 @@ def current(tables: Tables) -> CurrentCorpus:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    return out_dir or new_work_folder(spark, "output")
+    """``out_dir``, else a new folder below the setting ``spark.apklake.outputDir``, else one among the checkpoints."""
+    if out_dir:
+        return out_dir
+    parent = spark.conf.get("spark.apklake.outputDir", None)
+    return f"{parent}/{uuid.uuid4().hex}" if parent else new_work_folder(spark, "output")
 
 
 def stored_copy(tables: Tables, folder: str) -> CorpusStore:

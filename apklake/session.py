@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apklake.sources.filesystem import Folder
 from apklake.sources.tables import write_table
 
 RECOMMENDED_SETTINGS = {
@@ -56,12 +57,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """``materialize`` for the state of a loop.
+    """``materialize`` as a compressed table, for rows that are many or that many joins build on.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies, so that after a dozen
     steps planning takes longer than running. A written table starts again from its true size.
     """
-    return write_table(rows, new_work_folder(rows.sparkSession, "step"))
+    return write_table(rows, new_work_folder(rows.sparkSession, "table"))
+
+
+class LoopState:
+    """The tables of a loop's steps. It removes each one that it wrote as soon as the next is complete."""
+
+    def __init__(self):
+        self._written: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        path = new_work_folder(rows.sparkSession, "step")
+        table = write_table(rows, path)
+        if self._written:
+            self._written.remove()
+        self._written = Folder(rows.sparkSession, path)
+        return table
 
 
 @contextmanager

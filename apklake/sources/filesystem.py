@@ -7,7 +7,10 @@ work inside Python tasks, through Arrow, which takes its credentials from the ex
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -31,6 +34,14 @@ class Folder:
     def create(self) -> None:
         self._filesystem.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Only for a folder that the caller has made itself."""
+        self._filesystem.delete(self._path, True)
+
+    def size(self) -> int:
+        """The bytes of all files below this folder, hidden ones included."""
+        return self._filesystem.getContentSummary(self._path).getLength()
+
     def visible_children(self) -> list[str]:
         """The names that Spark would read in this folder; none if it does not exist."""
         statuses = self._filesystem.listStatus(self._path) if self.exists() else []
@@ -52,11 +63,17 @@ def open_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return filesystem, root.rstrip("/") + path
 
 
-def write_whole(filesystem: arrow_fs.FileSystem, path: str, content: bytes) -> None:
-    """Write a file so that it is either absent or complete, however often the task is retried."""
+@contextmanager
+def whole_file(filesystem: arrow_fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that is either absent or complete, however often the task is retried."""
     folder = posixpath.dirname(path)
     unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
     filesystem.create_dir(folder)
     with filesystem.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
+        yield stream
     filesystem.move(unfinished, path)
+
+
+def write_whole(filesystem: arrow_fs.FileSystem, path: str, content: bytes) -> None:
+    with whole_file(filesystem, path) as stream:
+        stream.write(content)

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from apklake.session import materialize_as_table, setting, shared_folder
+from apklake.session import LoopState, materialize_as_table, setting, shared_folder
 
 
 def session_without_checkpoints(master: str, configured: str | None) -> Mock:
@@ -39,6 +39,14 @@ def test_loop_state_lies_in_the_shared_folder(spark):
     assert {inside in name for name in materialize_as_table(spark.range(3)).inputFiles()} == {True}
 
 
+def test_a_loop_keeps_only_its_last_step(spark):
+    state = LoopState()
+    first = state.advance(spark.range(3))
+    files = first.inputFiles()
+    assert state.advance(first.union(first)).count() == 6
+    assert files and not any(Path(name.removeprefix("file:")).exists() for name in files)
+
+
 @pytest.mark.parametrize("key", ["spark.sql.shuffle.partitions", "spark.apklake.neverSet"])
 def test_a_setting_is_put_back_after_a_failure(spark, key):
     before = spark.conf.getAll
