@@ -3,11 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from apklake.functions.json_values import to_json_object
 from apklake.functions.text import spellings
+from apklake.schemas import CORPUS
 
 TEXT = "text"
 BLOB = "blob"
 CONTENT_MODES = (TEXT, BLOB)
+# A file too large for one value is a blob without content. Rows of this mode, numbered in ``filename``, hold its bytes.
+PART = "part"
 
 # Extensions of the files that are stored as text, provided that they decode.
 TEXT_EXTENSIONS = ("css", "csv", "htm", "html", "js", "json", "log", "smali", "txt", "xml", "yaml", "yml")
@@ -41,3 +45,10 @@ def stored_bytes() -> Column:
     """The size of a corpus row's content, with text counted as UTF-8."""
     blob, text = (F.coalesce(F.octet_length(name), F.lit(0)) for name in ("content_blob", "content_text"))
     return blob.cast("long") + text
+
+
+def row_digest() -> Column:
+    """A hash of all columns of a corpus row, by which rows are compared without their contents."""
+    contents = ("content_text", "content_blob")
+    columns = [sha256_hex(F.col(name)).alias(name) if name in contents else name for name in CORPUS.names]
+    return sha256_hex(to_json_object(*columns))

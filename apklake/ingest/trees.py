@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apklake.functions import paths, version_info
-from apklake.functions.content import BLOB, TEXT, decoded_text, sha256_hex, stored_text
+from apklake.functions.content import BLOB, PART, TEXT, decoded_text, sha256_hex, stored_text
 from apklake.functions.manifest import MANIFEST_PATH, manifest_root
 from apklake.functions.version_info import VERSION_FILE_PATH
-from apklake.operators.archives import is_header, unpack
+from apklake.operators.archives import NO_MEMBER, is_header, unpack
+from apklake.operators.joins import measure
 from apklake.operators.ordering import mark_first
 from apklake.schemas import CORPUS, RELEASE_ID, RELEASE_KEY
 from apklake.session import materialize
+from apklake.sources.folders import with_content
 
 NEW = "new"
 DUPLICATE = "duplicate"
@@ -38,10 +40,16 @@ class Trees(Protocol):
     def corpus_rows(self, chosen: DataFrame) -> DataFrame:
         """The corpus rows of the trees in ``chosen``, which is a part of the identities."""
 
+    def relative_paths(self) -> DataFrame:
+        """``tree_root`` and ``relative_path`` of every file."""
+
 
 @dataclass(frozen=True)
 class DecodedTrees:
-    """Trees as one row per file. The last segment of ``tree_root`` is the hash of the package."""
+    """Trees as one row per file. The last segment of ``tree_root`` is the hash of the package.
+
+    Without a ``content`` column, a file is read from its ``file_path`` once it turns out to be needed.
+    """
 
     files: DataFrame
 
@@ -54,7 +62,11 @@ class DecodedTrees:
         return _identify(trees.distinct(), self.with_relative_path())
 
     def corpus_rows(self, chosen: DataFrame) -> DataFrame:
-        return _as_corpus_rows(self.with_relative_path().join(chosen.select("tree_root", *RELEASE_KEY), "tree_root"))
+        files = self.with_relative_path().join(chosen.select("tree_root", *RELEASE_KEY), "tree_root")
+        return describe_files(with_content(files)).select(*CORPUS.names)
+
+    def relative_paths(self) -> DataFrame:
+        return self.with_relative_path().select("tree_root", "relative_path")
 
     def with_relative_path(self) -> DataFrame:
         return self.files.withColumn("relative_path", F.substr("file_path", F.length("tree_root") + 1))
@@ -79,9 +91,36 @@ class ZippedTrees:
         return _identify(trees, self._files(members))
 
     def corpus_rows(self, chosen: DataFrame) -> DataFrame:
-        archives = self._rooted().join(chosen.select("tree_root", *RELEASE_KEY), "tree_root")
-        delivered_once = archives.dropDuplicates(["tree_root"]).drop("tree_root")
-        return _as_corpus_rows(self._files(unpack(delivered_once)))
+        archives = self._delivered_once().join(chosen.select("tree_root", *RELEASE_KEY), "tree_root")
+        # These archives were readable a moment ago. To skip one now would lose a release that has been admitted.
+        changed = F.raise_error(F.concat_ws(": ", "tree_root", F.lit("changed while it was ingested"), "error"))
+        is_last = F.when(F.col("error").isNotNull(), changed).otherwise(F.col("is_last_of_name"))
+        members = unpack(archives, digests=["sha256"], with_parts=True).withColumn("is_last_of_name", is_last)
+        is_part = F.col("part_no") > 0
+        contents = {"part": F.when(is_part, F.col("content")), "content": F.when(~is_part, F.col("content"))}
+        of_parts = {
+            "filename": F.format_string("%s.%06d", "filename", "part_no"),
+            "content_blob": F.col("part"),
+            "content_mode": F.lit(PART),
+        }
+        return (
+            describe_files(self._files(members).withColumns(contents))
+            .withColumns({name: F.when(is_part, value).otherwise(F.col(name)) for name, value in of_parts.items()})
+            .withColumn("file_sha256", F.lower(F.hex("sha256")))
+            .select(*CORPUS.names)
+        )
+
+    def relative_paths(self) -> DataFrame:
+        return self._files(unpack(self._rooted(), keep_content=NO_MEMBER)).select("tree_root", "relative_path")
+
+    def _delivered_once(self) -> DataFrame:
+        """Repeated paths are found by name alone, and no other archive's bytes are shuffled to drop them."""
+        archives = self._rooted()
+        repeated = measure(archives.groupBy("tree_root").count().where("count > 1"))
+        if not repeated.count:
+            return archives
+        once, again = (archives.join(repeated.join_side, "tree_root", how) for how in ("left_anti", "left_semi"))
+        return once.union(again.dropDuplicates(["tree_root"]))
 
     def _rooted(self) -> DataFrame:
         return self.archives.select(F.col("file_path").alias("tree_root"), "content")
@@ -126,15 +165,11 @@ def describe_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _as_corpus_rows(files: DataFrame) -> DataFrame:
-    return describe_files(files).select(*CORPUS.names)
-
-
 def _identify(trees: DataFrame, files: DataFrame) -> DataFrame:
     """The app id comes from the manifest, and the version always from the decoder's own file."""
     path, content = F.col("relative_path"), F.col("content")
     is_manifest = path == MANIFEST_PATH
-    descriptors = files.where(path.isin(MANIFEST_PATH, VERSION_FILE_PATH)).select(
+    descriptors = with_content(files.where(path.isin(MANIFEST_PATH, VERSION_FILE_PATH))).select(
         "tree_root",
         F.when(is_manifest, manifest_root(F.when(is_manifest, content))).alias("manifest"),
         F.when(~is_manifest, version_info.version_scalars(decoded_text(content))).alias("versions"),

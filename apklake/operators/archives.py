@@ -12,17 +12,19 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apklake.functions.content import sha256_hex
 from apklake.operators.row_expansion import expand_rows
 
 ALL_MEMBERS = r"(?s).*"
+NO_MEMBER = r"(?!)"
 
-# Spark cannot hold a larger value, so such a member counts as one that fails to expand.
-_MAX_VALUE_BYTES = 2**31 - 2**25
+# A row must stay well below Spark's limit of 2 GiB, so a larger member comes in parts.
+WHOLE_BYTES = 2**30
+PART_BYTES = 64 * 2**20
 # An archive that expands to more than this is read twice instead of being held in memory.
 BUFFER_BYTES = 128 * 2**20
 _CHUNK_BYTES = 2**20
@@ -40,7 +42,9 @@ _DAMAGE = (
 )
 
 
-def unpack(archives: DataFrame, keep_content: str = ALL_MEMBERS, digests: Sequence[str] = ()) -> DataFrame:
+def unpack(
+    archives: DataFrame, keep_content: str = ALL_MEMBERS, digests: Sequence[str] = (), with_parts: bool = False
+) -> DataFrame:
     """Replace each archive's ``content`` with a header row and one row per member.
 
     The header has ``member_no`` 0. Its ``error`` is set, and no members follow, if the archive is
@@ -51,6 +55,9 @@ def unpack(archives: DataFrame, keep_content: str = ALL_MEMBERS, digests: Sequen
     ``content`` is filled only for members whose whole name matches the regular expression
     ``keep_content``. Each of ``digests``, such as ``sha256``, adds a binary column that is computed
     while a member streams by, so that unwanted bytes never reach Spark.
+
+    A member's row has ``part_no`` 0. If it is larger than ``WHOLE_BYTES`` that row has no content, and
+    ``with_parts`` adds rows that are numbered from 1 and hold its bytes.
     """
     columns = [
         "member_no bigint",
@@ -58,15 +65,16 @@ def unpack(archives: DataFrame, keep_content: str = ALL_MEMBERS, digests: Sequen
         "member_name string",
         "is_last_of_name boolean",
         "size_bytes bigint",
-        "content binary",
         *(f"{name} binary" for name in digests),
+        "part_no bigint",
+        "content binary",
     ]
     wanted = re.compile(keep_content)
-    blank = (None,) * (len(columns) - 2)
+    blank = (*[None] * (len(columns) - 4), 0, None)
 
     def rows_of(content: bytes) -> Iterator[tuple]:
         try:
-            members = _checked_members(content, wanted, digests)
+            members = _checked_members(content, wanted, digests, with_parts)
         except _DAMAGE as damage:
             yield 0, str(damage) or type(damage).__name__, *blank
         else:
@@ -81,10 +89,10 @@ def is_header() -> Column:
 
 
 def member_table(archives: DataFrame) -> DataFrame:
-    """One row per member with its bytes and hash, and one row for each archive that is not ``readable``."""
+    """The rows of all members with their bytes and hash, and one row for each archive that is not ``readable``."""
     readable = F.col("error").isNull()
     return (
-        unpack(archives)
+        unpack(archives, digests=["sha256"], with_parts=True)
         .where(~is_header() | ~readable)
         .select(
             *archives.drop("content").columns,
@@ -92,36 +100,41 @@ def member_table(archives: DataFrame) -> DataFrame:
             readable.alias("readable"),
             "member_name",
             "size_bytes",
-            sha256_hex(F.col("content")).alias("member_sha256"),
+            F.lower(F.hex("sha256")).alias("member_sha256"),
             "error",
+            "part_no",
             "content",
         )
     )
 
 
-def _checked_members(content: bytes, wanted: re.Pattern, digests: Sequence[str]) -> Iterator[tuple]:
+def _checked_members(content: bytes, wanted: re.Pattern, digests: Sequence[str], with_parts: bool) -> Iterator[tuple]:
     """Read the whole archive, so that any damage is raised before the first member is handed out."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content), metadata_encoding="utf-8")
     except UnicodeDecodeError:
         archive = zipfile.ZipFile(io.BytesIO(content))
     sizes = [entry.file_size for entry in archive.infolist() if wanted.fullmatch(entry.orig_filename)]
-    if max(sizes, default=0) > _MAX_VALUE_BYTES:
-        raise ValueError("a member expands to more than 2 GiB")
     if sum(sizes) <= BUFFER_BYTES:
-        return iter(list(_members(archive, wanted, digests)))
+        return iter(list(_members(archive, wanted, digests, with_parts)))
     for entry in archive.infolist():
         _expand(archive, entry, keep=False, digests=())
-    return _members(archive, wanted, digests)
+    return _members(archive, wanted, digests, with_parts)
 
 
-def _members(archive: zipfile.ZipFile, wanted: re.Pattern, digests: Sequence[str]) -> Iterator[tuple]:
+def _members(archive: zipfile.ZipFile, wanted: re.Pattern, digests: Sequence[str], with_parts: bool) -> Iterator[tuple]:
     last_of_name = {entry.orig_filename: entry for entry in archive.infolist()}
     for number, entry in enumerate(archive.infolist(), start=1):
         name = entry.orig_filename
-        expanded = _expand(archive, entry, bool(wanted.fullmatch(name)), digests)
-        if not name.endswith("/"):
-            yield number, None, name, last_of_name[name] is entry, *expanded
+        is_wanted, fits = bool(wanted.fullmatch(name)), entry.file_size <= WHOLE_BYTES
+        *measures, content = _expand(archive, entry, is_wanted and fits, digests)
+        if name.endswith("/"):
+            continue
+        facts = number, None, name, last_of_name[name] is entry, *measures
+        yield *facts, 0, content
+        if is_wanted and with_parts and not fits:
+            with archive.open(entry) as member:
+                yield from ((*facts, *part) for part in enumerate(iter(partial(member.read, PART_BYTES), b""), 1))
 
 
 def _expand(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, keep: bool, digests: Sequence[str]) -> tuple:
@@ -133,4 +146,4 @@ def _expand(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, keep: bool, digest
                 running.update(chunk)
             if keep:
                 chunks.append(chunk)
-    return size, b"".join(chunks) if keep else None, *(running.digest() for running in hashes)
+    return size, *(running.digest() for running in hashes), b"".join(chunks) if keep else None

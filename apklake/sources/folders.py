@@ -16,19 +16,31 @@ from apklake.session import materialize
 from apklake.sources.filesystem import Folder, open_location, write_whole
 
 
-def read_decoded_trees(spark: SparkSession, roots: DataFrame | Sequence[str]) -> DataFrame:
-    """Every file below the given roots, as ``decoded_files`` rows. A root is named by its package's hash.
+def list_decoded_trees(spark: SparkSession, roots: DataFrame | Sequence[str]) -> DataFrame:
+    """``file_path`` and ``tree_root`` of every file below the given roots. A root is named by its package's hash.
 
-    ``roots`` is a list of absolute paths or, for many trees, a DataFrame with one column of them.
-    Ingest passes over the result twice, so it is materialized and each small file is opened only once.
+    ``roots`` is a list of absolute paths or, for many trees, a DataFrame with one column of them. Given this listing,
+    ingest opens only the files that it needs.
     """
-    files = _read_files(list_files(spark, roots)).withColumnRenamed("root", "tree_root")
-    return materialize(files.select(*schemas.DECODED_FILES.names))
+    return list_files(spark, roots).selectExpr("file_path", "root AS tree_root")
+
+
+def read_decoded_trees(spark: SparkSession, roots: DataFrame | Sequence[str]) -> DataFrame:
+    """Every file below the given roots, as ``decoded_files`` rows."""
+    return with_content(list_decoded_trees(spark, roots))
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``, as ``package_files`` or ``tree_archives`` rows."""
-    return _read_files(list_files(spark, [folder])).select(*schemas.LANDED_FILES.names)
+    return with_content(list_files(spark, [folder])).select(*schemas.LANDED_FILES.names)
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Add the bytes at each ``file_path`` as ``content``, unless the rows have it already."""
+    if "content" in files.columns:
+        return files
+    to_read = spread_paths(files, "file_path").selectExpr("*", "file_path AS location")
+    return expand_rows(to_read, "location", _content_of, "content binary")
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -63,11 +75,6 @@ def spread_paths(paths: DataFrame, column: str) -> DataFrame:
     return paths.repartition(2 * paths.sparkSession.sparkContext.defaultParallelism, column)
 
 
-def _read_files(listing: DataFrame) -> DataFrame:
-    to_read = spread_paths(listing, "file_path").selectExpr("*", "file_path AS location")
-    return expand_rows(to_read, "location", _content_of, "content binary")
-
-
 def _files_below(root: str) -> Iterator[tuple]:
     filesystem, path = open_location(root)
     if filesystem.get_file_info(path).type != arrow_fs.FileType.Directory:
