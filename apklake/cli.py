@@ -13,10 +13,10 @@ from apklake.ingest.trees import DecodedTrees
 from apklake.plans.catalog import all_plans
 from apklake.service.tasks import ACCEPTED_ARGUMENTS, Task
 from apklake.session import build_session
-from apklake.sources.corpus_store import CorpusStore
+from apklake.sources.corpus_store import DEFAULT_PARTITION_COLUMNS, CorpusStore
 from apklake.sources.envelopes import write_envelope
 from apklake.sources.filesystem import Folder
-from apklake.sources.folders import read_decoded_trees, read_landed_files
+from apklake.sources.folders import list_decoded_trees, read_landed_files
 from apklake.sources.lookups import read_permission_levels, read_tracker_lists
 from apklake.sources.tables import write_json_value
 
@@ -43,16 +43,22 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
+    def writing_command(name: str, run) -> argparse.ArgumentParser:
+        subparser = command(name, run)
+        subparser.add_argument("--shard-digits", type=int, default=1, help="write 16 to this power of shards")
+        subparser.add_argument("--partition-by", nargs="*", default=DEFAULT_PARTITION_COLUMNS, help="for a new store")
+        return subparser
+
     run = command("run", _run)
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("data_dir")
 
-    ingest = command("ingest", _ingest)
+    ingest = writing_command("ingest", _ingest)
     ingest.add_argument("store")
     ingest.add_argument("trees", nargs="+", help="decoded trees, each named by the hash of its package")
     ingest.add_argument("--mode", choices=_INGEST_MODES, default="append")
 
-    convert = command("convert", _convert)
+    convert = writing_command("convert", _convert)
     convert.add_argument("store")
     convert.add_argument("buffer", help="the folder of downloaded packages")
     convert.add_argument("archive", help="the folder to which stored packages are copied")
@@ -65,14 +71,13 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--trackers", help="the JSON file of tracker lists")
     analyse.add_argument("--levels", help="the JSON file of protection levels")
 
-    migrate = command("migrate", _migrate)
+    migrate = writing_command("migrate", _migrate)
     migrate.add_argument("store")
     migrate.add_argument("app_folders")
 
-    compact = command("compact", _compact)
+    compact = writing_command("compact", _compact)
     compact.add_argument("store")
     compact.add_argument("new_store")
-    compact.add_argument("--shard-digits", type=int, default=1, help="the new store gets 16 to this power of shards")
     return parser
 
 
@@ -85,12 +90,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write decoded trees to a stored corpus."""
-    _deliver(_INGEST_MODES[options.mode](_trees(spark, options), CorpusStore(spark, options.store)), options.out)
+    _deliver(_INGEST_MODES[options.mode](_trees(spark, options), _target(spark, options.store, options)), options.out)
 
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store and archive downloaded packages, with a receipt for each."""
-    packages, store = read_landed_files(spark, Folder(spark, options.buffer).uri), CorpusStore(spark, options.store)
+    packages = read_landed_files(spark, Folder(spark, options.buffer).uri)
+    store = _target(spark, options.store, options)
     _deliver(convert_packages(packages, _trees(spark, options), store, options.archive), options.out)
 
 
@@ -112,18 +118,21 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a corpus from one bare folder per app into a store."""
-    _deliver(loading.migrate_app_folders(options.app_folders, CorpusStore(spark, options.store)), options.out)
+    _deliver(loading.migrate_app_folders(options.app_folders, _target(spark, options.store, options)), options.out)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy a store's live rows to a new store of one batch, and list its releases."""
-    target = CorpusStore(spark, options.new_store, options.shard_digits)
-    CorpusStore(spark, options.store).compact_into(target)
-    _deliver(target.releases(), options.out)
+    """Copy a store's live rows to a new store of one batch, and report the room won back."""
+    store, target = CorpusStore(spark, options.store), _target(spark, options.new_store, options)
+    _deliver(loading.compact(store, target, f"{options.out or target.path}/_disk_usage"), options.out)
+
+
+def _target(spark: SparkSession, path: str, options: argparse.Namespace) -> CorpusStore:
+    return CorpusStore(spark, path, options.shard_digits, options.partition_by)
 
 
 def _trees(spark: SparkSession, options: argparse.Namespace) -> DecodedTrees:
-    return DecodedTrees(read_decoded_trees(spark, [Folder(spark, root).uri for root in options.trees]))
+    return DecodedTrees(list_decoded_trees(spark, [Folder(spark, root).uri for root in options.trees]))
 
 
 def _deliver(result: DataFrame, out: str | None) -> None:

@@ -1,19 +1,18 @@
-"""Writing trees to the stored corpus: append, overwrite, repair, and migration from the earlier layout.
+"""Writing trees to the stored corpus: append, overwrite, repair, compaction, and migration from the earlier layout.
 
 Each job publishes one batch, so it can be stopped anywhere and run again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apklake.functions.content import sha256_hex, stored_bytes
-from apklake.functions.json_values import to_json_object
+from apklake.functions.content import row_digest, stored_bytes
 from apklake.ingest.trees import NEW, Trees, admit
 from apklake.operators.joins import Measured, measure
-from apklake.schemas import CORPUS, FILE_ID, RELEASE_ID
-from apklake.session import materialize
+from apklake.schemas import FILE_ID, RELEASE_ID
 from apklake.sources.app_folders import read_app_folders
 from apklake.sources.corpus_store import CorpusStore
+from apklake.sources.tables import write_json_value
 
 
 class RefusedTreeError(ValueError):
@@ -61,12 +60,9 @@ def migrate_app_folders(base: str, store: CorpusStore) -> DataFrame:
 
     Return, per app and content mode, the rows that were read and what the store then holds.
     """
-    # Opening many small files is the costly part, so they are read once for both the copy and the counts.
-    old_rows = read_app_folders(store.spark, base)
-    files = materialize(old_rows.groupBy(*CORPUS.names).agg(F.count("*").alias("copies")))
-    store.replace_releases(files)
+    store.replace_releases(read_app_folders(store.spark, base), drop_repeats=True)
     group = ["app_id", "content_mode"]
-    before = files.groupBy(*group).agg(F.sum("copies").alias("rows_before"))
+    before = read_app_folders(store.spark, base, columns=group).groupBy(*group).agg(F.count("*").alias("rows_before"))
     after = (
         store.read()
         .groupBy(*group, "apk_sha256")
@@ -77,6 +73,24 @@ def migrate_app_folders(base: str, store: CorpusStore) -> DataFrame:
     return before.join(after, group, "left")
 
 
+def compact(store: CorpusStore, target: CorpusStore, usage_path: str) -> DataFrame:
+    """Copy the live rows to a new store. Return what it holds of each app, and the replaced rows that it is rid of.
+
+    The files and bytes on disk of both stores are written as JSON to ``usage_path``.
+    """
+    store.compact_into(target)
+    write_json_value(store.spark, {"old": store.disk_usage(), "new": target.disk_usage()}, usage_path)
+    live = (
+        target.read()
+        .groupBy(*RELEASE_ID)
+        .agg(F.count("*").alias("rows"), F.sum(stored_bytes()).alias("bytes"))
+        .groupBy("app_id")
+        .agg(F.count("*").alias("releases"), F.sum("rows").alias("live_rows"), F.sum("bytes").alias("live_bytes"))
+    )
+    sums = F.sum("rows").alias("retired_rows"), F.sum("bytes").alias("freed_bytes")
+    return live.join(store.retirements().groupBy("app_id").agg(*sums), "app_id", "left").fillna(0)
+
+
 def admitted_rows(trees: Trees, report: Measured) -> DataFrame:
     """The corpus rows of the trees that ``admit`` found new."""
     return trees.corpus_rows(report.join_side.where(F.col("status") == NEW))
@@ -85,7 +99,7 @@ def admitted_rows(trees: Trees, report: Measured) -> DataFrame:
 def _compare(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows are compared by digest, so contents stay where they were read."""
     sides = [
-        rows.select(*FILE_ID, F.lit(is_stored).alias("is_stored"), _row_digest().alias("digest"))
+        rows.select(*FILE_ID, F.lit(is_stored).alias("is_stored"), row_digest().alias("digest"))
         for rows, is_stored in ((expected, False), (stored, True))
     ]
     is_stored = F.col("is_stored")
@@ -102,9 +116,3 @@ def _compare(expected: DataFrame, stored: DataFrame) -> DataFrame:
         F.sum("rows").alias("rows_before"),
         F.count_if(F.col("rows") == 0).alias("missing_files"),
     )
-
-
-def _row_digest() -> Column:
-    contents = ("content_text", "content_blob")
-    columns = [sha256_hex(F.col(name)).alias(name) if name in contents else name for name in CORPUS.names]
-    return sha256_hex(to_json_object(*columns))

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from apklake.functions.content import CONTENT_MODES
 from apklake.functions.globs import ALL_APPS
@@ -27,13 +28,16 @@ from apklake.schemas import CORPUS, FILE_ID
 from apklake.sources.filesystem import Folder, open_location, write_whole
 from apklake.sources.folders import list_files, spread_paths
 
-_SCHEMA = to_arrow_schema(CORPUS)
 _DATA_FILE = r"/content_mode=([^/]+)/[^/._][^/]*\.parquet\z"
 _READ_ROWS = 1024
 
 
 def read_app_folders(
-    spark: SparkSession, base: str, apps: Sequence[str] = ALL_APPS, modes: Sequence[str] = CONTENT_MODES
+    spark: SparkSession,
+    base: str,
+    apps: Sequence[str] = ALL_APPS,
+    modes: Sequence[str] = CONTENT_MODES,
+    columns: Sequence[str] = tuple(CORPUS.names),
 ) -> DataFrame:
     """The corpus rows of some apps and content modes. The mode is taken from the name of each file's folder."""
     top = spark.range(1, numPartitions=1).select(F.lit(Folder(spark, base).uri).alias("base"))
@@ -41,7 +45,8 @@ def read_app_folders(
     mode = F.regexp_extract("file_path", _DATA_FILE, 1)
     is_wanted = mode != "" if set(modes) == set(CONTENT_MODES) else mode.isin(list(modes))
     files = list_files(spark, folders.select("folder")).where(is_wanted).select("file_path", mode.alias("mode"))
-    return spread_paths(files, "file_path").mapInArrow(_read_files, CORPUS)
+    schema = StructType([CORPUS[name] for name in columns])
+    return spread_paths(files, "file_path").mapInArrow(partial(_read_files, to_arrow_schema(schema)), schema)
 
 
 def write_app_folders(corpus: DataFrame, base: str) -> None:
@@ -61,14 +66,15 @@ def _app_folders(base: str) -> Iterator[tuple]:
             yield unquote(entry.base_name), f"{base}/{entry.base_name}"
 
 
-def _read_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(schema: pa.Schema, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stored = [name for name in schema.names if name != "content_mode"]
     for listing in listings:
         for location, mode in zip(listing["file_path"].to_pylist(), listing["mode"].to_pylist()):
             filesystem, path = open_location(location)
             with pq.ParquetFile(path, filesystem=filesystem) as file:
-                for rows in file.iter_batches(_READ_ROWS, use_threads=False):
+                for rows in file.iter_batches(_READ_ROWS, columns=stored, use_threads=False):
                     with_mode = rows.append_column("content_mode", pa.repeat(unquote(mode), rows.num_rows))
-                    yield with_mode.select(_SCHEMA.names).cast(_SCHEMA)
+                    yield with_mode.select(schema.names).cast(schema)
 
 
 def _write_files(base: str, batches: Iterator[pa.RecordBatch]) -> None:

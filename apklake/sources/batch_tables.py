@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from apklake.operators.joins import skipping_to
 from apklake.sources.filesystem import Folder
 
 BATCH = "batch"
+MERGE_FACTOR = 4
 
 
 class BatchFolder:
@@ -40,6 +42,19 @@ class BatchFolder:
     def has_batch(self, number: int) -> bool:
         return Folder(self.spark, self.batch_path(number)).exists()
 
+    def unabsorbed(self, before: int | None = None, first: int = 0) -> list[int]:
+        """The few batches that hold everything, if each was written together with those ``absorbed_by`` it."""
+        numbers, number = [], (self.next_batch() if before is None else before) - 1
+        while number >= first:
+            if self.has_batch(number):
+                numbers.append(number)
+            number -= _reach(number) if numbers[-1:] == [number] else 1
+        return numbers
+
+    def absorbed_by(self, number: int) -> list[int]:
+        """Every 4th batch takes in the three before it, every 16th the fifteen before it, and so on."""
+        return self.unabsorbed(before=number, first=number - _reach(number) + 1)
+
     def draft_folder(self) -> str:
         """A new path to write a batch to. Readers do not see it."""
         return f"{self.path}/_drafts/{uuid.uuid4().hex}"
@@ -76,43 +91,34 @@ class BatchTable(BatchFolder):
 
 
 class KeyedTable:
-    """A table with one current row per key, kept as batches of changed rows.
+    """A table with one current row per key, kept as sorted batches of changed rows.
 
-    An upsert writes only what changed. Every ``snapshot_interval``-th batch holds the whole table, and
-    readers start from the last of those, so reading does not slow down as batches pile up.
+    Batches absorb earlier ones, so after n upserts a row has been rewritten, and a reader opens, O(log n) of them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        key: Sequence[str],
-        snapshot_interval: int = 32,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
         self._changes = BatchTable(spark, path, schema)
         self._key = list(key)
-        self._snapshot_interval = snapshot_interval
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before the given batch."""
-        numbers = self._batches_since_snapshot(before)
+        numbers = self._changes.unabsorbed(before)
         versions = self._changes.read_batches(numbers)
         return self._newest(versions) if len(numbers) > 1 else versions.drop(BATCH)
 
+    def read_near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the rows that share their first key column with ``keys``. For a few keys, few pages are read."""
+        versions = self._changes.read_batches(self._changes.unabsorbed(before))
+        return self._newest(skipping_to(versions, keys, self._key[0]))
+
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace ``rows``, which must have one row per key. A repeated ``number`` is skipped."""
         number = self._changes.next_batch() if number is None else number
-        if number and number % self._snapshot_interval == 0:
-            changed = rows.select(*self._changes.schema.names, F.lit(number).alias(BATCH))
-            earlier = self._changes.read_batches(self._batches_since_snapshot(number))
-            rows = self._newest(changed.unionByName(earlier))
-        self._changes.append(rows, number)
-
-    def _batches_since_snapshot(self, before: int | None) -> list[int]:
-        numbers = self._changes.batches(before)
-        snapshot = max((number for number in numbers if number % self._snapshot_interval == 0), default=0)
-        return [number for number in numbers if number >= snapshot]
+        rows = rows.select(*self._changes.schema.names)
+        if earlier := self._changes.absorbed_by(number):
+            rows = self._newest(rows.withColumn(BATCH, F.lit(number)).unionByName(self._changes.read_batches(earlier)))
+            rows = rows.repartitionByRange(*self._key)
+        self._changes.append(rows.sortWithinPartitions(*self._key), number)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._changes.schema.names), BATCH)
@@ -122,3 +128,11 @@ class KeyedTable:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it disappear."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def _reach(number: int) -> int:
+    """The highest power of the merge factor that divides a batch's position."""
+    reach = 1
+    while (number + 1) % (reach * MERGE_FACTOR) == 0:
+        reach *= MERGE_FACTOR
+    return reach

@@ -1,41 +1,46 @@
-"""The stored corpus.
+"""The stored corpus: a partitioned Parquet table that any reader can open, with a ledger of what lies where.
 
 ::
 
-    STORE/batch=N/content_mode=MODE/app_shard=S/part-*.parquet    the files
-    STORE/batch=N/_releases/                                      the releases that the batch holds
-    STORE/batch=N/_retired/                                       earlier releases that it replaces
+    STORE/batch=N/content_mode=MODE/app_shard=S/part-*.parquet    the rows
+    STORE/batch=N/_ledger/                                        which file holds which release
 
-A folder per app would mean millions of small files, so apps are hashed into shards. A read of named
-apps opens their shards only. Within a file, rows are sorted by their top folder and then by app, so Parquet can
-skip to the manifests, the code or one app without decoding the rest.
+A folder per app would mean millions of small files, so apps are hashed into shards. A read of some apps, by name or
+glob, asks the ledger and opens only their files. Within a file, rows are sorted by their top folder and then by app,
+so Parquet can skip to the manifests, the code or one app without decoding the rest.
 
-Replacing a release writes the new rows and retires the old ones in the same batch. That costs as much
-as the new rows do, not a rewrite of their neighbours, and it cannot be left half done. ``compact_into``
-copies the live rows to a new store when the room is wanted back.
+Replacing releases rewrites the files that hold them, without the old rows, in one batch with the new rows. The old
+files then take hidden names. Nothing is deleted; ``compact_into`` makes a copy that is rid of them.
 """
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from apklake.functions.content import CONTENT_MODES
-from apklake.functions.globs import ALL_APPS, is_literal
+from apklake.functions.content import CONTENT_MODES, PART, row_digest, stored_bytes
+from apklake.functions.globs import ALL_APPS
+from apklake.functions.text import any_of
 from apklake.operators.filters import of_apps
-from apklake.operators.joins import measure
+from apklake.operators.joins import broadcast_if_small
+from apklake.operators.projections import stack
 from apklake.schemas import CORPUS, FILE_ID, RELEASE_ID
-from apklake.sources.batch_tables import BATCH, BatchTable, no_rows
+from apklake.sources.batch_tables import BATCH, BatchFolder, no_rows
 from apklake.sources.filesystem import Folder
 
 SHARD = "app_shard"
 MAX_SHARD_DIGITS = 4
+DEFAULT_PARTITION_COLUMNS = ("content_mode",)
 
-_RELEASES = "_releases"
-_RETIRED = "_retired"
-_RELEASE_ENTRY = StructType([StructField(BATCH, LongType()), *(CORPUS[name] for name in RELEASE_ID)])
+_STORED = StructType([*CORPUS, StructField(SHARD, StringType())])
+# A file "holds" a release, a file was "set_aside", or a release was "retired" with so many rows and bytes.
+_LEDGER = "event string, file string, app_id string, apk_sha256 string, rows bigint, bytes bigint"
+# A batch has this folder until the files that it replaces have been set aside.
+_UNFINISHED = "_unfinished"
 
 
 class InvalidCorpusError(ValueError):
@@ -43,69 +48,70 @@ class InvalidCorpusError(ValueError):
 
 
 class CorpusStore:
-    """A corpus at ``path``; it comes into being with the first write.
+    """A corpus at ``path``; it comes into being with the first write, which fixes its ``partition_columns``.
 
     A batch is cut into ``16 ** shard_digits`` shards. Readers need not know the number, so it can be
     raised for a large load and lowered again for a trickle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shard_digits: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        shard_digits: int = 1,
+        partition_columns: Sequence[str] = DEFAULT_PARTITION_COLUMNS,
+    ):
         if not 0 <= shard_digits <= MAX_SHARD_DIGITS:
             raise ValueError(f"shard_digits must be from 0 to {MAX_SHARD_DIGITS}")
+        if unfit := set(partition_columns) - (set(CORPUS.names) - {"content_text", "content_blob"}):
+            raise ValueError(f"a corpus cannot be partitioned by {', '.join(sorted(unfit))}")
         self.spark = spark
-        self._table = BatchTable(spark, path, StructType([*CORPUS, StructField(SHARD, StringType())]))
-        self.path = self._table.path
+        self._folder = BatchFolder(spark, path)
+        self.path = self._folder.path
         self._shard_digits = shard_digits
+        self._first_partitions = [*partition_columns, SHARD]
 
     def read(self, apps: Sequence[str] = ALL_APPS, modes: Sequence[str] = CONTENT_MODES) -> DataFrame:
-        """The rows of some apps, by name or glob, in one or both content modes."""
-        if not self.exists():
-            # A mistyped path must not pass for a corpus in which nothing is found.
-            if not Folder(self.spark, self.path).exists():
-                raise FileNotFoundError(f"there is no store at {self.path}")
-            self.check()
-        rows = of_apps(self._live_rows(), apps)
-        if set(modes) != set(CONTENT_MODES):
-            rows = rows.where(F.col("content_mode").isin(list(modes)))
-        if all(map(is_literal, apps)):
-            widths = range(MAX_SHARD_DIGITS + 1)
-            rows = rows.where(F.col(SHARD).isin([_shard(F.lit(app), width) for app in apps for width in widths]))
-        return rows.select(*CORPUS.names)
+        """The rows of some apps, by name or glob, in some content modes."""
+        self._require_store()
+        rows = self._live_rows() if "*" in apps else of_apps(self._read_files(of_apps(self._holdings(), apps)), apps)
+        mode = F.col("content_mode")
+        return rows.where(mode != PART if set(modes) == set(CONTENT_MODES) else mode.isin(list(modes)))
 
     def read_releases(self, releases: DataFrame) -> DataFrame:
-        """The rows of some releases. Only the batches and shards that hold them are opened."""
-        wanted = measure(self._live_entries().join(releases, RELEASE_ID, "left_semi"))
-        shards = F.array(*(_shard(F.col("app_id"), width) for width in range(MAX_SHARD_DIGITS + 1)))
-        places = wanted.rows.select(BATCH, F.explode(shards).alias(SHARD))
-        batches, shard_names = places.agg(F.collect_set(BATCH), F.collect_set(SHARD)).first()
-        if not batches:
-            return no_rows(self.spark, CORPUS)
-        return (
-            self._table.read_batches(batches)
-            .where(f"{SHARD} IN ({', '.join(map(repr, shard_names))})")
-            .join(wanted.join_side, _RELEASE_ENTRY.names, "left_semi")
-            .select(*CORPUS.names)
-        )
+        """The rows of some releases, in all modes. Only the files that hold them are opened."""
+        wanted = broadcast_if_small(self._holdings().join(releases, RELEASE_ID, "left_semi"))
+        return self._read_files(wanted).join(wanted, RELEASE_ID, "left_semi").select(*CORPUS.names)
 
     def releases(self) -> DataFrame:
-        """``app_id`` and ``apk_sha256`` of every stored release, without touching the files."""
-        return self._live_entries().select(*RELEASE_ID)
+        """``app_id`` and ``apk_sha256`` of every stored release. A filter on ``app_id`` skips most of the ledger."""
+        return self._holdings().select(*RELEASE_ID).distinct()
+
+    def retirements(self) -> DataFrame:
+        """``app_id``, ``apk_sha256``, ``rows`` and content ``bytes`` for every time that a release was replaced."""
+        return self._ledger().where("event = 'retired'").drop("event", "file")
 
     def location_of(self, app_id: Column) -> Column:
-        """A glob for the folders to which this store writes an app's rows."""
-        return F.concat(F.lit(f"{self.path}/{BATCH}=*/content_mode=*/{SHARD}="), _shard(app_id, self._shard_digits))
+        """A glob for the folders in which an app's rows lie."""
+        shards = F.concat_ws(",", *(_shard(app_id, digits) for digits in range(MAX_SHARD_DIGITS + 1)))
+        above = "".join(f"/{name}=*" for name in (BATCH, *self._partitions()[:-1]))
+        return F.concat(F.lit(f"{self.path}{above}/{SHARD}={{"), shards, F.lit("}"))
 
     def exists(self) -> bool:
-        return bool(self._table.batches())
+        return bool(self._folder.batches())
+
+    def disk_usage(self) -> dict[str, int]:
+        """The number of live ``data_files``, and the ``bytes`` of everything in the store's folder."""
+        return {"data_files": len(self._live_rows().inputFiles()), "bytes": Folder(self.spark, self.path).size()}
 
     def check(self) -> None:
         """Raise ``InvalidCorpusError`` unless the path is free or holds a store with all columns."""
-        batches = self._table.batches()
+        batches = self._folder.batches()
         is_store = len(batches) == len(Folder(self.spark, self.path).visible_children())
         if is_store and not batches:
             return
         # Each batch was checked against the one before it, so there is no need to list the files of them all.
-        columns = stored_columns(self.spark, self._table.batch_path(batches[-1]) if is_store else self.path)
+        columns = stored_columns(self.spark, self._folder.batch_path(batches[-1]) if is_store else self.path)
         if missing := sorted(set(CORPUS.names) - columns):
             raise InvalidCorpusError(f"{self.path} lacks the columns {', '.join(missing)}")
         if not is_store:
@@ -121,58 +127,129 @@ class CorpusStore:
         """Add rows as they are. ``ingest.loading`` has the duplicate check."""
         self._write(rows, replacing=None)
 
-    def replace_releases(self, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of the releases that they belong to."""
-        self._write(rows, replacing=RELEASE_ID)
+    def replace_releases(self, rows: DataFrame, drop_repeats: bool = False) -> None:
+        """Make ``rows``, or only the distinct ones, the only rows of the releases that they belong to."""
+        self._write(rows, RELEASE_ID, drop_repeats)
 
     def replace_apps(self, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of their apps, in all releases and both content modes."""
+        """Make ``rows`` the only rows of their apps, in all releases and content modes."""
         self._write(rows, replacing=["app_id"])
 
     def compact_into(self, target: "CorpusStore") -> None:
         """Copy the live rows to a new store, in one batch. This store is left as it is."""
-        target.create(self.read())
+        self._require_store()
+        target.create(self._live_rows())
+
+    def _require_store(self) -> None:
+        """A mistyped path must not pass for a corpus in which nothing is found."""
+        if not self.exists():
+            if not Folder(self.spark, self.path).exists():
+                raise FileNotFoundError(f"there is no store at {self.path}")
+            self.check()
 
-    def _write(self, rows: DataFrame, replacing: Sequence[str] | None) -> None:
+    def _write(self, rows: DataFrame, replacing: Sequence[str] | None, drop_repeats: bool = False) -> None:
         self.check()
-        number, draft = self._table.next_batch(), self._table.draft_folder()
-        partitions = ["content_mode", SHARD]
-        sharded = rows.select(*CORPUS.names, _shard(F.col("app_id"), self._shard_digits).alias(SHARD))
-        # A rebalance merges small shards into one task and cuts the shard of a huge app into many.
-        balanced = sharded.hint("rebalance", *partitions)
-        top_folder = F.substring_index("relative_path", "/", 2)
-        arranged = balanced.sortWithinPartitions(*partitions, top_folder, *FILE_ID)
-        arranged.write.parquet(draft, partitionBy=partitions, compression="zstd")
+        self._finish_replacing()
+        number, draft = self._folder.next_batch(), self._folder.draft_folder()
+        self._add_to_draft(rows, draft, drop_repeats)
         if not Folder(self.spark, draft).visible_children():
             return
+        events = [self._ledger(self._folder.absorbed_by(number))]
+        if replacing and number:
+            events.append(self._replace(self._draft_holdings(draft, number), replacing, draft))
+            Folder(self.spark, f"{draft}/{_UNFINISHED}").create()
+        ledger = stack(*events, self._draft_holdings(draft, number)).hint("rebalance", "app_id")
+        ledger.sortWithinPartitions("event", *RELEASE_ID).write.parquet(f"{draft}/_ledger")
+        self._folder.publish(draft, number)
+        self._finish_replacing()
+
+    def _add_to_draft(self, rows: DataFrame, draft: str, drop_repeats: bool = False) -> None:
+        """One shuffle and one sort, which also bring repeated rows together."""
+        partitions = self._partitions()
+        # Spark would read an empty folder name back as null.
+        is_empty = any_of(F.col(name).cast("string").eqNullSafe("") for name in partitions[:-1])
+        shard = F.when(is_empty, F.raise_error("a partition column holds an empty string"))
+        rows = rows.select(*CORPUS.names, shard.otherwise(_shard(F.col("app_id"), self._shard_digits)).alias(SHARD))
+        rows = rows.withColumn("top_folder", F.substring_index("relative_path", "/", 2))
+        order = [*partitions, "top_folder", *FILE_ID]
+        if drop_repeats:
+            n_slices = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 4 + 1
+            keyed = rows.withColumns({"slice": F.pmod(F.xxhash64("apk_sha256"), n_slices), "digest": row_digest()})
+            copy_no = F.row_number().over(Window.partitionBy(*order, "slice", "digest").orderBy("digest"))
+            spread = keyed.repartition(*partitions, "slice").withColumn("copy_no", copy_no).where("copy_no = 1")
+        else:
+            # A rebalance merges small shards into one task and cuts the shard of a huge app into many.
+            spread = rows.hint("rebalance", *partitions)
+        arranged = spread.sortWithinPartitions(*order).select(*_STORED.names)
+        arranged.write.parquet(draft, mode="append", partitionBy=partitions, compression="zstd")
+
+    def _replace(self, arrived: DataFrame, key: Sequence[str], draft: str) -> DataFrame:
+        """Copy what else the files of the replaced releases hold to the draft, and return the ledger's new events."""
+        replaced = broadcast_if_small(self._holdings().join(arrived, key, "left_semi"))
+        affected = self._read_files(replaced)
+        self._add_to_draft(affected.join(replaced, RELEASE_ID, "left_anti"), draft)
+        sizes = affected.groupBy(*RELEASE_ID).agg(F.count("*").alias("rows"), F.sum(stored_bytes()).alias("bytes"))
+        return stack(
+            replaced.select("file").distinct().withColumn("event", F.lit("set_aside")),
+            sizes.join(replaced, RELEASE_ID, "left_semi").withColumn("event", F.lit("retired")),
+        )
+
+    def _finish_replacing(self) -> None:
+        """Hide the replaced files from other readers too. After a stop, the next write takes this up again."""
+        if marker := self._unfinished():
+            for path in self._paths(self._set_aside()):
+                folder, name = posixpath.split(path)
+                if (file := Folder(self.spark, path)).exists():
+                    file.publish_as(Folder(self.spark, f"{folder}/_replaced-{name}"))
+            marker.publish_as(Folder(self.spark, f"{posixpath.dirname(marker.uri)}/_finished"))
+
+    def _unfinished(self) -> Folder | None:
+        marker = Folder(self.spark, f"{self._folder.batch_path(self._folder.next_batch() - 1)}/{_UNFINISHED}")
+        return marker if marker.exists() else None
 
-        written = self.spark.read.schema(self._table.schema).parquet(draft).select(*RELEASE_ID).distinct()
-        written.withColumn(BATCH, F.lit(number).cast("long")).write.parquet(f"{draft}/{_RELEASES}")
-        if replacing:
-            retired = self._live_entries().join(self._entries([draft], _RELEASES), replacing, "left_semi")
-            retired.write.parquet(f"{draft}/{_RETIRED}")
-        self._table.publish(draft, number)
+    def _partitions(self) -> list[str]:
+        if not self.exists():
+            return self._first_partitions
+        names, path = [], self._folder.batch_path(self._folder.next_batch() - 1)
+        while SHARD not in names:
+            child = Folder(self.spark, path).visible_children()[0]
+            names, path = [*names, child.partition("=")[0]], f"{path}/{child}"
+        return names
 
     def _live_rows(self) -> DataFrame:
-        numbers = self._table.batches()
-        return self._without_retired(self._table.read_batches(numbers), numbers)
-
-    def _live_entries(self) -> DataFrame:
-        numbers = self._table.batches()
-        return self._without_retired(self._entries(list(map(self._table.batch_path, numbers)), _RELEASES), numbers)
-
-    def _without_retired(self, rows: DataFrame, numbers: Sequence[int]) -> DataFrame:
-        """Spark sizes the retired list by its files, and broadcasts it only while it is small."""
-        folders = map(self._table.batch_path, numbers)
-        replacing = [folder for folder in folders if Folder(self.spark, f"{folder}/{_RETIRED}").exists()]
-        if not replacing:
-            return rows
-        return rows.join(self._entries(replacing, _RETIRED), _RELEASE_ENTRY.names, "left_anti")
-
-    def _entries(self, folders: Sequence[str], kind: str) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, _RELEASE_ENTRY)
-        return self.spark.read.schema(_RELEASE_ENTRY).parquet(*(f"{folder}/{kind}/*.parquet" for folder in folders))
+        if self._unfinished():
+            return self._read_files(self._holdings())
+        return self._read_paths([self.path] if self.exists() else [])
+
+    def _read_files(self, holdings: DataFrame) -> DataFrame:
+        return self._read_paths(self._paths(holdings))
+
+    def _paths(self, events: DataFrame) -> list[str]:
+        """No more than Spark would list to read the table. The ledger has them as URIs below the store."""
+        return [f"{self.path}/{unquote(file)}" for (file,) in events.select("file").distinct().collect()]
+
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, CORPUS)
+        return self.spark.read.schema(_STORED).option("basePath", self.path).parquet(*paths).select(*CORPUS.names)
+
+    def _holdings(self) -> DataFrame:
+        return self._ledger().where("event = 'holds'").join(self._set_aside(), "file", "left_anti")
+
+    def _set_aside(self) -> DataFrame:
+        return self._ledger().where("event = 'set_aside'")
+
+    def _draft_holdings(self, draft: str, number: int) -> DataFrame:
+        below_draft = F.substring_index("_metadata.file_path", posixpath.basename(draft), -1)
+        file = F.concat(F.lit(f"{BATCH}={number}"), below_draft)
+        rows = self.spark.read.schema(_STORED).parquet(draft)
+        return rows.select(F.lit("holds").alias("event"), file.alias("file"), *RELEASE_ID).distinct()
+
+    def _ledger(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        numbers = self._folder.unabsorbed() if numbers is None else numbers
+        paths = [f"{self._folder.batch_path(number)}/_ledger/*.parquet" for number in numbers]
+        schema = StructType.fromDDL(_LEDGER)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
 
 def stored_columns(spark: SparkSession, path: str) -> set[str]:

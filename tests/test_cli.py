@@ -28,11 +28,13 @@ def test_ingest_convert_and_analyse(tmp_path, capsys):
     first = write_tree(tmp_path / "hash", tree("com.one", 1, files=smali("com.ads.A")))
     second = write_tree(tmp_path / sha256(package), tree("com.two", 2, files=smali("com.ads.B")))
 
-    main(["ingest", store, first])
+    main(["ingest", store, first, "--shard-digits", "2"])
     main(["convert", store, str(tmp_path / "buffer"), str(tmp_path / "archive"), second])
     assert (tmp_path / f"archive/com.two-2-{sha256(package)[:12]}.apk").read_bytes() == package
 
-    main(["compact", store, str(tmp_path / "compact")])
+    main(["compact", store, str(tmp_path / "compact"), "--partition-by", "extension"])
+    assert any(tmp_path.glob("store/batch=0/content_mode=text/app_shard=h??"))
+    assert any(tmp_path.glob("compact/batch=0/extension=smali/app_shard=h?"))
     with pytest.raises(FileExistsError):
         main(["compact", store, store])
 
@@ -45,7 +47,7 @@ def test_ingest_convert_and_analyse(tmp_path, capsys):
         ("com.two", ["Ads"]),
     ]
     main([*scan, "--trackers", str(tmp_path / "trackers.json"), "--out", str(tmp_path / "envelope")])
-    assert json_lines(tmp_path / "envelope") == [envelope | {"first_record_no": 1}]
+    assert json_lines(tmp_path / "envelope") == [envelope]
     with pytest.raises(ValueError, match="needs the tracker lists"):
         main(scan)
 
