@@ -14,9 +14,11 @@ from apklake.sources import envelopes, lookups
 from apklake.sources.app_folders import read_app_folders, write_app_folders
 from apklake.sources.batch_tables import BatchTable, KeyedTable
 from apklake.sources.corpus_store import CorpusStore, InvalidCorpusError, validate_tables
+from apklake.sources.filesystem import Folder
 from apklake.sources.folders import read_decoded_trees, read_landed_files, write_files
-from tests.support.build import decoded, frame, release
+from tests.support.build import decoded, frame, release, sha256
 from tests.support.results import assert_same_rows, json_lines, records
+from tests.support.shuffles import executed
 
 FILES = {"/a.txt": "text", "/b.png": b"blob"}
 ROWS = release("com.one", 1, FILES) + release("com.one", 2, FILES, name=None) + release("org.two", 1, FILES) * 2
@@ -52,13 +54,29 @@ def test_of_two_writers_the_second_fails(spark, tmp_path):
     assert table.read().count() == 2
 
 
-def test_a_keyed_table_is_read_from_its_last_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, written int", ["id"], snapshot_interval=3)
+def test_a_keyed_table_is_read_from_a_few_merged_batches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, written int", ["id"])
     for number in range(5):
         table.upsert(spark.range(number, number + 2).withColumn("written", F.lit(number)))
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
     assert_same_rows(table.read(before=2), [(0, 0), (1, 1), (2, 1)])
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=3", "batch=4"}
+    for number in (9, 15):
+        table.upsert(spark.range(1).withColumn("written", F.lit(number)), number)
+        assert_same_rows(table.read(), [(0, number), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
+
+
+def test_a_lookup_reads_no_more_as_the_history_grows(spark, tmp_path):
+    table, scanned = KeyedTable(spark, str(tmp_path), "hash string", ["hash"]), []
+    wanted = spark.range(1).select(F.md5(F.lit("7")).alias("hash"))
+    for number in range(16):
+        ids = spark.range(number * 30_000, (number + 1) * 30_000, numPartitions=1)
+        table.upsert(ids.select(F.md5(F.col("id").cast("string")).alias("hash")))
+        if number in (3, 15):
+            with executed(spark) as queries:
+                assert table.read_near(wanted).count() == 1
+            scanned.append(queries.scanned_rows)
+    assert 0 < max(scanned) <= 20_000
 
 
 def test_the_store_returns_rows_as_they_were_given(store):
@@ -67,15 +85,15 @@ def test_the_store_returns_rows_as_they_were_given(store):
     assert store.releases().count() == 3
 
 
-def test_other_apps_and_modes_are_not_opened(spark, store):
-    wanted = spark.range(1).select(store.location_of(F.lit("org.two"))).first()[0].rpartition("/")[2]
+@pytest.mark.parametrize("pattern", ["org.two", "org.*", "*.tw?"])
+def test_other_apps_and_modes_are_not_opened(store, pattern):
     files = Path(store.path).glob("*/content_mode=*/*/*.parquet")
-    others = [path for path in files if f"=text/{wanted}/" not in str(path)]
+    others = [path for path in files if f"=text/app_shard=h{sha256('org.two')[0]}/" not in str(path)]
     assert len(others) == 3
     for path in others:
         # Damaged on purpose: opening this file would fail the read.
         path.write_bytes(b"not parquet")
-    assert_same_rows(store.read(["org.two"], ["text"]), [ROWS[4]] * 2)
+    assert_same_rows(store.read([pattern], ["text"]), [ROWS[4]] * 2)
 
 
 def test_batches_may_differ_in_their_number_of_shards(spark, store):
@@ -86,14 +104,42 @@ def test_batches_may_differ_in_their_number_of_shards(spark, store):
     assert store.read_releases(store.releases().where("app_id = 'org.two'")).count() == 8
 
 
-def test_replacing_an_app_leaves_no_row_of_it_in_any_mode(spark, store, tmp_path):
-    text_only = release("com.one", 2, {"/new.txt": "new"})
-    for _ in range(2):
+@pytest.mark.parametrize("columns", [["content_mode"], [], ["version_name", "relative_path"]])
+def test_replacing_an_app_leaves_no_row_of_it_for_any_reader(spark, tmp_path, columns):
+    CorpusStore(spark, str(tmp_path / "a store"), 0, columns).append(frame(spark, "corpus_files", ROWS))
+    store, text_only = CorpusStore(spark, str(tmp_path / "a store")), release("com.one", 2, {"/new 100%.txt": "new"})
+    for _ in range(3):
         store.replace_apps(frame(spark, "corpus_files", text_only))
-        assert_same_rows(store.read(), text_only + ROWS[4:])
-    compact = CorpusStore(spark, str(tmp_path / "compact"))
-    store.compact_into(compact)
-    assert_same_rows(spark.read.parquet(compact.path).select(*CORPUS.names), text_only + ROWS[4:])
+    location = spark.range(1).select(store.location_of(F.lit("com.one"))).first()[0]
+    for rows in (store.read(), store.read(["?*"]), spark.read.schema(CORPUS).parquet(store.path)):
+        assert_same_rows(rows.select(*CORPUS.names), text_only + ROWS[4:])
+    assert_same_rows(spark.read.parquet(location).where("app_id = 'com.one'").select("content_text"), [("new",)])
+    assert_same_rows(store.retirements().select("rows", "bytes"), [(2, 8), (2, 8), (1, 3), (1, 3)])
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_replacement_may_stop_between_any_two_renames(spark, store, monkeypatch, renames):
+    text_only, rename, done = release("com.one", 2, {"/new.txt": "new"}), Folder.publish_as, []
+
+    def rename_or_stop(folder, target):
+        if len(done) == renames:
+            raise InterruptedError
+        done.append(rename(folder, target))
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Folder, "publish_as", rename_or_stop)
+        store.replace_apps(frame(spark, "corpus_files", text_only))
+    expected = text_only + ROWS[4:] if renames else ROWS
+    assert_same_rows(store.read(), expected)
+    store.append(frame(spark, "corpus_files", []))
+    assert_same_rows(spark.read.parquet(store.path).select(*CORPUS.names), expected)
+
+
+def test_a_value_that_a_folder_name_would_lose_is_refused(spark, tmp_path):
+    store = CorpusStore(spark, str(tmp_path / "store"), partition_columns=["version_name"])
+    with pytest.raises(Exception, match="empty string"):
+        store.append(frame(spark, "corpus_files", release("com.one", 1, FILES, name="")))
+    assert not store.exists()
 
 
 def test_replacing_a_release_leaves_the_rest_of_its_app(spark, store):
@@ -180,17 +226,17 @@ def test_a_broken_lookup_file_is_not_read_as_empty(spark, tmp_path):
         lookups.read_tracker_lists(spark, str(tmp_path / "cut.json")).collect()
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
-    ("releases", "limit", "pages"), [(7, 2, 1), (7, 5, 2), (7, 0, 3), (7, -1, 3), (0, 2, 1), (0, 0, 1)]
+    ("releases", "limit"), [(1200, 501), (1200, 1001), (1200, 0), (1200, -1), (7, 0), (0, 2), (0, 0)]
 )
-def test_envelopes(spark, tmp_path, releases, limit, pages):
-    rows = [release("é\u2028\n", code, FILES, name="" if code else None)[0] for code in range(releases)]
+def test_an_envelope_is_one_object_whatever_its_length(spark, tmp_path, releases, limit):
+    rows = [release("é\u2028\n,", code, FILES, name="" if code else None)[0] for code in range(releases)]
     results = frame(spark, "corpus_files", rows[::-1]).select(*RELEASE_KEY)
     kept = [{name: row[name] for name in RELEASE_KEY} for row in (rows[:limit] if limit > 0 else rows)]
-    envelopes.write_envelope(results, str(tmp_path / "out"), limit, page_size=3)
+    envelopes.write_envelope(results, str(tmp_path / "out"), limit)
 
-    written = sorted(json_lines(tmp_path / "out"), key=lambda page: page["first_record_no"])
-    assert [(page["total"], page["output_limit"]) for page in written] == [(len(kept), limit)] * pages
-    assert [record for page in written for record in page["records"]] == kept
+    assert json_lines(tmp_path / "out") == [{"total": len(kept), "output_limit": limit, "records": kept}]
+    assert any(tmp_path.glob("out/part-long-*")) == (len(kept) > envelopes.SHORT_RECORDS)
     read_back = envelopes.read_records(spark, str(tmp_path / "out"), results.schema)
     assert_same_rows(read_back, [(number, *row.values(), len(kept), limit) for number, row in enumerate(kept, 1)])
