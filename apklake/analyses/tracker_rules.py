@@ -19,9 +19,6 @@ DOMAIN = "domain"
 # A rule that holds any of these is searched for as a regular expression instead of as plain text.
 REGEX_MARKS = ("..", "*", "\\", "?", "{", "}", "[", "]", "+", "^", "$", "=", ">", "!", "&")
 
-# Rules become part of the query plan. Lists are curated by hand and hold some thousands at most.
-MAX_RULES = 100_000
-
 
 def flatten_rules(trackers: DataFrame) -> DataFrame:
     """One row per source, kind and distinct rule.
@@ -74,9 +71,8 @@ class TrackerRules:
                 CASE WHEN NOT is_regex THEN lower(rule) END AS search_text,
                 CASE WHEN is_regex THEN {_if_well_formed("lower(pattern)")} END AS search_pattern)""",
         )
-        rows = compiled.take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"the chosen tracker lists have more than {MAX_RULES} rules")
+        # Rules become part of the query plan. Lists are curated by hand and do not grow with the corpus.
+        rows = compiled.collect()
 
         def rules_of(wanted: str) -> list[Rule]:
             return [Rule(**rule.asDict()) for kind, rule in rows if kind == wanted]
