@@ -1,5 +1,7 @@
 """Raw packages in the download buffer: their catalogue, and their way into the corpus and the archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +45,22 @@ def archive_name() -> Column:
     return F.format_string(ARCHIVE_NAME_FORMAT, "app_id", "version_code", "apk_sha256")
 
 
-def convert_packages(packages: DataFrame, trees: Trees, store: CorpusStore, archive_folder: str) -> DataFrame:
+def convert_packages(
+    packages: DataFrame,
+    trees: Trees,
+    store: CorpusStore,
+    archive_folder: str,
+    precedence: Sequence[str] = ("landed_at", "file_path"),
+) -> DataFrame:
     """Store the tree of each new package, archive the package, and return a receipt for every file.
 
     ``status`` is ``not_decoded``, ``invalid``, ``duplicate`` or ``stored``; how a package is signed is
-    reported but never changes it. The corpus is written last, so after a stop at any earlier point the
-    next run still finds the packages new. The buffer is left as it is.
+    reported but never changes it. Of files with the same bytes, the first by ``precedence`` counts. The corpus is
+    written last, so after a stop at any earlier point the next run still finds the packages new. The buffer is
+    left as it is.
     """
     store.check()
-    decisions = measure(_decide(packages, trees, store))
+    decisions = measure(_decide(packages, trees, store, precedence))
     stored = decisions.join_side.where(F.col("status") == STORED)
     signing = materialize(signing_summary(packages))
     write_files(packages.join(stored, "file_path").select("archive_name", "content"), archive_folder)
@@ -59,7 +68,7 @@ def convert_packages(packages: DataFrame, trees: Trees, store: CorpusStore, arch
     return decisions.rows.drop("tree_root").join(signing, "file_path")
 
 
-def _decide(packages: DataFrame, trees: Trees, store: CorpusStore) -> DataFrame:
+def _decide(packages: DataFrame, trees: Trees, store: CorpusStore, precedence: Sequence[str]) -> DataFrame:
     valid_tree = F.when(
         F.col("status") != INVALID, F.struct("tree_root", "app_id", "version_code", "version_name", "status")
     )
@@ -68,7 +77,7 @@ def _decide(packages: DataFrame, trees: Trees, store: CorpusStore) -> DataFrame:
         .groupBy("apk_sha256")
         .agg(F.min(valid_tree).alias("tree"), F.count("*").alias("trees"))
     )
-    deliveries = mark_first(hashed_packages(packages), ["apk_sha256"], F.struct("landed_at", "file_path"))
+    deliveries = mark_first(hashed_packages(packages), ["apk_sha256"], F.struct(*precedence))
     status = (
         F.when(F.col("trees").isNull(), NOT_DECODED)
         .when(F.col("tree").isNull(), INVALID)

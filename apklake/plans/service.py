@@ -1,10 +1,13 @@
 """Plans that work through the service's queue of requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from apklake.operators.filters import of_apps
 from apklake.plans.analyses import permission_scan
-from apklake.plans.inputs import output_folder
-from apklake.service import queue, requests
+from apklake.plans.inputs import output_folder, stored_copy
+from apklake.service import conversions, queue, requests
 from apklake.session import materialize
 from apklake.sources.envelopes import read_records, write_envelope
 from apklake.sources.tables import Tables
@@ -23,27 +26,36 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 def resolve_conversion_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of packages to convert, with missing files and repeats marked."""
     tables = Tables(spark, data_dir)
-    return requests.resolve_conversions(tables.service_tasks, tables.package_files, BUFFER_FOLDER)
+    return requests.resolve_conversions(tables.service_tasks, tables.package_files, BUFFER_FOLDER).drop("priority")
+
+
+def run_conversion_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the requested packages into a copy of the corpus and an archive, and answer every request."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    inputs = tables.service_tasks, tables.package_files, tables.decoded_files, stored_copy(tables, folder)
+    receipts = materialize(conversions.run_conversion_requests(*inputs, BUFFER_FOLDER, f"{folder}/archive"))
+    receipts.write.json(f"{folder}/receipts", ignoreNullFields=False)
+    return receipts
 
 
 def run_analysis_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every queued analysis and write its result envelope."""
     tables, path = Tables(spark, data_dir), f"{output_folder(spark, out_dir)}/envelopes"
     return queue.run_analysis_requests(
-        tables.service_tasks, tables.corpus_files, tables.trackers, tables.permission_levels, path
+        tables.service_tasks, partial(of_apps, tables.corpus_files), tables.trackers, tables.permission_levels, path
     )
 
 
 def batch_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all queued text searches, from one pass over the corpus."""
     tables = Tables(spark, data_dir)
-    return queue.batch_text_search(tables.service_tasks, tables.corpus_files)
+    return queue.batch_text_search(tables.service_tasks, partial(of_apps, tables.corpus_files))
 
 
 def batch_code_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all queued code searches, from one pass over the corpus."""
     tables = Tables(spark, data_dir)
-    return queue.batch_code_scan(tables.service_tasks, tables.corpus_files)
+    return queue.batch_code_scan(tables.service_tasks, partial(of_apps, tables.corpus_files))
 
 
 def export_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

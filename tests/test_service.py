@@ -5,11 +5,16 @@ import json
 import pytest
 
 from apklake.plans import service as plans
+from apklake.plans.definitions import sql_definition
+from apklake.service import queue
+from apklake.service.conversions import run_conversion_requests
 from apklake.service.tasks import Task
-from apklake.sources.envelopes import PAGE_SIZE
+from apklake.sources.corpus_store import CorpusStore
+from apklake.sources.envelopes import SHORT_RECORDS
 from apklake.sources.tables import Tables
-from tests.support.build import analysis, release, write_tables
-from tests.support.results import assert_same_rows, json_lines, table
+from tests.support.build import analysis, decoded, landed, release, request, sha256, tree, write_tables, zipped
+from tests.support.results import assert_same_rows, json_lines, run_sql, table
+from tests.support.shuffles import executed
 
 
 def test_the_queue_answers_each_request_as_if_it_ran_alone(spark, awkward_dir, tmp_path):
@@ -31,21 +36,87 @@ def test_the_queue_answers_each_request_as_if_it_ran_alone(spark, awkward_dir, t
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_long_result_of_one_app_is_limited_and_paged_in_order(spark, tmp_path):
-    count = 2 * PAGE_SIZE + 7
-    limits = {"all": 0, "most": PAGE_SIZE + 1, "one": 1}
+def test_a_long_result_of_one_app_is_limited_and_in_order_in_one_envelope(spark, tmp_path):
+    count = SHORT_RECORDS + 7
+    limits = {"all": 0, "also all": -1, "most": SHORT_RECORDS + 1, "many": 501, "one": 1}
     data_dir = write_tables(
         tmp_path / "tables",
         corpus_files=[row for code in reversed(range(count)) for row in release("com.hot", code, {"/a.txt": "x"})],
         service_tasks=[analysis(task, "task_text_search", search_terms=["x"], limit=limits[task]) for task in limits],
     )
     plans.run_analysis_requests(spark, data_dir, str(tmp_path))
-    written = sorted(json_lines(tmp_path / "envelopes"), key=lambda page: page["first_record_no"])
-    for task, limit in limits.items():
-        pages = [page for page in written if page["task_id"] == task]
-        assert {page["total"] for page in pages} == {limit or count}
-        assert max(len(page["records"]) for page in pages) <= PAGE_SIZE
-        assert [record["version_code"] for page in pages for record in page["records"]] == [*range(limit or count)]
+    written = json_lines(tmp_path / "envelopes")
+    assert sorted(envelope["task_id"] for envelope in written) == sorted(limits)
+    for envelope in written:
+        assert envelope["total"] == (max(limits[envelope["task_id"]], 0) or count)
+        assert [record["version_code"] for record in envelope["records"]] == [*range(envelope["total"])]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("apps", [["com.one", "org.t?o"], ["*"], ["*.one", "*?" * 30 + "#"]])
+def test_named_apps_reach_the_scan_and_no_text_or_list_of_apps_is_shuffled(spark, tmp_path, apps):
+    searches = ("task_text_search", "task_code_scan")
+    data_dir = write_tables(
+        tmp_path / "tables",
+        corpus_files=[row for app in ("com.one", "org.two", "x" * 90) for row in release(app, 1, {"/a.smali": "x"})],
+        service_tasks=[analysis(task, task, search_terms=["x"], app_parquet_basenames=apps) for task in searches],
+    )
+    with executed(spark) as queries:
+        totals = {row.total for row in plans.run_analysis_requests(spark, data_dir).collect()}
+    assert totals == {{"com.one": 2, "*": 3, "*.one": 1}[apps[0]]}
+    scans = [scan for scan in queries.steps("Scan parquet") if "apk_sha256" in scan or "app_id" in scan]
+    assert len(scans) == 2 and all("content_text" in scan for scan in scans), scans
+    assert queries.shuffles_of("app_id") and not queries.shuffles_of("content_text")
+    if apps[0] == "com.one":
+        assert all("Or(EqualTo(app_id,com.one),StringStartsWith(app_id,org.t))" in scan for scan in scans)
+
+
+def test_a_queue_too_large_to_broadcast_gives_the_same_in_waves(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(queue, "WAVE_BYTES", 3000)
+    expected = run_sql(sample_dir, sql_definition("batch_text_search"))
+    with executed(spark) as queries:
+        assert_same_rows(plans.batch_text_search(spark, sample_dir), expected)
+    assert sum("content_text" in scan for scan in queries.steps("Scan parquet")) > 1
+
+
+def test_only_requested_packages_are_converted_and_every_request_is_answered(spark, tmp_path):
+    packages = {name: zipped({"classes.dex": name}) for name in ("new", "stored", "bad", "raw", "unasked")}
+    packages["copy"] = packages["new"]
+    trees = {"new": tree("com.new", 2), "stored": tree("com.old", 1), "bad": {"/a": "a"}, "unasked": tree("com.no", 1)}
+
+    def conversion(task_id: str, name: str | None, priority: int | None = None) -> dict:
+        return request(task_id, "convert_and_move_apk", {"apk_filename": name}, priority=priority)
+
+    asked = [conversion("a", "new", 5), conversion("b", "copy"), conversion("c", "copy"), conversion("d", None)]
+    data_dir = write_tables(
+        tmp_path / "tables",
+        service_tasks=[*asked, *(conversion(name, name) for name in ("stored", "bad", "raw", "absent"))] * 2,
+        package_files=[landed(f"/srv/buffer/{name}", body) for name, body in packages.items()],
+        decoded_files=[row for name, files in trees.items() for row in decoded(f"/w/{sha256(packages[name])}", files)],
+        corpus_files=release("com.old", 1, {"/a.txt": "a"}, sha=sha256(packages["stored"])),
+    )
+    receipts = plans.run_conversion_requests(spark, data_dir, str(tmp_path))
+    assert_same_rows(
+        receipts.selectExpr("task_id", "status", "app_id", "signature_verified", "stored_rows", "error_text > ''"),
+        [
+            ("b", "stored", "com.new", False, 2, None),
+            ("a", "duplicate", "com.new", False, 0, True),
+            ("c", "repeat", None, None, 0, True),
+            ("d", "bad_request", None, None, 0, True),
+            ("stored", "duplicate", "com.old", False, 0, True),
+            ("bad", "invalid", None, False, 0, True),
+            ("raw", "not_decoded", None, False, 0, True),
+            ("absent", "missing_file", None, None, 0, True),
+        ],
+    )
+    assert_same_rows(receipts, json_lines(tmp_path / "receipts"))
+    assert [path.read_bytes() for path in (tmp_path / "archive").iterdir()] == [packages["new"]]
+
+    tables, store = Tables(spark, data_dir), CorpusStore(spark, str(tmp_path / "corpus"))
+    inputs = tables.service_tasks, tables.package_files, tables.decoded_files
+    again = run_conversion_requests(*inputs, store, plans.BUFFER_FOLDER, str(tmp_path / "archive"))
+    assert again.where("status = 'stored' OR stored_rows > 0").isEmpty()
+    assert_same_rows(store.read().select("app_id"), [("com.old",), ("com.new",), ("com.new",)])
 
 
 @pytest.mark.parametrize(
