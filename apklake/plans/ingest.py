@@ -1,13 +1,11 @@
 """Plans that take in packages and trees, and read the stored corpus."""
 
-import shlex
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apklake.functions.content import CONTENT_MODES, TEXT
-from apklake.ingest import decoding, loading, packages
-from apklake.ingest.trees import NEW, DecodedTrees
+from apklake.ingest import loading, packages, reconciliation
+from apklake.ingest.trees import NEW, DecodedTrees, ZippedTrees
 from apklake.operators.archives import member_table
 from apklake.operators.projections import stack
 from apklake.operators.releases import per_release
@@ -64,11 +62,11 @@ def convert_packages(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return receipts
 
 
-def decode_packages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn each package into a tree with the command in ``spark.apklake.decoder``, or else only unpack it."""
-    decoder = shlex.split(spark.conf.get("spark.apklake.decoder", ""))
-    trees_path = f"{output_folder(spark, out_dir)}/decoded_files.parquet"
-    return decoding.decode_packages(Tables(spark, data_dir).package_files, trees_path, decoder)
+def reconcile_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which packages are stored, waiting, stuck or lost."""
+    tables = Tables(spark, data_dir)
+    trees = DecodedTrees(tables.decoded_files), ZippedTrees(tables.tree_archives)
+    return reconciliation.reconcile_packages(tables.download_records, tables.package_files, tables.corpus_files, *trees)
 
 
 def package_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +81,8 @@ def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = No
         tables.package_files.select(F.lit("package").alias("origin"), "file_path", "content"),
         tables.tree_archives.select(F.lit("tree").alias("origin"), "file_path", "content"),
     )
-    return write_table(member_table(archives), f"{output_folder(spark, out_dir)}/members").drop("error", "content")
+    members = write_table(member_table(archives), f"{output_folder(spark, out_dir)}/members")
+    return members.where("part_no = 0").drop("error", "part_no", "content")
 
 
 def scan_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,23 +1,24 @@
-"""Appending, repairing, converting, decoding and migrating."""
+"""Appending, repairing, converting, compacting, migrating and reconciling."""
 
-import sys
 from collections import Counter
 
 import pytest
 
 from apklake.ingest import loading
-from apklake.ingest.decoding import decode_packages
 from apklake.ingest.packages import convert_packages
 from apklake.ingest.trees import DecodedTrees, ZippedTrees
 from apklake.operators import archives
 from apklake.plans import ingest as plans
+from apklake.signing.digests import digest_audit
 from apklake.sources.app_folders import write_app_folders
 from apklake.sources.corpus_store import CorpusStore
 from apklake.sources.filesystem import Folder
+from apklake.sources.folders import list_decoded_trees, write_files
 from apklake.sources.tables import Tables
 from tests.support import models
-from tests.support.build import decoded, frame, landed, release, sha256, smali, tree, zipped
+from tests.support.build import decoded, frame, landed, release, sha256, tree, write_tables, zipped
 from tests.support.results import assert_same_rows, json_lines, query, table
+from tests.support.shuffles import executed
 
 TREE = tree("com.one", 1, files={"/icon.png": b"png"})
 TREE_ROWS = release("com.one", 1, TREE, sha="hash")
@@ -89,6 +90,9 @@ def test_resuming_survives_a_second_stop(spark, trees, store, monkeypatch):
 
 def test_migration_drops_repeats_and_can_be_run_again(spark, store, tmp_path):
     write_app_folders(frame(spark, "corpus_files", TREE_ROWS + TREE_ROWS[2:]), str(tmp_path / "old"))
+    with executed(spark) as queries:
+        loading.migrate_app_folders(str(tmp_path / "old"), CorpusStore(spark, str(tmp_path / "first")))
+    assert queries.shuffles_of("content_blob") == 1
     for _ in range(2):
         report = loading.migrate_app_folders(str(tmp_path / "old"), store)
         assert_same_rows(report.where("content_mode = 'blob'"), [("com.one", "blob", 2, 1, 1, 3)])
@@ -155,29 +159,80 @@ def test_an_archive_too_large_to_buffer_is_still_checked_before_any_member_is_gi
     assert_same_rows(members.select("file_path", "size_bytes"), expected)
 
 
-def test_decoded_packages_can_be_ingested(spark, store, tmp_path):
-    files = tree("com.one", 1, files=smali("com.one.Main"))
-    # A stand-in decoder, whose made-up package format is a zipped tree written backwards.
-    decoder = "import sys; sys.stdout.buffer.write(sys.stdin.buffer.read()[::-1] or sys.exit('empty'))"
-    package = zipped(files)[::-1]
-    packages = frame(spark, "package_files", [landed("a", package), landed("copy", package), landed("b", b"")])
-    report = decode_packages(packages, str(tmp_path / "trees"), [sys.executable, "-c", decoder])
+def test_a_member_too_large_for_one_value_is_kept_in_parts(spark, store, monkeypatch):
+    monkeypatch.setattr(archives, "WHOLE_BYTES", 500)
+    monkeypatch.setattr(archives, "PART_BYTES", 300)
+    huge = bytes(range(256)) * 3
+    table = frame(spark, "tree_archives", [landed("/landing/hash.zip", zipped({**TREE, "/huge.txt": huge}))])
+    members = archives.member_table(table).where("member_name = 'huge.txt'").orderBy("part_no").collect()
+    assert {(row.readable, row.size_bytes, row.member_sha256) for row in members} == {(True, 768, sha256(huge))}
+    assert [row.content for row in members] == [None, huge[:300], huge[300:600], huge[600:]]
+    assert digest_audit(table).first().undeclared == archives.member_table(table).where("part_no = 0").count() == 4
+
+    assert statuses(loading.append_trees(ZippedTrees(table), store)) == {"new": 1}
+    (listed,) = release("com.one", 1, {"/huge.txt": huge}, sha="hash")
+    assert_same_rows(store.read(), [*TREE_ROWS, listed | {"content_blob": None}])
+    assert b"".join(row.content_blob for row in store.read(modes=["part"]).orderBy("filename").collect()) == huge
+
+
+def test_an_archive_that_turns_unreadable_after_it_was_admitted_fails_the_job(spark):
+    tables = (frame(spark, "tree_archives", [landed("h.zip", zipped(TREE)[:end])]) for end in (None, -9))
+    sound, cut = map(ZippedTrees, tables)
+    with pytest.raises(Exception, match="changed while it was ingested"):
+        cut.corpus_rows(sound.identities()).collect()
+
+
+def test_zip_files_are_not_shuffled(spark, store):
+    with executed(spark) as queries:
+        loading.append_trees(ZippedTrees(frame(spark, "tree_archives", [landed("hash.zip", zipped(TREE))])), store)
+    assert (queries.shuffles_of("content"), queries.shuffles_of("content_blob")) == (0, 1)
+
+
+def test_the_other_files_of_a_refused_tree_are_not_opened(spark, store, tmp_path):
+    rows = decoded("/hash", TREE) + decoded("/bad", {"/gone.txt": "x"})
+    write_files(frame(spark, "decoded_files", rows).select("file_path", "content"), str(tmp_path))
+    listing = list_decoded_trees(spark, [str(tmp_path / "hash"), str(tmp_path / "bad")])
+    (tmp_path / "bad/gone.txt").unlink()
+    assert statuses(loading.append_trees(DecodedTrees(listing), store)) == {"new": 1, "invalid": 1}
+    assert_same_rows(store.read(), TREE_ROWS)
+
+
+def test_compaction_reports_the_room_won_back_and_leaves_the_old_store(spark, trees, store, tmp_path):
+    neighbour = release("org.two", 1, {"/a.txt": "é"}) * 2
+    for rows in (release("com.one", 5, {"/a.txt": "old", "/b.png": b"blob"}), neighbour[:1], neighbour[1:]):
+        store.append(frame(spark, "corpus_files", rows))
+    loading.overwrite_apps(trees, store)
+    before, target = sorted((tmp_path / "store").rglob("*")), CorpusStore(spark, str(tmp_path / "new"))
+    report = loading.compact(store, target, str(tmp_path / "usage"))
+    assert_same_rows(report, [("com.one", 1, 3, sum(map(len, TREE.values())), 2, 7), ("org.two", 1, 2, 4, 0, 0)])
+    assert_same_rows(spark.read.parquet(target.path).select(*TREE_ROWS[0]), TREE_ROWS + neighbour)
+    assert sorted((tmp_path / "store").rglob("*")) == before
+    (usage,) = json_lines(tmp_path / "usage")
+    assert (usage["old"]["data_files"], usage["new"]["data_files"]) == (4, 3)
+    assert usage["new"]["bytes"] < usage["old"]["bytes"]
+
+
+def test_every_package_is_traced_as_far_as_it_got(spark, tmp_path):
+    raw, stored = zipped({"classes.dex": b"dex"}), {"whole": TREE, "half": {"/icon.png": b"png"}, "alone": {"/a": "a"}}
+    logged = [(1, "z.log", "lost"), *[(2, "a.log", "lost")] * 2, (3, "a.log", "whole"), (4, "a.log", None)]
+    data_dir = write_tables(
+        tmp_path,
+        corpus_files=[row for sha, files in stored.items() for row in release("com.stored", 1, files, sha=sha) * 2],
+        decoded_files=[*decoded("/1/whole", TREE), *decoded("/2/whole", {"/stray": "x"}), *decoded("/1/waits", TREE)],
+        tree_archives=[landed("/l/half.zip", zipped(TREE)), landed("/l/cut.zip", zipped(TREE)[:-9])],
+        package_files=[landed("/b/a", raw), landed("/b/copy", raw), landed("/b/empty", b"")],
+        download_records=[dict(zip(("record_id", "app_id", "apk_sha256"), row)) for row in logged],
+    )
     assert_same_rows(
-        report.select("file_path", "status", "error", "smali_files"),
+        plans.reconcile_packages(spark, data_dir),
         [
-            ("a", "decoded", None, 1),
-            ("copy", "decoded", None, 1),
-            ("b", "failed", "the decoder exited with 1: empty", 0),
+            ("whole", "com.stored", "stored", 1, 0, 2, 1, 3),
+            ("half", "com.stored", "partly_stored", 0, 0, 1, 1, 1),
+            ("alone", "com.stored", "stored", 0, 0, 0, 0, 1),
+            ("waits", "com.one", "awaits_ingest", 0, 0, 1, 1, 0),
+            ("cut", None, "bad_tree", 0, 0, 1, 0, 0),
+            (sha256(raw), None, "awaits_decoding", 0, 2, 0, 0, 0),
+            (sha256(b""), None, "bad_package", 0, 1, 0, 0, 0),
+            ("lost", "a.log", "lost", 2, 0, 0, 0, 0),
         ],
     )
-    loading.append_trees(DecodedTrees(spark.read.parquet(str(tmp_path / "trees"))), store)
-    assert_same_rows(store.read(), release("com.one", 1, files, sha=sha256(package)))
-
-
-def test_without_a_decoder_packages_are_only_unpacked(spark, data_dir):
-    def status(content: bytes) -> str:
-        names = [name for _, name, _ in models.members(content) or []]
-        return "unpacked" if "AndroidManifest.xml" in names else "failed"
-
-    expected = [(row["file_path"], status(row["content"])) for row in table(data_dir, "package_files")]
-    assert_same_rows(plans.decode_packages(spark, data_dir).select("file_path", "status"), expected)
