@@ -1,4 +1,7 @@
-"""Jobs on zipped decoded trees as they land. Each sees every release once, however often it is delivered."""
+"""Jobs on zipped decoded trees as they land. Each sees every release once, however often it is delivered.
+
+What a job remembers is sorted by key and merged as it grows, so a micro-batch reads only the pages of its own keys.
+"""
 
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
@@ -14,12 +17,12 @@ from apklake.functions.paths import class_name
 from apklake.functions.text import any_of, contains_all
 from apklake.ingest.loading import admitted_rows
 from apklake.ingest.trees import INVALID, NEW, ZippedTrees, admit
-from apklake.operators.joins import measure
+from apklake.operators.joins import measure, skipping_to
 from apklake.operators.projections import explode_lines
 from apklake.operators.releases import CurrentCorpus, gather_sets
 from apklake.schemas import RELEASE_ID
-from apklake.session import materialize
-from apklake.sources.batch_tables import BatchTable
+from apklake.session import materialize, materialize_as_table
+from apklake.sources.batch_tables import BatchTable, KeyedTable
 from apklake.sources.corpus_store import CorpusStore
 from apklake.streaming.jobs import StreamJob
 from apklake.studies.profiles import current_permissions
@@ -36,6 +39,8 @@ class _ArrivalJob(StreamJob):
             "tree_root string, apk_sha256 string, app_id string, version_code bigint, version_name string,"
             " status string, problem string",
         )
+        key = ["apk_sha256", "app_id"]
+        self._admitted = KeyedTable(spark, f"{folder}/admitted", "apk_sha256 string, app_id string", key)
 
     def start(self, archives: DataFrame) -> list[StreamingQuery]:
         return [self._each_batch(archives, self._receive)]
@@ -46,12 +51,18 @@ class _ArrivalJob(StreamJob):
 
     def _receive(self, archives: DataFrame, number: int) -> None:
         trees = ZippedTrees(archives)
-        report = measure(admit(trees.identities(), self._known_releases(number)))
+        identities = materialize(trees.identities())
+        report = measure(admit(identities, self._known_releases(identities, number)))
         self.receipts.append(report.rows, number)
         self._handle(admitted_rows(trees, report), number)
+        self._remember(report.rows.where(F.col("status") == NEW), number)
+
+    def _known_releases(self, arrived: DataFrame, number: int) -> DataFrame:
+        """At least those of the ``arrived`` releases that are not new."""
+        return self._admitted.read_near(arrived, before=number)
 
-    def _known_releases(self, number: int) -> DataFrame:
-        return self.receipts.read(before=number).where(F.col("status") == NEW).select(*RELEASE_ID)
+    def _remember(self, releases: DataFrame, number: int) -> None:
+        self._admitted.upsert(releases, number)
 
     @abstractmethod
     def _handle(self, files: DataFrame, number: int) -> None:
@@ -72,8 +83,11 @@ class IncrementalIngest(_ArrivalJob):
         """The stored rows of the releases that this job has added."""
         return self._store.read_releases(self.receipts.read().where(F.col("status") == NEW))
 
-    def _known_releases(self, number: int) -> DataFrame:
-        return self._store.releases()
+    def _known_releases(self, arrived: DataFrame, number: int) -> DataFrame:
+        return skipping_to(self._store.releases(), arrived, "app_id")
+
+    def _remember(self, releases: DataFrame, number: int) -> None:
+        """The store does."""
 
     def _handle(self, files: DataFrame, number: int) -> None:
         self._store.append(files)
@@ -122,12 +136,11 @@ class PermissionAlerts(_ArrivalJob):
     def __init__(self, corpus: DataFrame, levels: DataFrame, folder: str, interval: str | None = None):
         super().__init__(corpus.sparkSession, folder, interval)
         self._dangerous = dangerous(levels)
-        self._stored = materialize(corpus.select(*RELEASE_ID).distinct())
+        self._stored = materialize_as_table(corpus.select(*RELEASE_ID).distinct().orderBy("apk_sha256"))
         current = CurrentCorpus(corpus.where(is_manifest()))
         baselines = gather_sets(current.releases, granted=current_permissions(current, self._dangerous))
-        self._baselines = materialize(
-            baselines.withColumnsRenamed({"version_code": "baseline_code", "apk_sha256": "baseline_sha256"})
-        )
+        renamed = baselines.withColumnsRenamed({"version_code": "baseline_code", "apk_sha256": "baseline_sha256"})
+        self._baselines = materialize_as_table(renamed.orderBy("app_id"))
         self._alerts = BatchTable(
             self.spark,
             f"{folder}/alerts",
@@ -137,11 +150,12 @@ class PermissionAlerts(_ArrivalJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _known_releases(self, number: int) -> DataFrame:
-        return super()._known_releases(number).unionByName(self._stored)
+    def _known_releases(self, arrived: DataFrame, number: int) -> DataFrame:
+        return super()._known_releases(arrived, number).unionByName(skipping_to(self._stored, arrived, "apk_sha256"))
 
     def _handle(self, files: DataFrame, number: int) -> None:
-        asked = named_permissions(files).join(self._dangerous, "permission", "left_semi").distinct()
+        asked = materialize(named_permissions(files).join(self._dangerous, "permission", "left_semi").distinct())
+        baselines = skipping_to(self._baselines, asked, "app_id")
         is_update = F.col("version_code") > F.col("baseline_code")
         is_new = ~F.array_contains("granted", F.col("permission"))
-        self._alerts.append(asked.join(self._baselines, "app_id").where(is_update & is_new), number)
+        self._alerts.append(asked.join(baselines, "app_id").where(is_update & is_new), number)

@@ -4,7 +4,7 @@ Streaming aggregations cannot count distinct values or take a count back. So the
 seen before, and each micro-batch is turned into increments that are added to the stored counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +14,11 @@ from apklake.functions.dates import utc_date
 from apklake.operators.projections import stack
 from apklake.schemas import FILE_ID, RELEASE_ID
 from apklake.session import materialize
-from apklake.sources.batch_tables import BatchTable, KeyedTable
+from apklake.sources.batch_tables import KeyedTable
 from apklake.streaming.jobs import StreamJob
 
+_SIGHTING = ["value", "measure", "tracker"]
+
 
 class DailyDownloads(StreamJob):
     """Downloads, failures, apps and new packages per UTC day. Records without a time are quarantined.
@@ -57,17 +59,16 @@ class DailyDownloads(StreamJob):
         return self._days.read()
 
     def _count(self, unseen: DataFrame, number: int) -> None:
-        known = self._packages.read(before=number).withColumnRenamed("first_day", "former_day")
+        packages = unseen.where(F.col("measure") == "packages").withColumnRenamed("value", "apk_sha256")
+        known = self._packages.read_near(packages, before=number).withColumnRenamed("first_day", "former_day")
         moved = materialize(
-            unseen.where(F.col("measure") == "packages")
-            .groupBy(F.col("value").alias("apk_sha256"))
+            packages.groupBy("apk_sha256")
             .agg(F.min("download_day").alias("first_day"))
             .join(known, "apk_sha256", "left")
             .where(F.col("former_day").isNull() | (F.col("first_day") < F.col("former_day")))
         )
-        ones = [(F.col("measure") == name).cast("long").alias(name) for name in ("downloads", "failed", "apps")]
         increments = stack(
-            unseen.select("download_day", *ones),
+            unseen.select("download_day", *_ones("downloads", "failed", "apps")),
             moved.select(F.col("first_day").alias("download_day"), F.lit(1).alias("new_packages")),
             moved.dropna().select(F.col("former_day").alias("download_day"), F.lit(-1).alias("new_packages")),
         )
@@ -84,8 +85,8 @@ class TrackerCounts(StreamJob):
         self._counts = KeyedTable(
             spark, f"{folder}/counts", "tracker string, files bigint, releases bigint, apps bigint", key=["tracker"]
         )
-        self._sightings = BatchTable(
-            spark, f"{folder}/sightings", "tracker string, app_id string, apk_sha256 string, files bigint"
+        self._sightings = KeyedTable(
+            spark, f"{folder}/sightings", "value string, measure string, tracker string", key=_SIGHTING
         )
 
     def start(self, corpus: DataFrame) -> list[StreamingQuery]:
@@ -97,18 +98,17 @@ class TrackerCounts(StreamJob):
 
     def _count(self, unseen: DataFrame, number: int) -> None:
         """Files are merged per release first, so that a huge app does not crowd one task."""
-        self._sightings.append(unseen.groupBy("tracker", *RELEASE_ID).agg(F.count("*").alias("files")), number)
-        arrived = self._sightings.read_batches([number])
-        earlier = self._sightings.read(before=number).join(arrived, ["tracker", "app_id"], "left_semi")
+        files = materialize(unseen.groupBy("tracker", *RELEASE_ID).agg(F.count("*").alias("files")))
+        measured = files.selectExpr("tracker", "apk_sha256 AS releases", "app_id AS apps")
+        arrived = measured.unpivot("tracker", ["releases", "apps"], "measure", "value").distinct()
+        first = materialize(arrived.join(self._sightings.read_near(arrived, before=number), _SIGHTING, "left_anti"))
+        increments = stack(files.select("tracker", "files"), first.select("tracker", *_ones("releases", "apps")))
+        _add(self._counts, "tracker", increments, number)
+        self._sightings.upsert(first, number)
 
-        def newcomers(column: str, name: str) -> DataFrame:
-            unknown = arrived.select("tracker", column).subtract(earlier.select("tracker", column))
-            return unknown.select("tracker", F.lit(1).alias(name))
 
-        increments = stack(
-            arrived.select("tracker", "files"), newcomers("apk_sha256", "releases"), newcomers("app_id", "apps")
-        )
-        _add(self._counts, "tracker", increments, number)
+def _ones(*measures: str) -> list[Column]:
+    return [(F.col("measure") == name).cast("long").alias(name) for name in measures]
 
 
 def _add(table: KeyedTable, key: str, increments: DataFrame, number: int) -> None:
