@@ -1,10 +1,12 @@
 """Reading a decoded ``AndroidManifest.xml``."""
 
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from apklake.functions.content import is_text
 
@@ -15,6 +17,16 @@ PERMISSION_LINE_MARKS = ("permission ", ' android:name="')
 PERMISSION_PATTERN = r'android:name="([a-zA-Z0-9_.]+)"'
 # The elements that name a class which the platform itself starts.
 ENTRY_CLASS_PATTERN = r'<(?:application|activity|service|receiver|provider)\s[^>]*android:name="([^"]*)"'
+COMPONENT_KINDS = ("activity", "activity-alias", "service", "receiver", "provider")
+
+_COMPONENT = pa.struct(
+    {
+        "component_no": pa.int64(),
+        **dict.fromkeys(("kind", "name", "exported", "permission", "application_permission"), pa.string()),
+        "has_filter": pa.bool_(),
+        "actions": pa.list_(pa.string()),
+    }
+)
 
 
 def is_manifest() -> Column:
@@ -42,6 +54,38 @@ def manifest_root(content: Column) -> Column:
     return F.arrow_udf(_parse_roots, "well_formed boolean, package string")(content)
 
 
+def declared_components(manifest_text: Column) -> Column:
+    """The components of a manifest in document order, with their attributes as written; none if it is ill-formed."""
+    return F.arrow_udf(_parse_components, from_arrow_type(pa.list_(_COMPONENT)))(manifest_text)
+
+
+def _parse_components(texts: pa.Array) -> pa.Array:
+    return pa.array(map(_components, texts.to_pylist()), pa.list_(_COMPONENT))
+
+
+def _components(text: str | None) -> list[tuple]:
+    # Expat by itself leaves prefixes as they are written, where ElementTree would resolve them.
+    builder, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    try:
+        parser.Parse(text or "", True)
+    except expat.ExpatError:
+        return []
+    applications = builder.close().findall("application")
+    found = [(parent, child) for parent in applications for child in parent if child.tag in COMPONENT_KINDS]
+    return [
+        (
+            number,
+            component.tag,
+            *(component.get(f"android:{name}") for name in ("name", "exported", "permission")),
+            application.get("android:permission"),
+            component.find("intent-filter") is not None,
+            [action.get("android:name") for action in component.findall("intent-filter/action")],
+        )
+        for number, (application, component) in enumerate(found, 1)
+    ]
+
+
 def _parse_roots(contents: pa.Array) -> pa.Array:
     roots = map(_parse_root, contents.to_pylist())
     return pa.array(

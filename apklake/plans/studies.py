@@ -10,6 +10,7 @@ from apklake.sources.tables import Tables, write_table
 from apklake.studies import (
     code,
     domains,
+    exposure,
     history,
     kinship,
     libraries,
@@ -21,6 +22,15 @@ from apklake.studies import (
 )
 
 SENSITIVE_METHODS = ("getDeviceId", "getLastKnownLocation", "getInstalledPackages", "getAccounts")
+CAPABILITIES = [
+    exposure.Capability(name, method, [f"android.permission.{permission}" for permission in permissions])
+    for name, method, *permissions in (
+        ("phone", "getDeviceId", "READ_PHONE_STATE"),
+        ("location", "getLastKnownLocation", "ACCESS_FINE_LOCATION", "ACCESS_COARSE_LOCATION"),
+        ("accounts", "getAccounts", "GET_ACCOUNTS"),
+        ("network", "openConnection", "INTERNET"),
+    )
+]
 
 
 def release_privacy_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,6 +115,18 @@ def sensitive_api_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trackers.sensitive_api_callers(tables.corpus_files, main_rules(tables), SENSITIVE_METHODS)
 
 
+def permission_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The permissions that releases never use, lack, or ask for only on behalf of trackers."""
+    tables = Tables(spark, data_dir)
+    return exposure.permission_usage(tables.corpus_files, main_rules(tables), CAPABILITIES)
+
+
+def manifest_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The components of every release: which are open to other apps, and which belong to trackers."""
+    tables = Tables(spark, data_dir)
+    return exposure.manifest_components(tables.corpus_files, main_rules(tables))
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty domain findings per tracker to check by hand, with weights."""
     tables = Tables(spark, data_dir)

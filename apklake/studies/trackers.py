@@ -175,6 +175,11 @@ def tracker_adoption_by_quarter(corpus: DataFrame, rules: TrackerRules, download
 
 def sensitive_api_callers(corpus: DataFrame, rules: TrackerRules, methods: Sequence[str]) -> DataFrame:
     """Who calls each of some platform methods: a ``tracker``, the app's ``own`` code or ``other`` code."""
+    return count_reach(platform_calls(corpus, rules, methods), ["api_method", "party", "tracker"], "calls")
+
+
+def platform_calls(corpus: DataFrame, rules: TrackerRules, methods: Sequence[str]) -> DataFrame:
+    """One row per line of code and ``api_method`` that it calls, with its ``party`` and ``tracker``. Repeats stay."""
 
     def calls(text: str, method: str) -> Column:
         return F.col(text).contains(f"->{method}(")
@@ -186,13 +191,12 @@ def sensitive_api_callers(corpus: DataFrame, rules: TrackerRules, methods: Seque
         .when(F.col("class_name").startswith(F.concat("app_id", F.lit("."))), "own")
         .otherwise("other")
     )
-    found = (
+    return (
         explode_lines(with_tracker(with_class_name(files), rules.classes, "class_name"))
         .where(F.col("line").contains("invoke-"))
         .select(*FILE_ID, "line_no", F.explode(called).alias("api_method"), party.alias("party"), "tracker")
         .where(F.col("api_method").isNotNull())
     )
-    return count_reach(found, ["api_method", "party", "tracker"], "calls")
 
 
 def review_sample(corpus: DataFrame, rules: TrackerRules, size: int = 20) -> DataFrame:
