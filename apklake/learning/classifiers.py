@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from apklake.analyses.tracker_rules import TrackerRules
 from apklake.analyses.trackers import with_tracker
 from apklake.functions import smali
+from apklake.functions.aggregates import sorted_set
 from apklake.functions.content import is_smali, sha256_hex
 from apklake.learning import token_classifier
 from apklake.learning.token_classifier import fold, probability_of_true, train_and_score
@@ -68,12 +69,10 @@ def classify_tracker_code(corpus: DataFrame, rules: TrackerRules, model_path: st
     labels = classes.groupBy("file_sha256").agg(
         F.count_distinct("app_id").alias("apps"), F.bool_or(F.col("tracker").isNotNull()).alias("listed")
     )
-    # Copies are merged map-side and before they are tokenized, so a library file is handled once.
-    texts = corpus.where(is_smali()).groupBy("file_sha256").agg(F.max("content_text").alias("content_text"))
-    tokens = texts.select("file_sha256", F.coalesce(_code_tokens(), F.array()).alias("tokens"))
-    examples = tokens.join(labels.hint("shuffle_hash"), "file_sha256").withColumn(
-        "fold", fold(F.col("file_sha256"), F.col("listed"))
-    )
+    # Texts become short lists of numbers in the scan, and copies of a file are merged map-side.
+    hashed = corpus.where(is_smali()).select("file_sha256", F.transform(_code_tokens(), _token_code).alias("tokens"))
+    tokens = hashed.groupBy("file_sha256").agg(F.coalesce(F.max("tokens"), F.array()).alias("tokens"))
+    examples = tokens.join(labels, "file_sha256").withColumn("fold", fold(F.col("file_sha256"), F.col("listed")))
     predictions = train_and_score(examples, "listed", model_path, penalty=1e-4).select(
         "file_sha256", "apps", "listed", "fold", probability_of_true().alias("score")
     )
@@ -81,23 +80,31 @@ def classify_tracker_code(corpus: DataFrame, rules: TrackerRules, model_path: st
 
 
 def _app_examples(current: CurrentCorpus, rules: TrackerRules, store_records: DataFrame, label: str) -> DataFrame:
-    features = {
-        "permissions": current_permissions(current),
-        "trackers": current_trackers(current, rules),
-        "code": current.scan(lambda files: files.where(is_smali()).select(*RELEASE_ID, F.explode(_code_tokens()))),
-    }
+    features = {"permissions": current_permissions(current), "trackers": current_trackers(current, rules)}
     return (
         gather_sets(current.releases, **features)
+        .join(current.scan(_code_of_releases), RELEASE_ID, "left")
+        .withColumn("code", F.coalesce("code", F.array()))
         .join(current_listings(store_records), "app_id", "left")
         .select(
             "app_id",
             label,
             fold(sha256_hex(F.col("app_id")), F.col(label)).alias("fold"),
-            as_tokens(*features).alias("tokens"),
+            as_tokens(*features, "code").alias("tokens"),
         )
     )
 
 
+def _code_of_releases(files: DataFrame) -> DataFrame:
+    """Each task gathers one set of tokens per release before anything is shuffled."""
+    tokens = files.where(is_smali()).select(*RELEASE_ID, F.explode(_code_tokens()).alias("token"))
+    return tokens.groupBy(*RELEASE_ID).agg(sorted_set("token").alias("code"))
+
+
+def _token_code(token: Column) -> Column:
+    return F.hash(token)
+
+
 def _code_tokens() -> Column:
     """The words of a class's string constants, and the platform methods that it calls."""
     text = F.col("content_text")

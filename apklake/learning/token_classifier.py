@@ -18,9 +18,6 @@ TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
 
-# The model has a row of weights per label.
-MAX_LABELS = 500
-
 
 def fold(hex_hash: Column, label: Column) -> Column:
     """A quarter of the labelled examples are held out."""
@@ -36,11 +33,9 @@ def train_and_score(
     """
     examples = materialize(examples)
     training = examples.where(F.col("fold") == TRAIN).select("tokens", F.col(label).cast("string").alias("name"))
-    names = sorted(name for (name,) in training.select("name").distinct().take(MAX_LABELS + 1))
+    names = sorted(name for (name,) in training.select("name").distinct().collect())
     if not names:
         return examples.drop("tokens").withColumn("probabilities", F.lit(None).cast("map<string, double>"))
-    if len(names) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} distinct values")
     stages = [
         StringIndexerModel.from_labels(names, inputCol="name", outputCol="label"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),

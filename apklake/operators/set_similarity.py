@@ -129,4 +129,4 @@ def _join_in_blocks(dealt: DataFrame, copied: DataFrame, key: str, row_id: str)
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64(row_id), "blocks"))
     copied = copied.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     a, b = (side.repartition(partitions, key, "block") for side in (dealt, copied))
-    return a.alias("a").hint("shuffle_hash").join(b.alias("b"), [key, "block"])
+    return a.alias("a").join(b.alias("b"), [key, "block"])

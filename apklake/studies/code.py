@@ -1,5 +1,7 @@
 """The structure of code: what classes extend, what they can reach, and which strings they hold."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from apklake.functions.content import is_smali
 from apklake.functions.manifest import MANIFEST_PATH, entry_classes, is_manifest
 from apklake.functions.paths import class_name
 from apklake.operators.class_graphs import TASK_NODES, count_hops, follow_parents
+from apklake.operators.joins import mark_probable, measure
 from apklake.schemas import FILE_ID, RELEASE_ID
-from apklake.session import materialize
+
+# Sketches are merged in two steps, so that no task has to merge those of all others.
+_SKETCH_GROUPS = 256
 
 
 def class_ancestry(corpus: DataFrame, task_nodes: int = TASK_NODES) -> DataFrame:
@@ -56,13 +61,30 @@ def tracker_reachability(corpus: DataFrame, rules: TrackerRules, task_nodes: int
 
 
 def frequent_string_constants(corpus: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The string constants that make up at least ``min_share`` of all those in code, counted exactly."""
-    files = corpus.where(is_smali()).select(*FILE_ID, smali.string_constants(F.col("content_text")).alias("constants"))
-    counts = materialize(
-        files.distinct()
-        .select(F.explode("constants").alias("string_value"))
-        .groupBy("string_value")
-        .agg(F.count("*").alias("occurrences"))
+    """The string constants that make up at least ``min_share`` of all those in code, with estimated ``occurrences``.
+
+    Tasks count into frequent-items sketches of a fixed size, so the vocabulary is never shuffled. No frequent constant
+    is missed, and an estimate is too high by at most an eighth of the threshold.
+    """
+    code = corpus.where(is_smali())
+    repeated = measure(code.groupBy(*FILE_ID).count().where("count > 1"))
+    files = mark_probable(code, repeated, FILE_ID, "may_repeat")
+    files = files.select(*FILE_ID, "may_repeat", smali.string_constants(F.col("content_text")).alias("constants"))
+    once = files.where("NOT may_repeat").union(files.where("may_repeat").distinct())
+
+    reported, tracked = math.ceil(2 / min_share), math.ceil(30 / min_share)
+    # Spark fails in a task that has no sketch to combine, hence the row of null and the single last task.
+    sketches = (
+        once.select(F.explode_outer("constants").alias("value"))
+        .union(corpus.sparkSession.sql("SELECT NULL"))
+        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("value").alias("total"))
+        .repartition(1)
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    return (
+        sketches.agg(top.alias("top"), F.sum("total").alias("total"))
+        .select("total", F.inline("top").alias("string_value", "occurrences"))
+        .where(F.col("string_value").isNotNull() & (F.col("occurrences") >= F.col("total") * min_share))
+        .drop("total")
     )
-    total = counts.agg(F.sum("occurrences")).scalar()
-    return counts.where(F.col("occurrences") / total >= min_share)

@@ -16,9 +16,10 @@ from apklake.functions.aggregates import sorted_set
 from apklake.functions.content import is_smali
 from apklake.functions.manifest import is_manifest
 from apklake.functions.text import split_lines
-from apklake.operators.joins import broadcast_if_small
+from apklake.operators.joins import broadcast_if_small, look_up, measure, probably_among
 from apklake.operators.releases import distinct_releases, with_neighbours, with_position
-from apklake.schemas import FILE_ID, RELEASE_ID, RELEASE_ORDER
+from apklake.schemas import RELEASE_ID, RELEASE_ORDER
+from apklake.session import materialize
 from apklake.signing.certificates import release_fingerprints
 
 _UPDATE = ["app_id", *RELEASE_ORDER, "previous_sha256"]
@@ -89,33 +90,35 @@ def release_file_diff(corpus: DataFrame) -> DataFrame:
 def code_line_diff(corpus: DataFrame) -> DataFrame:
     """The non-empty lines that each update adds to and removes from each class that it changes.
 
-    Lines are compared as a multiset, whatever their position. Changed classes are found by hash first, so
-    only they are split into lines and, while their list can be broadcast, only their texts are shuffled.
+    Lines are compared as a multiset, whatever their position. Changed classes are found by hash first. One text is
+    kept for each of their versions, and each distinct pair of versions is compared once, however many apps took it.
     """
-    code = corpus.where(is_smali())
+    # Rows with one file hash may still differ, if the text of one is missing.
+    code = corpus.where(is_smali()).withColumn("version", F.struct("file_sha256", F.xxhash64("content_text")))
     sequence = _sequence_of(corpus)
-    changed = _file_fates(code, sequence).where("is_changed").join(sequence, ["app_id", "position"])
-    sides = F.explode(F.create_map(F.lit(1), "update.apk_sha256", F.lit(-1), "update.previous_sha256"))
-    wanted = changed.withColumn("update", F.struct("apk_sha256", "previous_sha256")).select(
-        "app_id", "relative_path", "update", sides.alias("sign", "apk_sha256")
-    )
-    change = ["app_id", "update", "relative_path"]
-    texts = code.join(broadcast_if_small(wanted), FILE_ID).select(*change, "sign", "content_text")
+    fates = _file_fates(code, sequence, "version")
+    changed = materialize(fates.where("is_changed").join(sequence, ["app_id", "position"]))
+    pair = ["version", "previous_version"]
+    sides = F.explode(F.create_map(F.lit(1), "version", F.lit(-1), "previous_version")).alias("sign", "side")
+    wanted = measure(changed.select(*pair).distinct().select(*pair, sides))
+    texts = probably_among(code.selectExpr("version AS side", "content_text"), wanted, ["side"])
 
     def repeated(times: Column) -> Column:
-        copies = F.when((times > 0) & (F.col("line") != ""), F.array_repeat("line", times.cast("int")))
-        return F.sort_array(F.flatten(F.collect_list(copies)))
-
-    return (
-        texts.repartition(*change)
-        .distinct()
-        .withColumn("line", F.explode_outer(split_lines(F.col("content_text"))))
-        .groupBy(*change, "line")
+        return F.sort_array(F.flatten(F.collect_list(F.when(times > 0, F.array_repeat("line", times.cast("int"))))))
+
+    differences = (
+        texts.dropDuplicates(["side"])
+        .join(wanted.join_side, "side")
+        .repartition(*pair)
+        .withColumn("line", F.explode(split_lines(F.col("content_text"))))
+        .groupBy(*pair, "line")
         .agg(F.sum("sign").alias("balance"))
-        .groupBy(*change)
+        .where("balance != 0 AND line != ''")
+        .groupBy(*pair)
         .agg(repeated(F.col("balance")).alias("added_lines"), repeated(-F.col("balance")).alias("removed_lines"))
-        .select("app_id", "update.*", "relative_path", "added_lines", "removed_lines")
     )
+    lines = [F.coalesce(name, F.array()).alias(name) for name in ("added_lines", "removed_lines")]
+    return look_up(changed, differences, pair).select(*RELEASE_ID, "previous_sha256", "relative_path", *lines)
 
 
 def _in_sequence(releases: DataFrame) -> DataFrame:
@@ -169,17 +172,19 @@ def _changes(presence: DataFrame, item: str, gained: str, regained: str, lost: s
     )
 
 
-def _file_fates(files: DataFrame, sequence: DataFrame) -> DataFrame:
+def _file_fates(files: DataFrame, sequence: DataFrame, *carried: str) -> DataFrame:
     """Each distinct file with ``is_changed``, which is null if the release before has no such path.
 
+    ``carried`` columns come with their value in that release, as ``previous_<name>``.
     A repeated row follows its copy with a gap of 0, so the same window also drops repeats.
     """
     position = F.col("position")
     of_path = Window.partitionBy("app_id", "relative_path").orderBy(position)
     gap = position - F.lag(position).over(of_path)
     is_changed = F.when(gap == 1, F.col("file_sha256") != F.lag("file_sha256").over(of_path))
+    both = [*carried, *(F.lag(name).over(of_path).alias(f"previous_{name}") for name in carried)]
     return (
         files.join(sequence.select(*RELEASE_ID, position), RELEASE_ID)
-        .select("app_id", position, "relative_path", is_changed.alias("is_changed"), gap.alias("gap"))
+        .select("app_id", position, "relative_path", *both, is_changed.alias("is_changed"), gap.alias("gap"))
         .where(~F.col("gap").eqNullSafe(0))
     )

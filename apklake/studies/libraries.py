@@ -18,8 +18,10 @@ from apklake.operators.set_similarity import set_id, similar_sets
 from apklake.schemas import RELEASE_ID
 from apklake.session import materialize
 
-# Shrinkers rename packages to segments of one or two letters, such as ``a.b``.
-OBFUSCATED_PACKAGE = r"^[a-z]{1,2}(?:\.[a-z]{1,2})*+\z"
+# Shrinkers rename a whole package (``a.b``) or its end (``com.vendor.a``), or move its classes out of any package.
+OBFUSCATED_PACKAGE = r"^(?:[a-z]{1,2}(?:\.[a-z]{1,2})*+|.*\.[a-z]|)\z"
+# An end of two letters, such as ``ui``, may be a real name. It counts as renamed if its classes are.
+OBFUSCATED_CLASS = r"\.[a-z]{2}\.[a-z]{1,2}(?:\$[^.]*)?\z"
 
 
 def developer_reach(corpus: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def developer_reach(corpus: DataFrame) -> DataFrame:
 
 def library_versions(corpus: DataFrame, min_apps: int = 3) -> DataFrame:
     """The builds of each package that several apps contain, told apart by the hashes of their files."""
-    shipped = materialize(_builds(_packaged_classes(corpus)))
+    shipped = materialize(_builds(_classes(corpus).where(F.col("class_name").contains("."))))
     shared = shipped.groupBy("package").agg(F.count_distinct("app_id").alias("apps")).where(F.col("apps") >= min_apps)
     return (
         mark_latest(shipped, latest_releases(corpus))
@@ -71,12 +73,13 @@ def match_renamed_libraries(
     most similar readable build wins, then the one in most apps. ``tracker`` is set if the tracker list names
     that library, which is a finding that the class scan misses. Without a match the columns are null.
     """
-    classes = with_tracker(_packaged_classes(corpus), rules.classes, "class_name")
+    classes = with_tracker(_classes(corpus), rules.classes, "class_name")
+    has_renamed_classes = (F.avg(F.col("class_name").rlike(OBFUSCATED_CLASS).cast("int")) > 0.5).alias("is_shrunk")
     outlines = sorted_set(smali.class_outline(F.col("content_text"))).alias("tokens")
     packages = materialize(
-        _builds(classes.where(F.col("content_text").isNotNull()), outlines, F.min("tracker").alias("tracker"))
+        _builds(classes.dropna(subset="content_text"), outlines, has_renamed_classes, F.min("tracker").alias("tracker"))
     ).withColumn("set_id", set_id("tokens"))
-    is_obfuscated = F.col("package").rlike(OBFUSCATED_PACKAGE)
+    is_obfuscated = F.col("package").rlike(OBFUSCATED_PACKAGE) | F.col("is_shrunk")
     renamed = packages.where(is_obfuscated)
     known = (
         packages.where(~is_obfuscated)
@@ -94,9 +97,10 @@ def match_renamed_libraries(
     return look_up(renamed, best, ["set_id"]).select(*RELEASE_ID, "package", "files", *match)
 
 
-def _packaged_classes(corpus: DataFrame) -> DataFrame:
-    classes = with_class_name(corpus.where(is_smali())).where(F.col("class_name").contains("."))
-    return classes.withColumn("package", paths.package_of(F.col("class_name")))
+def _classes(corpus: DataFrame) -> DataFrame:
+    """Each class with its ``package``, which is empty if it has none."""
+    classes = with_class_name(corpus.where(is_smali())).dropna(subset="class_name")
+    return classes.withColumn("package", F.coalesce(paths.package_of(F.col("class_name")), F.lit("")))
 
 
 def _builds(classes: DataFrame, *aggregates: Column) -> DataFrame:
@@ -118,5 +122,5 @@ def _root_dependencies(corpus: DataFrame) -> DataFrame:
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    defined = classes.select("apk_sha256", "class_name").hint("shuffle_hash")
+    defined = classes.select("apk_sha256", "class_name")
     return uses.join(defined, ["apk_sha256", "class_name"]).select("src", "dst")

@@ -9,6 +9,7 @@ from apklake.functions.content import BLOB, is_text, sha256_hex, stored_bytes
 from apklake.functions.dates import utc_date
 from apklake.functions.manifest import is_manifest
 from apklake.operators.joins import measure
+from apklake.operators.projections import stack
 from apklake.operators.releases import distinct_releases
 from apklake.schemas import FILE_ID, RELEASE_ID
 from apklake.studies.listings import first_sightings
@@ -70,8 +71,13 @@ def footprint(corpus: DataFrame) -> DataFrame:
         .select(F.struct(*group).alias("group"), "distinct_contents")
     )
     grain = F.when(F.isnull("content_mode"), "all").when(F.isnull("extension"), "mode").otherwise("extension")
-    return totals.join(contents, F.struct(*group) == F.col("group")).select(
-        grain.alias("grain"), *group, "files", "releases", "apps", "distinct_contents", "total_bytes", "max_bytes"
+    sums = ["files", "releases", "apps", "distinct_contents", "total_bytes"]
+    # A rollup of nothing has no row at all, so the grand total starts from zeros.
+    zeros = corpus.sparkSession.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in sums))
+    return (
+        stack(totals.join(contents, F.struct(*group) == F.col("group")), zeros)
+        .groupBy(grain.alias("grain"), *group)
+        .agg(*(F.max(name).alias(name) for name in (*sums, "max_bytes")))
     )
 
 
@@ -97,7 +103,7 @@ def shared_files(corpus: DataFrame) -> DataFrame:
             (F.sum("total") - F.max("largest")).alias("redundant_bytes"),
         )
     )
-    return spread.hint("shuffle_hash").join(copies, "file_sha256")
+    return spread.join(copies, "file_sha256")
 
 
 def version_conflicts(corpus: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def test_findings_take_only_later_releases(spark, data_dir, tmp_path):
 
 def test_a_renamed_library_is_traced_to_its_build(spark, tmp_path):
     def library(package: str, classes: str, method: str, version: str) -> dict:
-        names = [f"{package}.{name}" for name in classes.split()]
+        names = [f"{package}.{name}".lstrip(".") for name in classes.split()]
         bodies = [[constant(version)], [constant("id"), "nop"], [call("java.io.File", "exists")], ["return-void"]]
         files = (smali(name, *body, call(names[0], method)) for name, body in zip(names, bodies))
         return {path: text for file in files for path, text in file.items()}
@@ -130,6 +130,10 @@ def test_a_renamed_library_is_traced_to_its_build(spark, tmp_path):
         "com.new": library("com.ads.sdk", "Ads Id Disk Idle", "start", "2.0"),
         "com.renamed": library("a.b", "d c b a", "x", "2.0"),
         "com.shrunk": library("q", "a b c", "y", "1.0"),
+        "com.partly": library("com.vendor.a", "d c b a", "x", "2.0"),
+        "com.two": library("com.vendor.ab", "d c b a", "x", "2.0"),
+        "com.flat": library("", "d c b a", "x", "1.0"),
+        "com.readable": smali("com.readable.ui.Screen", constant("a screen")),
         "com.unrelated": smali("a.b.a", constant("own code")),
     }
     data_dir = write_tables(
@@ -144,6 +148,9 @@ def test_a_renamed_library_is_traced_to_its_build(spark, tmp_path):
         [
             ("com.renamed", "com.ads.sdk", build_of["com.new"], "Ads", 1.0),
             ("com.shrunk", "com.ads.sdk", build_of["com.old"], "Ads", 0.75),
+            ("com.partly", "com.ads.sdk", build_of["com.new"], "Ads", 1.0),
+            ("com.two", "com.ads.sdk", build_of["com.new"], "Ads", 1.0),
+            ("com.flat", "com.ads.sdk", build_of["com.old"], "Ads", 1.0),
             ("com.unrelated", None, None, None, None),
         ],
     )
