@@ -6,35 +6,35 @@ tokenizer never merges across the end of a word, so texts are cut there and each
 
 import json
 import string
-from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from apklake.llm.vocabularies import TOKEN_ID
 
-MAX_REMEMBERED_PIECES = 600_000
+MAX_REMEMBERED_PIECES = 500_000
 MAX_REMEMBERED_PIECE_BYTES = 32
 
 _SPACE, _SIGN = 1, 2
-_PIECES_PER_CALL = 512
+_PIECES_PER_TEXT = 512
 _BYTE_LEVEL_SPACE = "Ġ"
+_PIECE_IDS = pa.schema({"piece": pa.large_string(), "ids": pa.large_binary()})
 
 
 class PiecewiseEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    ``remembered`` maps pieces to their ids and may outlive the encoder. Tokenizers that normalise text or split it
-    in another way are given whole texts.
+    Tokenizers that normalise text or split it in another way are given whole texts.
     """
 
-    def __init__(self, definition: bytes, remembered: dict[bytes, bytes]):
+    def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered = remembered
+        self._remembered = _PIECE_IDS.empty_table()
         settings = json.loads(definition)
         self._may_cut = _splits_by_byte_level_pattern(settings)
         if self._may_cut:
@@ -46,16 +46,15 @@ class PiecewiseEncoder:
         if not self._may_cut:
             return self._by_library([text.decode() for text in texts])
         joined, text_edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        edges = self._piece_edges(np.frombuffer(joined, np.uint8), text_edges)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(joined)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-        ids = pa.array(self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        _, offsets, values = ids.take(pieces.indices).buffers()
+        edges = self._piece_edges(joined, text_edges)
+        pieces = _cut(joined, edges, pa.large_string()).dictionary_encode()
+        _, offsets, values = self._ids_of(pieces.dictionary).take(pieces.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(edges, text_edges)] // TOKEN_ID.itemsize
         return np.split(np.frombuffer(values, TOKEN_ID, bounds[-1]), bounds[1:-1])
 
-    def _piece_edges(self, content: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-        kinds = self._kind_of_byte.take(content[2:])
+    def _piece_edges(self, joined: bytes, text_edges: np.ndarray) -> np.ndarray:
+        content = np.frombuffer(joined, np.uint8)
+        kinds = np.frombuffer(joined.translate(self._kind_of_byte), np.uint8)[2:]
         places = np.flatnonzero(kinds != 0)
         endings = content[places].astype(np.uint16) << 8 | content[places + 1]
         is_edge = np.zeros(len(content) + 1, bool)
@@ -63,38 +62,48 @@ class PiecewiseEncoder:
         is_edge[text_edges] = True
         return np.flatnonzero(is_edge)
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        known = list(map(self._remembered.get, pieces))
-        fresh = dict(self._encode_new([piece.decode() for piece, ids in zip(pieces, known) if ids is None]))
-        if len(self._remembered) + len(fresh) <= MAX_REMEMBERED_PIECES:
-            self._remembered.update(entry for entry in fresh.items() if len(entry[0]) <= MAX_REMEMBERED_PIECE_BYTES)
-        return [fresh[piece] if ids is None else ids for piece, ids in zip(pieces, known)]
-
-    def _encode_new(self, pieces: list[str]) -> Iterator[tuple[bytes, bytes]]:
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The pieces that came first are remembered, in Arrow arrays, which take a tenth of the room of a dict."""
+        earlier = self._remembered
+        known = earlier.filter(pc.is_in(earlier["piece"], pieces))
+        fresh = self._encode_new(pieces.filter(pc.invert(pc.is_in(pieces, known["piece"]))))
+        if room := MAX_REMEMBERED_PIECES - len(earlier):
+            short = fresh.filter(pc.less_equal(pc.binary_length(fresh["piece"]), MAX_REMEMBERED_PIECE_BYTES))
+            self._remembered = pa.concat_tables([earlier, short[:room]]).combine_chunks()
+        both = pa.concat_tables([known, fresh])
+        return both["ids"].combine_chunks().take(pc.index_in(pieces, both["piece"]))
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Table:
         """Plain words go to the library many in one string, which halves its time; their spaces part the ids again."""
-        words, others = [], []
-        for piece in pieces:
-            (words if piece[0] == " " and piece[1:].isalpha() else others).append(piece)
-        for batch in batched(words, 16 * _PIECES_PER_CALL):
-            ids = np.concatenate(self._by_library(list(map("".join, batched(batch, _PIECES_PER_CALL)))))
-            packed, starts = ids.tobytes(), np.flatnonzero(np.isin(ids, self._word_starts)) * TOKEN_ID.itemsize
-            spans = pairwise([*starts.tolist(), len(packed)])
-            yield from ((word.encode(), packed[start:end]) for word, (start, end) in zip(batch, spans, strict=True))
-        for batch in batched(others, _PIECES_PER_CALL):
-            yield from ((piece.encode(), ids.tobytes()) for piece, ids in zip(batch, self._by_library(list(batch))))
+        encoded = []
+        for start in range(0, len(pieces), 16 * _PIECES_PER_TEXT):
+            words, others = [], []
+            for piece in pieces.slice(start, 16 * _PIECES_PER_TEXT).to_pylist():
+                (words if piece[0] == " " and piece[1:].isalpha() else others).append(piece)
+            ids = np.concatenate(self._by_library(["", *map("".join, batched(words, _PIECES_PER_TEXT))]))
+            edges = np.append(np.flatnonzero(np.isin(ids, self._word_starts)), len(ids)) * TOKEN_ID.itemsize
+            encoded.append(pa.record_batch([words, _cut(ids.tobytes(), edges, pa.large_binary())], schema=_PIECE_IDS))
+            encoded.append(pa.record_batch([others, list(map(bytes, self._by_library(others)))], schema=_PIECE_IDS))
+        return pa.Table.from_batches(encoded, _PIECE_IDS)
 
     def _by_library(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
 
 
+def _cut(content: bytes, edges: np.ndarray, value_type: pa.DataType) -> pa.Array:
+    return pa.Array.from_buffers(value_type, len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(content)])
+
+
 def _splits_by_byte_level_pattern(settings: dict) -> bool:
     def ignores_its_neighbours(token: dict) -> bool:
-        return token["content"].split() == [token["content"]] and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
+        has_no_space = token["content"].split() == [token["content"]]
+        return has_no_space and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
 
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex", True)) == ("ByteLevel", False, True)
+        (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
+        and splitter.get("use_regex", True)
         and (model.get("type"), model.get("dropout"), settings.get("normalizer")) == ("BPE", None, None)
         and all(map(ignores_its_neighbours, settings["added_tokens"]))
     )
@@ -107,7 +116,8 @@ def _cut_tables(added_tokens: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     """
     kind_of_byte = np.zeros(256, np.uint8)
     kind_of_byte[list(b" \t\r\n")] = _SPACE
-    kind_of_byte[[ord(sign) for sign in ".,;:!?" if not any(sign in token["content"] for token in added_tokens)]] = _SIGN
+    signs = set(".,;:!?").difference(*(token["content"] for token in added_tokens))
+    kind_of_byte[list(map(ord, signs))] = _SIGN
     cut_after = np.full((256, 256), _SPACE, np.uint8)
     cut_after[:, list(string.ascii_letters.encode())] |= _SIGN
     cut_after[:, : ord(" ") + 1] = 0

@@ -26,7 +26,7 @@ from apklake.sources.filesystem import Folder, open_location, write_whole
 
 SHARD_TOKENS = 2**22
 
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 _WRITTEN = "file string, slice int, start long, n_documents long, n_tokens long"
 
 
@@ -106,15 +106,19 @@ class TokenStore:
         return f"{Folder(self.spark, self.folder).uri}/shards"
 
     def _writer(self, tokenizer_file: str, end_id: int, shard_tokens: int) -> Callable:
-        # A Python worker keeps a broadcast value between tasks, and with it the pieces that it has encoded.
-        tokenizer = self.spark.sparkContext.broadcast((read_vocabulary(tokenizer_file), {}))
+        tokenizer = self.spark.sparkContext.broadcast({"definition": read_vocabulary(tokenizer_file)})
         location, end, schema = self._shard_folder, np.array([end_id], TOKEN_ID), _arrow_schema(_WRITTEN)
 
+        def encoder() -> PiecewiseEncoder:
+            """A Python worker keeps a broadcast value between tasks, and with it the pieces that it has encoded."""
+            if "encoder" not in tokenizer.value:
+                tokenizer.value["encoder"] = PiecewiseEncoder(tokenizer.value["definition"])
+            return tokenizer.value["encoder"]
+
         def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[TokenShard]:
-            encoder, pending, size = None, [], 0
+            pending, size = [], 0
             for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], _TEXT_BYTES_AT_ONCE)):
-                encoder = encoder or PiecewiseEncoder(*tokenizer.value)
-                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
+                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder().encode(rows["text"].to_pylist())):
                     pending.append((doc_id, np.concatenate([ids, end])))
                     size += len(ids) + 1
                     if size >= shard_tokens:
