@@ -39,7 +39,7 @@ class TokenStore:
         """Encode ``docs`` into a new store, in shards that close with the document that reaches ``shard_tokens``.
 
         Every row is stored whole, repeated ones again. A null text gives the end id alone. Rows without an id come
-        last, rows with equal ids go by a hash of their text, other columns are ignored, and no rows give an empty store.
+        last, equal ids go by a hash of their text, other columns are ignored, and no rows give an empty store.
 
         A file is named by its hash and appears whole, so a repeated task does no harm. The manifest is written last
         and only its files count.
@@ -54,7 +54,8 @@ class TokenStore:
         # This window sees one row per partition.
         before = F.sum("size").over(Window.orderBy("slice")) - F.col("size")
         offsets = shards.groupBy("slice").agg(F.sum("n_tokens").alias("size")).select("slice", before.alias("before"))
-        manifest = shards.join(offsets, "slice").selectExpr("file", "before + start AS start", "n_documents", "n_tokens")
+        placed = shards.join(offsets, "slice")
+        manifest = placed.selectExpr("file", "before + start AS start", "n_documents", "n_tokens")
         manifest.write.parquet(f"{self.folder}/manifest")
 
     @property
@@ -88,7 +89,8 @@ class TokenStore:
 
         schema = "token_id long, count long"
         zeros = self.spark.createDataFrame([(token_id, 0) for token_id in wanted], schema)
-        return self._ask(self.manifest, count, schema).union(zeros).groupBy("token_id").agg(F.sum("count").alias("count"))
+        by_shard = self._ask(self.manifest, count, schema)
+        return by_shard.union(zeros).groupBy("token_id").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token_id: int) -> DataFrame:
         """``position``, ``doc_id`` and the ``offset`` in that document of every occurrence, by select queries."""
@@ -139,7 +141,7 @@ class TokenStore:
 
         return write
 
-    def _ask(self, manifest: DataFrame, question: Callable[[TokenShard, int], Iterator[list]], returns: str) -> DataFrame:
+    def _ask(self, manifest: DataFrame, question: Callable[..., Iterator[list]], returns: str) -> DataFrame:
         """Open each listed shard in a task, and gather the columns that ``question`` yields for it and its start."""
         location, schema = self._shard_folder, _arrow_schema(returns)
 

@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``labels`` and ``benchmark``. All but the
 last return the columns that they were given, whatever else these are named. A null text is treated as an empty one
 and stays null, texts of any length are read whole, and no rows give no rows.
+
+To run it: ``spark-submit corpus_pipeline.py TABLES_FOLDER OUT_FOLDER``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from apklake.llm.plans import RANK_FILE, read_table, round_trip_digests
 from apklake.llm.quality_ranking import train_classifier
 from apklake.llm.secret_scan import find_secrets, mask_secrets
 from apklake.llm.vocabularies import vocabulary_path
-from apklake.session import new_work_folder
+from apklake.session import build_session, new_work_folder
 from apklake.sources.tables import write_table
 
 
@@ -69,3 +73,9 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 def _with_original(docs: DataFrame) -> DataFrame:
     """Set the whole row aside, out of reach of the columns that an operator adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), *sys.argv[1:])
