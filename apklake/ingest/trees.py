@@ -7,6 +7,7 @@ trees into rows, and is the only one that moves contents.
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -82,10 +83,7 @@ class ZippedTrees:
     archives: DataFrame
 
     def identities(self) -> DataFrame:
-        descriptors = "|".join(re.escape(path.lstrip("/")) for path in (MANIFEST_PATH, VERSION_FILE_PATH))
-        members = materialize(
-            unpack(self._rooted(), keep_content=descriptors).where(is_header() | F.col("content").isNotNull())
-        )
+        members = self._first_pass
         apk_sha256 = F.regexp_replace(paths.last_segment(F.col("tree_root")), r"\.zip\z", "")
         trees = members.where(is_header()).select("tree_root", apk_sha256.alias("apk_sha256"), "error")
         return _identify(trees, self._files(members))
@@ -113,10 +111,16 @@ class ZippedTrees:
     def relative_paths(self) -> DataFrame:
         return self._files(unpack(self._rooted(), keep_content=NO_MEMBER)).select("tree_root", "relative_path")
 
+    @cached_property
+    def _first_pass(self) -> DataFrame:
+        """A header for each archive, and its two descriptor files."""
+        descriptors = "|".join(re.escape(path.lstrip("/")) for path in (MANIFEST_PATH, VERSION_FILE_PATH))
+        return materialize(unpack(self._rooted(), descriptors).where(is_header() | F.col("content").isNotNull()))
+
     def _delivered_once(self) -> DataFrame:
         """Repeated paths are found by name alone, and no other archive's bytes are shuffled to drop them."""
         archives = self._rooted()
-        repeated = measure(archives.groupBy("tree_root").count().where("count > 1"))
+        repeated = measure(self._first_pass.where(is_header()).groupBy("tree_root").count().where("count > 1"))
         if not repeated.count:
             return archives
         once, again = (archives.join(repeated.join_side, "tree_root", how) for how in ("left_anti", "left_semi"))

@@ -1,4 +1,4 @@
-"""The stored corpus: a partitioned Parquet table that any reader can open, with a ledger of what lies where.
+"""The stored corpus: a plain partitioned Parquet table, with a ledger of what lies where.
 
 ::
 
@@ -14,6 +14,7 @@ files then take hidden names. Nothing is deleted; ``compact_into`` makes a copy
 """
 
 import posixpath
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
@@ -39,7 +40,7 @@ DEFAULT_PARTITION_COLUMNS = ("content_mode",)
 _STORED = StructType([*CORPUS, StructField(SHARD, StringType())])
 # A file "holds" a release, a file was "set_aside", or a release was "retired" with so many rows and bytes.
 _LEDGER = "event string, file string, app_id string, apk_sha256 string, rows bigint, bytes bigint"
-# A batch has this folder until the files that it replaces have been set aside.
+# A batch lists the files that it replaces in a folder of this name, until they have been set aside.
 _UNFINISHED = "_unfinished"
 
 
@@ -98,7 +99,7 @@ class CorpusStore:
         return F.concat(F.lit(f"{self.path}{above}/{SHARD}={{"), shards, F.lit("}"))
 
     def exists(self) -> bool:
-        return bool(self._folder.batches())
+        return Folder(self.spark, f"{self._folder.batch_path(0)}/_ledger").exists()
 
     def disk_usage(self) -> dict[str, int]:
         """The number of live ``data_files``, and the ``bytes`` of everything in the store's folder."""
@@ -106,12 +107,11 @@ class CorpusStore:
 
     def check(self) -> None:
         """Raise ``InvalidCorpusError`` unless the path is free or holds a store with all columns."""
-        batches = self._folder.batches()
-        is_store = len(batches) == len(Folder(self.spark, self.path).visible_children())
-        if is_store and not batches:
+        is_store = self.exists()
+        if not is_store and not Folder(self.spark, self.path).visible_children():
             return
         # Each batch was checked against the one before it, so there is no need to list the files of them all.
-        columns = stored_columns(self.spark, self._folder.batch_path(batches[-1]) if is_store else self.path)
+        columns = stored_columns(self.spark, self._last_batch() if is_store else self.path)
         if missing := sorted(set(CORPUS.names) - columns):
             raise InvalidCorpusError(f"{self.path} lacks the columns {', '.join(missing)}")
         if not is_store:
@@ -150,14 +150,13 @@ class CorpusStore:
     def _write(self, rows: DataFrame, replacing: Sequence[str] | None, drop_repeats: bool = False) -> None:
         self.check()
         self._finish_replacing()
-        number, draft = self._folder.next_batch(), self._folder.draft_folder()
+        number, draft = self._count_batches(), self._folder.draft_folder()
         self._add_to_draft(rows, draft, drop_repeats)
         if not Folder(self.spark, draft).visible_children():
             return
         events = [self._ledger(self._folder.absorbed_by(number))]
         if replacing and number:
             events.append(self._replace(self._draft_holdings(draft, number), replacing, draft))
-            Folder(self.spark, f"{draft}/{_UNFINISHED}").create()
         ledger = stack(*events, self._draft_holdings(draft, number)).hint("rebalance", "app_id")
         ledger.sortWithinPartitions("event", *RELEASE_ID).write.parquet(f"{draft}/_ledger")
         self._folder.publish(draft, number)
@@ -189,28 +188,40 @@ class CorpusStore:
         affected = self._read_files(replaced)
         self._add_to_draft(affected.join(replaced, RELEASE_ID, "left_anti"), draft)
         sizes = affected.groupBy(*RELEASE_ID).agg(F.count("*").alias("rows"), F.sum(stored_bytes()).alias("bytes"))
+        files = replaced.select("file").distinct()
+        files.write.parquet(f"{draft}/{_UNFINISHED}")
         return stack(
-            replaced.select("file").distinct().withColumn("event", F.lit("set_aside")),
+            files.withColumn("event", F.lit("set_aside")),
             sizes.join(replaced, RELEASE_ID, "left_semi").withColumn("event", F.lit("retired")),
         )
 
     def _finish_replacing(self) -> None:
         """Hide the replaced files from other readers too. After a stop, the next write takes this up again."""
         if marker := self._unfinished():
-            for path in self._paths(self._set_aside()):
+            for path in self._paths(self.spark.read.schema("file string").parquet(f"{marker.uri}/*.parquet")):
                 folder, name = posixpath.split(path)
                 if (file := Folder(self.spark, path)).exists():
                     file.publish_as(Folder(self.spark, f"{folder}/_replaced-{name}"))
             marker.publish_as(Folder(self.spark, f"{posixpath.dirname(marker.uri)}/_finished"))
 
     def _unfinished(self) -> Folder | None:
-        marker = Folder(self.spark, f"{self._folder.batch_path(self._folder.next_batch() - 1)}/{_UNFINISHED}")
+        marker = Folder(self.spark, f"{self._last_batch()}/{_UNFINISHED}")
         return marker if marker.exists() else None
 
+    def _count_batches(self) -> int:
+        """Batches are numbered without gaps, so a few probes find the end of any number of them."""
+        bound = 1
+        while self._folder.has_batch(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda number: not self._folder.has_batch(number))
+
+    def _last_batch(self) -> str:
+        return self._folder.batch_path(self._count_batches() - 1)
+
     def _partitions(self) -> list[str]:
         if not self.exists():
             return self._first_partitions
-        names, path = [], self._folder.batch_path(self._folder.next_batch() - 1)
+        names, path = [], self._last_batch()
         while SHARD not in names:
             child = Folder(self.spark, path).visible_children()[0]
             names, path = [*names, child.partition("=")[0]], f"{path}/{child}"
@@ -234,10 +245,8 @@ class CorpusStore:
         return self.spark.read.schema(_STORED).option("basePath", self.path).parquet(*paths).select(*CORPUS.names)
 
     def _holdings(self) -> DataFrame:
-        return self._ledger().where("event = 'holds'").join(self._set_aside(), "file", "left_anti")
-
-    def _set_aside(self) -> DataFrame:
-        return self._ledger().where("event = 'set_aside'")
+        ledger = self._ledger()
+        return ledger.where("event = 'holds'").join(ledger.where("event = 'set_aside'"), "file", "left_anti")
 
     def _draft_holdings(self, draft: str, number: int) -> DataFrame:
         below_draft = F.substring_index("_metadata.file_path", posixpath.basename(draft), -1)
@@ -246,7 +255,7 @@ class CorpusStore:
         return rows.select(F.lit("holds").alias("event"), file.alias("file"), *RELEASE_ID).distinct()
 
     def _ledger(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        numbers = self._folder.unabsorbed() if numbers is None else numbers
+        numbers = self._folder.unabsorbed(self._count_batches()) if numbers is None else numbers
         paths = [f"{self._folder.batch_path(number)}/_ledger/*.parquet" for number in numbers]
         schema = StructType.fromDDL(_LEDGER)
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
