@@ -80,10 +80,16 @@ def test_entropy_finds_keys_without_a_known_shape(spark):
     rows = by_id(find_secrets(documents(spark, [f"é {key}." for key in [*keys, padded, HEX.upper()]])))
     expected = [[("entropy_base64", 2, 34)] * (highest_entropy(key, 20) >= 3.75) for key in keys]
     assert [spans(row) for row in rows[:100]] == expected and expected.count([]) <= 1
-    assert spans(rows[100]) == [("entropy_base64", 2, 430)]
+    assert spans(rows[100]) == [("hex", 2, 202), ("entropy_base64", 2, 430), ("hex", 230, 430)]
     assert spans(rows[101]) == [("entropy_hex", 2, 34)]
 
 
+def test_a_huge_candidate_is_scanned_to_its_end(spark):
+    candidate = "Word_" * 20_000 + RANDOM
+    (row,) = by_id(find_secrets(documents(spark, [candidate])))
+    assert spans(row) == [("entropy_base64", 0, len(candidate))]
+
+
 def test_the_allow_list_suppresses_entropy_findings_only(spark):
     harmless = [
         "AbstractSingletonProxyFactoryBuilder",
