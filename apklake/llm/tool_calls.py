@@ -44,12 +44,14 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     with_blocks = _events(turns.where(F.col("text").contains("<tool_")), tools)
     outline = materialize_as_table(with_blocks.where("kind != 'message'").drop("role", "problems", "message"))
 
-    events = _events(turns, tools)
-    messages = events.where("kind != 'call'").select(_address(), "role", "call_id", "problems", "message")
+    verdicts, events = _link_verdicts(outline), _events(turns, tools)
+    # With the very type of the other side's key, the join reuses the shuffle that drops repeated rows.
+    address = _address().cast(verdicts.schema["address"].dataType).alias("address")
+    messages = events.where("kind != 'call'").select(address, "role", "call_id", "problems", "message")
     problems = F.sort_array(F.array_union("problems", F.coalesce("link_problems", F.array())))
     return (
         messages.dropDuplicates(["address"])
-        .join(_link_verdicts(outline), "address", "left")
+        .join(verdicts, "address", "left")
         .withColumns({"place": F.coalesce("moved_to", "address.place"), "problems": problems})
         .select("address.conv_id", "place.*", "role", "call_id", "message", "problems")
         .withColumn("is_valid", F.size("problems") == 0)
