@@ -1,24 +1,19 @@
 """Near-duplicate detection by an exact Jaccard self-join on word shingles.
 
 1. Copies become one set, and sets with too many shingles of their own drop out (``shingle_sets``).
-2. Two similar sets share one of their rarest shingles, their *prefix*. Every prefix shingle names a *leader*, its
-   first set, and each set joins the groups of its few distinct leaders. So every similar pair meets in some group.
-3. A large group is cut into blocks. A *tile*, one block or two, is searched in a task by DivideSkip.
-4. A tile reports a count and one edge per set, never its pairs, and Spark joins the edges into components.
+2. Sets that share a rare shingle form groups, which are searched by DivideSkip in tiles (``candidate_groups``).
+3. The links are joined into components, and each row learns the first row of its own.
 """
 
-from collections import defaultdict
+from collections.abc import Callable
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apklake.llm.divide_skip import OverlapIndex
+from apklake.llm.candidate_groups import CandidateGroups, Links
 from apklake.llm.rows import left_join, row_key, unused_name
 from apklake.llm.shingle_sets import SET_ID, shingle_sets
-from apklake.operators.graphs import connected_components
 from apklake.operators.joins import broadcast_if_small, look_up, with_group_summary
 from apklake.session import materialize_as_table
 
@@ -26,9 +21,6 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BLOCK_SHINGLES = 500_000
 
-# A set weighs at least so many shingles, which bounds the sets of a block too.
-_MIN_LOAD = 250
-
 
 def find_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = MIN_SIMILARITY, block_shingles: int = BLOCK_SHINGLES
@@ -41,7 +33,7 @@ def find_near_duplicates(
     that is null or has no word links to nothing. Repeated rows link to each other, a row without an id links like
     any other but names no component, and no rows give no rows.
     """
-    verdicts = _verdicts(docs, width, threshold, block_shingles)
+    verdicts = _verdicts(docs, width, threshold, block_shingles, CandidateGroups.all_links)
     return verdicts.selectExpr("key.doc_id", "bigint(size) AS n_shingles", "first.doc_id AS component_id", "n_links")
 
 
@@ -51,9 +43,10 @@ def drop_near_duplicates(
     """Keep one row of each component of ``find_near_duplicates``, with all its columns.
 
     It is the one with the smallest id. Among equal ids a hash of the text decides, and among equal texts a hash of
-    the whole row. Rows without words all stay.
+    the whole row. Rows without words all stay. As no links are counted, a crowd of near copies costs in proportion
+    to its size, not to its pairs.
     """
-    linked = _verdicts(docs, width, threshold, block_shingles).where("n_links > 0")
+    linked = _verdicts(docs, width, threshold, block_shingles, CandidateGroups.spanning_links).where("n_links > 0")
     rivals = linked.groupBy("key", F.expr("key = first AS wins")).count().where("NOT wins OR count > 1")
     judged, wins = left_join(docs, row_key(), broadcast_if_small(rivals.select("key", "wins")))
     row, name = F.struct(*(f"`{column.replace('`', '``')}`" for column in docs.columns)), unused_name(judged, "_row")
@@ -61,7 +54,9 @@ def drop_near_duplicates(
     return judged.where(F.col(wins).isNull()).drop(wins).union(repeats.select(f"{name}.*"))
 
 
-def _verdicts(docs: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
+def _verdicts(
+    docs: DataFrame, width: int, threshold: float, block_shingles: int, search: Callable[[CandidateGroups], Links]
+) -> DataFrame:
     """For each row its ``key``, ``size`` and ``n_links``, and the key of the ``first`` row of its component."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -71,12 +66,11 @@ def _verdicts(docs: DataFrame, width: int, threshold: float, block_shingles: int
     by_set = sets.members.groupBy(*SET_ID)
     classes = materialize_as_table(by_set.agg(F.count("*").alias("copies"), F.min(seniority).alias("senior")))
 
-    found = materialize_as_table(_search(_tiles(sets.shared, classes, ratio, block_shingles), ratio))
-    components = connected_components(found.selectExpr("node AS src", "root AS dst"))
+    links = search(CandidateGroups(sets.shared, classes, ratio, block_shingles))
     linked = materialize_as_table(
-        found.groupBy("node", *SET_ID)
+        links.found.groupBy("node", *SET_ID)
         .agg(F.sum("links").alias("links"))
-        .join(components, "node", "left")
+        .join(links.components, "node", "left")
         .join(classes, SET_ID)
         .select(*SET_ID, "links", "senior", F.coalesce("component", "node").alias("component"))
     )
@@ -86,63 +80,3 @@ def _verdicts(docs: DataFrame, width: int, threshold: float, block_shingles: int
     )
     judged = look_up(sets.members, outcomes.where("n_links > 0"), SET_ID)
     return judged.selectExpr("key", "size", "coalesce(first, key) AS first", "coalesce(n_links, 0) AS n_links")
-
-
-def _tiles(shared: DataFrame, classes: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """A row for each set in each tile, which is known by ``leader``, ``low`` and ``high``."""
-    p, q = threshold.as_integer_ratio()
-    prefix = F.expr(f"slice(shingles, 1, int(size(shingles) - (bigint(size) * {p} + {q - 1}) div {q} + 1))")
-    load = F.greatest(F.size("shingles"), F.lit(_MIN_LOAD)).alias("load")
-    entries = shared.select("node", *SET_ID, load, prefix.alias("prefix")).withColumn("shingle", F.explode("prefix"))
-    lists = entries.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("length"))
-    memberships = materialize_as_table(
-        look_up(entries.drop("prefix"), lists.where("length > 1"), ["shingle"])
-        .where("leader IS NOT NULL")
-        .groupBy("node", *SET_ID, "load")
-        .agg(F.collect_set("leader").alias("leaders"))
-        .join(classes.select(*SET_ID, "copies"), SET_ID)
-    )
-    n_blocks = F.least(F.ceil(F.sum("load") / block_shingles), F.count("*")).alias("n_blocks")
-    return (
-        with_group_summary(memberships.withColumn("leader", F.explode("leaders")), ["leader"], n_blocks)
-        .join(shared.select("node", "shingles"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("digest"), "n_blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("load", "n_blocks", "partner")
-    )
-
-
-def _search(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each set with a link in a tile, the rows that it ``links`` to there and a ``root`` that they lead to."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
-        nodes, blocks, sizes, copies = (tile[name].to_numpy() for name in ("node", "block", "size", "copies"))
-        index = OverlapIndex(tile["shingles"].to_numpy(), sizes, np.flatnonzero(blocks == high), threshold)
-        # A pair that meets in several groups belongs to that of its first leader.
-        earlier = [[other for other in leaders if other < leader] for leaders in tile["leaders"].to_pylist()]
-        followers = defaultdict(lambda: np.zeros(len(tile), bool))
-        for position, leaders in enumerate(earlier):
-            for other in leaders:
-                followers[other][position] = True
-
-        links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for query in np.flatnonzero(blocks == low).tolist():
-            is_open = blocks == high
-            is_open[query] = False
-            for other in earlier[query]:
-                is_open &= ~followers[other]
-            similar = index.similar_to(query) if is_open.any() else roots[:0]
-            if len(similar := similar[is_open[similar]]):
-                links[query] += copies[similar].sum()
-                links[similar] += copies[query]
-                is_joined = np.zeros(len(tile), bool)
-                is_joined[roots[similar]] = is_joined[roots[query]] = True
-                roots[is_joined[roots]] = is_joined.argmax()
-        found = tile.select(["node", *SET_ID]).append_column("root", [nodes[roots]]).append_column("links", [links])
-        return found.filter(links > 0)
-
-    columns = "node long, digest long, size int, root long, links long"
-    return tiles.groupBy("leader", "low", "high").applyInArrow(search, columns)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from apklake.llm import plans
+from apklake.llm import candidate_groups, plans
 from apklake.llm.divide_skip import OverlapIndex, divide_skip
 from apklake.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import (
@@ -86,6 +86,30 @@ def test_components_and_links_equal_a_comparison_of_all_pairs(spark, width, thre
     assert_same_rows(found, compare_all_pairs(ids, texts, width, Fraction(threshold)))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(("width", "threshold", "block_shingles"), [(5, "0.8", 10**4), (4, "0.85", 2000)])
+def test_dropping_keeps_the_first_of_each_component_of_all_pairs(spark, width, threshold, block_shingles):
+    texts = crowded_corpus()
+    ids = random.Random(2).sample(range(-100, 1000), len(texts))
+    kept = drop_near_duplicates(documents(spark, texts, ids), width, float(threshold), block_shingles)
+    firsts = {first for _, _, first, _ in compare_all_pairs(ids, texts, width, Fraction(threshold))}
+    assert [row["doc_id"] for row in by_id(kept)] == sorted(firsts)
+
+
+def test_dropping_a_crowd_does_not_pair_its_blocks(spark, monkeypatch):
+    search, visits = candidate_groups.search_tiles, Counter()
+
+    def counting_search(tiles, threshold):
+        visits.update(tiles.select("leader", "node").collect())
+        return search(tiles, threshold)
+
+    monkeypatch.setattr(candidate_groups, "search_tiles", counting_search)
+    story = " ".join(f"w{number}" for number in range(100))
+    crowd = documents(spark, [f"{story} ending{number}" for number in range(3000)])
+    assert [row["doc_id"] for row in by_id(drop_near_duplicates(crowd, block_shingles=25_000))] == [0]
+    assert len(visits) == 3000 and max(visits.values()) == 2
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_odd_rows(spark):
     long_words = [f"w{number}" for number in range(100_000)]
