@@ -1,12 +1,13 @@
 """Running Python on texts inside tasks, a bounded number of bytes at a time."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -27,12 +28,13 @@ def per_chunk(function: Callable[..., list | pa.Array], returns: str) -> Callabl
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = [
-            pa.array(function(*(column[chunk].to_pylist() for column in columns)), arrow_type)
-            for chunk in chunks(columns[0])
-        ]
-        return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        """Each chunk's results leave at once, so that neither side holds those of a whole batch."""
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for chunk in chunks(columns[0]):
+                yield pa.array(function(*(column[chunk].to_pylist() for column in columns)), arrow_type)
+            release_memory()
 
     # Unless told this, the optimizer repeats the call in every filter and function that uses its result.
     return F.arrow_udf(apply, data_type).asNondeterministic()
@@ -40,3 +42,26 @@ def per_chunk(function: Callable[..., list | pa.Array], returns: str) -> Callabl
 
 def per_row(function: Callable[..., object], returns: str) -> Callable[..., Column]:
     return per_chunk(lambda *columns: list(map(function, *columns)), returns)
+
+
+def per_group(groups: GroupedData, function: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
+    """``applyInArrow`` for groups of bounded size, which gives back the working memory of the large ones."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = function(group)
+        if group.nbytes >= CHUNK_BYTES:
+            release_memory()
+        return result
+
+    return groups.applyInArrow(apply, returns)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps its Python workers between tasks, and their allocators keep what was freed. A worker would so hold
+    the peak of its hungriest step for as long as the executor lives.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(ctypes.c_size_t(0))

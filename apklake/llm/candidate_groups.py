@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apklake.llm.batches import per_group
 from apklake.llm.divide_skip import OverlapIndex
 from apklake.llm.shingle_sets import SET_ID
 from apklake.operators.graphs import connected_components
@@ -123,7 +124,7 @@ def search_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
         return found.filter(links > 0)
 
     columns = "node long, digest long, size int, root long, links long"
-    return tiles.groupBy("leader", "low", "high").applyInArrow(search, columns)
+    return per_group(tiles.groupBy("leader", "low", "high"), search, columns)
 
 
 def _memberships(shared: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:

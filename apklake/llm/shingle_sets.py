@@ -11,7 +11,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apklake.llm.batches import chunks
+from apklake.llm.batches import chunks, per_group, release_memory
 from apklake.llm.rows import row_key, whole_text
 from apklake.session import materialize_as_table
 
@@ -99,14 +98,17 @@ def _hot_shingles(members: DataFrame) -> pd.Series:
 
 
 def _shared_parts(texts: DataFrame, width: int, threshold: Fraction, hot: pd.Series, n_buckets: int) -> DataFrame:
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def posted(sets: dict) -> pa.Table:
         """To the bucket of the shingle. A hot one needs no counting, so its postings are spread over all buckets."""
+        digests, sizes = zip(*sets)
+        shingle, digest = np.concatenate(list(sets.values())), np.repeat(digests, sizes)
+        route = np.where(hot.index.get_indexer(shingle) >= 0, shingle ^ digest, shingle)
+        postings = {"shingle": shingle, "digest": digest, "size": np.array(sizes, np.int32).repeat(sizes)}
+        return _dealt(postings, route, n_buckets)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, sets in _chunks_of_sets(batches, width):
-            digests, sizes = zip(*sets)
-            shingle, digest = np.concatenate(list(sets.values())), np.repeat(digests, sizes)
-            route = np.where(hot.index.get_indexer(shingle) >= 0, shingle ^ digest, shingle)
-            postings = {"shingle": shingle, "digest": digest, "size": np.repeat(sizes, sizes)}
-            yield from _dealt(postings, route, n_buckets).to_batches()
+            yield from posted(sets).to_batches()
 
     def count(bucket: pa.Table) -> pa.Table:
         """Back to the bucket of the set, without the shingles that no other set has."""
@@ -133,8 +135,8 @@ def _shared_parts(texts: DataFrame, width: int, threshold: Fraction, hot: pd.Ser
         return pa.table({"digest": postings["digest"][starts][stays], "size": sizes[stays], "shingles": shingles})
 
     packed = "bucket int, shingle binary, digest binary, size binary"
-    counted = texts.mapInArrow(post, packed).groupBy("bucket").applyInArrow(count, f"{packed}, frequency binary")
-    return counted.groupBy("bucket").applyInArrow(gather, "digest long, size int, shingles array<long>")
+    counted = per_group(texts.mapInArrow(post, packed).groupBy("bucket"), count, f"{packed}, frequency binary")
+    return per_group(counted.groupBy("bucket"), gather, "digest long, size int, shingles array<long>")
 
 
 def _chunks_of_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list, dict]]:
@@ -143,6 +145,7 @@ def _chunks_of_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[t
         sets = [shingles_of(text, width) for text in rows["text"].to_pylist()]
         set_ids = [(int.from_bytes(xxhash.xxh3_64_digest(shingles), signed=True), len(shingles)) for shingles in sets]
         yield rows, set_ids, dict(zip(set_ids, sets))
+        release_memory()
 
 
 def _dealt(postings: Postings, route: np.ndarray, n_buckets: int) -> pa.Table:
@@ -150,11 +153,12 @@ def _dealt(postings: Postings, route: np.ndarray, n_buckets: int) -> pa.Table:
     buckets = (route % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.lexsort([postings["digest"], buckets])
     starts, _ = _runs(buckets[order])
-    spans = list(pairwise([*starts.tolist(), len(order)]))
+    edges = np.append(starts, len(order))
     columns = {"bucket": buckets[order[starts]].astype(np.int32)}
     for name, values in postings.items():
         values = values.astype(_COLUMN_TYPES[name], copy=False)[order]
-        columns[name] = pa.array([values[start:stop].tobytes() for start, stop in spans], pa.binary())
+        buffers = [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values)]
+        columns[name] = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
     return pa.table(columns)
 
 
