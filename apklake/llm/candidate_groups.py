@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from apklake.llm.batches import per_group
 from apklake.llm.divide_skip import OverlapIndex
-from apklake.llm.shingle_sets import SET_ID
+from apklake.llm.set_families import FAMILY_ID
 from apklake.operators.graphs import connected_components
 from apklake.operators.joins import broadcast_if_small, look_up, with_group_summary
 from apklake.session import materialize_as_table
@@ -37,12 +37,12 @@ class Links:
 
 
 class CandidateGroups:
-    """The groups of the ``shared`` sets. ``classes`` tells how many ``copies`` each set stands for."""
+    """The groups of those ``shared`` sets that stand for the ``families``, each for a number of ``copies``."""
 
-    def __init__(self, shared: DataFrame, classes: DataFrame, threshold: Fraction, block_shingles: int):
+    def __init__(self, shared: DataFrame, families: DataFrame, threshold: Fraction, block_shingles: int):
         self._shingles, self._threshold = shared.select("node", "shingles"), threshold
         self._block_shingles = block_shingles
-        self._members = _memberships(shared, classes, threshold).withColumn("leader", F.explode("leaders"))
+        self._members = _memberships(shared, families, threshold).withColumn("leader", F.explode("leaders"))
 
     def all_links(self) -> Links:
         """Every link, counted once. Each block of a group meets every other."""
@@ -87,7 +87,7 @@ class CandidateGroups:
         tiles = (
             placed.join(self._shingles, "node")
             .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
-            .select("leader", low, high, "block", "node", *SET_ID, "copies", "leaders", "shingles")
+            .select("leader", low, high, "block", "node", "size", "copies", "leaders", "shingles")
         )
         return materialize_as_table(search_tiles(tiles, self._threshold))
 
@@ -120,37 +120,35 @@ def search_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
                 is_joined = np.zeros(len(tile), bool)
                 is_joined[roots[similar]] = is_joined[roots[query]] = True
                 roots[is_joined[roots]] = is_joined.argmax()
-        found = tile.select(["node", *SET_ID]).append_column("root", [nodes[roots]]).append_column("links", [links])
-        return found.filter(links > 0)
+        return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
-    columns = "node long, digest long, size int, root long, links long"
-    return per_group(tiles.groupBy("leader", "low", "high"), search, columns)
+    return per_group(tiles.groupBy("leader", "low", "high"), search, "node long, root long, links long")
 
 
-def _memberships(shared: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``leaders``, ``load`` and ``copies`` of each set that shares a prefix shingle with another."""
+def _memberships(shared: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``leaders``, ``load`` and ``copies`` of each family that shares a prefix shingle with another."""
     p, q = threshold.as_integer_ratio()
     prefix = F.expr(f"slice(shingles, 1, int(size(shingles) - (bigint(size) * {p} + {q - 1}) div {q} + 1))")
     load = F.greatest(F.size("shingles"), F.lit(_MIN_LOAD)).alias("load")
-    entries = shared.select("node", *SET_ID, load, prefix.alias("prefix")).withColumn("shingle", F.explode("prefix"))
+    heads = shared.select("node", load, prefix.alias("prefix")).join(families, "node")
+    entries = heads.select("node", *FAMILY_ID, "copies", "load", F.explode("prefix").alias("shingle"))
     lists = entries.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("length"))
     return materialize_as_table(
-        look_up(entries.drop("prefix"), lists.where("length > 1"), ["shingle"])
+        look_up(entries, lists.where("length > 1"), ["shingle"])
         .where("leader IS NOT NULL")
-        .groupBy("node", *SET_ID, "load")
+        .groupBy("node", *FAMILY_ID, "copies", "load")
         .agg(F.collect_set("leader").alias("leaders"))
-        .join(classes.select(*SET_ID, "copies"), SET_ID)
     )
 
 
 def _block_among(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("digest"), n_blocks)
+    return F.pmod(F.xxhash64(*FAMILY_ID), n_blocks)
 
 
 def _blocks_with_envoys(sized: DataFrame) -> DataFrame:
     """The blocks of a group form a binary tree, and some sets of each also visit its parent."""
     own = _block_among(F.col("n_blocks"))
-    is_envoy = (own > 0) & (F.pmod("digest", _SETS_PER_ENVOY) == 0)
+    is_envoy = (own > 0) & (F.pmod(F.hash(*FAMILY_ID), _SETS_PER_ENVOY) == 0)
     blocks = F.when(is_envoy, F.array(own, F.shiftright(own - 1, 1))).otherwise(F.array(own))
     placed = sized.withColumn("block", F.explode(blocks))
     return placed.withColumns({"first_partner": F.col("block"), "last_partner": F.col("block")})

@@ -1,8 +1,9 @@
 """Near-duplicate detection by an exact Jaccard self-join on word shingles.
 
 1. Copies become one set, and sets with too many shingles of their own drop out (``shingle_sets``).
-2. Sets that share a rare shingle form groups, which are searched by DivideSkip in tiles (``candidate_groups``).
-3. The links are joined into components, and each row learns the first row of its own.
+2. Sets that differ only in shingles of their own are represented by one of them (``set_families``).
+3. Sets that share a rare shingle form groups, which are searched by DivideSkip in tiles (``candidate_groups``).
+4. The links are joined into components, and each row learns the first row of its own.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from apklake.llm.candidate_groups import CandidateGroups, Links
 from apklake.llm.rows import left_join, row_key, unused_name
+from apklake.llm.set_families import FAMILY_ID, set_families
 from apklake.llm.shingle_sets import SET_ID, shingle_sets
 from apklake.operators.joins import broadcast_if_small, look_up, with_group_summary
 from apklake.session import materialize_as_table
@@ -66,17 +68,26 @@ def _verdicts(
     by_set = sets.members.groupBy(*SET_ID)
     classes = materialize_as_table(by_set.agg(F.count("*").alias("copies"), F.min(seniority).alias("senior")))
 
-    links = search(CandidateGroups(sets.shared, classes, ratio, block_shingles))
-    linked = materialize_as_table(
-        links.found.groupBy("node", *SET_ID)
-        .agg(F.sum("links").alias("links"))
-        .join(links.components, "node", "left")
-        .join(classes, SET_ID)
-        .select(*SET_ID, "links", "senior", F.coalesce("component", "node").alias("component"))
-    )
-    named = with_group_summary(linked, ["component"], F.min("senior").alias("eldest")).drop("senior")
-    outcomes = classes.where("size > 0").join(named, SET_ID, "left").selectExpr(
-        *SET_ID, "coalesce(eldest, senior).key AS first", "copies - 1 + coalesce(links, 0) AS n_links"
+    families = set_families(sets.shared, classes, ratio)
+    linked = _linked_families(families, search(CandidateGroups(sets.shared, families, ratio, block_shingles)))
+    of_sets = look_up(sets.shared.select(*SET_ID, "core"), linked, FAMILY_ID)
+    outcomes = classes.where("size > 0").join(of_sets, SET_ID, "left").selectExpr(
+        *SET_ID,
+        "coalesce(eldest, senior).key AS first",
+        "coalesce(clique_rows, copies) - 1 + coalesce(links, 0) AS n_links",
     )
     judged = look_up(sets.members, outcomes.where("n_links > 0"), SET_ID)
     return judged.selectExpr("key", "size", "coalesce(first, key) AS first", "coalesce(n_links, 0) AS n_links")
+
+
+def _linked_families(families: DataFrame, links: Links) -> DataFrame:
+    """The families within one component, with its ``eldest`` row, their outward ``links`` and their ``clique_rows``."""
+    outward = links.found.groupBy("node").agg(F.sum("links").alias("links"))
+    clique_rows = F.when(F.col("is_clique"), F.col("copies")).alias("clique_rows")
+    linked = materialize_as_table(
+        families.join(outward, "node", "left")
+        .where("is_clique OR links > 0")
+        .join(links.components, "node", "left")
+        .select(*FAMILY_ID, "links", clique_rows, "senior", F.coalesce("component", "node").alias("component"))
+    )
+    return with_group_summary(linked, ["component"], F.min("senior").alias("eldest")).drop("senior", "component")

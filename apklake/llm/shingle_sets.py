@@ -41,6 +41,7 @@ class ShingleSets:
 
     ``shared`` has a unique ``node``, ``digest``, ``size`` and ``shingles`` for each distinct set that could be
     similar to another. It lists only shingles that some other set has too, in one order for all sets: rarest first.
+    ``core`` is a digest of that list.
     """
 
     members: DataFrame
@@ -55,7 +56,7 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> ShingleSet
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(n_partitions, math.ceil(n_postings / POSTINGS_PER_BUCKET))
     shared = _shared_parts(texts.select("text"), width, threshold, _hot_shingles(members), n_buckets)
-    numbered = shared.withColumn("node", F.monotonically_increasing_id())
+    numbered = shared.withColumns({"node": F.monotonically_increasing_id(), "core": F.xxhash64("shingles")})
     return ShingleSets(members.drop("frequent"), materialize_as_table(numbered))
 
 

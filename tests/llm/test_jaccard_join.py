@@ -96,18 +96,51 @@ def test_dropping_keeps_the_first_of_each_component_of_all_pairs(spark, width, t
     assert [row["doc_id"] for row in by_id(kept)] == sorted(firsts)
 
 
-def test_dropping_a_crowd_does_not_pair_its_blocks(spark, monkeypatch):
-    search, visits = candidate_groups.search_tiles, Counter()
+@pytest.fixture
+def visits(monkeypatch) -> Counter:
+    """How many tiles of a group each set is sent to."""
+    search, counted = candidate_groups.search_tiles, Counter()
 
     def counting_search(tiles, threshold):
-        visits.update(tiles.select("leader", "node").collect())
+        counted.update(tiles.select("leader", "node").collect())
         return search(tiles, threshold)
 
     monkeypatch.setattr(candidate_groups, "search_tiles", counting_search)
+    return counted
+
+
+def test_dropping_a_crowd_does_not_pair_its_blocks(spark, visits):
     story = " ".join(f"w{number}" for number in range(100))
-    crowd = documents(spark, [f"{story} ending{number}" for number in range(3000)])
+    # Every opening and every ending recurs, so no two texts are of one family.
+    crowd = documents(spark, [f"opening{number // 60} {story} ending{number % 60}" for number in range(3000)])
     assert [row["doc_id"] for row in by_id(drop_near_duplicates(crowd, block_shingles=25_000))] == [0]
-    assert len(visits) == 3000 and max(visits.values()) == 2
+    assert len({node for _, node in visits}) == 3000 and max(visits.values()) == 2
+
+
+def test_texts_from_one_template_are_searched_as_one_and_keep_all_their_links(spark, visits):
+    story = " ".join(f"w{number}" for number in range(100))
+    crowd = documents(spark, [story, *(f"{story} ending{number}" for number in range(3000))])
+    found = find_near_duplicates(crowd, block_shingles=25_000)
+    assert_same_rows(found.groupBy("component_id", "n_links").count(), [(0, 3000, 3001)])
+    assert visits.total() == 2
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_family_of_dissimilar_texts_is_joined_only_by_a_text_outside_it(spark):
+    def template(name: str) -> str:
+        return " ".join(f"{name}{number}" for number in range(44))
+
+    def family(name: str, n_own_words: int) -> list[str]:
+        endings = (" ".join(f"{name}-{text}-{word}" for word in range(n_own_words)) for text in (0, 0, 1, 2))
+        return [f"{template(name)} {ending}" for ending in endings]
+
+    # With 40 shingles in common, five of their own put two texts just at the threshold, and six below it.
+    texts = [*family("close", 5), *family("apart", 6), *family("bridged", 6), template("bridged")]
+    ids = list(range(len(texts)))
+    expected = compare_all_pairs(ids, texts, 5, Fraction("0.8"))
+    assert [first for _, _, first, _ in expected] == [0, 0, 0, 0, 4, 4, 6, 7, 8, 8, 8, 8, 8]
+    assert_same_rows(find_near_duplicates(documents(spark, texts, ids)), expected)
+    assert [row["doc_id"] for row in by_id(drop_near_duplicates(documents(spark, texts, ids)))] == [0, 4, 6, 7, 8]
 
 
 @pytest.mark.usefixtures("nothing_is_small")
