@@ -25,6 +25,8 @@ from apklake.session import materialize_as_table
 
 # A set weighs at least so many shingles, which bounds the sets of a block too.
 _MIN_LOAD = 250
+# A tile's work grows with the square of its sets, so blocks are small wherever that adds little to the shuffle.
+_SETS_PER_SMALL_BLOCK = 128
 _SETS_PER_ENVOY = 8
 
 
@@ -52,11 +54,12 @@ class CandidateGroups:
     def spanning_links(self) -> Links:
         """Enough links to give the very same components. Their counts only tell which sets have any.
 
-        First each block is searched by itself, with a few envoys from two others, which joins nearly all of a crowd
-        of near copies. A link within a group's largest component can change nothing after that, so only the *strays*
-        outside it still meet every block.
+        First each small block is searched by itself, with a few envoys from two others, which joins nearly all of a
+        crowd of near copies. A link within a group's largest component can change nothing after that, so only the
+        *strays* outside it still meet every block.
         """
-        sized = with_group_summary(self._members, ["leader"], self._n_blocks(F.lit(True)).alias("n_blocks"))
+        n_blocks = self._n_small_blocks(F.lit(True), F.lit(_SETS_PER_SMALL_BLOCK))
+        sized = with_group_summary(self._members, ["leader"], n_blocks.alias("n_blocks"))
         found = self._search(_blocks_with_envoys(sized))
         components = connected_components(_edges(found))
         divided = materialize_as_table(_divided_groups(sized.where("n_blocks > 1").drop("n_blocks"), components))
@@ -69,10 +72,17 @@ class CandidateGroups:
         load = F.sum(F.when(is_counted, F.col("load")).otherwise(0))
         return F.least(F.ceil(load / self._block_shingles), F.count_if(is_counted))
 
+    def _n_small_blocks(self, is_counted: Column, sets_per_block: Column) -> Column:
+        return F.greatest(self._n_blocks(is_counted), F.ceil(F.count_if(is_counted) / sets_per_block))
+
     def _strays_against_all(self, members: DataFrame) -> DataFrame:
-        """The strays of a group fill its first blocks, which meet all blocks. The other blocks meet only those."""
+        """The strays of a group fill its first blocks, which meet all blocks. The other blocks meet only those.
+
+        Each of these gets a copy of the strays, so it is made no smaller than they are.
+        """
         is_stray, n_stray, n_settled = F.col("is_stray"), F.col("n_stray"), F.col("n_settled")
-        counts = self._n_blocks(is_stray).alias("n_stray"), self._n_blocks(~is_stray).alias("n_settled")
+        settled_blocks = self._n_small_blocks(~is_stray, F.greatest(F.count_if(is_stray), F.lit(_SETS_PER_SMALL_BLOCK)))
+        counts = self._n_blocks(is_stray).alias("n_stray"), settled_blocks.alias("n_settled")
         return with_group_summary(members, ["leader"], *counts).withColumns(
             {
                 "block": F.when(is_stray, _block_among(n_stray)).otherwise(n_stray + _block_among(n_settled)),

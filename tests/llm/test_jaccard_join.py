@@ -87,7 +87,9 @@ def test_components_and_links_equal_a_comparison_of_all_pairs(spark, width, thre
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize(("width", "threshold", "block_shingles"), [(5, "0.8", 10**4), (4, "0.85", 2000)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "block_shingles"), [(5, "0.8", 10**4), (4, "0.85", 2000), (5, "0.8", 10**6)]
+)
 def test_dropping_keeps_the_first_of_each_component_of_all_pairs(spark, width, threshold, block_shingles):
     texts = crowded_corpus()
     ids = random.Random(2).sample(range(-100, 1000), len(texts))
