@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apklake.llm.expressions import SPACED_WORD, let, spaced_words, total, word_windows
+from apklake.llm.expressions import SPACED_WORD, indices, let, spaced_words, total, word_windows
 from apklake.llm.rows import left_join, whole_text, with_fields
 from apklake.operators.joins import broadcast_if_small
-from apklake.session import materialize
+from apklake.session import materialize_as_table
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -21,19 +21,14 @@ MAX_REPEAT_PERCENT = 50
 class LineLimits:
     """When a line is boilerplate, and when too little is left without it.
 
-    A line goes if it is in more than ``max_documents`` and also in more than ``max_share`` of its host's documents.
+    A line goes if it is in more than ``max_documents`` of its host's documents, however large the host is.
     A document that lost lines is depleted if it keeps under ``min_words_left`` or ``min_share_left`` of its words.
     """
 
     max_documents: int = 5
-    max_share: float = 0.01
     min_words_left: int = 20
     min_share_left: float = 0.3
 
-    def __post_init__(self):
-        if not 0 < self.max_share <= 1:
-            raise ValueError("max_share must be above 0 and at most 1")
-
 
 def measure_texts(
     docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT
@@ -72,24 +67,18 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     into boilerplate. Rows without a host form one host. A null text stays null and is not depleted, a count equal to
     a limit is within it, and no rows give no rows.
 
-    Only hashes are shuffled for counting. Texts stay in place while the frequent lines of all hosts are small enough
-    to broadcast; beyond that they are joined by host, and adaptive execution splits the large hosts.
+    Only hashes and positions are shuffled to find the lines. Texts stay in place while the positions of all lines
+    that go are small enough to broadcast; beyond that they are joined by document, which spreads a large host.
     """
-    joined, frequent = left_join(docs, F.xxhash64(host), broadcast_if_small(frequent_lines(docs, host, limits)))
     text = whole_text()
-
-    def marked(hashes: Column) -> Column:
-        def mark(found: Column) -> Column:
-            def marked_line(line: Column, key: Column) -> Column:
-                return F.struct(line.alias("line"), F.array_contains(found, key).eqNullSafe(True).alias("goes"))
-
-            return F.zip_with(F.split(text, "\n"), hashes, marked_line)
-
-        return let(F.array_intersect(F.col(frequent), hashes), mark)
+    document = F.struct(F.xxhash64(host).alias("host"), F.xxhash64(text).alias("hash"), F.octet_length(text).alias("n"))
+    hashed = docs.select(document.alias("document"), _line_hashes(text).alias("lines"))
+    joined, found = left_join(docs, document, broadcast_if_small(_frequent_positions(hashed, limits.max_documents)))
+    positions = F.coalesce(F.col(found), F.array().cast("array<int>"))
 
     def outcome(lines: Column) -> Column:
-        staying = F.filter(lines, lambda line: ~line["goes"])["line"]
-        going = F.filter(lines, lambda line: line["goes"])["line"]
+        staying = F.transform(F.array_except(indices(F.size(lines)), positions), lambda position: lines[position])
+        going = F.transform(positions, lambda position: lines[position])
         n_lost = total(F.transform(going, lambda line: F.size(spaced_words(line))))
 
         def is_too_few(n_words: Column) -> Column:
@@ -102,7 +91,7 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
             ((F.size(going) > 0) & let(F.size(spaced_words(text)), is_too_few)).alias("depleted"),
         )
 
-    return with_fields(joined, let(let(_line_hashes(text), marked), outcome)).drop(frequent)
+    return with_fields(joined, let(F.split(text, "\n"), outcome)).drop(found)
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
@@ -111,26 +100,14 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: LineLimit
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
 
 
-def frequent_lines(docs: DataFrame, host: str, limits: LineLimits) -> DataFrame:
-    """The hashes of each ``host`` that has boilerplate and of those ``lines``.
-
-    Each listed line is in over ``max_share`` of the host's documents, so however large the host, its list is
-    shorter than the lines of 1 / ``max_share`` average documents.
-    """
-    text, line = whole_text(), F.col("line")
-    # Every document also has the line null, so that the same aggregation counts the documents of each host.
-    lines = F.array_distinct(F.array_append(_line_hashes(text), F.lit(None).cast("long")))
-    counts = materialize(
-        docs.select(F.xxhash64(host).alias("host"), F.xxhash64(text).alias("document"), lines.alias("lines"))
-        .select("host", "document", F.explode_outer("lines").alias("line"))
-        .groupBy("host", "line")
-        .agg(F.count_distinct("document").alias("n"))
-        .where(F.col("n") > limits.max_documents)
-    )
-    sizes = counts.where(line.isNull()).select("host", F.col("n").alias("n_documents"))
-    is_frequent = line.isNotNull() & (F.col("n") > limits.max_share * F.col("n_documents"))
-    frequent = counts.join(sizes, "host").where(is_frequent)
-    return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
+def _frequent_positions(hashed: DataFrame, max_documents: int) -> DataFrame:
+    """Each ``document`` that has boilerplate, with the ``positions`` of those lines. No row grows with a host."""
+    distinct = materialize_as_table(hashed.distinct()).withColumn("host", F.col("document.host"))
+    once_each = distinct.select("host", F.explode(F.array_distinct("lines")).alias("line")).dropna()
+    frequent = once_each.groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count")
+    placed = distinct.select("document", "host", F.posexplode("lines").alias("position", "line"))
+    going = placed.join(broadcast_if_small(frequent), ["host", "line"], "left_semi")
+    return going.groupBy("document").agg(F.collect_list("position").alias("positions"))
 
 
 def _line_hashes(text: Column) -> Column:

@@ -64,10 +64,23 @@ def test_lines_go_only_in_the_hosts_where_they_are_frequent(spark, request, is_h
     assert all(row["clean_text"] == row["text"] for row in rows[9:])
 
 
-def test_a_line_must_also_pass_the_share_of_its_host(spark):
+def test_a_line_goes_whatever_its_share_of_the_host(spark):
     texts = [f"{prose(number)}\n{FOOTER if number < 6 else 'another line'}" for number in range(20)]
-    rows = by_id(remove_frequent_lines(documents(spark, texts), limits=LineLimits(max_share=0.3)))
-    assert [row["n_removed_lines"] for row in rows] == [0] * 6 + [1] * 14
+    rows = by_id(remove_frequent_lines(documents(spark, texts)))
+    assert [(row["n_removed_lines"], row["clean_text"]) for row in rows] == [(1, prose(number)) for number in range(20)]
+
+
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_the_limit_does_not_grow_with_the_host(spark, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("nothing_is_small")
+    over_the_limit = [f"{prose(5000, 100)}\n{prose(number, 10)}\n{FOOTER}" for number in range(6)]
+    at_the_limit = [f"{prose(5001)}\n{prose(number, 200)}\n{prose(5001)}" for number in range(6, 11)]
+    texts = [*over_the_limit, *at_the_limit, *map(prose, range(11, 2000))]
+    rows = by_id(apply_quality_rules(documents(spark, texts, source=["large"] * len(texts))))
+    for number, row in enumerate(rows[:6]):
+        assert (row["clean_text"], row["n_removed_lines"], row["kept"]) == (prose(number, 10), 2, False)
+    assert [(row["clean_text"], row["kept"]) for row in rows[6:]] == [(text, True) for text in texts[6:]]
 
 
 def test_a_document_that_is_mostly_boilerplate_is_not_kept(spark):
