@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 # A longer text is read piece by piece, each with a fresh context, so that memory does not grow with it.
 PIECE_CHARS = 2**20
+UNIFORM_CHANCE = 1 / (sys.maxunicode + 1)
 
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -77,12 +78,17 @@ class CharacterModel:
             self._levels.append((HashArray(hash_rows(grams), values), HashArray(hash_rows(grams[:, :-1]), values)))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        chance = np.full(len(grams), 1 / (sys.maxunicode + 1))
+        chance = np.full(len(grams), UNIFORM_CHANCE)
         for length, (of_gram, of_context) in enumerate(self._levels, 1):
             left_over = 1 - of_context.get(hash_rows(grams[:, -length:-1]))
             chance = of_gram.get(hash_rows(grams[:, -length:])) + left_over * chance
         return chance
 
+    def has_contexts(self, grams: np.ndarray) -> np.ndarray:
+        """By length and n-gram, whether the model has shares in that context."""
+        levels = enumerate(self._levels, 1)
+        return np.array([of_context.get(hash_rows(grams[:, -length:-1])) > 0 for length, (_, of_context) in levels])
+
 
 def cross_entropies(texts: list[str], models: list[CharacterModel], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Bits per character by text and model, and each text's characters; both are 0 for a text without a letter."""
@@ -100,6 +106,10 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def as_strings(grams: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(grams).view(f"<U{grams.shape[1]}").ravel()
+
+
 def _grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded = [f"{' ' * (order - 1)}{text} " for text in texts]
     starts = np.cumsum([0, *map(len, padded[:-1])])

@@ -6,15 +6,18 @@ is also scored by *trial* models that have not seen it, which shows how far the
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from apklake.llm.batches import chunks, per_chunk
-from apklake.llm.kneser_ney import CharacterModel, cross_entropies, grams_of
+from apklake.llm.kneser_ney import CharacterModel, as_strings, cross_entropies, grams_of
+from apklake.llm.model_table import ModelTable
 from apklake.llm.rows import whole_text, with_fields
 from apklake.operators.joins import broadcast_if_small
 from apklake.session import materialize
@@ -29,17 +32,22 @@ _LENGTH_BANDS = (32, 128, 512, 2048)
 _SHARPNESS_CHOICES = tuple(2 ** (-step / 2) for step in range(13))
 _COUNT_CLASSES_PER_DOUBLING = 8
 _LEVEL = ["lang", "is_trial", "length"]
+_GUESS = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, the factor that tempers their likelihoods, and entropy limits by language and length."""
+    """A model per language, the factor that tempers their likelihoods, and entropy limits by language and length.
+
+    If the models are too large for a task, ``table`` has them whole and ``models`` are their commonest contexts.
+    """
 
     languages: list[str]
     models: list[CharacterModel]
     order: int
     sharpness: float
     limits: np.ndarray
+    table: ModelTable | None = None
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, its ``cross_entropy`` in bits per character, and ``rejected``.
@@ -49,14 +57,26 @@ class LanguageIdentifier:
         is null or has no letter gets ``und`` and 0, and is rejected; so is every text if nothing was learned. Only
         ``text`` is read, so repeated rows get equal results and no rows give no rows.
         """
-        guess = per_chunk(self._guess, "lang_pred string, score double, cross_entropy double, rejected boolean")
-        return with_fields(docs, guess(whole_text()))
+        in_task = replace(self, table=None)
+
+        def from_texts(texts: list[str]) -> list[tuple]:
+            return in_task._guess(*cross_entropies(texts, in_task.models, in_task.order))
+
+        def from_scores(entropies: pa.Array, sizes: pa.Array) -> pa.Array:
+            by_text = entropies.flatten().to_numpy().reshape(-1, len(in_task.languages))
+            return pa.array(in_task._guess(by_text, sizes.to_numpy()), arrow_type)
+
+        if self.table is None:
+            return with_fields(docs, per_chunk(from_texts, _GUESS)(whole_text()))
+        arrow_type = to_arrow_type(DataType.fromDDL(_GUESS))
+        scored, name = self.table.score(docs)
+        guess = F.arrow_udf(from_scores, _GUESS).asNondeterministic()
+        return with_fields(scored, guess(F.col(name)["entropies"], F.col(name)["size"])).drop(name)
 
-    def _guess(self, texts: list[str]) -> list[tuple]:
+    def _guess(self, entropies: np.ndarray, sizes: np.ndarray) -> list[tuple]:
         undetermined = (UNDETERMINED, 0.0, None, True)
         if not self.languages:
-            return [undetermined] * len(texts)
-        entropies, sizes = cross_entropies(texts, self.models, self.order)
+            return [undetermined] * len(sizes)
         best, least = entropies.argmin(axis=1), entropies.min(axis=1)
         scores = 1 / np.exp2((least[:, None] - entropies) * sizes[:, None] * self.sharpness).sum(axis=1)
         rejected = (least > self.limits[best, np.searchsorted(_LENGTH_BANDS, sizes)]) | (scores <= 0.5)
@@ -69,28 +89,39 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from every row that has a ``lang`` and a letter in its ``text``. A repeated row counts again.
 
-    The models travel with each task, so together they store only the ``max_grams`` commonest n-grams; the rarer ones
-    still count in all totals. About ``rejection_rate`` of the texts in a learned language will be rejected.
+    Every n-gram is kept. At most ``max_grams`` travel with each task and the others are looked up by a join, which
+    changes only the cost. About ``rejection_rate`` of the texts in a learned language will be rejected.
     """
     is_set_aside = F.pmod(F.xxhash64(whole_text()), _CALIBRATION_FOLDS) == 0
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), whole_text().alias("text"), is_set_aside.alias("is_set_aside")
     )
-    shares = _discounted_shares(materialize(_kneser_ney_counts(_count_grams(labelled, order), order)), max_grams)
-    languages = sorted({lang for lang, _ in shares})
-    final, trial = ([CharacterModel(shares[lang, is_trial], order) for lang in languages] for is_trial in (False, True))
+    longest = materialize(_count_grams(labelled, order))
+    shares = materialize(_discounted_shares(materialize(_kneser_ney_counts(longest, order))))
+    sizes = dict(shares.where("NOT is_trial").groupBy("lang").count().collect())
+    languages, fits = sorted(sizes), sum(sizes.values()) <= max_grams
     if not languages:
         return LanguageIdentifier([], [], order, 1.0, np.empty(0))
+    held = shares if fits else materialize(_in_commonest_contexts(shares, longest, order, max_grams))
+    final, trial = (_models(held.where(F.col("is_trial") == is_trial), languages, order) for is_trial in (False, True))
+    index = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+
+    def table(is_trial: bool) -> ModelTable:
+        rows = shares.where(F.col("is_trial") == is_trial).select(index.alias("model"), "gram", "share")
+        return ModelTable(rows, trial if is_trial else final, order)
 
     def score(texts: list[str]) -> list[tuple]:
         return list(zip(*(values.tolist() for values in cross_entropies(texts, trial, order))))
 
-    truth = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("truth")
-    scored = per_chunk(score, "entropies array<double>, size long")("text").alias("scored")
-    trials = labelled.where("is_set_aside").select(truth, scored).select("truth", "scored.*")
+    set_aside, name = labelled.where("is_set_aside"), "scored"
+    if fits:
+        scored = set_aside.withColumn(name, per_chunk(score, "entropies array<double>, size long")("text"))
+    else:
+        scored, name = table(is_trial=True).score(set_aside)
+    trials = scored.select(index.alias("truth"), f"{name}.*")
     trials = materialize(trials.where("size > 0").withColumn("own", F.expr("entropies[truth]")))
     limits = _limits(trials, len(languages), rejection_rate)
-    return LanguageIdentifier(languages, final, order, _sharpness(trials), limits)
+    return LanguageIdentifier(languages, final, order, _sharpness(trials), limits, None if fits else table(False))
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
@@ -104,7 +135,7 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
             for group, rows in rows_of.items():
                 texts = batch["text"].take(rows)
                 for grams in (grams for chunk in chunks(texts) for grams in grams_of(texts[chunk].to_pylist(), order)):
-                    strings = pa.array(np.ascontiguousarray(grams.distinct).view(f"<U{order}").ravel(), pa.string())
+                    strings = pa.array(as_strings(grams.distinct), pa.string())
                     counts = np.bincount(grams.sequence)
                     columns = [*(pa.repeat(value, len(counts)) for value in group), strings, counts]
                     yield pa.record_batch(columns, ["lang", "is_set_aside", "gram", "n"])
@@ -117,39 +148,41 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
 
 def _kneser_ney_counts(longest: DataFrame, order: int) -> DataFrame:
     """Add the shorter n-grams, counted by the distinct characters before them, and the ``total`` of each context."""
-    longest = materialize(longest)
     endings = F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1))).cast("array<string>")
     extended = longest.select("lang", "is_trial", F.explode(endings).alias("extended")).distinct()
     shorter = extended.groupBy("lang", "is_trial", F.expr("substr(extended, 2) AS gram")).agg(F.count("*").alias("n"))
+    context = F.expr("left(gram, length(gram) - 1)")
+    counts = longest.union(shorter).withColumns({"length": F.length("gram"), "context": context})
     # A context has at most one row per character.
-    context = Window.partitionBy("lang", "is_trial", F.expr("left(gram, length(gram) - 1)"))
-    count_class = F.floor(F.log2("n") * _COUNT_CLASSES_PER_DOUBLING)
-    return longest.union(shorter).withColumns(
-        {"length": F.length("gram"), "total": F.sum("n").over(context), "count_class": count_class}
-    )
-
-
-def _discounted_shares(counts: DataFrame, max_grams: int) -> dict[tuple[str, bool], dict[str, float]]:
-    """Each model's n-grams with their shares. A histogram of the counts gives each level's discount and cut-off."""
-    histograms, shares = defaultdict(dict), defaultdict(dict)
-    for *level, count_class, n_grams in counts.groupBy(*_LEVEL, "count_class").count().collect():
-        histograms[tuple(level)][count_class] = n_grams
-    room = max_grams // max(1, sum(not is_trial for _, is_trial, _ in histograms))
-    settings = []
-    for level, histogram in histograms.items():
-        once, twice = histogram.get(0, 0), histogram.get(_COUNT_CLASSES_PER_DOUBLING, 0)
-        discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-        falling = sorted(histogram, reverse=True)
-        fitting = np.searchsorted(np.cumsum([histogram[count_class] for count_class in falling]), room, side="right")
-        settings.append((*level, discount, [*falling, -1][fitting]))
-        shares[level[:2]] = {}
-    columns = "lang string, is_trial boolean, length int, discount double, too_rare long"
-    levels = broadcast_if_small(counts.sparkSession.createDataFrame(settings, columns))
-    stored = counts.join(levels, _LEVEL).where("count_class > too_rare")
-    for batch in stored.selectExpr("lang", "is_trial", "gram", "(n - discount) / total").toArrow().to_batches():
-        for lang, is_trial, gram, share in zip(*(column.to_pylist() for column in batch.columns)):
-            shares[lang, is_trial][gram] = share
-    return shares
+    return counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "is_trial", "context")))
+
+
+def _discounted_shares(counts: DataFrame) -> DataFrame:
+    """Each model's n-grams with their ``share``. Those counted once and twice give each level's discount."""
+    once, twice = (F.count_if(F.col("n") == times) for times in (1, 2))
+    discount = F.least(F.greatest(once / F.greatest(once + 2 * twice, F.lit(1)), F.lit(0.1)), F.lit(0.9))
+    levels = broadcast_if_small(counts.groupBy(*_LEVEL).agg(discount.alias("discount")))
+    share = F.expr("(n - discount) / total").alias("share")
+    return counts.join(levels, _LEVEL).select("lang", "is_trial", "context", "gram", share)
+
+
+def _in_commonest_contexts(shares: DataFrame, longest: DataFrame, order: int, max_grams: int) -> DataFrame:
+    """All shares of the most used contexts, as far as the final models have at most ``max_grams`` in them."""
+    contexts = F.array(*(F.substring("gram", order - length, length) for length in range(order)))
+    used = longest.where("NOT is_trial").select(F.explode(contexts).alias("context"), "n").groupBy("context")
+    classes = used.agg(F.floor(F.log2(F.sum("n")) * _COUNT_CLASSES_PER_DOUBLING).alias("count_class"))
+    classed = shares.join(broadcast_if_small(classes), "context")
+    falling, n_grams = zip(*sorted(classed.where("NOT is_trial").groupBy("count_class").count().collect())[::-1])
+    too_rare = [*falling, -1][np.searchsorted(np.cumsum(n_grams), max_grams, side="right")]
+    return classed.where(F.col("count_class") > too_rare)
+
+
+def _models(shares: DataFrame, languages: list[str], order: int) -> list[CharacterModel]:
+    of_language = defaultdict(dict)
+    for batch in shares.select("lang", "gram", "share").toArrow().to_batches():
+        for lang, gram, share in zip(*(column.to_pylist() for column in batch.columns)):
+            of_language[lang][gram] = share
+    return [CharacterModel(of_language[lang], order) for lang in languages]
 
 
 def _sharpness(trials: DataFrame) -> float:

@@ -60,6 +60,19 @@ def test_probabilities_sum_to_one_with_and_without_pruning(spark, max_grams):
         assert model.probabilities(rows).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_grams, is_huge", [(150, False), (0, True)])
+def test_results_do_not_depend_on_how_many_grams_travel_with_a_task(spark, request, max_grams, is_huge):
+    english = [f"{first} {second}" for first in TRAINING for second in TRAINING]
+    training = documents(spark, [*english, *(text[::-1] for text in english)], lang=["en"] * 16 + ["mirrored"] * 16)
+    docs = with_clashing_columns(documents(spark, [*TRAINING, *ODD_TEXTS, "tac eht", "tac eht"]))
+    expected = by_id(train_identifier(training).identify(docs))
+    if is_huge:
+        request.getfixturevalue("nothing_is_small")
+    rows = by_id(train_identifier(training, max_grams=max_grams).identify(docs))
+    for row, whole in zip(rows, expected, strict=True):
+        assert row == {key: pytest.approx(it, rel=1e-9) if isinstance(it, float) else it for key, it in whole.items()}
+
+
 def test_a_long_text_is_read_to_its_end(identifier, sample_dir, monkeypatch):
     monkeypatch.setattr(kneser_ney, "PIECE_CHARS", 500)
     text_in = {doc["lang"]: doc["text"] for doc in table(sample_dir, "documents") if len(doc["text"]) > 3000}
