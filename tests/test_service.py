@@ -5,6 +5,7 @@ import json
 import pytest
 
 from apklake.plans import service as plans
+from apklake.plans import streams
 from apklake.plans.definitions import sql_definition
 from apklake.service import queue
 from apklake.service.conversions import run_conversion_requests
@@ -79,6 +80,44 @@ def test_a_queue_too_large_to_broadcast_gives_the_same_in_waves(spark, sample_di
     assert sum("content_text" in scan for scan in queries.steps("Scan parquet")) > 1
 
 
+def test_equal_requests_share_their_records_until_they_are_written(spark, tmp_path, monkeypatch):
+    handed_over, write = [], queue.write_envelopes
+
+    def counting(headers, records, *others, **named):
+        handed_over.append(records.count())
+        write(headers, records, *others, **named)
+
+    monkeypatch.setattr(queue, "write_envelopes", counting)
+    limits = {"one": 1} | {f"copy {number}": 3 for number in range(20)}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        corpus_files=[row for code in range(4) for row in release("com.one", code, {"/a.txt": "x"})],
+        service_tasks=[analysis(task, "task_text_search", search_terms=["x"], limit=limits[task]) for task in limits],
+    )
+    plans.run_analysis_requests(spark, data_dir, str(tmp_path))
+    written = json_lines(tmp_path / "envelopes")
+    codes = [(envelope["task_id"], [record["version_code"] for record in envelope["records"]]) for envelope in written]
+    assert_same_rows(codes, [(task, [*range(limit)]) for task, limit in limits.items()])
+    assert handed_over == [1 + 3]
+
+
+def test_an_envelope_of_few_but_large_records_is_not_put_together_in_memory(spark, tmp_path):
+    line, limits = "x" * 900_000, {"all": 500, "the same": 500, "one": 1}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        corpus_files=[row for code in range(5) for row in release("com.one", code, {"/a.smali": line})],
+        service_tasks=[analysis(task, "task_code_scan", search_terms=["x"], limit=limits[task]) for task in limits],
+    )
+    streams.stream_analysis_requests(spark, data_dir, str(tmp_path))
+    (batch,) = tmp_path.glob("envelopes/batch=*")
+    written = json_lines(batch)
+    assert sorted(envelope["task_id"] for envelope in written) == sorted(limits)
+    for envelope in written:
+        expected = [(code, [line]) for code in range(5)][: limits[envelope["task_id"]]]
+        assert [(record["version_code"], record["lines"]) for record in envelope["records"]] == expected
+    assert len([*batch.glob("part-long-*")]) == 2
+
+
 def test_only_requested_packages_are_converted_and_every_request_is_answered(spark, tmp_path):
     packages = {name: zipped({"classes.dex": name}) for name in ("new", "stored", "bad", "raw", "unasked")}
     packages["copy"] = packages["new"]
