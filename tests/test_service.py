@@ -118,6 +118,42 @@ def test_an_envelope_of_few_but_large_records_is_not_put_together_in_memory(spar
     assert len([*batch.glob("part-long-*")]) == 2
 
 
+def test_a_code_search_builds_no_findings_once_its_limit_is_reached(spark, tmp_path, monkeypatch):
+    built, with_selection = [], queue.with_selection
+
+    def counting(results, selections):
+        built.append(results.count())
+        return with_selection(results, selections)
+
+    monkeypatch.setattr(queue, "with_selection", counting)
+    texts = {f"com.app{number:05}": "common\nrare" if number % 1000 == 0 else "common" for number in range(6000)}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        corpus_files=[row for app in reversed(texts) for row in release(app, 1, {"/smali/com/a/A.smali": texts[app]})],
+        service_tasks=[
+            analysis(f"{term} {limit}", "task_code_scan", search_terms=[term], limit=limit)
+            for term, limit in (("common", 5), ("rare", 1), ("rare", 3), ("rare", 500))
+        ],
+    )
+    assert_same_rows(plans.batch_code_scan(spark, data_dir), run_sql(data_dir, sql_definition("batch_code_scan")))
+    assert sum(built) < len(texts) / 2
+
+
+def test_short_long_and_absent_limits_carry_over_from_pass_to_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queue, "PASS_ENDS", (1, 2))
+    apps = ("com.one", "com.two", "org.three")
+    data_dir = write_tables(
+        tmp_path / "tables",
+        corpus_files=[row for app in apps for code in range(600) for row in release(app, code, {"/a.txt": "x"})],
+        service_tasks=[
+            analysis(f"{glob} {limit}", "task_text_search", search_terms=["x"], limit=limit, app_parquet_basenames=glob)
+            for glob in (["*"], ["*.t*"])
+            for limit in (0, 600, 601, 1000, 1100, 1201)
+        ],
+    )
+    assert_same_rows(plans.batch_text_search(spark, data_dir), run_sql(data_dir, sql_definition("batch_text_search")))
+
+
 def test_only_requested_packages_are_converted_and_every_request_is_answered(spark, tmp_path):
     packages = {name: zipped({"classes.dex": name}) for name in ("new", "stored", "bad", "raw", "unasked")}
     packages["copy"] = packages["new"]
