@@ -20,6 +20,7 @@ from apklake.functions.version_info import VERSION_FILE_PATH
 from apklake.operators.archives import NO_MEMBER, is_header, unpack
 from apklake.operators.joins import measure
 from apklake.operators.ordering import mark_first
+from apklake.operators.row_expansion import small_input_batches
 from apklake.schemas import CORPUS, RELEASE_ID, RELEASE_KEY
 from apklake.session import materialize
 from apklake.sources.folders import with_content
@@ -115,7 +116,8 @@ class ZippedTrees:
     def _first_pass(self) -> DataFrame:
         """A header for each archive, and its two descriptor files."""
         descriptors = "|".join(re.escape(path.lstrip("/")) for path in (MANIFEST_PATH, VERSION_FILE_PATH))
-        return materialize(unpack(self._rooted(), descriptors).where(is_header() | F.col("content").isNotNull()))
+        with small_input_batches(self.archives.sparkSession):
+            return materialize(unpack(self._rooted(), descriptors).where(is_header() | F.col("content").isNotNull()))
 
     def _delivered_once(self) -> DataFrame:
         """Repeated paths are found by name alone, and no other archive's bytes are shuffled to drop them."""
@@ -173,10 +175,11 @@ def _identify(trees: DataFrame, files: DataFrame) -> DataFrame:
     """The app id comes from the manifest, and the version always from the decoder's own file."""
     path, content = F.col("relative_path"), F.col("content")
     is_manifest = path == MANIFEST_PATH
+    version_text = F.when(~is_manifest, decoded_text(content))
     descriptors = with_content(files.where(path.isin(MANIFEST_PATH, VERSION_FILE_PATH))).select(
         "tree_root",
         F.when(is_manifest, manifest_root(F.when(is_manifest, content))).alias("manifest"),
-        F.when(~is_manifest, version_info.version_scalars(decoded_text(content))).alias("versions"),
+        F.when(~is_manifest, version_info.version_scalars(version_text)).alias("versions"),
     )
     found = (
         trees.unionByName(descriptors, allowMissingColumns=True)

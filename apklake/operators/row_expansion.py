@@ -1,16 +1,28 @@
 """Running a small Python function per row where rows carry whole files."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from apklake.session import setting
+
+_INPUT_BATCH_BYTES = 4 * 2**20
 _BATCH_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 1024
 
 
+def small_input_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries that run or start in the ``with`` block hand their rows to Python a few megabytes at a time.
+
+    Whole files fill Spark's default batch of 64 MiB, and a Python worker then holds several times that.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _INPUT_BATCH_BYTES)
+
+
 def expand_rows(rows: DataFrame, consumed: str, expand: Callable[..., Iterable[tuple]], added: str) -> DataFrame:
     """Replace the column ``consumed`` with the rows that ``expand`` yields for its value.
 
@@ -31,6 +43,8 @@ def expand_rows(rows: DataFrame, consumed: str, expand: Callable[..., Iterable[t
 
         for chunk in _chunks_by_size(output_rows()):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
+        # The worker outlives its task, and Arrow's allocator would keep what the batches took.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(expand_batches, schema)
 

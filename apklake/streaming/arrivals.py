@@ -20,6 +20,7 @@ from apklake.ingest.trees import INVALID, NEW, ZippedTrees, admit
 from apklake.operators.joins import measure, skipping_to
 from apklake.operators.projections import explode_lines
 from apklake.operators.releases import CurrentCorpus, gather_sets
+from apklake.operators.row_expansion import small_input_batches
 from apklake.schemas import RELEASE_ID
 from apklake.session import materialize, materialize_as_table
 from apklake.sources.batch_tables import BatchTable, KeyedTable
@@ -43,7 +44,8 @@ class _ArrivalJob(StreamJob):
         self._admitted = KeyedTable(spark, f"{folder}/admitted", "apk_sha256 string, app_id string", key)
 
     def start(self, archives: DataFrame) -> list[StreamingQuery]:
-        return [self._each_batch(archives, self._receive)]
+        with small_input_batches(archives.sparkSession):
+            return [self._each_batch(archives, self._receive)]
 
     def quarantined(self) -> DataFrame:
         """The archives that were unreadable or invalid, each with its ``problem``."""
