@@ -23,7 +23,7 @@ def table(data_dir: str, name: str) -> list[dict]:
 
 
 def json_lines(folder: Path) -> list[dict]:
-    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_bytes().splitlines()]
+    return [json.loads(line) for part in folder.glob("part-*") for line in pa.input_stream(part).read().splitlines()]
 
 
 def run_sql(data_dir: str, sql: str, **replaced: pa.Table) -> pa.Table:

@@ -10,8 +10,10 @@ from apklake.plans.definitions import sql_definition
 from apklake.service import queue, searches
 from apklake.service.conversions import run_conversion_requests
 from apklake.service.tasks import Task
+from apklake.session import shared_folder
 from apklake.sources.corpus_store import CorpusStore
 from apklake.sources.envelopes import SHORT_RECORDS
+from apklake.sources.filesystem import Folder
 from apklake.sources.tables import Tables
 from tests.support.build import analysis, decoded, landed, release, request, sha256, tree, write_tables, zipped
 from tests.support.results import assert_same_rows, json_lines, run_sql, table
@@ -183,6 +185,28 @@ def test_a_text_is_tried_only_against_those_of_many_searches_that_may_match(spar
     assert len(tried) < len(terms)
 
 
+def test_a_large_app_that_many_requests_name_is_not_stored_once_for_each(spark, tmp_path):
+    line, small, limits = "x" * 600_000, {"com.a": "x a", "com.z": "x z"}, [0, 2, 3, 4, 500] * 4
+    releases = [("com.a", 0), *(("com.hot", code) for code in range(4)), ("com.z", 0)]
+    asked = [{"limit": limit, "app_parquet_basenames": ["com.*", f"org.n{n}"]} for n, limit in enumerate(limits)]
+    data_dir = write_tables(
+        tmp_path / "tables",
+        corpus_files=[row for app, code in releases for row in release(app, code, {"/a.smali": small.get(app, line)})],
+        service_tasks=[analysis(str(n), "task_code_scan", search_terms=["x"], **each) for n, each in enumerate(asked)],
+    )
+    work, envelopes = Folder(spark, shared_folder(spark)), Folder(spark, str(tmp_path / "envelopes"))
+    before = work.size()
+    plans.run_analysis_requests(spark, data_dir, str(tmp_path))
+    assert work.size() - before + envelopes.size() < 16 * len(line)
+
+    records = [(app, code, [small.get(app, line)]) for app, code in releases]
+    written = spark.read.json(envelopes.uri, mode="FAILFAST")
+    assert_same_rows(
+        written.selectExpr("task_id", "transform(records, each -> (each.app_id, each.version_code, each.lines))"),
+        [(str(number), records[: limit or None]) for number, limit in enumerate(limits)],
+    )
+
+
 def test_only_requested_packages_are_converted_and_every_request_is_answered(spark, tmp_path):
     packages = {name: zipped({"classes.dex": name}) for name in ("new", "stored", "bad", "raw", "unasked")}
     packages["copy"] = packages["new"]
